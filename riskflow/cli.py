@@ -1,0 +1,257 @@
+"""Train fraud models, score payments in batch or on streams, and report on both.
+
+A topic is either kafka://HOST:PORT/NAME or the path of a folder of Parquet messages.
+"""
+
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from riskflow.errors import MissingInputError, RiskflowError
+from riskflow.functions.decisions import DEFAULT_POLICY, RiskPolicy
+from riskflow.jobs import batch_scoring, ingest, publishing, train
+from riskflow.models.pipeline_model import DEFAULT_VERSION, FraudModel
+from riskflow.models.saved_forest import SERVING_VERSION, SavedForest
+from riskflow.models.scoring import Model
+from riskflow.plans.catalog import all_queries
+from riskflow.runtime import build_session
+from riskflow.sources.exports import read_export
+from riskflow.sources.tables import read_parquet
+from riskflow.sources.topics import FolderTopic, KafkaTopic, Topic
+from riskflow.streaming import current_decisions, feeds, metrics, resends, scorer, velocity
+from riskflow.streaming.runner import StreamRun
+
+log = logging.getLogger(__name__)
+
+# The default locations of a single-machine installation.
+EXPORT_PATH = "fraudTest.csv"
+MODEL_PATH = "models/fraud_detection_rf_pipeline"
+TOPICS = {
+    "events": "kafka://localhost:9092/raw-transactions",
+    "decisions": "kafka://localhost:9092/processed-transactions",
+    "metrics": "kafka://localhost:9092/transaction-metrics",
+}
+
+_KAFKA_SCHEME = "kafka://"
+
+# Streaming jobs that follow one topic and keep one table: the job and the topic it reads.
+_TABLE_JOBS = {
+    "dead-letters": (feeds.record_dead_letters, "events"),
+    "drop-resends": (resends.drop_resends, "events"),
+    "merchant-velocity": (velocity.record_merchant_velocity, "events"),
+    "current-decisions": (current_decisions.upsert_decisions, "decisions"),
+    "running-totals": (metrics.refresh_running_totals, "decisions"),
+    "block-bursts": (metrics.record_block_bursts, "decisions"),
+}
+
+
+def open_topic(address: str, start: str | datetime | None = None, batch_limit: int | None = None) -> Topic:
+    """The topic at an address; a start position or batch limit that is not given keeps its default."""
+    if address.startswith(_KAFKA_SCHEME):
+        servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
+        return KafkaTopic(servers, name, start or KafkaTopic.start, batch_limit or KafkaTopic.messages_per_batch)
+    if start == "latest":
+        raise MissingInputError(f"the folder {address} has no latest position; give --start a time")
+    return FolderTopic(address, None if start == "earliest" else start, batch_limit)
+
+
+def _start_position(text: str) -> str | datetime:
+    if text in ("latest", "earliest"):
+        return text
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=timezone.utc)
+
+
+def _source(args: Namespace) -> Topic:
+    return open_topic(args.source, args.start, args.batch_limit)
+
+
+def _run(spark: SparkSession, args: Namespace) -> StreamRun:
+    return StreamRun(spark, args.checkpoint, live=not args.catch_up, batch_interval=args.batch_interval)
+
+
+def _model(spark: SparkSession, args: Namespace) -> Model:
+    if args.forest is not None:
+        return SavedForest.load(read_parquet(spark, args.forest), args.model_version or SERVING_VERSION)
+    return FraudModel.load(spark, args.model, args.model_version or DEFAULT_VERSION)
+
+
+def _policy(args: Namespace) -> RiskPolicy:
+    return RiskPolicy(fraud_above=args.fraud_above)
+
+
+def _train(spark: SparkSession, args: Namespace) -> None:
+    """Tune, evaluate and publish a fraud model from labelled CSV files."""
+    train.train_model(spark, args.export, args.model, args.reports).show(vertical=True)
+
+
+def _ingest(spark: SparkSession, args: Namespace) -> None:
+    """Load CSV files into a typed table and set bad lines aside."""
+    ingest.ingest_export(read_export(spark, args.export), args.output, args.quarantine)
+
+
+def _merge(spark: SparkSession, args: Namespace) -> None:
+    """Upsert the payments of CSV files into the stored history."""
+    if args.start_from is not None:
+        ingest.start_history(read_parquet(spark, args.start_from), args.output, args.quarantine)
+    ingest.merge_export(read_export(spark, args.export), args.output, args.quarantine)
+
+
+def _score_history(spark: SparkSession, args: Namespace) -> None:
+    """Score stored payments and keep the decisions as a table by day."""
+    batch_scoring.score_history(read_parquet(spark, args.payments), _model(spark, args), args.output, _policy(args))
+
+
+def _evaluate(spark: SparkSession, args: Namespace) -> None:
+    """Judge a model on labelled payments."""
+    payments = read_parquet(spark, args.payments)
+    batch_scoring.evaluate_models(payments, [_model(spark, args)], args.output).show(vertical=True)
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the one-minute metrics from archived decisions."""
+    publishing.backfill_minute_metrics(open_topic(args.archive).read(spark), args.output)
+
+
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query over a folder of tables, and show or store its result."""
+    result = all_queries()[args.name](spark, args.data_dir)
+    if args.output is None:
+        result.show(truncate=False)
+    else:
+        result.write.parquet(args.output)
+
+
+def _score(spark: SparkSession, args: Namespace) -> None:
+    """Score payment events and publish decisions, one-minute metrics and a monitor feed."""
+    model = _model(spark, args)
+    outputs = [address and open_topic(address) for address in (args.decisions, args.metrics, args.monitor)]
+    scorer.run_scorer(_run(spark, args), _source(args), model, *outputs, policy=_policy(args))
+
+
+def _live_metrics(spark: SparkSession, args: Namespace) -> None:
+    """Score payment events and keep a table of one-minute metrics that includes the open minutes."""
+    model = _model(spark, args)
+    decisions = scorer.decision_stream(_source(args).subscribe(spark), model, _policy(args))
+    metrics.refresh_live_metrics(_run(spark, args), decisions, args.output)
+
+
+def _event_time_metrics(spark: SparkSession, args: Namespace) -> None:
+    """Publish one-minute metrics by the payments' own time to the output topic."""
+    metrics.publish_event_time_metrics(_run(spark, args), _source(args), open_topic(args.output))
+
+
+def _alerts(spark: SparkSession, args: Namespace) -> None:
+    """Forward blocked and held payments to the output topic."""
+    feeds.publish_alerts(_run(spark, args), _source(args), open_topic(args.output))
+
+
+def _relay(spark: SparkSession, args: Namespace) -> None:
+    """Copy every decision into the feed of each connected dashboard session."""
+    feeds.relay_to_viewers(_run(spark, args), _source(args), lambda: read_parquet(spark, args.sessions), args.output)
+
+
+def _keep_table(job: Callable[..., DataFrame], spark: SparkSession, args: Namespace) -> None:
+    job(_run(spark, args), _source(args), args.output)
+
+
+def _add_model_options(parser: ArgumentParser, with_policy: bool = True) -> None:
+    kind = parser.add_mutually_exclusive_group()
+    kind.add_argument("--model", default=MODEL_PATH, help="a model that training published (%(default)s)")
+    kind.add_argument("--forest", help="a Parquet table of forest nodes, instead of a trained model")
+    parser.add_argument("--model-version", help="the forest to load, or the name to give a trained model")
+    if with_policy:
+        parser.add_argument(
+            "--fraud-above",
+            type=float,
+            default=DEFAULT_POLICY.fraud_above,
+            help="the percentage above which a payment is blocked (%(default)s)",
+        )
+
+
+def _add_stream_options(parser: ArgumentParser, topic: str) -> None:
+    add = parser.add_argument
+    add(f"--{topic}", dest="source", default=TOPICS[topic], help="the topic to read (%(default)s)")
+    add("--checkpoint", required=True, help="a shared folder for the job's progress and state")
+    add("--start", type=_start_position, help="latest (Kafka's default), earliest (a folder's) or a time")
+    add("--batch-limit", type=int, help="messages per batch on Kafka (1000), or files of a folder (all)")
+    add("--batch-interval", default=StreamRun.batch_interval, help="time between batches (%(default)s)")
+    add("--catch-up", action="store_true", help="stop once the topic has been read to its end")
+
+
+def build_parser() -> ArgumentParser:
+    """The parser of all commands; each sets ``action``, a function of the session and the arguments."""
+    parser = ArgumentParser(prog="riskflow", description=__doc__)
+    commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
+
+    def command(name: str, action: Callable, output: str | None = None, about: Callable | None = None):
+        summary = (about or action).__doc__.splitlines()[0]
+        added = commands.add_parser(name, help=summary, description=summary)
+        added.set_defaults(action=action)
+        if output is not None:
+            added.add_argument("--output", required=True, help=output)
+        return added
+
+    options = command("train", _train)
+    options.add_argument("export", nargs="?", default=EXPORT_PATH, help="a CSV file, folder or glob")
+    options.add_argument("--model", default=MODEL_PATH, help="where to publish the model (%(default)s)")
+    options.add_argument("--reports", default="reports/training", help="for the run's tables (%(default)s)")
+
+    for name, action, output in (("ingest", _ingest, "the typed table"), ("merge", _merge, "the history")):
+        options = command(name, action, output)
+        options.add_argument("export", help="a CSV file, folder or glob")
+        options.add_argument("--quarantine", required=True, help="a folder for what cannot be loaded")
+    options.add_argument("--start-from", help="a Parquet table of posted payments to begin the history with")
+
+    options = command("score-history", _score_history, "the table of decisions")
+    options.add_argument("payments", help="a Parquet table of payments")
+    _add_model_options(options)
+
+    options = command("evaluate", _evaluate, "the table for the report")
+    options.add_argument("payments", help="a Parquet table of labelled payments")
+    _add_model_options(options, with_policy=False)
+
+    command("backfill", _backfill, "the table of metrics").add_argument("archive", help="a decisions topic")
+
+    options = command("query", _query)
+    options.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
+    options.add_argument("data_dir", help="the folder that holds the tables")
+    options.add_argument("--output", help="a new Parquet folder for the result")
+
+    options = command("score", _score)
+    _add_stream_options(options, "events")
+    _add_model_options(options)
+    for topic in ("decisions", "metrics"):
+        options.add_argument(f"--{topic}", default=TOPICS[topic], help="the topic to write (%(default)s)")
+    options.add_argument("--monitor", help="a topic for the monitor feed, instead of the console")
+
+    options = command("live-metrics", _live_metrics, "the table of metrics")
+    _add_stream_options(options, "events")
+    _add_model_options(options)
+
+    options = command("relay", _relay, "the table of feeds")
+    _add_stream_options(options, "decisions")
+    options.add_argument("--sessions", required=True, help="a Parquet table of viewer sessions")
+
+    for name, action in (("alerts", _alerts), ("event-time-metrics", _event_time_metrics)):
+        _add_stream_options(command(name, action, "the topic to write"), "decisions")
+    for name, (job, topic) in _TABLE_JOBS.items():
+        _add_stream_options(command(name, partial(_keep_table, job), "the table to keep", about=job), topic)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    try:
+        args.action(build_session(f"riskflow-{args.command}"), args)
+    except RiskflowError as error:
+        log.error("%s", error, exc_info=error.__cause__)
+        return 1
+    return 0

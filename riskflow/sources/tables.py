@@ -1,13 +1,25 @@
-"""The Parquet tables of a data folder, each a file or a folder named ``<table>.parquet``."""
+"""Input tables in Parquet. In a data folder each is a file or a folder named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskflow.errors import MissingInputError
+from riskflow.sources.files import Files
+from riskflow.sources.versioned import VersionedTable
+
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where a table lies."""
+    """Where a table of a data folder lies."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A whole table; filters and projections applied to it reach the scan."""
+    """A whole table of a data folder; filters and projections applied to it reach the scan."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Plain Parquet files, or the current snapshot of a table that one of the jobs keeps."""
+    if not Files(spark, path).exists(path):
+        raise MissingInputError(f"no table at {path}")
+    table = VersionedTable(spark, path)
+    return table.read_latest() if table.versions() else spark.read.parquet(path)

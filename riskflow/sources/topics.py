@@ -2,8 +2,9 @@
 
 import posixpath
 from collections.abc import Iterable
-from dataclasses import dataclass
-from typing import Protocol
+from dataclasses import dataclass, replace
+from datetime import datetime, timezone
+from typing import Literal, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ class Topic(Protocol):
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream."""
 
+    def from_now(self) -> "Topic":
+        """The topic such that a subscriber who starts later misses nothing published from now on."""
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now."""
 
@@ -47,7 +51,7 @@ class KafkaTopic:
 
     servers: str
     name: str
-    starting_offsets: str = "latest"
+    start: Literal["latest", "earliest"] | datetime = "latest"
     messages_per_batch: int = 1000
 
     def read_options(self) -> dict[str, str]:
@@ -56,10 +60,12 @@ class KafkaTopic:
 
     def stream_options(self) -> dict[str, str]:
         """The start position only applies to a job that has no saved progress yet."""
-        return self.read_options() | {
-            "startingOffsets": self.starting_offsets,
-            "maxOffsetsPerTrigger": str(self.messages_per_batch),
-        }
+        if isinstance(self.start, datetime):
+            millis = str(int(self.start.timestamp() * 1000))
+            position = {"startingTimestamp": millis, "startingOffsetsByTimestampStrategy": "latest"}
+        else:
+            position = {"startingOffsets": self.start}
+        return self.read_options() | position | {"maxOffsetsPerTrigger": str(self.messages_per_batch)}
 
     def write_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name}
@@ -67,6 +73,9 @@ class KafkaTopic:
     def subscribe(self, spark: SparkSession) -> DataFrame:
         return from_kafka_records(spark.readStream.format("kafka").options(**self.stream_options()).load())
 
+    def from_now(self) -> "KafkaTopic":
+        return replace(self, start=datetime.now(timezone.utc)) if self.start == "latest" else self
+
     def read(self, spark: SparkSession) -> DataFrame:
         return from_kafka_records(spark.read.format("kafka").options(**self.read_options()).load())
 
@@ -104,10 +113,12 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
 class FolderTopic:
     """A topic kept as Parquet files, such as an archive. Delivery to it is exactly once.
 
-    A folder is written either by one stream or by batch appends, never by both.
+    A stream begins with the first message, or with the first that arrived at ``start`` or later. A folder
+    is written either by one stream or by batch appends, never by both.
     """
 
     path: str
+    start: datetime | None = None
     files_per_batch: int | None = None
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
@@ -121,7 +132,11 @@ class FolderTopic:
         reader = spark.readStream.schema(ddl(MESSAGE))
         if self.files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(location)
+        messages = reader.parquet(location)
+        return messages if self.start is None else messages.where(F.col("broker_timestamp") >= self.start)
+
+    def from_now(self) -> "FolderTopic":
+        return self
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(ddl(MESSAGE)).parquet(self.path)

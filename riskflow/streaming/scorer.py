@@ -65,6 +65,7 @@ def run_scorer(
     thus scored once, and all outputs agree on its score and its clock. If any output fails, the job
     stops the others and raises that error.
     """
+    decisions = decisions.from_now()
     with ExitStack() as stack:
 
         def running(query: StreamingQuery) -> StreamingQuery:

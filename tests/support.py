@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -98,3 +99,25 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     names = list(columns or rows.columns)
     table = rows.select(*names).orderBy(*names).toArrow()
     return [tuple(row.values()) for row in table.to_pylist()]
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan as adaptive execution finally ran it."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def roc_area(labels: Iterable[int], scores: Iterable[float]) -> float:
+    """By definition: the share of fraud-legitimate pairs in the right order, ties counting half."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    return float(np.sign(scores[labels == 1, np.newaxis] - scores[labels == 0]).mean() + 1) / 2
+
+
+@dataclass(frozen=True)
+class AmountModel:
+    """A stand-in model whose fraud percentage is the payment's amount."""
+
+    version: str = "by-amount"
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("score", rows["amt"] / 100)
