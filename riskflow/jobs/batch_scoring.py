@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from riskflow.functions.decisions import DEFAULT_POLICY, RiskPolicy
 from riskflow.functions.times import utc_date
+from riskflow.models.evaluation import QUALITY, evaluate_all
 from riskflow.models.scoring import Model, decide
-from riskflow.models.training import QUALITY_COLUMNS, evaluate
 from riskflow.operators.confusion import CELLS, fraud_metrics, overall_metrics
-from riskflow.operators.predictions import MODEL
 from riskflow.operators.preparation import is_scorable, usable
+from riskflow.runtime import small_table
+from riskflow.schemas import MODEL
 from riskflow.sources.versioned import replace_partitions, write_snapshot
 
 log = logging.getLogger(__name__)
@@ -48,10 +49,8 @@ def score_history(
 
 def evaluate_models(payments: DataFrame, models: Sequence[Model], report_path: str) -> DataFrame:
     """Store and return each model's confusion cells, fraud metrics and curve areas on labelled payments."""
-    qualities = payments.sparkSession.createDataFrame(
-        [(model.version, *evaluate(model, usable(payments))) for model in models],
-        f"{MODEL} string, {QUALITY_COLUMNS}",
-    )
+    judged = [(model.version, *quality) for model, quality in zip(models, evaluate_all(models, usable(payments)))]
+    qualities = small_table(payments.sparkSession, judged, {MODEL: "string", **QUALITY})
     metrics = {"accuracy": overall_metrics()["accuracy"]} | fraud_metrics()
     report = qualities.withColumns(metrics).select(MODEL, *CELLS, *metrics, "auc_roc", "auc_pr")
     return write_snapshot(report, report_path)

@@ -32,7 +32,7 @@ def merge_export(lines: DataFrame, history_path: str, quarantine_path: str) -> D
     The last line about a payment replaces its whole row. Merging an export again changes no payment,
     and the earlier history stays current until the merged one is complete.
     """
-    history = VersionedTable(lines.sparkSession, history_path).read_latest()
+    history = VersionedTable(lines.sparkSession, history_path).read()
     records = materialize(good_records(lines))
     quarantine(lines, quarantine_path)
     write_snapshot(records.where(F.isnull("trans_num")), f"{quarantine_path}/unidentified_records")

@@ -5,17 +5,42 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskflow.models.training import QUALITY_COLUMNS, evaluate, part, training_rows
+from riskflow.models.evaluation import QUALITY, evaluate
+from riskflow.models.export import forest_nodes
+from riskflow.models.pipeline_model import FraudModel
+from riskflow.models.saved_forest import SavedForest
+from riskflow.models.training import part, training_rows
 from riskflow.models.tuning import grid_search
 from riskflow.operators.confusion import fraud_metrics, matrix_rows, overall_metrics
-from riskflow.operators.preparation import ClassCounts, drop_identifying_columns, with_random_split
+from riskflow.operators.preparation import ClassCounts, drop_identifying_columns, is_scorable, with_random_split
 from riskflow.operators.profiling import class_distribution, null_counts
-from riskflow.runtime import materialize
+from riskflow.runtime import materialize, small_table
+from riskflow.schemas import TRAINING_COLUMNS, Schema
 from riskflow.sources.exports import RECORD, good_records, read_export
 from riskflow.sources.versioned import write_snapshot
 
 log = logging.getLogger(__name__)
 
+_SUMMARY: Schema = {
+    "record_count": "bigint",
+    "legit_count": "bigint",
+    "fraud_count": "bigint",
+    "class_weight": "double",
+    "usable_count": "bigint",
+    "train_count": "bigint",
+    "test_count": "bigint",
+    "num_trees": "int",
+    "max_depth": "int",
+    **QUALITY,
+}
+
+
+def _anonymous_records(spark: SparkSession, export_path: str) -> DataFrame:
+    """The good records, parsed once and numbered. Of an identifying field only its presence is kept."""
+    presence = {name: F.when(F.isnotnull(name), True) for name in RECORD if name not in TRAINING_COLUMNS}
+    records = good_records(read_export(spark, export_path)).withColumns(presence)
+    return materialize(records.select(F.monotonically_increasing_id().alias("row_id"), *RECORD))
+
 
 def train_model(spark: SparkSession, export_path: str, model_path: str, report_path: str) -> DataFrame:
     """Train on the export's good records and return the one-row summary of the run.
@@ -25,14 +50,11 @@ def train_model(spark: SparkSession, export_path: str, model_path: str, report_p
     ``null_counts``, ``confusion_matrix`` and ``summary``. The model replaces the one at ``model_path``
     only after its stored copy has reproduced every test score.
     """
-    records = good_records(read_export(spark, export_path))
-    records = materialize(records.select(F.monotonically_increasing_id().alias("row_id"), *RECORD))
-    labels = write_snapshot(class_distribution(records), f"{report_path}/class_counts")
+    records = _anonymous_records(spark, export_path)
+    write_snapshot(class_distribution(records), f"{report_path}/class_counts")
     write_snapshot(null_counts(records.drop("row_id")), f"{report_path}/null_counts")
-
-    counts = ClassCounts.of(records)
+    record_count, counts = records.count(), ClassCounts.of(records)
     fraud_weight = counts.fraud_weight()
-    record_count = labels.agg(F.sum("row_count")).first()[0]
     log.info("%d records, %d legitimate and %d fraud; fraud weighs %.2f", record_count, *counts, fraud_weight)
 
     rows = with_random_split(training_rows(drop_identifying_columns(records)))
@@ -43,11 +65,13 @@ def train_model(spark: SparkSession, export_path: str, model_path: str, report_p
 
     train_count = search.fit_count + search.validation[search.best].row_count
     split_sizes = train_count + test.row_count, train_count, test.row_count
-    summary = spark.createDataFrame(
-        [(record_count, *counts, fraud_weight, *split_sizes, *search.best, *test)],
-        "record_count bigint, legit_count bigint, fraud_count bigint, class_weight double, usable_count bigint,"
-        f" train_count bigint, test_count bigint, num_trees int, max_depth int, {QUALITY_COLUMNS}",
-    )
-    summary = write_snapshot(summary.withColumns(overall_metrics() | fraud_metrics()), f"{report_path}/summary")
+    summary = small_table(spark, [(record_count, *counts, fraud_weight, *split_sizes, *search.best, *test)], _SUMMARY)
     write_snapshot(matrix_rows(summary, []), f"{report_path}/confusion_matrix")
-    return summary
+    return write_snapshot(summary.withColumns(overall_metrics() | fraud_metrics()), f"{report_path}/summary")
+
+
+def export_forest(model: FraudModel, payments: DataFrame, table_path: str) -> DataFrame:
+    """Store a trained forest as a node table, once that has scored the payments as the model does."""
+    nodes = forest_nodes(payments.sparkSession, model)
+    model.verify_copy(SavedForest.load(nodes, model.version), payments.where(is_scorable()))
+    return write_snapshot(nodes, table_path)

@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 
 from riskflow.functions.decisions import RiskPolicy
 from riskflow.functions.times import DAY, utc_date
-from riskflow.models.scoring import decide
-from riskflow.models.training import QUALITY_COLUMNS, TrainingSet, evaluate, fit_each, part, pin, training_rows
+from riskflow.models.evaluation import QUALITY, evaluate, evaluate_all
+from riskflow.models.pipeline_model import FraudModel
+from riskflow.models.scoring import decide, with_scores
+from riskflow.models.training import TrainingSet, fit_each, part, pin, training_rows
 from riskflow.models.tuning import best_percent_threshold
 from riskflow.operators.behaviour import with_card_velocity, with_home_distance, with_time_and_age
+from riskflow.operators.predictions import percentage
 from riskflow.operators.preparation import ClassCounts, oversample, undersample, usable, with_random_split
-from riskflow.schemas import FEATURES, LABEL, NUMBER_FEATURES
+from riskflow.runtime import small_table
+from riskflow.schemas import FEATURES, LABEL, NUMBER_FEATURES, Schema
 
 ENGINEERED_FEATURES = ("hour_of_day", "day_of_week", "age_years", "home_km", "count_24h", "amount_24h")
 FIT_VALIDATION_TEST = {"fit": 64, "validation": 16, "test": 20}
@@ -22,6 +26,20 @@ MAX_BACKTEST_MONTHS = 1200
 # Stands for a missing engineered feature; it lies below the usual values, so one split sets it apart.
 _MISSING = -1
 
+_IMPORTANCE_REPORT: Schema = {"feature": "string", "importance": "double", "importance_rank": "int"}
+_STRATEGY_REPORT: Schema = {"strategy": "string", "usable_count": "bigint", "fit_count": "bigint", **QUALITY}
+_BACKTEST_REPORT: Schema = {
+    "test_month": "date",
+    "train_count": "bigint",
+    "train_frauds": "bigint",
+    "test_count": "bigint",
+    "test_frauds": "bigint",
+    "tp": "bigint",
+    "fp": "bigint",
+    "auc_roc": "double",
+    "auc_pr": "double",
+}
+
 
 def holdout_scores(payments: DataFrame, classifier: Estimator) -> DataFrame:
     """Fit a class-weighted classifier on a random 80% of the usable payments and score all of them."""
@@ -45,10 +63,8 @@ def feature_importance(payments: DataFrame) -> DataFrame:
     """The input columns ranked by how much a forest fitted on all usable payments relies on them."""
     shares = TrainingSet(training_rows(payments)).fit().importances()
     ranked = sorted(FEATURES, key=lambda name: (-shares[name], name))
-    return payments.sparkSession.createDataFrame(
-        [(name, float(shares[name]), rank) for rank, name in enumerate(ranked, start=1)],
-        "feature string, importance double, importance_rank int",
-    )
+    report = [(name, float(shares[name]), rank) for rank, name in enumerate(ranked, start=1)]
+    return small_table(payments.sparkSession, report, _IMPORTANCE_REPORT)
 
 
 def compare_imbalance_strategies(payments: DataFrame) -> DataFrame:
@@ -67,14 +83,16 @@ def compare_imbalance_strategies(payments: DataFrame) -> DataFrame:
         "oversample": lambda: unweighted(oversample(train).withColumn("row_id", F.xxhash64("row_id", "copy_no"))),
     }
 
-    def judge(strategy: str) -> tuple:
+    def fit(strategy: str) -> tuple[int, FraudModel]:
         fit_set = strategies[strategy]()
-        return strategy, usable_count, sum(fit_set.counts), *evaluate(fit_set.fit(), test)
+        return sum(fit_set.counts), fit_set.fit()
 
-    return payments.sparkSession.createDataFrame(
-        fit_each(payments.sparkSession, usable_count, judge, strategies),
-        f"strategy string, usable_count bigint, fit_count bigint, {QUALITY_COLUMNS}",
-    )
+    fit_counts, models = zip(*fit_each(payments.sparkSession, usable_count, fit, strategies).values())
+    report = [
+        (strategy, usable_count, fit_count, *quality)
+        for strategy, fit_count, quality in zip(strategies, fit_counts, evaluate_all(models, test))
+    ]
+    return small_table(payments.sparkSession, report, _STRATEGY_REPORT)
 
 
 def compare_engineered_features(payments: DataFrame) -> DataFrame:
@@ -84,19 +102,14 @@ def compare_engineered_features(payments: DataFrame) -> DataFrame:
     columns = usable(engineered).select("row_id", LABEL, *FEATURES, *ENGINEERED_FEATURES)
     row_count = usable(payments).count()
     rows = with_random_split(pin(columns.fillna(_MISSING, ENGINEERED_FEATURES), row_count))
-    plain, enriched = fit_each(
-        payments.sparkSession,
-        row_count,
-        lambda numbers: TrainingSet(part(rows, "train"), numbers=numbers).fit(),
-        [NUMBER_FEATURES, NUMBER_FEATURES + ENGINEERED_FEATURES],
-    )
-    return plain.score_beside(enriched, rows).select(
-        "row_id",
-        LABEL,
-        "split",
-        (F.col("score") * 100).alias("base_probability"),
-        (F.col("other_score") * 100).alias("engineered_probability"),
-    )
+    numbers = {"base": NUMBER_FEATURES, "engineered": NUMBER_FEATURES + ENGINEERED_FEATURES}
+
+    def fit(name: str) -> FraudModel:
+        return TrainingSet(part(rows, "train"), numbers=numbers[name]).fit()
+
+    scored = with_scores(rows, fit_each(payments.sparkSession, row_count, fit, numbers))
+    percentages = [percentage(name).alias(f"{name}_probability") for name in numbers]
+    return scored.select("row_id", LABEL, "split", *percentages)
 
 
 def monthly_backtest(payments: DataFrame) -> DataFrame:
@@ -113,8 +126,5 @@ def monthly_backtest(payments: DataFrame) -> DataFrame:
         return start, *sizes, quality.tp, quality.fp, quality.auc_roc, quality.auc_pr
 
     largest_first = sorted((start for start in months if past[start].has_both), reverse=True)
-    return payments.sparkSession.createDataFrame(
-        sorted(fit_each(payments.sparkSession, sum(map(sum, months.values())), judge, largest_first)),
-        "test_month date, train_count bigint, train_frauds bigint, test_count bigint, test_frauds bigint,"
-        " tp bigint, fp bigint, auc_roc double, auc_pr double",
-    )
+    report = fit_each(payments.sparkSession, sum(ClassCounts.total(months.values())), judge, largest_first)
+    return small_table(payments.sparkSession, sorted(report.values()), _BACKTEST_REPORT)

@@ -7,18 +7,17 @@ fraud share of the weight at the leaf that it reaches.
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskflow.errors import BrokenModelError, MissingInputError
-from riskflow.operators.predictions import MODEL
 from riskflow.runtime import collect_bounded
-from riskflow.schemas import FEATURES, NUMBER_FEATURES, TEXT_FEATURES
+from riskflow.schemas import FEATURES, MODEL, NUMBER_FEATURES, TEXT_FEATURES
 
 # The saved forest in production, and the one that is to follow it.
 SERVING_VERSION = "rf_v1"
@@ -95,16 +94,56 @@ class SavedForest:
             fraud_share=np.array(shares),
         )
 
+    def cut(self, tree_count: int, depth: int) -> "SavedForest":
+        """The first trees as they would be had their growth stopped at ``depth``.
+
+        Like MLlib after a fit, this merges sibling leaves that give the same verdict.
+        """
+        nodes, (left, right) = np.arange(len(self.feature)), self.children.reshape(-1, 2).T
+        deepest = nodes[: self.tree_count]
+        for _ in range(depth):
+            deepest = np.union1d(left[deepest], right[deepest])
+        is_leaf, verdict = np.isin(nodes, deepest), self.fraud_share > 0.5
+        for _ in range(depth):
+            is_leaf |= is_leaf[left] & is_leaf[right] & (verdict[left] == verdict[right])
+        return replace(
+            self,
+            tree_count=min(tree_count, self.tree_count),
+            depth=min(depth, self.depth),
+            children=np.where(is_leaf.repeat(2), nodes.repeat(2), self.children),
+        )
+
     def score(self, payments: DataFrame) -> DataFrame:
-        """Add ``score``, the probability of fraud.
+        """Add ``score``, the probability of fraud."""
+        return payments.withColumn("score", self._mean_at_leaves(self.fraud_share))
+
+    def explain(self, payments: DataFrame) -> DataFrame:
+        """Add ``base_points`` and ``<feature>_points``, which add up to the payment's fraud percentage.
+
+        Every split on the way to a leaf changes the fraud share, and the change is credited to the
+        split's feature.
+        """
+        parents = np.arange(len(self.feature)).repeat(2)
+        parents, children = parents[self.children != parents], self.children[self.children != parents]
+        credits = np.zeros((len(self.feature), len(FEATURES)))
+        for _ in range(self.depth):
+            credits[children] = credits[parents]
+            credits[children, self.feature[parents]] += self.fraud_share[children] - self.fraud_share[parents]
+
+        base = F.lit(100 * float(self.fraud_share[: self.tree_count].mean()))
+        points = {f"{name}_points": F.col("_points")[index] for index, name in enumerate(FEATURES)}
+        explained = payments.withColumn("_points", self._mean_at_leaves(100 * credits))
+        return explained.withColumns({"base_points": base} | points).drop("_points")
+
+    def _mean_at_leaves(self, node_values: np.ndarray) -> Column:
+        """The mean, over the trees, of the value or row of values at the leaf that a payment reaches.
 
         As nested CASE expressions a forest outgrows what Spark can compile and is planned anew for each
         micro-batch. Descending all trees at once over Arrow batches is several times faster.
         """
         # Only plain values are captured, so executors need no copy of this package.
         match_values, roots, depth = self.match_values, np.arange(self.tree_count), self.depth
-        feature, above, up_to = self.feature, self.above, self.up_to
-        children, fraud_share = self.children, self.fraud_share
+        feature, above, up_to, children = self.feature, self.above, self.up_to, self.children
 
         def descend(block: np.ndarray) -> np.ndarray:
             row_starts = np.arange(0, block.size, len(FEATURES))[:, np.newaxis]
@@ -112,19 +151,20 @@ class SavedForest:
             for _ in range(depth):
                 value = block.take(row_starts + feature.take(node))
                 node = children.take(2 * node + ((value > above.take(node)) & (value <= up_to.take(node))))
-            return fraud_share.take(node).mean(axis=1)
+            return node_values.take(node, axis=0).mean(axis=1)
 
-        @F.arrow_udf("double")
-        def forest_probability(*columns: pa.Array) -> pa.Array:
+        @F.arrow_udf("double" if node_values.ndim == 1 else "array<double>")
+        def forest(*columns: pa.Array) -> pa.Array:
             values = np.empty((len(columns[0]), len(FEATURES)))
             for index, (name, column) in enumerate(zip(FEATURES, columns)):
                 if name in match_values:
                     column = pc.index_in(column, pa.array(match_values[name], column.type)).fill_null(-1)
                 values[:, index] = column.to_numpy(zero_copy_only=False)
             blocks = np.split(values, range(_ROWS_PER_DESCENT, len(values), _ROWS_PER_DESCENT))
-            return pa.array(np.concatenate([descend(block) for block in blocks]))
+            means = np.concatenate([descend(block) for block in blocks])
+            return pa.array(means if means.ndim == 1 else list(means))
 
-        return payments.withColumn("score", forest_probability(*FEATURES))
+        return forest(*FEATURES)
 
 
 def _id(node: dict) -> tuple[int, int]:

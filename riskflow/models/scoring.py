@@ -1,13 +1,15 @@
 """What every kind of model offers, and the step from its scores to decisions."""
 
+from collections.abc import Mapping
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.functions.decisions import DEFAULT_POLICY, RiskPolicy
-from riskflow.operators.predictions import MODEL, percentage
+from riskflow.operators.predictions import percentage
 from riskflow.operators.preparation import is_scorable
+from riskflow.schemas import MODEL
 
 
 class Model(Protocol):
@@ -19,6 +21,13 @@ class Model(Protocol):
         """Add ``score``, the probability of fraud, to a batch or stream of scorable payments."""
 
 
+def with_scores(payments: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+    """Add each model's score as a column of the given name, all in one pass over the payments."""
+    for name, model in models.items():
+        payments = model.score(payments).withColumnRenamed("score", name)
+    return payments
+
+
 def decide(payments: DataFrame, model: Model, policy: RiskPolicy = DEFAULT_POLICY) -> DataFrame:
     """The scorable payments with their percentage, verdict, risk tier, action and model version."""
     scored = model.score(payments.where(is_scorable()))

@@ -88,7 +88,7 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     positions = messages.select(*MESSAGE_ID, "broker_timestamp")
     missing = F.col("topic_offset") - F.col("last_offset") - 1
     return (
-        with_lookback(positions, "topic_partition", ["topic_offset"], 1, previous)
+        with_lookback(positions, "topic_partition", ["topic_offset"], 1, previous, numbered=True)
         .where(missing > 0)
         .select(
             "topic_partition",
@@ -107,7 +107,7 @@ def event_disorder(messages: DataFrame, allowed_seconds: int = ALLOWED_LATENESS_
     Events without a time or from the future are counted, but neither lag nor make others lag.
     """
     sent, arrived = F.col("sent"), F.unix_micros("broker_timestamp")
-    # Sorting samples its input first; pinning the few columns it needs spares parsing the JSON twice.
+    # Running totals read their input twice; pinning the few columns they need spares a second parse.
     timeline = materialize(
         parse_events(messages, ["timestamp"])
         .withColumn("sent", F.unix_micros(iso_instant(F.col("timestamp"))))
@@ -115,7 +115,7 @@ def event_disorder(messages: DataFrame, allowed_seconds: int = ALLOWED_LATENESS_
     )
     lag = F.col("running_sent") - sent
     return (
-        running_totals(timeline, ["topic_partition"], ["topic_offset"], ["sent"], aggregate=F.max)
+        running_totals(timeline, ["topic_partition"], ["topic_offset"], ["sent"], F.max, numbered=True)
         .groupBy("topic_partition")
         .agg(
             F.count("*").alias("message_count"),

@@ -12,7 +12,7 @@ from riskflow.functions.times import DAY, HOUR, WEEK, birth_date, completed_year
 from riskflow.operators.joins import attach, broadcast_if_small
 from riskflow.operators.ordered import with_lookback
 from riskflow.operators.preparation import is_fraud, is_labelled
-from riskflow.operators.trailing import trailing_distinct, trailing_sums
+from riskflow.operators.trailing import trailing_sums
 from riskflow.runtime import materialize
 
 CARD_SPANS = {"1h": HOUR, "24h": DAY, "7d": WEEK}
@@ -57,9 +57,8 @@ def with_card_velocity(payments: DataFrame, spans: dict[str, int] = CARD_SPANS)
 def with_merchant_velocity(payments: DataFrame) -> DataFrame:
     """Add the merchant's ``count_<span>``, ``amount_<span>`` and ``cards_24h``; null without it or a time."""
     ticks = _activity_per_second(payments, "merchant")
-    recent = trailing_sums(ticks, "merchant", "unix_time", MERCHANT_SPANS, ["count", "amount"])
-    visits = _timed(payments, "merchant")
-    recent = trailing_distinct(recent, visits, "merchant", "unix_time", "cc_num", DAY, "cards_24h")
+    visits = _timed(payments, "merchant").select("merchant", "unix_time", F.col("cc_num").alias("cards"))
+    recent = trailing_sums(ticks, "merchant", "unix_time", MERCHANT_SPANS, ["count", "amount"], visits)
     return attach(payments, recent.drop("count", "amount"), ["merchant", "unix_time"])
 
 

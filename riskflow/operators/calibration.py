@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from riskflow.errors import TrainingDataError
 from riskflow.operators.curves import score_counts
-from riskflow.operators.predictions import MODEL
 from riskflow.operators.preparation import is_fraud
-from riskflow.runtime import collect_bounded, materialize, task_slots
-from riskflow.schemas import LABEL
+from riskflow.runtime import collect_bounded, materialize, small_table, task_slots
+from riskflow.schemas import LABEL, MODEL
 
 MAX_MODELS = 10_000
 
@@ -129,8 +128,8 @@ def sigmoid_calibration(scored: DataFrame) -> DataFrame:
         level, slope = fit.trial.tolist()
         return model[MODEL], row_count, slope, level - slope * fit.centre, fit.loss / row_count
 
-    schema = f"{MODEL} string, row_count bigint, slope double, intercept double, log_loss double"
-    return scored.sparkSession.createDataFrame([result(model) for model in models], schema)
+    schema = {MODEL: "string", "row_count": "bigint", "slope": "double", "intercept": "double", "log_loss": "double"}
+    return small_table(scored.sparkSession, [result(model) for model in models], schema)
 
 
 def monotone_calibration(scored: DataFrame) -> DataFrame:

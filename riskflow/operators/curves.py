@@ -6,7 +6,7 @@ cumulative counts come from ``running_totals``, so no model's scores pass throug
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskflow.functions.numbers import finite_sum, or_zero, ratio
@@ -30,8 +30,7 @@ def score_counts(scored: DataFrame, keys: Sequence[str], *more: Column) -> DataF
 def curve_points(scored: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
     """Score counts plus the confusion cells that alerting at or above each score would give."""
     counts = score_counts(scored, keys, *more)
-    cumulative = running_totals(counts, keys, [F.desc("score")], ["frauds", "legits"])
-    return cumulative.select(
+    return running_totals(counts, keys, [F.desc("score")], ["frauds", "legits"]).select(
         *counts.columns,
         (F.col("total_legits") - F.col("running_legits")).alias("tn"),
         F.col("running_legits").alias("fp"),
@@ -55,10 +54,14 @@ def _areas() -> tuple[Column, Column]:
     return roc.alias("auc_roc"), F.when(F.sum(legits) > 0, pr).alias("auc_pr")
 
 
+def _classes_and_areas(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    classes = F.sum("frauds").alias("fraud_count"), F.sum("legits").alias("legit_count")
+    return points.groupBy(*keys).agg(*classes, *_areas())
+
+
 def curve_areas(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Class counts and the exact ``auc_roc`` and ``auc_pr`` per key; both null without both classes."""
-    classes = F.sum("frauds").alias("fraud_count"), F.sum("legits").alias("legit_count")
-    return curve_points(scored, keys).groupBy(*keys).agg(*classes, *_areas())
+    return _classes_and_areas(curve_points(scored, keys), keys)
 
 
 def cells_and_areas(scored: DataFrame, keys: Sequence[str], fraud_above: float = 0.5) -> DataFrame:
@@ -90,7 +93,13 @@ def binned_areas(scored: DataFrame, keys: Sequence[str], search_steps: int = 9)
         passes = F.get("edges", below + step - 1) < score
         located = located.withColumn("below", F.when(passes, below + step).otherwise(below))
     range_no = 2 * below + F.get("edges", below).eqNullSafe(score).cast("int")
-    return curve_areas(located.withColumn("score", range_no), keys)
+
+    # A key has so few ranges that a plain window can accumulate them.
+    downwards = Window.partitionBy(*keys).orderBy(F.desc("score"))
+    points = score_counts(located.withColumn("score", range_no), keys).withColumns(
+        {"tp": F.sum("frauds").over(downwards), "fp": F.sum("legits").over(downwards)}
+    )
+    return _classes_and_areas(points, keys)
 
 
 def best_f1_points(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -125,6 +134,21 @@ def threshold_sweep(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sweep.withColumns(metrics).select(*sweep.columns[:-1], *metrics, "missed_amount")
 
 
+def cheapest_thresholds(scored: DataFrame, keys: Sequence[str], alert_costs: Sequence[float]) -> DataFrame:
+    """For each cost of an alert, the whole percent at which alerts and missed fraud together cost least.
+
+    Costs are compared in cents, and ties go to the highest percent.
+    """
+    cost = F.col("alert_cost") * F.col("alert_count") + F.col("missed_amount")
+    options = (
+        threshold_sweep(scored, keys)
+        .withColumn("alert_cost", F.explode(F.lit(list(map(float, alert_costs)))))
+        .select(*keys, "alert_cost", "threshold_pct", "alert_count", "fraud_recall", "missed_amount")
+        .withColumns({"total_cost": cost, "saving": -F.round(cost, 2)})
+    )
+    return last_per_key(options, F.struct(*keys, "alert_cost"), ["saving", "threshold_pct"]).drop("saving")
+
+
 def quality_by_segment(judged: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Quality of the stored ``verdict`` and ROC area within every category, gender, state and UTC day."""
     segments = judged.withColumn("day", utc_date(F.unix_seconds("trans_time")).cast("string")).unpivot(

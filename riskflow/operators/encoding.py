@@ -46,7 +46,7 @@ class TextEncoding:
         """Rank the values of the history."""
         ranks = materialize(rank_values(history, columns).drop("row_count"))
         sizes = ranks.agg(*(F.count_if(F.col("column_name") == name).alias(name) for name in columns))
-        return cls(ranks, sizes.first().asDict())
+        return cls(broadcast_if_small(ranks), sizes.first().asDict())
 
     @property
     def vector_size(self) -> int:
@@ -60,7 +60,7 @@ class TextEncoding:
             lookup = self.ranks.where(F.col("column_name") == name).select(
                 F.col("text_value").alias(name), F.col("value_index").cast("int").alias(index)
             )
-            rows = rows.join(broadcast_if_small(lookup), name, "left").fillna({index: size})
+            rows = rows.join(lookup, name, "left").fillna({index: size})
         return rows
 
     def dense_vector(self) -> Column:

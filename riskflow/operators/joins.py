@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
@@ -10,7 +10,7 @@ MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _FIXED_WIDTH_TYPES = (BooleanType, NumericType, DateType, TimestampType)
 _BYTES_PER_FIELD = 16
-_TIME_BUCKETS = 64
+_TIME_BUCKETS = 256
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -39,18 +39,19 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame
 def join_during(rows: DataFrame, time: str, intervals: DataFrame, start: str, end: str) -> DataFrame:
     """Pair each row with the intervals that hold its time: ``start <= time < end``, a null end being open.
 
-    The rows' time range is cut into a fixed number of buckets, which turns the range condition into an
-    equi-join and bounds the copies of an interval however long it lasts.
+    The time from the first start to the last is cut into a fixed number of buckets, the last of them
+    open-ended. That turns the range condition into an equi-join and bounds the copies of an interval
+    however long it lasts.
     """
-    micros = F.unix_micros(time)
-    first, last = rows.agg(F.min(micros), F.max(micros)).fillna(0).first()
+    first, last = intervals.agg(F.min(F.unix_micros(start)), F.max(F.unix_micros(start))).fillna(0).first()
     width = (last - first) // _TIME_BUCKETS + 1
 
-    opens = F.greatest(F.unix_micros(start), F.lit(first))
-    closes = F.least(F.unix_micros(end) - 1, F.lit(last))
-    covered = F.sequence(F.floor((opens - first) / width), F.floor((closes - first) / width))
-    by_bucket = intervals.where(opens <= closes).withColumn("_bucket", F.explode(covered))
+    def bucket(instant: str) -> Column:
+        return F.floor((F.least(F.unix_micros(instant), F.lit(last)) - first) / width)
 
-    during = (F.col(start) <= F.col(time)) & (F.isnull(end) | (F.col(time) < F.col(end)))
-    bucketed = rows.withColumn("_bucket", F.floor((micros - first) / width))
-    return bucketed.join(broadcast_if_small(by_bucket), "_bucket").where(during).drop("_bucket")
+    def is_during(instant: str) -> Column:
+        return (F.col(start) <= F.col(instant)) & (F.isnull(end) | (F.col(instant) < F.col(end)))
+
+    covered = F.explode(F.sequence(bucket(start), bucket(end)))
+    by_bucket = broadcast_if_small(intervals.where(is_during(start)).withColumn("_bucket", covered))
+    return rows.withColumn("_bucket", bucket(time)).join(by_bucket, "_bucket").where(is_during(time)).drop("_bucket")

@@ -3,6 +3,9 @@
 A window partitioned by model, card or topic partition sorts that key's rows in a single task. Here the
 rows are sorted across the cluster and cut into blocks of bounded size. Each block then gets the little
 it needs from the blocks before it, and the window runs per block.
+
+Rows are ``numbered`` if their order is a single column of whole numbers, such as a topic's offsets.
+These give the blocks directly, and nothing needs sorting across the cluster.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -25,11 +28,14 @@ def _block_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
 
 
-def _ordered_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Number the rows and their blocks in order. Range bounds are sampled, so the result is pinned."""
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    numbered = ordered.withColumn(_POSITION, F.monotonically_increasing_id())
-    return materialize(numbered).withColumn(_BLOCK, F.expr(f"{_POSITION} div {_block_rows(rows)}"))
+def _ordered_blocks(rows: DataFrame, order: Sequence[Column | str], numbered: bool) -> DataFrame:
+    """Give the rows positions and blocks in order. Range bounds are sampled, so sorted rows are pinned."""
+    if numbered:
+        positioned = rows.withColumn(_POSITION, F.col(order[-1]))
+    else:
+        ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        positioned = materialize(ordered.withColumn(_POSITION, F.monotonically_increasing_id()))
+    return positioned.withColumn(_BLOCK, F.expr(f"{_POSITION} div {_block_rows(rows)}"))
 
 
 def running_totals(
@@ -38,13 +44,14 @@ def running_totals(
     order: Sequence[Column | str],
     measures: Sequence[str],
     aggregate: Callable[[str], Column] = F.sum,
+    numbered: bool = False,
 ) -> DataFrame:
     """Add ``running_<measure>``, up to and including the row, and ``total_<measure>`` of its key.
 
     ``order`` must be unique within a key. ``aggregate`` must be able to combine its own results, as
     sum, min and max can.
     """
-    blocks = _ordered_blocks(rows, [*keys, *order])
+    blocks = _ordered_blocks(rows, [*keys, *order], numbered)
     summaries = blocks.groupBy(*keys, _BLOCK).agg(*(aggregate(name).alias(name) for name in measures))
     by_block = Window.partitionBy(*keys).orderBy(_BLOCK)
     earlier = by_block.rowsBetween(Window.unboundedPreceding, -1)
@@ -86,18 +93,21 @@ def with_lookback(
     order: Sequence[str],
     depth: int,
     columns: Callable[[WindowSpec], Mapping[str, Column]],
+    numbered: bool = False,
 ) -> DataFrame:
     """Add window columns that look back at most ``depth`` rows within a key, such as ``lag``.
 
-    ``key`` must not be null and ``order`` must be unique within it. Only hot keys pay for being cut
+    ``key`` must not be null and ``order`` must be unique within it. Only hot keys pay for being sorted
     into blocks; all other rows are shuffled once.
     """
-    hot = _hot_values(rows, key)
-    if not hot:
+    if numbered:
+        in_blocks = F.lit(True)
+    elif hot := _hot_values(rows, key):
+        in_blocks = F.col(key).isin(hot)
+    else:
         return rows.withColumns(columns(Window.partitionBy(key).orderBy(*order)))
 
-    is_hot = F.col(key).isin(hot)
-    blocks = _ordered_blocks(rows.where(is_hot), [key, *order])
+    blocks = _ordered_blocks(rows.where(in_blocks), [key, *order], numbered)
     from_the_end = F.row_number().over(Window.partitionBy(key, _BLOCK).orderBy(F.desc(_POSITION)))
     tails = (
         blocks.withColumn("_from_the_end", from_the_end)
@@ -109,7 +119,7 @@ def with_lookback(
     preceding = Window.partitionBy(key).orderBy(_BLOCK).rowsBetween(-depth, -1)
     context = tails.select(_BLOCK, F.flatten(F.collect_list("_tail").over(preceding)).alias("_rows"))
 
-    own_rows = blocks.drop(_POSITION).unionByName(rows.where(~is_hot), allowMissingColumns=True)
+    own_rows = blocks.drop(_POSITION).unionByName(rows.where(~in_blocks), allowMissingColumns=True)
     borrowed_rows = context.select(_BLOCK, F.inline("_rows"), F.lit(True).alias("_borrowed"))
     return (
         own_rows.unionByName(borrowed_rows, allowMissingColumns=True)

@@ -13,9 +13,8 @@ from riskflow.operators.grouping import for_sketching
 from riskflow.operators.joins import broadcast_if_small
 from riskflow.operators.preparation import is_fraud
 from riskflow.runtime import materialize
-from riskflow.schemas import LABEL
+from riskflow.schemas import LABEL, MODEL
 
-MODEL = "model_version"
 REVIEW_BUDGETS_PER_THOUSAND = (1, 5, 10, 20, 50)
 
 _BUDGET_QUANTILE_ACCURACY = 20_000
@@ -37,9 +36,9 @@ def has_verdict() -> Column:
     return F.isnotnull("verdict")
 
 
-def percentage() -> Column:
-    """The score on the scale from 0 to 100 that decisions use."""
-    return F.col("score") * 100
+def percentage(score: str = "score") -> Column:
+    """A score on the scale from 0 to 100 that decisions use."""
+    return F.col(score) * 100
 
 
 def outcomes_by_boundary(
@@ -67,13 +66,17 @@ def outcomes_by_boundary(
 def riskiest_per_day(scored: DataFrame, count: int = 10) -> DataFrame:
     """Each model's highest-scoring payments of every UTC day; copies of a row count once.
 
-    Spark applies the rank limit in every task before the shuffle, so a busy day is never gathered whole.
+    Spark applies a rank limit in every task before the shuffle. Each task first passes on its own best
+    payments, with all their copies, so neither a busy day nor a flood of copies is gathered anywhere.
     """
     day = utc_date(F.unix_seconds("trans_time")).alias("trans_day")
     details = ["sample_id", "category", "amt", LABEL]
     by_risk = Window.partitionBy(MODEL, "trans_day").orderBy(F.desc("score"), "sample_id")
     return (
-        scored.select(MODEL, day, "score", *details)
+        scored.select(MODEL, day, "score", *details, F.spark_partition_id().alias("task"))
+        .withColumn("rank_in_task", F.dense_rank().over(by_risk.partitionBy(MODEL, "trans_day", "task")))
+        .where(F.col("rank_in_task") <= count)
+        .drop("task", "rank_in_task")
         .distinct()
         .withColumn("risk_rank", F.row_number().over(by_risk))
         .where(F.col("risk_rank") <= count)

@@ -23,9 +23,16 @@ def typed_payments(records: DataFrame) -> DataFrame:
 
 
 def _narrowest_type(text: Column) -> Column:
-    readings = {name: strict_number(text, name) for name in ("int", "bigint", "double")}
-    readings |= {"date": iso_date(text), "timestamp": iso_timestamp(text), "string": text}
-    return F.coalesce(*(F.when(value.isNotNull(), name) for name, value in readings.items()))
+    # A range test is far cheaper than a cast to int that fails.
+    fits_int = strict_number(text, "bigint").between(-(2**31), 2**31 - 1)
+    whole = F.get(F.array(F.lit("bigint"), F.lit("int")), fits_int.cast("int"))
+    others = {
+        "double": strict_number(text, "double"),
+        "date": iso_date(text),
+        "timestamp": iso_timestamp(text),
+        "string": text,
+    }
+    return F.coalesce(whole, *(F.when(value.isNotNull(), name) for name, value in others.items()))
 
 
 def inferred_types(lines: DataFrame) -> DataFrame:

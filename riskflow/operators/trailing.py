@@ -1,124 +1,128 @@
-"""Exact aggregates over the time span just before each row: from ``time - span`` up to ``time - 1``.
+"""Aggregates over the time span just before each row: from ``time - span`` up to ``time - 1``.
 
 Spark's sliding range frame adds up the whole frame again for every row, and does so for all of a key's
-rows in one task: quadratic for a busy merchant. Here time is cut into periods as long as the span. A
-row's span is then the end of the previous period plus the start of its own, two running sums that take
-linear time and subtract nothing, so that one huge amount cannot blur its neighbours.
+rows in one task: quadratic for a busy merchant. Here a span's sum is the difference of two running
+totals, which take linear time. Time is also cut into periods, and each period gets a copy of the one
+that lies a span earlier, so a key's periods are computed independently all over the cluster.
 
-The input is *ticks*: one row per key and time, a whole number. A period's size is thus bounded by the
-span, however many payments the key has.
+The input is *ticks*: one row per key and time, a whole number. A period's length thus bounds its rows,
+however many payments the key has.
 """
 
 from collections.abc import Mapping, Sequence
-from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskflow.functions.numbers import floor_to, or_zero
+from riskflow.functions.times import MICROS_PER_SECOND
 
-# Periods with room for more ticks than this are cut once more, into slots.
-MAX_TICKS_PER_TASK_GROUP = 1_000_000
-
-
-def _own_and_next_period(time: str, span: int) -> Column:
-    start = floor_to(F.col(time), span)
-    return F.explode(F.array(start, start + span))
+_PERIOD = "_period"
+_IS_OWN = "_is_own"
+_LARGE_UNIT = 2.0**32
 
 
 def trailing_sums(
-    ticks: DataFrame, key: str, time: str, spans: Mapping[str, int], measures: Sequence[str]
+    ticks: DataFrame,
+    key: str,
+    time: str,
+    spans: Mapping[str, int],
+    measures: Sequence[str],
+    sightings: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``<measure>_<span name>``, the sum over the key's earlier ticks within the span; 0 if none.
 
-    Each span must divide the next longer one. Their periods then nest and share a single shuffle.
+    ``sightings`` are rows of key, time and one more column. That column's exact number of different
+    non-null values within the longest span is added as ``<column>_<span name>``.
     """
-    rows, group, outer_span = ticks, [key], None
-    for name, span in sorted(spans.items(), key=lambda item: -item[1]):
-        period = f"_period_{name}"
-        rows = rows.withColumn(period, _own_and_next_period(time, span))
-        if outer_span is not None:
-            if outer_span % span:
-                raise ValueError(f"the span {span} does not divide {outer_span}")
-            rows = rows.where(floor_to(F.col(period), outer_span) == F.col(group[-1]))
-        group, outer_span = [*group, period], span
-        rows = _sum_across_periods(rows, group, time, span, {f"{m}_{name}": m for m in measures})
-    return rows.where(F.col(time) >= F.col(group[-1])).drop(*group[1:])
-
-
-def _sum_across_periods(
-    rows: DataFrame, group: list[str], time: str, span: int, sums: Mapping[str, str]
-) -> DataFrame:
-    """Each group holds a period's own ticks (heads) and those of the period before (tails)."""
-    is_own = F.col(time) >= F.col(group[-1])
-    heads = {f"_head_{name}": F.when(is_own, F.col(measure)) for name, measure in sums.items()}
-    tails = {f"_tail_{name}": F.when(~is_own, F.col(measure)) for name, measure in sums.items()}
-    sides = rows.withColumns({"_offset": F.pmod(time, F.lit(span)), **heads, **tails})
-
-    if span > MAX_TICKS_PER_TASK_GROUP:
-        sides = sides.withColumn("_slot", floor_to(F.col("_offset"), isqrt(span)))
-        sides = sides.unionByName(_other_slots(sides, group, [*heads], [*tails]), allowMissingColumns=True)
-        group = [*group, "_slot"]
-
-    period = Window.partitionBy(*group)
-    lower = period.orderBy(F.asc_nulls_first("_offset")).rowsBetween(Window.unboundedPreceding, -1)
-    same_or_higher = period.orderBy(F.desc_nulls_first("_offset"))
-    totals = {
-        name: or_zero(F.sum(head).over(lower)) + or_zero(F.sum(tail).over(same_or_higher))
-        for name, head, tail in zip(sums, heads, tails)
-    }
-    return sides.withColumns(totals).where(F.isnotnull("_offset")).select(*rows.columns, *sums)
-
-
-def _other_slots(sides: DataFrame, group: list[str], heads: list[str], tails: list[str]) -> DataFrame:
-    """One row per slot, without an offset: the heads of the slots below and the tails of those above."""
-    slots = sides.groupBy(*group, "_slot").agg(*(F.sum(name).alias(name) for name in heads + tails))
-    others = Window.partitionBy(*group).rowsBetween(Window.unboundedPreceding, -1)
-    return slots.withColumns(
-        {name: F.sum(name).over(others.orderBy("_slot")) for name in heads}
-        | {name: F.sum(name).over(others.orderBy(F.desc("_slot"))) for name in tails}
-    )
+    longest_name, longest = max(spans.items(), key=lambda item: item[1])
+    rows, wanted = _in_periods(ticks, time, longest, longest), dict.fromkeys(measures, spans)
+    if sightings is not None:
+        (value,) = set(sightings.columns) - {key, time}
+        rows = rows.unionByName(_value_marks(sightings, key, time, value, longest), allowMissingColumns=True)
+        wanted[value] = {longest_name: longest}
+    return _sum_spans(rows, key, time, wanted, ticks.columns)
 
 
-def trailing_distinct(
-    ticks: DataFrame, sightings: DataFrame, key: str, time: str, value: str, span: int, output: str
+def trailing_sums_of_micros(
+    ticks: DataFrame, key: str, time: str, span_name: str, seconds: int, measures: Sequence[str]
 ) -> DataFrame:
-    """Add to each tick the exact number of different non-null values in the key's trailing sightings.
+    """``trailing_sums`` for times in microseconds, of which a span holds far too many for one task.
 
-    Within a period a value counts until its last sighting of the previous period expires, and again
-    after its first sighting of this one. That makes at most three changes of the count per value and
-    period, and the count is their running sum. No set of values is ever built.
+    Periods are single seconds here. The whole seconds between a period and its copy are added up
+    beforehand and join the period as one more tick.
     """
-    is_own = F.col(time) >= F.col("_period")
-    presence = (
-        sightings.where(F.isnotnull(value))
-        .withColumn("_period", _own_and_next_period(time, span))
-        .groupBy(key, "_period", value)
-        .agg(
-            F.max(F.when(~is_own, F.col(time) + span + 1)).alias("_leaves"),
-            F.min(F.when(is_own, F.col(time) + 1)).alias("_enters"),
-        )
+    span, second = seconds * MICROS_PER_SECOND, floor_to(F.col(time), MICROS_PER_SECOND)
+    by_second = ticks.groupBy(key, second.alias(time)).agg(*(F.sum(name).alias(name) for name in measures))
+    between = trailing_sums(by_second, key, time, {"between": span - MICROS_PER_SECOND}, measures).select(
+        key,
+        F.col(time).alias(_PERIOD),
+        (F.col(time) - 1).alias(time),
+        *(F.col(f"{name}_between").alias(name) for name in measures),
     )
+    rows = _in_periods(ticks, time, MICROS_PER_SECOND, span).unionByName(between, allowMissingColumns=True)
+    return _sum_spans(rows, key, time, dict.fromkeys(measures, {span_name: span}), ticks.columns)
 
-    def change(happens_with: str, at: Column, by: int) -> Column:
-        return F.struct(F.when(F.isnotnull(happens_with), at).alias(time), F.lit(by).alias("_change"))
 
-    each_change = F.array(
-        change("_leaves", F.col("_period"), +1),
-        change("_leaves", F.col("_leaves"), -1),
-        change("_enters", F.greatest("_enters", "_leaves"), +1),
-    )
-    changes = (
-        presence.select(key, "_period", F.inline(each_change))
-        .where(F.isnotnull(time))
-        .groupBy(key, "_period", time)
-        .agg(F.sum("_change").alias("_change"))
-    )
-    count = or_zero(F.sum("_change").over(Window.partitionBy(key, "_period").orderBy(time)))
+def _in_periods(rows: DataFrame, time: str, length: int, span: int) -> DataFrame:
+    """Each row twice: in its own period, and as a copy in the period one span later."""
+    start = floor_to(F.col(time), length)
+    copies = rows.withColumn(_PERIOD, F.explode(F.array(start, start + span)))
+    return copies.withColumn(_IS_OWN, F.col(time) >= F.col(_PERIOD))
+
+
+def _value_marks(sightings: DataFrame, key: str, time: str, value: str, span: int) -> DataFrame:
+    """Extra ticks whose trailing sum is the number of different values; no set of values is ever built.
+
+    Within a period a value counts until its last sighting of the previous period expires, and from
+    then on if it has been sighted again. Marking these two moments counts it exactly once throughout.
+    """
+    is_own = F.col(_IS_OWN)
+    last_before, first = F.max(F.when(~is_own, F.col(time))), F.min(F.when(is_own, F.col(time)))
+    again = F.when(first.isNotNull(), F.greatest(first, last_before + span))
     return (
-        ticks.withColumn("_period", floor_to(F.col(time), span))
-        .unionByName(changes, allowMissingColumns=True)
-        .withColumn(output, count)
-        .where(F.isnull("_change"))
-        .drop("_period", "_change")
+        _in_periods(sightings.where(F.isnotnull(value)), time, span, span)
+        .groupBy(key, _PERIOD, value)
+        .agg(F.array(last_before, again).alias("moments"))
+        .select(key, _PERIOD, F.explode_outer("moments").alias(time))
+        .where(F.isnotnull(time))
+        .groupBy(key, _PERIOD, time)
+        .agg(F.count("*").alias(value))
     )
+
+
+def _lossless_parts(measure: str, data_type: str) -> list[Column]:
+    """A double as its fraction, its units and its multiples of a large unit, to be totalled separately.
+
+    Totals of whole numbers are exact, so a huge amount cannot blur the cents of the spans after it.
+    """
+    value = F.col(measure)
+    if data_type != "double":
+        return [value]
+    whole, large = F.rint(value), F.rint(value / _LARGE_UNIT) * _LARGE_UNIT
+    return [value - whole, whole - large, large]
+
+
+def _sum_spans(
+    rows: DataFrame, key: str, time: str, wanted: Mapping[str, Mapping[str, int]], kept: Sequence[str]
+) -> DataFrame:
+    """The periods' own ticks with each measure's sum over each of its spans, from a single sort."""
+    period, data_types = Window.partitionBy(key, _PERIOD).orderBy(time), dict(rows.dtypes)
+    totals: dict[str, Column] = {}
+
+    def running_totals(measure: str, until: int) -> list[Column]:
+        frame = period.rangeBetween(Window.unboundedPreceding, -until)
+        parts = _lossless_parts(measure, data_types[measure])
+        named = {f"_{measure}_{until}_{n}": or_zero(F.sum(part).over(frame)) for n, part in enumerate(parts)}
+        totals.update(named)
+        return list(map(F.col, named))
+
+    def span_sum(measure: str, span: int) -> Column:
+        return sum(now - then for now, then in zip(running_totals(measure, 1), running_totals(measure, span + 1)))
+
+    sums = [
+        span_sum(measure, span).alias(f"{measure}_{name}")
+        for measure, spans in wanted.items()
+        for name, span in spans.items()
+    ]
+    return rows.withColumns(totals).where(_IS_OWN).select(*kept, *sums)

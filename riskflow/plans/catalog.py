@@ -26,7 +26,7 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def sql_statements() -> dict[str, str]:
-    """For each query that has one, a self-contained statement over views named like the tables."""
+    """Every SQL file by its name, as a self-contained statement over views named like the tables."""
     return {
         file.name.removesuffix(".sql"): with_includes(file.read_text(encoding="utf-8"))
         for area in AREAS
@@ -35,6 +35,12 @@ def sql_statements() -> dict[str, str]:
     }
 
 
+def exact_statements() -> dict[str, str]:
+    """The statements that give a query's whole result; the others only bound an approximate one."""
+    queries = all_queries()
+    return {name: statement for name, statement in sql_statements().items() if name in queries}
+
+
 def with_includes(statement: str) -> str:
     """The statement with the shared common table expressions filled in."""
     shared = files(__package__) / "shared"

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from riskflow.functions.decisions import DEFAULT_POLICY
 from riskflow.jobs.publishing import publish_rows
 from riskflow.operators import calibration, confusion, curves, predictions
-from riskflow.operators.predictions import MODEL, has_score, has_verdict
+from riskflow.operators.predictions import has_score, has_verdict
 from riskflow.operators.preparation import is_labelled
 from riskflow.runtime import scratch_folder
-from riskflow.sources.messages import parse_messages
+from riskflow.schemas import MODEL
 from riskflow.sources.tables import read_table
 from riskflow.sources.topics import FolderTopic
 
@@ -76,6 +76,11 @@ def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.best_f1_points(_labelled_scores(spark, data_dir), [MODEL])
 
 
+def cheapest_alert_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cut-offs that lose the least money if checking an alert costs 1, 5 or 25."""
+    return curves.cheapest_thresholds(_labelled_scores(spark, data_dir), [MODEL], alert_costs=(1, 5, 25))
+
+
 def metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories, genders, states and days on which a model misses fraud or raises false alarms."""
     return curves.quality_by_segment(_labelled_scores(spark, data_dir).where(has_verdict()), [MODEL])
@@ -126,7 +131,10 @@ def publish_predictions_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every row as a JSON message, and return the messages as a consumer finds them."""
     topic = FolderTopic(scratch_folder(spark, "predictions"))
     publish_rows(read_table(spark, data_dir, "holdout_predictions"), topic)
-    value = F.col("value").cast("string")
-    return parse_messages(topic.read(spark), {"sample_id": "bigint", MODEL: "string"}).select(
-        "sample_id", MODEL, F.size(F.json_object_keys(value)).alias("field_count"), value.alias("value")
+    texts = topic.read(spark).select(F.col("value").cast("string"))
+    return texts.withColumn("fields", F.from_json("value", "map<string, string>")).select(
+        F.col("fields.sample_id").cast("bigint").alias("sample_id"),
+        f"fields.{MODEL}",
+        F.size("fields").alias("field_count"),
+        "value",
     )

@@ -1,13 +1,15 @@
-"""The health of ``raw_messages`` and ``scored_messages``, and how far they have moved from the history."""
+"""The health of ``raw_messages`` and ``scored_messages``, and how the models fare on live events."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.jobs.publishing import backfill_minute_metrics
+from riskflow.models import impact
+from riskflow.models.saved_forest import NEXT_VERSION, SERVING_VERSION, SavedForest
 from riskflow.operators import audits, drift, tier_metrics
 from riskflow.operators.preparation import is_scorable
 from riskflow.runtime import scratch_folder
-from riskflow.schemas import FEATURES
+from riskflow.schemas import FEATURES, MESSAGE_ID
 from riskflow.sources.messages import parse_decisions, parse_events
 from riskflow.sources.tables import read_table
 
@@ -65,3 +67,18 @@ def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each model input of the live events has moved from the history: a signal to retrain."""
     history = read_table(spark, data_dir, "card_transactions").where(is_scorable())
     return drift.stability_indexes(history, _scorable_events(spark, data_dir))
+
+
+def shadow_forest_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before a swap: how many live events would get another action from the next forest."""
+    nodes = read_table(spark, data_dir, "forest_nodes")
+    serving, candidate = (SavedForest.load(nodes, version) for version in (SERVING_VERSION, NEXT_VERSION))
+    return impact.action_changes(_scorable_events(spark, data_dir), serving, candidate)
+
+
+def blocked_event_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the serving forest blocks each event that it blocks, in percentage points per feature."""
+    forest = SavedForest.load(read_table(spark, data_dir, "forest_nodes"), SERVING_VERSION)
+    points = [f"{name}_points" for name in ("base", *FEATURES)]
+    explained = impact.block_reasons(_scorable_events(spark, data_dir), forest)
+    return explained.select(*MESSAGE_ID, "fraud_probability", "main_reason", *points)

@@ -3,30 +3,32 @@
 Each query returns what its job wrote, read back from the output.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskflow.models.pipeline_model import FraudModel
 from riskflow.models.saved_forest import NEXT_VERSION, SERVING_VERSION, SavedForest
 from riskflow.models.training import TrainingSet, training_rows
 from riskflow.operators.encoding import TextEncoding
-from riskflow.operators.preparation import is_scorable
-from riskflow.operators.tier_metrics import METRIC_FIELDS
-from riskflow.schemas import DECISION, EVENT, FEATURES, MESSAGE_ID, MONITOR_COLUMNS, WINDOW_METRICS
-from riskflow.sources.messages import parse_decisions, parse_events, parse_messages
+from riskflow.schemas import DECISION, MESSAGE_ID, MONITOR_COLUMNS, WINDOW_METRICS
+from riskflow.sources.messages import parse_decisions, parse_messages
 from riskflow.sources.tables import read_table, table_path
 from riskflow.sources.topics import Topic
-from riskflow.streaming import feeds, metrics, scorer
+from riskflow.streaming import feeds, metrics
 from riskflow.streaming.current_decisions import upsert_decisions
+from riskflow.streaming.events import record_encoded_events, record_typed_events
 from riskflow.streaming.replay import Replay
 from riskflow.streaming.resends import drop_resends
+from riskflow.streaming.scorer import Scorer, publish_decisions, publish_metrics, run_scorer
 from riskflow.streaming.velocity import record_merchant_velocity
 
 MODEL_SWAP_TIME = datetime(2024, 8, 2, tzinfo=timezone.utc)
 
+# The fields of a decision that are the same in every run.
+_REPEATABLE_FIELDS = [name for name, data_type in DECISION.items() if data_type != "timestamp"]
+
 
 def _replay_events(spark: SparkSession, data_dir: str) -> Replay:
     return Replay(spark, table_path(data_dir, "raw_messages"))
@@ -40,14 +42,10 @@ def _forest(spark: SparkSession, data_dir: str, version: str = SERVING_VERSION)
     return SavedForest.load(read_table(spark, data_dir, "forest_nodes"), version)
 
 
-def _published_decisions(spark: SparkSession, topic: Topic, fields: Iterable[str] = DECISION) -> DataFrame:
+def _published_decisions(spark: SparkSession, topic: Topic, fields: Sequence[str]) -> DataFrame:
     return parse_decisions(topic.read(spark), fields).select(*MESSAGE_ID, *fields)
 
 
-def _without_clock(decisions: DataFrame) -> DataFrame:
-    return decisions.drop("prediction_timestamp", "processing_timestamp")
-
-
 def _published_metrics(spark: SparkSession, topic: Topic) -> DataFrame:
     return parse_messages(topic.read(spark), WINDOW_METRICS).select(*WINDOW_METRICS)
 
@@ -58,18 +56,18 @@ def score_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     history = training_rows(read_table(spark, data_dir, "card_transactions"))
     TrainingSet(history).fit().save(spark, replay.path("model"))
 
-    model = FraudModel.load(spark, replay.path("model"))
+    scorer = Scorer(FraudModel.load(spark, replay.path("model")), by_arrival=True)
     decisions, minutes, monitor = map(replay.topic, ("decisions", "metrics", "monitor"))
-    scorer.run_scorer(replay.run, replay.archive, model, decisions, minutes, monitor)
-    return _without_clock(_published_decisions(spark, decisions))
+    run_scorer(replay.run, replay.archive, scorer, decisions, minutes, monitor)
+    return _published_decisions(spark, decisions, _REPEATABLE_FIELDS)
 
 
 def saved_forest_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve a forest trained elsewhere: a probability, a risk tier and an action for each event."""
     replay = _replay_events(spark, data_dir)
     decisions = replay.topic("decisions")
-    scorer.publish_decisions(replay.run, replay.archive, _forest(spark, data_dir), decisions)
-    return _without_clock(_published_decisions(spark, decisions))
+    publish_decisions(replay.run, replay.archive, Scorer(_forest(spark, data_dir)), decisions)
+    return _published_decisions(spark, decisions, _REPEATABLE_FIELDS)
 
 
 def score_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +75,7 @@ def score_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     replay, forest = _replay_events(spark, data_dir), _forest(spark, data_dir)
     decisions = replay.topic("decisions")
     for events in replay.instalments():
-        scorer.publish_decisions(replay.run, events, forest, decisions)
+        publish_decisions(replay.run, events, Scorer(forest), decisions)
     fields = ["transaction_id", "amt", "fraud_probability", "recommended_action"]
     return _published_decisions(spark, decisions, fields)
 
@@ -87,7 +85,7 @@ def model_swap_on_restart(spark: SparkSession, data_dir: str, swap_at: datetime
     replay = _replay_events(spark, data_dir)
     decisions = replay.topic("decisions")
     for events, version in zip(replay.instalments([swap_at]), (SERVING_VERSION, NEXT_VERSION), strict=True):
-        scorer.publish_decisions(replay.run, events, _forest(spark, data_dir, version), decisions)
+        publish_decisions(replay.run, events, Scorer(_forest(spark, data_dir, version)), decisions)
     fields = ["transaction_id", "model_version", "fraud_probability", "recommended_action"]
     return _published_decisions(spark, decisions, fields)
 
@@ -95,17 +93,16 @@ def model_swap_on_restart(spark: SparkSession, data_dir: str, swap_at: datetime
 def stream_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the events and publish one-minute totals per risk tier as each minute closes."""
     replay = _replay_events(spark, data_dir)
-    forest, minutes = _forest(spark, data_dir), replay.topic("metrics")
+    scorer, minutes = Scorer(_forest(spark, data_dir), by_arrival=True), replay.topic("metrics")
     for events in replay.instalments():
-        decisions = scorer.decision_stream(events.subscribe(spark), forest)
-        metrics.publish_arrival_metrics(replay.run, decisions, minutes)
+        publish_metrics(replay.run, events, scorer, minutes)
     return _published_metrics(spark, minutes)
 
 
 def wall_clock_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live one-minute totals per risk tier by the scorer's own clock, open minutes included."""
     replay = _replay_events(spark, data_dir)
-    decisions = scorer.decision_stream(replay.archive.subscribe(spark), _forest(spark, data_dir))
+    decisions = Scorer(_forest(spark, data_dir)).decisions(replay.archive.subscribe(spark))
     return metrics.refresh_live_metrics(replay.run, decisions, replay.path("live-metrics"))
 
 
@@ -114,8 +111,7 @@ def window_metrics_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = _replay_decisions(spark, data_dir)
     minutes = replay.topic("metrics")
     for decisions in replay.instalments():
-        parsed = parse_decisions(decisions.subscribe(spark), METRIC_FIELDS)
-        metrics.publish_arrival_metrics(replay.run, parsed, minutes)
+        metrics.publish_arrival_metrics(replay.run, decisions, minutes)
     return _published_metrics(spark, minutes)
 
 
@@ -158,22 +154,14 @@ def latest_decision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw topic's bytes as typed event columns; junk keeps its row, with null fields."""
     replay = _replay_events(spark, data_dir)
-    events = parse_events(replay.archive.subscribe(spark)).select(*MESSAGE_ID, "broker_timestamp", *EVENT)
-    return replay.run.append_to_folder("events", events, replay.path("events"))
+    return record_typed_events(replay.run, replay.archive, replay.path("events"))
 
 
 def encode_stream_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live events encoded with the history's value ranks; null and unseen text sets no indicator."""
     replay = _replay_events(spark, data_dir)
     encoding = TextEncoding.learn(read_table(spark, data_dir, "card_transactions"))
-    events = parse_events(replay.archive.subscribe(spark), FEATURES).where(is_scorable())
-    encoded = encoding.with_indexes(events).select(
-        *MESSAGE_ID,
-        *(f"{name}_index" for name in encoding.sizes),
-        F.lit(encoding.vector_size).alias("vector_size"),
-        encoding.hot_positions().alias("hot_positions"),
-    )
-    return replay.run.append_to_folder("encoded", encoded, replay.path("encoded"))
+    return record_encoded_events(replay.run, replay.archive, replay.path("encoded"), encoding)
 
 
 def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,5 +184,4 @@ def relay_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     delivered = feeds.relay_to_viewers(
         replay.run, replay.archive, lambda: read_table(spark, data_dir, "viewer_sessions"), replay.path("feeds")
     )
-    fields = ["transaction_id", "fraud_probability", "recommended_action"]
-    return parse_decisions(delivered, fields).select("session_id", *MESSAGE_ID, "viewer", *fields)
+    return delivered.select("session_id", *MESSAGE_ID, "viewer", *feeds.HEADLINE_FIELDS)

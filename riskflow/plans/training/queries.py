@@ -1,17 +1,18 @@
 """Models fitted on ``card_transactions`` or ``export_lines``, and those saved in ``forest_nodes``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskflow.jobs.batch_scoring import evaluate_models, score_history
-from riskflow.jobs.train import train_model
-from riskflow.models import experiments, tuning
+from riskflow.jobs.train import export_forest, train_model
+from riskflow.models import experiments, impact, tuning
 from riskflow.models.pipeline_model import FraudModel
 from riskflow.models.saved_forest import SERVING_VERSION, SavedForest
-from riskflow.models.training import TrainingSet, boosted_trees, random_forest, training_rows
-from riskflow.operators.preparation import is_scorable
+from riskflow.models.scoring import with_scores
+from riskflow.models.training import TrainingSet, boosted_trees, pin, random_forest, training_rows
+from riskflow.operators.predictions import percentage
+from riskflow.operators.preparation import is_labelled, is_scorable
 from riskflow.runtime import scratch_folder
-from riskflow.schemas import FEATURES
+from riskflow.schemas import FEATURES, LABEL
 from riskflow.sources.exports import restore_export
 from riskflow.sources.tables import read_table
 
@@ -74,15 +75,19 @@ def monthly_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_save_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a model and score every payment with both the original and the copy loaded from storage."""
-    payments, path = _payments(spark, data_dir), scratch_folder(spark, "model")
-    fitted = TrainingSet(training_rows(payments)).fit()
+    scorable = _payments(spark, data_dir).where(is_scorable()).select("row_id", LABEL, *FEATURES)
+    rows, path = pin(scorable, scorable.count()), scratch_folder(spark, "model")
+    fitted = TrainingSet(rows.where(is_labelled())).fit()
     fitted.save(spark, path)
-    unlabelled = payments.where(is_scorable()).select("row_id", *FEATURES)
-    return fitted.score_beside(FraudModel.load(spark, path), unlabelled).select(
-        "row_id",
-        (F.col("score") * 100).alias("fitted_probability"),
-        (F.col("other_score") * 100).alias("loaded_probability"),
-    )
+    models = {"fitted": fitted, "loaded": FraudModel.load(spark, path)}
+    scored = with_scores(rows.drop(LABEL), models)
+    return scored.select("row_id", *(percentage(name).alias(f"{name}_probability") for name in models))
+
+
+def export_trained_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the forest and store it as a node table that is proven to give the same scores."""
+    rows = training_rows(_payments(spark, data_dir))
+    return export_forest(TrainingSet(rows).fit(), rows, scratch_folder(spark, "forest-nodes"))
 
 
 def batch_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,3 +100,9 @@ def evaluate_saved_forests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of every saved forest on the labelled history."""
     forests = SavedForest.load_all(read_table(spark, data_dir, "forest_nodes"))
     return evaluate_models(_payments(spark, data_dir), forests, scratch_folder(spark, "evaluation"))
+
+
+def fraud_episode_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each run of fraud on a card, when the serving forest first blocks and what is lost until then."""
+    forest = SavedForest.load(read_table(spark, data_dir, "forest_nodes"), SERVING_VERSION)
+    return impact.fraud_episodes(_payments(spark, data_dir), forest)

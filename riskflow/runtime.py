@@ -1,13 +1,16 @@
-"""The Spark session and what jobs need from it: shared scratch space and bounded collects."""
+"""The Spark session and what jobs need from it: shared scratch space and small, bounded results."""
 
 import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from riskflow.errors import MissingInputError, TooLargeError
+from riskflow.schemas import Schema, ddl
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -62,3 +65,9 @@ def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
     if len(collected) > max_rows:
         raise TooLargeError(f"more than {max_rows:,} {what}")
     return collected
+
+
+def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: Schema) -> DataFrame:
+    """Tuples as a table. They travel as Arrow, so reading the table starts no Python workers."""
+    columns = {name: [row[index] for row in rows] for index, name in enumerate(schema)}
+    return spark.createDataFrame(pa.table(columns), ddl(schema))

@@ -102,6 +102,20 @@ MESSAGE: Schema = {
 }
 MESSAGE_ID = ("topic_partition", "topic_offset")
 
+# A node of a saved random forest; ``feature`` is empty at a leaf.
+FOREST_NODE: Schema = {
+    "model_version": "string",
+    "tree_no": "bigint",
+    "node_no": "bigint",
+    "feature": "string",
+    "threshold": "double",
+    "match_value": "string",
+    "left_child": "bigint",
+    "right_child": "bigint",
+    "legit_weight": "double",
+    "fraud_weight": "double",
+}
+
 # The decision fields shown to operators and analysts.
 MONITOR_COLUMNS = (
     "transaction_id",
@@ -119,6 +133,9 @@ TEXT_FEATURES = ("category", "gender", "state")
 FEATURES = NUMBER_FEATURES + TEXT_FEATURES
 LABEL = "is_fraud"
 
+# The column that names the model behind a score or decision.
+MODEL = "model_version"
+
 # The payment columns that training may see; all others identify a person, card or merchant.
 TRAINING_COLUMNS = (
     "trans_date_trans_time",

@@ -17,6 +17,7 @@ from riskflow.sources.parsing import select_parsed
 IS_OBJECT = "is_object"
 NUMBER_TYPES = ("int", "bigint", "double")
 
+_ENVELOPE = "__envelope__"
 _COMPLAINT = "complaint"
 _READ_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _COMPLAINT}
 _WRITE_OPTIONS = {"timeZone": "UTC", "ignoreNullFields": "true"}
@@ -26,19 +27,23 @@ _QUOTED_DOUBLES = ("NaN", "Infinity", "+Infinity", "-Infinity", "+INF", "-INF")
 
 
 def _parse(element_type: str) -> Column:
-    """Parse ``value`` as the first of two array elements.
+    """Parse ``value`` inside an envelope: an array that holds the value and then a closing element.
 
-    Spark's parser stops after the first complete value. Making it reach a second element proves in the
-    same pass that nothing follows the object.
+    Spark's parser stops after the first complete value. Finding the closing element in second place
+    proves in the same pass that nothing follows the object.
     """
     text = F.try_validate_utf8(F.col("value").cast("string"))
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(",{}]}"))
-    return F.from_json(wrapped, f"items array<{element_type}>, {_COMPLAINT} string", _READ_OPTIONS)
+    wrapped = F.concat(F.lit(f'{{"{_ENVELOPE}":['), text, F.lit(f',{{"{_ENVELOPE}":""}}]}}'))
+    return F.from_json(wrapped, f"{_ENVELOPE} array<{element_type}>, {_COMPLAINT} string", _READ_OPTIONS)
+
+
+def _parse_fields(schema: Schema) -> Column:
+    return _parse(f"struct<{ddl({**schema, _ENVELOPE: 'string'})}>")
 
 
 def _whole_object(parsed: str) -> Column:
-    items = F.col(parsed)["items"]
-    return F.when(F.size(items) == 2, F.get(items, 0))
+    items = F.col(parsed)[_ENVELOPE]
+    return F.when(F.get(items, 1)[_ENVELOPE].isNotNull(), F.get(items, 0))
 
 
 def variant_number(value: Column, data_type: str) -> Column:
@@ -59,8 +64,8 @@ def parse_messages(messages: DataFrame, schema: Schema) -> DataFrame:
     numbers = [name for name, data_type in schema.items() if data_type in NUMBER_TYPES]
     typed_schema = {name: data_type if name in numbers else "string" for name, data_type in schema.items()}
     doubtful = F.col("_typed")[_COMPLAINT].isNotNull()
-    parsed = messages.withColumn("_typed", _parse(f"struct<{ddl(typed_schema)}>")).withColumn(
-        "_checked", F.when(doubtful, _parse(f"struct<{ddl(dict.fromkeys(numbers, 'variant'))}>"))
+    parsed = messages.withColumn("_typed", _parse_fields(typed_schema)).withColumn(
+        "_checked", F.when(doubtful, _parse_fields(dict.fromkeys(numbers, "variant")))
     )
     checked = _whole_object("_checked")
     typed = F.when(~doubtful | checked.isNotNull(), _whole_object("_typed"))

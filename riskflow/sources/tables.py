@@ -18,8 +18,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Plain Parquet files, or the current snapshot of a table that one of the jobs keeps."""
+    """Plain Parquet files, or the current rows of a table that one of the jobs keeps."""
     if not Files(spark, path).exists(path):
         raise MissingInputError(f"no table at {path}")
     table = VersionedTable(spark, path)
-    return table.read_latest() if table.versions() else spark.read.parquet(path)
+    return table.read() if table.versions() else spark.read.parquet(path)

@@ -10,6 +10,7 @@ import json
 import posixpath
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -28,15 +29,16 @@ class VersionedFolder:
         self.spark = spark
         self.path = path.rstrip("/")
         self._files = Files(spark, path)
+        self._own_versions: dict[int, str] = {}
 
     def versions(self) -> dict[int, str]:
         """The folder of each committed version, in ascending order."""
         folders = map(posixpath.dirname, self._files.glob(f"{self.path}/{_PREFIX}*/{_MARKER}"))
         return {int(posixpath.basename(f).removeprefix(_PREFIX).split("-")[0]): f for f in folders}
 
-    def has(self, version: int) -> bool:
-        """Whether that version is committed."""
-        return self._files.exists(f"{self._stem(version)}-*/{_MARKER}")
+    def last_version(self) -> int:
+        """The highest committed version, or -1 before the first."""
+        return max(self.versions(), default=-1)
 
     def latest(self) -> str:
         """The folder of the newest committed version."""
@@ -44,26 +46,22 @@ class VersionedFolder:
 
     @contextmanager
     def publish(self, version: int | None = None, note: str = "") -> Iterator[str]:
-        """Yield an empty folder, and commit it as a version unless the block fails."""
+        """Yield an empty folder, and commit it as a version, by default the next, unless the block fails."""
         if version is None:
-            version = max(self.versions(), default=-1) + 1
-        folder = self._files.new_folder(self._stem(version))
+            version = self.last_version() + 1
+        folder = self._files.new_folder(f"{self.path}/{_PREFIX}{version:010d}")
         try:
             yield folder
         except Exception:
             self._files.discard(folder)
             raise
         self._files.create_text(f"{folder}/{_MARKER}", note)
+        self._own_versions[version] = folder
 
     def keep_only(self, needed: Iterable[int]) -> None:
         """Remove the other versions that this object wrote; those of earlier runs always stay."""
-        needed = set(needed)
-        for version, folder in self.versions().items():
-            if version not in needed:
-                self._files.discard(folder)
-
-    def _stem(self, version: int) -> str:
-        return f"{self.path}/{_PREFIX}{version:010d}"
+        for version in self._own_versions.keys() - set(needed):
+            self._files.discard(self._own_versions.pop(version))
 
     def _committed(self) -> list[str]:
         folders = list(self.versions().values())
@@ -72,59 +70,80 @@ class VersionedFolder:
         return folders
 
 
-class VersionedTable(VersionedFolder):
-    """Parquet versions, read as snapshots, as appended batches or as replaced partitions."""
+class WriteMode(StrEnum):
+    """What a new version does to the table."""
 
-    def write(self, rows: DataFrame, version: int | None = None, partition_by: str | None = None) -> None:
-        """Commit the rows as a version, by default the next one."""
-        if partition_by is None:
-            writer = rows.write
-        else:
-            # Rebalancing gives each value few files, yet splits a value that holds many of the rows.
-            writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
-        with self.publish(version, note=rows.schema.json()) as folder:
-            writer.mode("append").parquet(folder)
+    REPLACE = "replace"
+    APPEND = "append"
+    REPLACE_PARTITIONS = "replace_partitions"
 
-    def read_latest(self) -> DataFrame:
-        """The table if every version replaces the one before."""
-        return self._read([self.latest()])
 
-    def read_all(self) -> DataFrame:
-        """The table if every version adds to those before."""
-        return self._read(self._committed())
+class VersionedTable(VersionedFolder):
+    """Parquet versions. The marker notes schema and write mode, so a reader needs to know neither."""
+
+    def write(
+        self,
+        rows: DataFrame,
+        version: int | None = None,
+        mode: WriteMode = WriteMode.REPLACE,
+        partition_by: str | None = None,
+        keeping: Iterable[int] = (),
+    ) -> None:
+        """Commit the rows as a version. A replacing one may name earlier versions that it is ``keeping``."""
+        note = {"mode": mode, "keeping": sorted(keeping), "schema": rows.schema.jsonValue()}
+        with self.publish(version, json.dumps(note)) as folder:
+            rows.write.parquet(folder, mode="append", partitionBy=partition_by)
+
+    def read(self) -> DataFrame:
+        """The table as of its newest version."""
+        schema, folders = self._current()
+        return self._read(schema, folders)
 
     def read_versions(self, wanted: Iterable[int]) -> DataFrame:
-        """The rows of the given versions together."""
+        """The rows that the given versions wrote."""
+        folders = self._folders(wanted)
+        return self._read(StructType.fromJson(self._note(folders[-1])["schema"]), folders)
+
+    def current_folders(self) -> list[str]:
+        """The Parquet folders that make up the table now; nothing else under its path is ever read again."""
+        return self._current()[1]
+
+    def _current(self) -> tuple[StructType, list[str]]:
+        committed = self._committed()
+        note = self._note(committed[-1])
+        if note["mode"] == WriteMode.APPEND:
+            folders = committed
+        elif note["mode"] == WriteMode.REPLACE_PARTITIONS:
+            partitions = (partition for folder in committed for partition in self._files.glob(f"{folder}/*=*"))
+            folders = list({posixpath.basename(partition): partition for partition in partitions}.values())
+        else:
+            folders = [*self._folders(note["keeping"]), committed[-1]]
+        return StructType.fromJson(note["schema"]), folders or committed
+
+    def _folders(self, wanted: Iterable[int]) -> list[str]:
         versions, wanted = self.versions(), sorted(wanted)
         if missing := set(wanted) - set(versions):
             raise MissingInputError(f"{self.path} lacks the versions {sorted(missing)}")
-        return self._read([versions[version] for version in wanted])
-
-    def read_latest_partitions(self) -> DataFrame:
-        """The table if every version replaces the partitions it holds and leaves the others alone."""
-        folders = self._committed()
-        newest = {
-            posixpath.basename(partition): partition
-            for folder in folders
-            for partition in self._files.glob(f"{folder}/*=*")
-        }
-        return self._read(folders, list(newest.values()))
-
-    def _read(self, folders: list[str], partitions: list[str] | None = None) -> DataFrame:
-        schema = StructType.fromJson(json.loads(self._files.read_text(f"{folders[-1]}/{_MARKER}")))
+        return [versions[version] for version in wanted]
+
+    def _note(self, folder: str) -> dict:
+        return json.loads(self._files.read_text(f"{folder}/{_MARKER}"))
+
+    def _read(self, schema: StructType, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(partitions or folders)).select(*schema.names)
+        return reader.parquet(*folders).select(*schema.names)
 
 
 def write_snapshot(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` by the rows and return them as stored."""
     table = VersionedTable(rows.sparkSession, path)
     table.write(rows)
-    return table.read_latest()
+    return table.read()
 
 
 def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
     """Replace the partitions that the rows cover and return the whole stored table."""
     table = VersionedTable(rows.sparkSession, path)
-    table.write(rows, partition_by=column)
-    return table.read_latest_partitions()
+    # Rebalancing gives each value few files, yet splits a value that holds many of the rows.
+    table.write(rows.hint("rebalance", column), mode=WriteMode.REPLACE_PARTITIONS, partition_by=column)
+    return table.read()

@@ -53,9 +53,10 @@ def upsert_decisions(run: StreamRun, decisions: Topic, table_path: str) -> DataF
     table = VersionedTable(run.spark, table_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if carried := _parts_after(batch_id - 1) - _parts_after(batch_id):
+        before, after = _parts_after(batch_id - 1), _parts_after(batch_id)
+        if carried := before - after:
             batch = batch.unionByName(table.read_versions(carried))
-        table.write(_newest(batch), batch_id)
+        table.write(_newest(batch), batch_id, keeping=before & after)
         recent = range(batch_id - RETAINED_BATCHES, batch_id + 1)
         table.keep_only(part for earlier in recent for part in _parts_after(earlier))
 
@@ -65,6 +66,4 @@ def upsert_decisions(run: StreamRun, decisions: Topic, table_path: str) -> DataF
 
 def read_current_decisions(spark: SparkSession, table_path: str) -> DataFrame:
     """Each transaction's current decision and ``message_count``, the number of its messages so far."""
-    table = VersionedTable(spark, table_path)
-    parts = table.read_versions(_parts_after(max(table.versions(), default=0)))
-    return _newest(parts).drop(*_ARRIVAL)
+    return _newest(VersionedTable(spark, table_path).read()).drop(*_ARRIVAL)

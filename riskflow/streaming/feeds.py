@@ -11,8 +11,11 @@ from riskflow.operators.joins import join_during
 from riskflow.schemas import MESSAGE, MONITOR_COLUMNS
 from riskflow.sources.messages import IS_OBJECT, parse_decisions
 from riskflow.sources.topics import Topic, as_messages
-from riskflow.sources.versioned import VersionedTable
-from riskflow.streaming.runner import StreamRun, cached, wait_for
+from riskflow.sources.versioned import VersionedTable, WriteMode
+from riskflow.streaming.runner import StreamRun, wait_for
+
+# The decision fields by which a dashboard lists a message without opening it.
+HEADLINE_FIELDS = ("transaction_id", "fraud_probability", "recommended_action")
 
 
 def publish_alerts(run: StreamRun, decisions: Topic, alerts: Topic) -> None:
@@ -33,15 +36,16 @@ def relay_to_viewers(
     """Copy every JSON decision into the feed of each session connected at its arrival; returns all feeds.
 
     Sessions never share out the stream. They are read anew for each batch, so viewers can come and go
-    while the relay runs, and the feeds are stored by ``session_id`` so that a gateway reads only its own.
+    while the relay runs. The feeds hold each message's whole ``value`` beside its headline fields, and are
+    stored by ``session_id`` so that a gateway reads only its own. Tasks write their copies directly,
+    so the multiplied stream is never shuffled.
     """
-    readable = parse_decisions(decisions.subscribe(run.spark), fields=()).where(IS_OBJECT).select(*MESSAGE)
+    readable = parse_decisions(decisions.subscribe(run.spark), HEADLINE_FIELDS).where(IS_OBJECT)
     feeds = VersionedTable(run.spark, feeds_path)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            pairs = join_during(batch, "broker_timestamp", read_sessions(), "connected_at", "disconnected_at")
-            feeds.write(pairs.select("session_id", "viewer", *MESSAGE), batch_id, partition_by="session_id")
+        pairs = join_during(batch, "broker_timestamp", read_sessions(), "connected_at", "disconnected_at")
+        delivered = pairs.select("session_id", "viewer", *MESSAGE, *HEADLINE_FIELDS)
+        feeds.write(delivered, batch_id, WriteMode.APPEND, partition_by="session_id")
 
-    run.commit_batches("relay", readable.writeStream, feeds, deliver)
-    return feeds.read_all()
+    return run.commit_batches("relay", readable.writeStream, feeds, deliver)

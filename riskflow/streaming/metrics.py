@@ -30,9 +30,10 @@ def start_minute_metrics(run: StreamRun, decisions: DataFrame, time: str, metric
     return run.start("metrics", metrics.publisher(as_messages(minutes, WINDOW_METRICS)), _TIER_STATE)
 
 
-def publish_arrival_metrics(run: StreamRun, decisions: DataFrame, metrics: Topic) -> None:
+def publish_arrival_metrics(run: StreamRun, decisions: Topic, metrics: Topic) -> None:
     """Minute metrics by the broker's clock, under which nothing is late and a replay gives the same rows."""
-    wait_for(start_minute_metrics(run, decisions, "broker_timestamp", metrics))
+    parsed = parse_decisions(decisions.subscribe(run.spark), METRIC_FIELDS)
+    wait_for(start_minute_metrics(run, parsed, "broker_timestamp", metrics))
 
 
 def publish_event_time_metrics(run: StreamRun, decisions: Topic, metrics: Topic) -> int:
@@ -52,9 +53,9 @@ def refresh_live_metrics(run: StreamRun, decisions: DataFrame, table_path: str)
     """
     clock = "processing_timestamp"
     minutes = minute_metrics(decisions.withWatermark(clock, ALLOWED_LATENESS), clock)
-    revisions = VersionedTable(run.spark, table_path)
-    run.commit_batches("live-metrics", minutes.writeStream.outputMode("update"), revisions, settings=_TIER_STATE)
-    return last_per_key(revisions.read_all(), F.struct("window_start", "fraud_status"), ["transaction_count"])
+    table = VersionedTable(run.spark, table_path)
+    revisions = run.commit_batches("live-metrics", minutes.writeStream.outputMode("update"), table, None, _TIER_STATE)
+    return last_per_key(revisions, F.struct("window_start", "fraud_status"), ["transaction_count"])
 
 
 def refresh_running_totals(run: StreamRun, decisions: Topic, table_path: str) -> DataFrame:
@@ -66,8 +67,7 @@ def refresh_running_totals(run: StreamRun, decisions: Topic, table_path: str) ->
         table.write(batch, batch_id)
         table.keep_only(range(batch_id - RETAINED_BATCHES, batch_id + 1))
 
-    run.commit_batches("totals", totals.writeStream.outputMode("complete"), table, replace, _TIER_STATE)
-    return table.read_latest()
+    return run.commit_batches("totals", totals.writeStream.outputMode("complete"), table, replace, _TIER_STATE)
 
 
 def record_block_bursts(run: StreamRun, decisions: Topic, table_path: str) -> DataFrame:

@@ -46,5 +46,4 @@ def drop_resends(
         .select("message.*")
     )
     table = VersionedTable(run.spark, table_path)
-    run.commit_batches("resends", firsts.writeStream.outputMode("update"), table, settings=_STATE_ON_DISK)
-    return table.read_all()
+    return run.commit_batches("resends", firsts.writeStream.outputMode("update"), table, settings=_STATE_ON_DISK)

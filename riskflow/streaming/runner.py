@@ -5,13 +5,14 @@ import zlib
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskflow.errors import MissingInputError
 from riskflow.sources.files import Files
-from riskflow.sources.versioned import VersionedTable
+from riskflow.sources.versioned import VersionedTable, WriteMode
 
 log = logging.getLogger(__name__)
 
@@ -56,23 +57,25 @@ class StreamRun:
         table: VersionedTable,
         commit: Callable[[DataFrame, int], None] | None = None,
         settings: Mapping[str, str] | None = None,
-    ) -> None:
-        """Run a stream whose micro-batch n becomes version n of the table, exactly once.
+    ) -> DataFrame:
+        """Run a stream whose micro-batch n becomes version n of the table, exactly once; returns the table.
 
-        ``commit`` writes that version as its last durable step; by default it stores the batch as it is.
+        ``commit`` writes that version as its last durable step; by default it appends the batch as it is.
         """
-        progress = self._progress(name)
-        if table.versions() and not Files(self.spark, progress).exists(progress):
+        progress, last_committed = self._progress(name), table.last_version()
+        if last_committed >= 0 and not Files(self.spark, progress).exists(progress):
             raise MissingInputError(f"{table.path} was written under a checkpoint other than {progress}")
+        commit = commit or partial(table.write, mode=WriteMode.APPEND)
 
         def once(batch: DataFrame, batch_id: int) -> None:
-            if table.has(batch_id):
+            if batch_id > last_committed:
+                commit(batch, batch_id)
+            else:
                 # The batch is repeated after a crash. It must still run, or its state is not saved.
                 batch.write.format("noop").mode("append").save()
-            else:
-                (commit or table.write)(batch, batch_id)
 
         wait_for(self.start(name, writer.foreachBatch(once), settings))
+        return table.read()
 
     def _progress(self, name: str) -> str:
         return f"{self.checkpoint}/{name}"

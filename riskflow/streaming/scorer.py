@@ -1,6 +1,7 @@
 """The scorer: payment events in, decisions out, with metrics and a monitor feed alongside."""
 
 from contextlib import ExitStack
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskflow.functions.decisions import DEFAULT_POLICY, RiskPolicy
 from riskflow.models.scoring import Model, decide
 from riskflow.operators.tier_metrics import METRIC_FIELDS
-from riskflow.schemas import DECISION, MONITOR_COLUMNS
+from riskflow.schemas import DECISION, EVENT, MONITOR_COLUMNS, TRAINING_COLUMNS
 from riskflow.sources.messages import parse_decisions, parse_events
 from riskflow.sources.topics import Topic, as_messages
 from riskflow.streaming.metrics import start_minute_metrics
@@ -17,17 +18,32 @@ from riskflow.streaming.runner import StreamRun, wait_for
 
 CONSOLE_ROWS = 10
 
+# The event fields that a model may use or a decision repeats. Names and addresses are never decoded.
+_NEEDED_FIELDS = [name for name in EVENT if name in TRAINING_COLUMNS or name in DECISION]
 
-def decision_stream(messages: DataFrame, model: Model, policy: RiskPolicy = DEFAULT_POLICY) -> DataFrame:
-    """A decision for every scorable event, stamped with the clock of its micro-batch."""
-    clock = dict.fromkeys(("prediction_timestamp", "processing_timestamp"), F.current_timestamp())
-    return decide(parse_events(messages), model, policy).withColumns(clock)
 
+@dataclass(frozen=True)
+class Scorer:
+    """A model and the rules around it.
 
-def _start_decisions(
-    run: StreamRun, events: Topic, model: Model, decisions: Topic, policy: RiskPolicy
-) -> StreamingQuery:
-    decided = decision_stream(events.subscribe(run.spark), model, policy)
+    ``processing_timestamp`` is the clock of the micro-batch. With ``by_arrival`` it is the time at which
+    the broker got the event instead, which puts a backlog or a replay into the minutes it belongs to.
+    """
+
+    model: Model
+    policy: RiskPolicy = DEFAULT_POLICY
+    by_arrival: bool = False
+
+    def decisions(self, messages: DataFrame) -> DataFrame:
+        """A decision for every scorable event."""
+        now = F.current_timestamp()
+        clock = F.col("broker_timestamp") if self.by_arrival else now
+        decided = decide(parse_events(messages, _NEEDED_FIELDS), self.model, self.policy)
+        return decided.withColumns({"prediction_timestamp": now, "processing_timestamp": clock})
+
+
+def _start_decisions(run: StreamRun, events: Topic, scorer: Scorer, decisions: Topic) -> StreamingQuery:
+    decided = scorer.decisions(events.subscribe(run.spark))
     return run.start("decisions", decisions.publisher(as_messages(decided, DECISION)))
 
 
@@ -43,21 +59,19 @@ def _start_monitor(run: StreamRun, published: DataFrame, monitor: Topic | None)
     return run.start("monitor", feed.select(*MONITOR_COLUMNS).writeStream.foreachBatch(preview))
 
 
-def publish_decisions(
-    run: StreamRun, events: Topic, model: Model, decisions: Topic, policy: RiskPolicy = DEFAULT_POLICY
-) -> None:
+def publish_decisions(run: StreamRun, events: Topic, scorer: Scorer, decisions: Topic) -> None:
     """Append one JSON decision per scorable event. Restarting with another model deploys that model."""
-    wait_for(_start_decisions(run, events, model, decisions, policy))
+    wait_for(_start_decisions(run, events, scorer, decisions))
+
+
+def publish_metrics(run: StreamRun, events: Topic, scorer: Scorer, metrics: Topic) -> None:
+    """Score the events and publish nothing but each risk tier's closed minutes."""
+    decided = scorer.decisions(events.subscribe(run.spark))
+    wait_for(start_minute_metrics(run, decided, "processing_timestamp", metrics))
 
 
 def run_scorer(
-    run: StreamRun,
-    events: Topic,
-    model: Model,
-    decisions: Topic,
-    metrics: Topic,
-    monitor: Topic | None = None,
-    policy: RiskPolicy = DEFAULT_POLICY,
+    run: StreamRun, events: Topic, scorer: Scorer, decisions: Topic, metrics: Topic, monitor: Topic | None = None
 ) -> None:
     """Publish decisions, one-minute metrics and the monitor feed, which goes to the console by default.
 
@@ -72,7 +86,7 @@ def run_scorer(
             stack.callback(query.stop)
             return query
 
-        scoring = running(_start_decisions(run, events, model, decisions, policy))
+        scoring = running(_start_decisions(run, events, scorer, decisions))
         if not run.live:
             scoring.awaitTermination()
         published = decisions.subscribe(run.spark)

@@ -2,7 +2,8 @@
 
 Keyed state would send all of a large merchant's events, and its whole hour, through one task. The
 recent activity is therefore a table beside the checkpoint, and every micro-batch runs the same
-distributed operator as the batch features.
+distributed operator as the batch features. A batch costs as much as an hour of activity, so a busy
+topic is best served with a batch interval of a minute or so.
 """
 
 from pyspark.sql import DataFrame
@@ -11,18 +12,28 @@ from pyspark.sql import functions as F
 from riskflow.functions.numbers import is_finite
 from riskflow.functions.times import HOUR, MICROS_PER_SECOND
 from riskflow.operators.joins import attach
-from riskflow.operators.trailing import trailing_sums
+from riskflow.operators.trailing import trailing_sums_of_micros
 from riskflow.schemas import MESSAGE_ID
 from riskflow.sources.messages import parse_events
 from riskflow.sources.topics import Topic
-from riskflow.sources.versioned import VersionedTable
+from riskflow.sources.versioned import VersionedTable, WriteMode
 from riskflow.streaming.runner import StreamRun, cached
 
-_SPAN = HOUR * MICROS_PER_SECOND
 _TICK = ("merchant", "instant")
 _MEASURES = ("count", "amount")
 
 
+def _activity_around(batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Count and amount per merchant and instant, of the batch and of the hour before its first event."""
+    ticks = batch.select(*_TICK, F.lit(1).alias("count"), F.col("amt").alias("amount"))
+    if earlier is not None:
+        first = batch.agg(F.min("instant")).first()[0]
+        if first is not None:
+            earlier = earlier.where(F.col("instant") >= first - HOUR * MICROS_PER_SECOND)
+        ticks = ticks.unionByName(earlier)
+    return ticks.groupBy(*_TICK).agg(*(F.sum(name).alias(name) for name in _MEASURES))
+
+
 def record_merchant_velocity(run: StreamRun, events: Topic, table_path: str) -> DataFrame:
     """Append ``count_1h`` and ``amount_1h`` for each event as it arrives, and return the table."""
     parsed = parse_events(events.subscribe(run.spark), ["merchant", "amt"])
@@ -32,22 +43,13 @@ def record_merchant_velocity(run: StreamRun, events: Topic, table_path: str) ->
     activity = VersionedTable(run.spark, f"{run.checkpoint}/merchant-activity")
     features = VersionedTable(run.spark, table_path)
 
-    def remember(batch: DataFrame, batch_id: int) -> None:
-        ticks = batch.select(*_TICK, F.lit(1).alias("count"), F.col("amt").alias("amount"))
-        if batch_id > 0:
-            earlier = activity.read_versions([batch_id - 1])
-            first = batch.agg(F.min("instant")).first()[0]
-            ticks = ticks.unionByName(earlier if first is None else earlier.where(F.col("instant") >= first - _SPAN))
-        activity.write(ticks.groupBy(*_TICK).agg(*(F.sum(name).alias(name) for name in _MEASURES)), batch_id)
-
     def enrich(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            if not activity.has(batch_id):
-                remember(batch, batch_id)
-            recent = trailing_sums(activity.read_versions([batch_id]), *_TICK, {"1h": _SPAN}, _MEASURES)
+            if activity.last_version() < batch_id:
+                activity.write(_activity_around(batch, activity.read() if batch_id else None), batch_id)
+            recent = trailing_sums_of_micros(activity.read(), *_TICK, "1h", HOUR, _MEASURES)
             enriched = attach(batch, recent, _TICK).select(*MESSAGE_ID, "merchant", "count_1h", "amount_1h")
-            features.write(enriched, batch_id)
+            features.write(enriched, batch_id, WriteMode.APPEND)
         activity.keep_only([batch_id])
 
-    run.commit_batches("merchant-velocity", arriving.writeStream, features, enrich)
-    return features.read_all()
+    return run.commit_batches("merchant-velocity", arriving.writeStream, features, enrich)

@@ -10,7 +10,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from riskflow.schemas import MESSAGE, PAYMENT
+from riskflow.schemas import FOREST_NODE, MESSAGE, PAYMENT
 from riskflow.sources.exports import HEADER
 from tests.support import INFINITY, NAN, at
 
@@ -37,18 +37,6 @@ _PREDICTION = {
 }
 _SESSION = {"session_id": "bigint", "viewer": "string", "connected_at": "timestamp", "disconnected_at": "timestamp"}
 _LINE = {"line_id": "bigint", "file_name": "string", "line": "string"}
-FOREST_NODE = {
-    "model_version": "string",
-    "tree_no": "bigint",
-    "node_no": "bigint",
-    "feature": "string",
-    "threshold": "double",
-    "match_value": "string",
-    "left_child": "bigint",
-    "right_child": "bigint",
-    "legit_weight": "double",
-    "fraud_weight": "double",
-}
 
 _TEXTS = ["fuel", "fuel", "Fuel", " fuel", "", "café", "café", "Ａ", "\U0001f600", 'a,"b"', None]
 _TIME_TEXTS = ["2024-02-29 23:59:59", "01/03/2023 00:00", "28/02/2023 12:30", "2023-02-29 10:00:00", "n/a", None]

@@ -5,9 +5,12 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from riskflow.operators.ordered import BLOCK_ROWS_SETTING
 from riskflow.runtime import CHECKPOINT_SETTING
 from tests.awkward_tables import write_awkward_tables
+from tests.support import SMALL_BLOCKS
+
+# On a local disk Spark's default manager starts several processes for every checkpoint file.
+_LOCAL_FILE_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +24,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.streaming.checkpointFileManagerClass", _LOCAL_FILE_MANAGER)
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config(CHECKPOINT_SETTING, str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()
     )
@@ -64,7 +69,5 @@ def configure(spark):
 
 @pytest.fixture
 def small_blocks(configure):
-    """Makes a few hundred rows behave like a large table: many partitions, many blocks and hot keys."""
-    configure(BLOCK_ROWS_SETTING, 7)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 11)
+    for key, value in SMALL_BLOCKS.items():
+        configure(key, value)

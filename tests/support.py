@@ -11,7 +11,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from riskflow.operators.ordered import BLOCK_ROWS_SETTING
 from riskflow.schemas import MESSAGE, PAYMENT, ddl
 
 TABLES = (
@@ -30,6 +33,13 @@ START = datetime(2024, 8, 1, 21, tzinfo=timezone.utc)
 # The number features of a made-up payment that any model can score.
 SCORABLE = {"amt": 10.0, "lat": 40.0, "long": -100.0, "city_pop": 500}
 
+# Settings that make a few hundred rows behave like a large table: many partitions, many blocks, hot keys.
+SMALL_BLOCKS = {
+    BLOCK_ROWS_SETTING: "7",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "11",
+}
+
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view per table."""
@@ -69,7 +79,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 def frame(spark: SparkSession, schema: str, rows: Iterable) -> DataFrame:
     """A small table from tuples or dicts, spread over a few partitions."""
-    return spark.createDataFrame(spark.sparkContext.parallelize(list(rows), 3), schema)
+    struct = StructType.fromDDL(schema)
+    records = [row if isinstance(row, Mapping) else dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
 def payments(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
@@ -101,10 +113,15 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row.values()) for row in table.to_pylist()]
 
 
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan as it stands, with whatever adaptive execution has changed so far."""
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def executed_plan(rows: DataFrame) -> str:
-    """The physical plan as adaptive execution finally ran it."""
+    """Run the query and return the physical plan that it ended up with."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return final_plan(rows)
 
 
 def roc_area(labels: Iterable[int], scores: Iterable[float]) -> float:

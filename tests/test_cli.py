@@ -4,7 +4,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from riskflow.cli import main
+from riskflow.schemas import WINDOW_METRICS
 from riskflow.sources.exports import HEADER
+from riskflow.sources.messages import parse_messages
 from riskflow.sources.tables import read_parquet, table_path
 from riskflow.sources.topics import FolderTopic
 from tests.support import tuples
@@ -44,8 +46,12 @@ def test_train_then_score_then_alert(spark, run, export, data_dir, tmp_path):
     blocked = FolderTopic(str(decisions)).read(spark).where("""string(value) LIKE '%"BLOCK"%'""").count()
     assert FolderTopic(f"{tmp_path}/alerts").read(spark).count() == blocked > 0
 
+    history, nodes = table_path(data_dir, "card_transactions"), tmp_path / "nodes"
+    assert run("export-forest", history, model=model, model_version="july", output=nodes) == 0
+    assert run("evaluate", history, forest=nodes, model_version="july", output=tmp_path / "quality") == 0
 
-def test_batch_commands(spark, run, export, data_dir, tmp_path):
+
+def test_batch_commands(spark, run, export, data_dir, tmp_path, capsys):
     history, forest = table_path(data_dir, "card_transactions"), table_path(data_dir, "forest_nodes")
     aside = tmp_path / "aside"
     assert run("ingest", export, output=tmp_path / "typed", quarantine=aside) == 0
@@ -54,15 +60,20 @@ def test_batch_commands(spark, run, export, data_dir, tmp_path):
     assert run("evaluate", tmp_path / "history", forest=forest, model_version="rf_v2", output=tmp_path / "quality") == 0
     assert run("backfill", table_path(data_dir, "scored_messages"), output=tmp_path / "minutes") == 0
     assert run("query", "class_distribution", data_dir, output=tmp_path / "classes") == 0
-    for output in ("typed", "history", "scored", "quality", "minutes", "classes"):
+    assert run("publish", tmp_path / "quality", tmp_path / "topic") == 0
+    for output in ("typed", "history", "scored", "quality", "minutes", "classes", "topic"):
         assert not read_parquet(spark, f"{tmp_path}/{output}").isEmpty()
 
+    assert run("locate", tmp_path / "history") == 0
+    assert "outcome" in spark.read.parquet(capsys.readouterr().out.splitlines()[-1]).columns
+
 
 @pytest.mark.parametrize(
     ("command", "inputs"),
     [
         ("dead-letters", {"events": "raw_messages"}),
         ("live-metrics", {"events": "raw_messages", "forest": "forest_nodes"}),
+        ("encoded-events", {"events": "raw_messages", "history": "card_transactions"}),
         ("running-totals", {"decisions": "scored_messages"}),
         ("event-time-metrics", {"decisions": "scored_messages"}),
         ("relay", {"decisions": "scored_messages", "sessions": "viewer_sessions"}),
@@ -74,6 +85,17 @@ def test_stream_commands(spark, run, awkward_dir, tmp_path, command, inputs):
     assert not read_parquet(spark, f"{tmp_path}/output").isEmpty()
 
 
+def test_the_limits_and_the_clock_are_options(spark, run, awkward_dir, tmp_path):
+    inputs = {"events": table_path(awkward_dir, "raw_messages"), "forest": table_path(awkward_dir, "forest_nodes")}
+    outputs = {"metrics": tmp_path / "metrics", "checkpoint": tmp_path / "progress"}
+    limits = {"fraud_above": 100, "medium_risk_above": 0}
+    assert run("score-metrics", "--catch-up", "--by-arrival", **inputs, **outputs, **limits) == 0
+    minutes = parse_messages(FolderTopic(f"{tmp_path}/metrics").read(spark), WINDOW_METRICS)
+    assert {(start.year, tier) for start, tier in tuples(minutes, "window_start", "fraud_status")} == {
+        (2024, "MEDIUM_RISK")
+    }
+
+
 def test_training_exits_with_status_one_without_input_or_without_fraud(run, tmp_path, caplog):
     outputs = {"model": tmp_path / "model", "reports": tmp_path / "reports"}
     assert run("train", tmp_path / "absent.csv", **outputs) == 1

@@ -32,6 +32,7 @@ def test_anything_but_one_whole_object_has_only_null_fields(spark):
         '{"amt": 1},{"amt": 2}',
         '{"amt": 1},{}]}',
         '{"amt": 1}],"items":[{"amt": 2}',
+        '{"amt": 1},{}],"more":[{}',
         '{"amt": 1,}',
         "{'amt': 1}",
         '{"amt": 1, "merchant": "line\n, "zip": 2}',

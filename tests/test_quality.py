@@ -6,7 +6,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClass
 from pyspark.sql import functions as F
 
 from riskflow.operators import confusion, curves
-from riskflow.plans.catalog import with_includes
+from riskflow.plans.catalog import sql_statements
 from riskflow.plans.evaluation import queries
 from riskflow.plans.monitoring.queries import scoring_latency_percentiles
 from tests.support import duckdb_over, frame, tuples
@@ -95,13 +95,9 @@ def test_budget_thresholds_are_near_their_rank_and_their_counts_exact(spark, req
 @pytest.mark.parametrize("folder", ["large_data_dir", "awkward_dir"])
 def test_latency_percentiles_are_latencies_near_their_rank(spark, request, folder):
     folder = request.getfixturevalue(folder)
-    all_latencies = """WITH
--- include published_decisions
-SELECT date_trunc('hour', processing_timestamp), model_version,
-    list_sort(list((epoch_us(processing_timestamp) - epoch_us(event_time)) // 1000))
-FROM published_decisions WHERE processing_timestamp >= event_time GROUP BY ALL"""
     with duckdb_over(folder) as database:
-        groups = {(hour, model): ms for hour, model, ms in database.sql(with_includes(all_latencies)).fetchall()}
+        exact = database.sql(sql_statements()["sorted_latencies"]).fetchall()
+    groups = {(hour, model): latencies for hour, model, latencies in exact}
     report = tuples(scoring_latency_percentiles(spark, folder))
     assert len(report) == len(groups)
     for hour, model, count, *percentiles, longest in report:

@@ -1,25 +1,41 @@
-"""Every query that has SQL beside it returns what DuckDB returns for that SQL."""
+"""Every query that has SQL beside it returns what DuckDB returns for that SQL, by a plan that scales."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from riskflow.plans.catalog import all_queries, sql_statements
-from tests.support import assert_same_rows, duckdb_over
+from riskflow.plans.catalog import all_queries, exact_statements
+from tests.support import SMALL_BLOCKS, assert_same_rows, duckdb_over, final_plan
 
-QUERIES, STATEMENTS = all_queries(), sql_statements()
+QUERIES, STATEMENTS = all_queries(), exact_statements()
+SETTINGS = {"data_dir": {}, "awkward_dir": SMALL_BLOCKS}
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def check(spark, folder, name):
-    with duckdb_over(folder) as database:
-        expected = database.sql(STATEMENTS[name]).to_arrow_table()
-    assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, folder).toArrow(), expected)
+@pytest.fixture(scope="module")
+def outcomes(request, spark):
+    """The selected cases, run a few at a time in sessions of their own: small queries mostly wait for planning."""
+    folders = {tables: request.getfixturevalue(tables) for tables in SETTINGS}
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
 
+    def run(tables, name):
+        session = spark.newSession()
+        for key, value in SETTINGS[tables].items():
+            session.conf.set(key, value)
+        result = QUERIES[name](session, folders[tables])
+        return result.toArrow(), final_plan(result)
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_tables(spark, data_dir, name):
-    check(spark, data_dir, name)
+    threads = ThreadPoolExecutor(4)
+    yield {(case["tables"], case["name"]): threads.submit(run, **case) for case in cases}
+    threads.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_tables_cut_into_small_blocks(spark, awkward_dir, small_blocks, name):
-    check(spark, awkward_dir, name)
+@pytest.mark.parametrize("tables", SETTINGS)
+def test_query(request, outcomes, tables, name):
+    with duckdb_over(request.getfixturevalue(tables)) as database:
+        expected = database.sql(STATEMENTS[name]).to_arrow_table()
+    actual, plan = outcomes[tables, name].result()
+    assert expected.num_rows > 0
+    assert_same_rows(actual, expected)
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]

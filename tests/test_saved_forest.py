@@ -5,14 +5,13 @@ import pytest
 from riskflow.errors import BrokenModelError, MissingInputError, TooLargeError
 from riskflow.models import saved_forest
 from riskflow.models.saved_forest import SavedForest
-from riskflow.schemas import ddl
-from tests.awkward_tables import FOREST_NODE
+from riskflow.schemas import FEATURES, FOREST_NODE, ddl
 from tests.support import NAN, SCORABLE, frame, payments, tuples
 
 
-def split(number, feature, value, left, right, tree=0):
+def split(number, feature, value, left, right, tree=0, fraud_share=0.5):
     threshold, match = (0.0, value) if isinstance(value, str) else (value, "")
-    return "v", tree, number, feature, threshold, match, left, right, 1.0, 1.0
+    return "v", tree, number, feature, threshold, match, left, right, 1 - fraud_share, fraud_share
 
 
 def leaf(number, fraud_share, tree=0):
@@ -33,6 +32,20 @@ def test_numbers_above_the_threshold_and_equal_text_go_right(spark):
     assert tuples(scored, "row_id", "score") == [(0, 0.125), (1, 0.125), (2, 0.375), (3, 0.625)]
 
 
+def test_a_score_is_explained_by_the_splits_on_the_way_to_its_leaves(spark):
+    nodes = [split(0, "amt", 10.0, 1, 2), leaf(1, 0.25), split(2, "state", "XA", 3, 4, fraud_share=0.625)]
+    forest = load(spark, [*nodes, leaf(3, 0.5), leaf(4, 1.0)])
+    rows = payments(spark, [SCORABLE, SCORABLE | {"amt": 11.0}, SCORABLE | {"amt": 11.0, "state": "XA"}])
+    explained = forest.explain(rows)
+    assert tuples(explained, "row_id", "base_points", "amt_points", "state_points") == [
+        (0, 50, -25, 0),
+        (1, 50, 12.5, -12.5),
+        (2, 50, 12.5, 37.5),
+    ]
+    unused = [f"{name}_points" for name in FEATURES if name not in ("amt", "state")]
+    assert set(tuples(explained, *unused)) == {(0,) * len(unused)}
+
+
 @pytest.mark.parametrize(
     ("nodes", "fault"),
     [

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskflow.operators.joins import attach, broadcast_if_small, join_during
 from riskflow.operators.ordered import BLOCK_ROWS_SETTING, running_totals, with_lookback
-from riskflow.operators.trailing import trailing_distinct, trailing_sums
+from riskflow.operators.trailing import trailing_sums, trailing_sums_of_micros
 from tests.support import at, executed_plan, frame, tuples
 
 ROW = "key string, time bigint, x bigint"
@@ -38,16 +38,25 @@ def test_running_totals(spark, small_blocks, aggregate, fold):
     }
 
 
+def test_running_totals_of_numbered_rows_need_no_sort_across_the_cluster(spark, small_blocks):
+    rows = frame(spark, ROW, skewed_rows([*range(-50, 50), 2**62]))
+    numbered = running_totals(rows, ["key"], ["time"], ["x"], numbered=True)
+    assert tuples(numbered) == tuples(running_totals(rows, ["key"], ["time"], ["x"]))
+    assert "rangepartitioning" not in executed_plan(numbered)
+
+
+@pytest.mark.parametrize("numbered", [False, True])
 @pytest.mark.parametrize("block_rows", [1, 3, 40, 10_000])
-def test_lookback_sees_the_same_rows_wherever_blocks_end(spark, small_blocks, configure, block_rows):
+def test_lookback_sees_the_same_rows_wherever_blocks_end(spark, small_blocks, configure, block_rows, numbered):
     configure(BLOCK_ROWS_SETTING, block_rows)
-    rows = skewed_rows(range(200))
+    rows = skewed_rows(range(-100, 100))
     seen = with_lookback(
         frame(spark, ROW, rows),
         "key",
         ["time"],
         5,
         lambda window: {"seen": F.collect_list("time").over(window.rowsBetween(-5, -1))},
+        numbered,
     )
     assert seen.count() == len(rows)
     assert by_key_and_time(seen, "seen") == {
@@ -72,32 +81,49 @@ def test_a_key_with_all_rows_is_spread_over_the_tasks(spark, small_blocks, confi
     assert max(sizes) < 5_000
 
 
-@pytest.mark.parametrize(
-    ("unit", "spans"),
-    [(1, {"a": 1, "b": 6, "c": 42}), (1, {"c": 1000}), (60_000_000, {"c": 3_600_000_000})],
-    ids=["nested", "longer than the data", "microseconds"],
-)
-def test_trailing_sums(spark, unit, spans):
-    rows = skewed_rows(sorted({step * unit + jitter for step in range(-100, 100) for jitter in (-1, 0, 1)}))
-    sums = trailing_sums(frame(spark, ROW, rows), "key", "time", spans, ["x"])
-    assert sums.count() == len(rows)
-    assert by_key_and_time(sums, *(f"x_{name}" for name in spans)) == {
-        (key, time): tuple(sum(x or 0 for k, t, x in rows if k == key and 0 < time - t <= s) for s in spans.values())
+def trailing_by_brute_force(rows, spans):
+    return {
+        (key, time): tuple(math.fsum(x or 0 for k, t, x in rows if k == key and 0 < time - t <= s) for s in spans)
         for key, time, _ in rows
     }
 
 
+@pytest.mark.parametrize("spans", [{"a": 1, "b": 6, "c": 42}, {"b": 7, "a": 5}, {"longer_than_the_data": 1000}])
+def test_trailing_sums(spark, spans):
+    rows = skewed_rows(range(-101, 101))
+    sums = trailing_sums(frame(spark, ROW, rows), "key", "time", spans, ["x"])
+    assert sums.count() == len(rows)
+    assert by_key_and_time(sums, *(f"x_{name}" for name in spans)) == trailing_by_brute_force(rows, spans.values())
+
+
+@pytest.mark.parametrize(("unit", "seconds"), [(60_000_000, 3600), (250_000, 3)])
+def test_trailing_sums_of_micros(spark, unit, seconds):
+    rows = skewed_rows([step * unit + jitter for step in range(-100, 100) for jitter in (-1, 0, 1)])
+    sums = trailing_sums_of_micros(frame(spark, ROW, rows), "key", "time", "span", seconds, ["x"])
+    assert sums.count() == len(rows)
+    assert by_key_and_time(sums, "x_span") == trailing_by_brute_force(rows, [seconds * 1_000_000])
+
+
 def test_a_huge_amount_does_not_blur_the_sums_after_it(spark):
     ticks = frame(spark, "key string, time bigint, x double", [("k", 0, 1e300), ("k", 11, 0.01), ("k", 12, 5.0)])
     sums = trailing_sums(ticks, "key", "time", {"short": 10, "long": 100}, ["x"])
     assert tuples(sums, "time", "x_short", "x_long") == [(0, 0, 0), (11, 0, 1e300), (12, 0.01, 1e300)]
 
 
-def test_trailing_distinct(spark):
+def test_trailing_sums_keep_their_digits_among_amounts_of_every_size(spark):
+    rng = random.Random(4)
+    rows = [("k", time, rng.uniform(-0.2, 1) * 10 ** rng.choice([-2, 0, 2, 2, 6, 11, 19])) for time in range(400)]
+    ticks = frame(spark, "key string, time bigint, x double", rows)
+    sums = by_key_and_time(trailing_sums(ticks, "key", "time", {"a": 2, "b": 400}, ["x"]), "x_a", "x_b")
+    for tick, expected in trailing_by_brute_force(rows, [2, 400]).items():
+        assert sums[tick] == pytest.approx(expected, rel=1e-14, abs=1e-12)
+
+
+def test_trailing_distinct_counts(spark):
     rows = skewed_rows(list(range(-60, 60)) * 2)
     sightings = frame(spark, ROW, rows)
-    counts = trailing_distinct(sightings.select("key", "time").distinct(), sightings, "key", "time", "x", 7, "n")
-    assert by_key_and_time(counts, "n") == {
+    counts = trailing_sums(sightings.select("key", "time").distinct(), "key", "time", {"n": 7}, [], sightings)
+    assert by_key_and_time(counts, "x_n") == {
         (key, time): (len({x for k, t, x in rows if k == key and 0 < time - t <= 7} - {None}),)
         for key, time, _ in rows
     }

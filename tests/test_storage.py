@@ -6,9 +6,17 @@ from types import SimpleNamespace
 import pytest
 
 from riskflow.errors import MissingInputError, TooLargeError
-from riskflow.runtime import CHECKPOINT_SETTING, collect_bounded, materialize, scratch_folder, shared_folder
+from riskflow.runtime import (
+    CHECKPOINT_SETTING,
+    collect_bounded,
+    materialize,
+    scratch_folder,
+    shared_folder,
+    small_table,
+)
 from riskflow.sources.files import Files
-from riskflow.sources.versioned import VersionedTable, replace_partitions, write_snapshot
+from riskflow.sources.tables import read_parquet
+from riskflow.sources.versioned import VersionedTable, WriteMode, replace_partitions, write_snapshot
 from tests.support import frame, tuples
 
 
@@ -32,17 +40,24 @@ def test_a_bounded_collect_is_whole_or_fails(spark):
         collect_bounded(spark.range(5), 4, "rows")
 
 
-def test_a_version_left_behind_by_a_crash_is_not_read(spark, tmp_path):
-    write_snapshot(spark.range(2), str(tmp_path))
-    spark.range(9).write.parquet(f"{tmp_path}/version=0000000001-crashed")
+@pytest.mark.parametrize("rows", [[], [(None, None)], [(1, 2), (3, 0.5)]])
+def test_a_small_table_has_the_declared_types(spark, rows):
+    table = small_table(spark, rows, {"a": "int", "b": "double"})
+    assert (table.dtypes, tuples(table)) == ([("a", "int"), ("b", "double")], rows)
+
+
+@pytest.mark.parametrize("mode", [WriteMode.REPLACE, WriteMode.APPEND])
+def test_a_version_left_behind_by_a_crash_is_not_read(spark, tmp_path, mode):
     table = VersionedTable(spark, str(tmp_path))
-    assert tuples(table.read_latest()) == tuples(table.read_all()) == [(0,), (1,)]
+    table.write(spark.range(2), mode=mode)
+    spark.range(9).write.parquet(f"{tmp_path}/version=0000000001-crashed")
+    assert tuples(table.read()) == [(0,), (1,)]
     assert tuples(write_snapshot(spark.range(1), str(tmp_path))) == [(0,)]
 
 
 def test_reading_what_was_never_published_fails_clearly(spark, tmp_path):
     with pytest.raises(MissingInputError, match="nothing has been published"):
-        VersionedTable(spark, f"{tmp_path}/absent").read_latest()
+        VersionedTable(spark, f"{tmp_path}/absent").read()
 
 
 def test_replacing_partitions_leaves_the_others_alone(spark, tmp_path):
@@ -55,6 +70,22 @@ def test_replacing_partitions_leaves_the_others_alone(spark, tmp_path):
     assert store((None, "new"))[:2] == [(None, "new"), (1, "old")]
 
 
+@pytest.mark.parametrize(
+    ("mode", "expected"),
+    [
+        (WriteMode.REPLACE, [(2, "new")]),
+        (WriteMode.REPLACE_PARTITIONS, [(1, "old"), (2, "new")]),
+        (WriteMode.APPEND, [(1, "old"), (2, "new"), (2, "old")]),
+    ],
+)
+def test_a_reader_gets_the_whole_table_without_knowing_how_it_is_written(spark, tmp_path, mode, expected):
+    table = VersionedTable(spark, str(tmp_path))
+    for rows in ([(1, "old"), (2, "old")], [(2, "new")]):
+        table.write(frame(spark, "day int, text string", rows), mode=mode, partition_by="day")
+    assert tuples(read_parquet(spark, str(tmp_path))) == expected
+    assert sum(spark.read.parquet(folder).count() for folder in table.current_folders()) == len(expected)
+
+
 def test_only_versions_of_the_same_run_are_ever_removed(spark, tmp_path):
     path = f"{tmp_path}/with blank"
     VersionedTable(spark, path).write(spark.range(1))

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from riskflow.errors import MissingInputError
-from riskflow.plans.catalog import sql_statements, with_includes
+from riskflow.plans.catalog import sql_statements
 from riskflow.plans.streams import queries
 from riskflow.schemas import DECISION, MONITOR_COLUMNS, WINDOW_METRICS
 from riskflow.sources.messages import parse_decisions, parse_messages
@@ -19,6 +19,7 @@ from riskflow.sources.topics import FolderTopic
 from riskflow.sources.versioned import VersionedTable
 from riskflow.streaming import current_decisions, feeds, metrics, replay, resends, scorer, velocity
 from riskflow.streaming.runner import StreamRun
+from riskflow.streaming.scorer import Scorer
 from tests.support import (
     SCORABLE,
     AmountModel,
@@ -74,7 +75,7 @@ def decision(offset, seconds=0, **fields):
 
 def test_the_scorer_neither_loses_nor_repeats_a_decision(stage):
     def run(version):
-        scorer.publish_decisions(stage.run, stage.source, AmountModel(version), stage.output)
+        scorer.publish_decisions(stage.run, stage.source, Scorer(AmountModel(version)), stage.output)
         return tuples(parse_decisions(stage.output.read(stage.spark)), "topic_offset", "model_version")
 
     stage.arrive(event(0), message(1, 0, "junk"), event(2, amt=None), event(7))
@@ -89,7 +90,7 @@ def test_the_whole_scorer_publishes_all_fields_and_keeps_progress_per_output(sta
     stage.arrive(event(0, amt=45.0, **texts))
     minutes, monitor = FolderTopic(f"{stage.folder}/minutes"), FolderTopic(f"{stage.folder}/monitor")
     for _ in range(2):
-        scorer.run_scorer(stage.run, stage.source, AmountModel(), stage.output, minutes, monitor)
+        scorer.run_scorer(stage.run, stage.source, Scorer(AmountModel()), stage.output, minutes, monitor)
 
     (published,), (shown,) = stage.published(), stage.published(monitor)
     assert list(published) == list(DECISION)
@@ -98,13 +99,15 @@ def test_the_whole_scorer_publishes_all_fields_and_keeps_progress_per_output(sta
     assert {path.name for path in stage.folder.glob("progress/*")} == {"decisions", "metrics", "monitor"}
 
 
-def test_the_whole_scorer_closes_minutes_by_its_own_clock(stage, monkeypatch, capsys):
+@pytest.mark.parametrize("by_arrival", [False, True])
+def test_the_whole_scorer_closes_minutes_by_its_own_clock_or_the_brokers(stage, monkeypatch, capsys, by_arrival):
     minutes = FolderTopic(f"{stage.folder}/minutes")
     for offset, clock in enumerate([10, 359, 360]):
         assert not offset or stage.published(minutes) == []
-        monkeypatch.setattr(F, "current_timestamp", lambda now=at(clock): F.lit(now))
-        stage.arrive(event(offset, merchant=f"shop {offset}"))
-        scorer.run_scorer(stage.run, stage.source, AmountModel(), stage.output, minutes)
+        arrived, processed = (clock, 9999) if by_arrival else (0, clock)
+        monkeypatch.setattr(F, "current_timestamp", lambda now=at(processed): F.lit(now))
+        stage.arrive(event(offset, arrived, merchant=f"shop {offset}"))
+        scorer.run_scorer(stage.run, stage.source, Scorer(AmountModel(), by_arrival=by_arrival), stage.output, minutes)
     (window,) = stage.published(minutes)
     assert list(window) == list(WINDOW_METRICS)
     assert (window["window_start"], window["transaction_count"]) == ("2024-08-01T21:00:00.000Z", 1)
@@ -121,7 +124,7 @@ def test_a_live_scorer_follows_its_topic_until_one_output_fails(stage):
     live = replace(stage.run, live=True, batch_interval="200 milliseconds")
     outputs = stage.output, FolderTopic(f"{stage.folder}/minutes"), FailingMonitor(f"{stage.folder}/monitor")
     with ThreadPoolExecutor(1) as thread:
-        job = thread.submit(scorer.run_scorer, live, stage.source, AmountModel(), *outputs)
+        job = thread.submit(scorer.run_scorer, live, stage.source, Scorer(AmountModel()), *outputs)
         try:
             deadline = time.monotonic() + 120
             while not (stage.folder / "progress/monitor/commits/0").exists():
@@ -139,7 +142,7 @@ def test_a_live_scorer_follows_its_topic_until_one_output_fails(stage):
 
 def test_open_minutes_survive_a_crash_and_are_published_once(stage):
     def run():
-        metrics.publish_arrival_metrics(stage.run, parse_decisions(stage.source.subscribe(stage.spark)), stage.output)
+        metrics.publish_arrival_metrics(stage.run, stage.source, stage.output)
         return stage.minutes()
 
     stage.arrive(decision(0, 0), decision(1, 30))
@@ -161,7 +164,7 @@ def test_late_events_are_dropped_and_reported_and_early_ones_close_nothing(stage
     assert run((10, 5), (20, 9999)) == 0 and stage.minutes() == []
     assert run((400, 400)) == 0 and stage.minutes() == [(at(0), 2)]
     assert run((410, 30), (410, 100), (900, 900)) == 1
-    assert stage.minutes() == [(at(0), 2), (at(60), 1)]
+    assert stage.minutes() == [(at(0), 2), (at(60), 1), (at(360), 1)]
 
 
 def test_running_totals_are_refreshed_and_survive_a_crash(stage):
@@ -220,7 +223,7 @@ def test_merchant_activity_is_kept_for_an_hour_and_no_longer(stage):
     features = run((2, 1), (3, 3600), (4, 3600.000001))
     assert features == [(0, 0, 0), (1, 1, 1), (2, 1, 1), (3, 3, 1 + 2 + 4), (4, 3, 2 + 4 + 8)]
     assert run((5, 9000))[-1] == (5, 0, 0)
-    assert VersionedTable(stage.spark, f"{stage.run.checkpoint}/merchant-activity").read_latest().count() == 1
+    assert VersionedTable(stage.spark, f"{stage.run.checkpoint}/merchant-activity").read().count() == 1
 
 
 def test_the_relay_serves_viewers_who_connect_while_it_runs(stage):
@@ -274,20 +277,12 @@ def test_results_do_not_depend_on_how_the_stream_is_cut(spark, awkward_dir, monk
 @pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
 def test_event_time_metrics_count_every_message_that_is_not_late(spark, request, folder):
     folder = request.getfixturevalue(folder)
-    bounds = """WITH
--- include published_decisions
-, timed AS (
-    SELECT fraud_status, least(event_time, broker_timestamp) AS time,
-        time < max(time) OVER (ORDER BY broker_timestamp) - INTERVAL 5 MINUTE AS is_late
-    FROM published_decisions WHERE fraud_status IS NOT NULL
-)
-SELECT date_trunc('minute', time) AS start, fraud_status, count(*) FILTER (NOT is_late), count(*)
-FROM timed WHERE start <= (SELECT max(time) FROM timed) - INTERVAL 6 MINUTE GROUP BY ALL"""
+    bounds = sql_statements()["event_time_count_bounds"]
     windows = queries.event_time_window_metrics(spark, folder)
     counted = {row[:2]: row[2] for row in tuples(windows, "window_start", "fraud_status", "transaction_count")}
     assert len(counted) == windows.count()
     with duckdb_over(folder) as database:
-        for start, status, on_time, in_all in database.sql(with_includes(bounds)).fetchall():
+        for start, status, on_time, in_all in database.sql(bounds).fetchall():
             assert on_time <= counted.pop((start, status), 0) <= in_all
     assert not counted
 

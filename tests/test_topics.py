@@ -1,6 +1,6 @@
 """Topics. No broker runs in the tests, so Kafka is checked through its options and row layouts."""
 
-from riskflow.cli import TOPICS, open_topic
+from riskflow.cli.options import TOPICS, open_topic
 from riskflow.sources.topics import FolderTopic, KafkaTopic, as_messages, from_kafka_records, to_kafka_records
 from riskflow.streaming.runner import StreamRun
 from tests.support import at, frame, message, messages, tuples
