@@ -4,7 +4,7 @@ Tasks pre-aggregate before the shuffle, so a tier or merchant with most of the t
 per task and window. Watermarks close windows and drop their state.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -47,14 +47,17 @@ def publish_event_time_metrics(run: StreamRun, decisions: Topic, metrics: Topic)
 
 
 def refresh_live_metrics(run: StreamRun, decisions: DataFrame, table_path: str) -> DataFrame:
-    """Minute metrics by the scorer's clock, revised with every batch so that open minutes show at once.
-
-    Returns the latest revision of each minute and tier.
-    """
+    """Minute metrics by the scorer's clock, revised with every batch so that open minutes show at once."""
     clock = "processing_timestamp"
     minutes = minute_metrics(decisions.withWatermark(clock, ALLOWED_LATENESS), clock)
-    table = VersionedTable(run.spark, table_path)
-    revisions = run.commit_batches("live-metrics", minutes.writeStream.outputMode("update"), table, None, _TIER_STATE)
+    revisions = VersionedTable(run.spark, table_path)
+    run.commit_batches("live-metrics", minutes.writeStream.outputMode("update"), revisions, settings=_TIER_STATE)
+    return read_live_metrics(run.spark, table_path)
+
+
+def read_live_metrics(spark: SparkSession, table_path: str) -> DataFrame:
+    """The latest revision of each minute and tier, which is the one that counts the most decisions."""
+    revisions = VersionedTable(spark, table_path).read()
     return last_per_key(revisions, F.struct("window_start", "fraud_status"), ["transaction_count"])
 
 
