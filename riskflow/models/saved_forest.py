@@ -1,4 +1,4 @@
-"""Random forests that were trained elsewhere and arrive as a table with one row per node.
+"""Random forests that arrive as a table with one row per node (``schemas.FOREST_NODE``).
 
 A split sends a number right if it is above ``threshold`` and text right if it equals ``match_value``;
 everything else, null text included, goes left. A payment's score is the mean, over the trees, of the
@@ -17,24 +17,26 @@ from pyspark.sql import functions as F
 
 from riskflow.errors import BrokenModelError, MissingInputError
 from riskflow.runtime import collect_bounded
-from riskflow.schemas import FEATURES, MODEL, NUMBER_FEATURES, TEXT_FEATURES
+from riskflow.schemas import FEATURES, FOREST_NODE, MODEL, NUMBER_FEATURES, TEXT_FEATURES
 
 # The saved forest in production, and the one that is to follow it.
 SERVING_VERSION = "rf_v1"
 NEXT_VERSION = "rf_v2"
 
-# A forest is sent to every executor, at 48 bytes per node.
+# A forest is sent to every executor, at 40 bytes per node.
 MAX_NODES = 2_000_000
 
+# Few enough rows for the arrays of one descent to stay in the processor's cache.
 _ROWS_PER_DESCENT = 256
 
 
 @dataclass(frozen=True)
 class SavedForest:
-    """A validated forest as flat arrays with an element per node.
+    """A validated forest as flat arrays with an element per node, the roots first.
 
-    Text is replaced by its position in ``match_values``, which makes every split the same test: go
-    right if ``above < value <= up_to``. A leaf is its own child, so all trees can descend in step.
+    Text is replaced by its position in ``match_values``, which makes every split the same test: go to
+    the node after ``left`` if ``above < value <= up_to``, else to ``left``. At a leaf the test always
+    fails and ``left`` is the leaf itself, so all trees can descend in step.
     """
 
     version: str
@@ -44,13 +46,14 @@ class SavedForest:
     feature: np.ndarray
     above: np.ndarray
     up_to: np.ndarray
-    children: np.ndarray
+    left: np.ndarray
     fraud_share: np.ndarray
 
     @classmethod
     def load(cls, nodes: DataFrame, version: str) -> "SavedForest":
         """One forest of a node table; fails if it is missing or broken."""
-        rows = collect_bounded(nodes.where(F.col(MODEL) == version), MAX_NODES, f"nodes in forest {version}")
+        own = nodes.where(F.col(MODEL) == version).select(*FOREST_NODE)
+        rows = collect_bounded(own, MAX_NODES, f"nodes in forest {version}")
         if not rows:
             raise MissingInputError(f"there is no saved forest {version!r}")
         return cls._from_rows(version, rows)
@@ -59,7 +62,7 @@ class SavedForest:
     def load_all(cls, nodes: DataFrame) -> list["SavedForest"]:
         """Every forest of a node table, by version."""
         by_version: dict[str, list[Row]] = {}
-        for row in collect_bounded(nodes, MAX_NODES, "forest nodes"):
+        for row in collect_bounded(nodes.select(*FOREST_NODE), MAX_NODES, "forest nodes"):
             by_version.setdefault(row[MODEL], []).append(row)
         if not by_version:
             raise MissingInputError("there is no saved forest")
@@ -72,15 +75,17 @@ class SavedForest:
         position = {_id(node): index for index, node in enumerate(nodes)}
         codes: dict[str, dict[str, int]] = {name: {} for name in TEXT_FEATURES}
 
-        def split(node: dict) -> tuple[int, float, float]:
-            name = node["feature"] or FEATURES[0]
+        def split(node: dict) -> tuple[int, float, float, int]:
+            name = node["feature"]
+            if not name:
+                return 0, math.inf, math.inf, position[_id(node)]
+            above, up_to = node["threshold"], math.inf
             if name in codes:
-                code = codes[name].setdefault(node["match_value"], len(codes[name]))
-                return FEATURES.index(name), code - 1, code
-            return FEATURES.index(name), node["threshold"], math.inf
+                up_to = codes[name].setdefault(node["match_value"], len(codes[name]))
+                above = up_to - 1
+            return FEATURES.index(name), above, up_to, position[_children(node)[0]]
 
-        feature, above, up_to = map(np.array, zip(*map(split, nodes)))
-        children = [position[child] for node in nodes for child in _children(node) or [_id(node)] * 2]
+        feature, above, up_to, left = map(np.array, zip(*map(split, nodes)))
         shares = [node["fraud_weight"] / (node["legit_weight"] + node["fraud_weight"]) for node in nodes]
         return cls(
             version=version,
@@ -90,29 +95,10 @@ class SavedForest:
             feature=feature,
             above=above,
             up_to=up_to,
-            children=np.array(children),
+            left=left,
             fraud_share=np.array(shares),
         )
 
-    def cut(self, tree_count: int, depth: int) -> "SavedForest":
-        """The first trees as they would be had their growth stopped at ``depth``.
-
-        Like MLlib after a fit, this merges sibling leaves that give the same verdict.
-        """
-        nodes, (left, right) = np.arange(len(self.feature)), self.children.reshape(-1, 2).T
-        deepest = nodes[: self.tree_count]
-        for _ in range(depth):
-            deepest = np.union1d(left[deepest], right[deepest])
-        is_leaf, verdict = np.isin(nodes, deepest), self.fraud_share > 0.5
-        for _ in range(depth):
-            is_leaf |= is_leaf[left] & is_leaf[right] & (verdict[left] == verdict[right])
-        return replace(
-            self,
-            tree_count=min(tree_count, self.tree_count),
-            depth=min(depth, self.depth),
-            children=np.where(is_leaf.repeat(2), nodes.repeat(2), self.children),
-        )
-
     def score(self, payments: DataFrame) -> DataFrame:
         """Add ``score``, the probability of fraud."""
         return payments.withColumn("score", self._mean_at_leaves(self.fraud_share))
@@ -123,9 +109,9 @@ class SavedForest:
         Every split on the way to a leaf changes the fraud share, and the change is credited to the
         split's feature.
         """
-        parents = np.arange(len(self.feature)).repeat(2)
-        parents, children = parents[self.children != parents], self.children[self.children != parents]
-        credits = np.zeros((len(self.feature), len(FEATURES)))
+        parents = np.flatnonzero(self._is_split).repeat(2)
+        children = self.left[parents] + np.arange(len(parents)) % 2
+        credits = np.zeros((len(self.left), len(FEATURES)))
         for _ in range(self.depth):
             credits[children] = credits[parents]
             credits[children, self.feature[parents]] += self.fraud_share[children] - self.fraud_share[parents]
@@ -135,6 +121,30 @@ class SavedForest:
         explained = payments.withColumn("_points", self._mean_at_leaves(100 * credits))
         return explained.withColumns({"base_points": base} | points).drop("_points")
 
+    def cut(self, tree_count: int, depth: int) -> "SavedForest":
+        """The first trees as they would be had their growth stopped at ``depth``.
+
+        Like MLlib after a fit, this merges sibling leaves that give the same verdict.
+        """
+        nodes, left, right = np.arange(len(self.left)), self.left, self.left + self._is_split
+        deepest = nodes[: self.tree_count]
+        for _ in range(depth):
+            deepest = np.union1d(left[deepest], right[deepest])
+        is_leaf, verdict = np.isin(nodes, deepest), self.fraud_share > 0.5
+        for _ in range(depth):
+            is_leaf |= is_leaf[left] & is_leaf[right] & (verdict[left] == verdict[right])
+        return replace(
+            self,
+            tree_count=min(tree_count, self.tree_count),
+            depth=min(depth, self.depth),
+            above=np.where(is_leaf, math.inf, self.above),
+            left=np.where(is_leaf, nodes, left),
+        )
+
+    @property
+    def _is_split(self) -> np.ndarray:
+        return self.left != np.arange(len(self.left))
+
     def _mean_at_leaves(self, node_values: np.ndarray) -> Column:
         """The mean, over the trees, of the value or row of values at the leaf that a payment reaches.
 
@@ -142,16 +152,17 @@ class SavedForest:
         micro-batch. Descending all trees at once over Arrow batches is several times faster.
         """
         # Only plain values are captured, so executors need no copy of this package.
-        match_values, roots, depth = self.match_values, np.arange(self.tree_count), self.depth
-        feature, above, up_to, children = self.feature, self.above, self.up_to, self.children
+        match_values, tree_count, depth = self.match_values, self.tree_count, self.depth
+        feature, above, up_to, left = self.feature, self.above, self.up_to, self.left
 
         def descend(block: np.ndarray) -> np.ndarray:
-            row_starts = np.arange(0, block.size, len(FEATURES))[:, np.newaxis]
-            node = np.tile(roots, (len(block), 1))
+            cells, row_starts = block.ravel(), np.arange(0, block.size, len(FEATURES))
+            node = np.arange(tree_count)[:, np.newaxis].repeat(len(block), axis=1)
             for _ in range(depth):
-                value = block.take(row_starts + feature.take(node))
-                node = children.take(2 * node + ((value > above.take(node)) & (value <= up_to.take(node))))
-            return node_values.take(node, axis=0).mean(axis=1)
+                value = cells[row_starts + feature[node]]
+                node = left[node] + ((value > above[node]) & (value <= up_to[node]))
+            # Adding tree by tree gives a payment the same last bits in a block of any size.
+            return sum(node_values[node]) / tree_count
 
         @F.arrow_udf("double" if node_values.ndim == 1 else "array<double>")
         def forest(*columns: pa.Array) -> pa.Array:

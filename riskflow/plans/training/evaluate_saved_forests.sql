@@ -14,10 +14,12 @@ SELECT
     count(*) FILTER (is_fraud = 0 AND score > 0.5) AS fp,
     count(*) FILTER (is_fraud = 1 AND score <= 0.5) AS fn,
     count(*) FILTER (is_fraud = 1 AND score > 0.5) AS tp,
-    (tn + tp) / count(*) AS accuracy,
+    (tn + tp) / greatest(count(score), 1) AS accuracy,
     tp / greatest(tp + fp, 1) AS fraud_precision,
     tp / greatest(tp + fn, 1) AS fraud_recall,
     2 * tp / greatest(2 * tp + fp + fn, 1) AS fraud_f1,
     auc_roc, auc_pr
-FROM labelled_scores JOIN curve_areas USING (model_version)
+FROM (SELECT DISTINCT model_version FROM forest_nodes)
+LEFT JOIN labelled_scores USING (model_version)
+LEFT JOIN curve_areas USING (model_version)
 GROUP BY model_version, auc_roc, auc_pr
