@@ -113,7 +113,7 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
 class FolderTopic:
     """A topic kept as Parquet files, such as an archive. Delivery to it is exactly once.
 
-    A stream begins with the first message, or with the first that arrived at ``start`` or later. A folder
+    Reading begins with the first message, or with the first that arrived at ``start`` or later. A folder
     is written either by one stream or by batch appends, never by both.
     """
 
@@ -122,24 +122,22 @@ class FolderTopic:
     files_per_batch: int | None = None
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        files, location = Files(spark, self.path), self.path
-        if not files.exists(location):
-            raise MissingInputError(f"no topic at {location}")
-        if files.is_file(location):
+        location = self.path
+        if self._existing(spark).is_file(location):
             # The file source takes folders and globs only.
             folder, name = posixpath.split(location)
             location = posixpath.join(folder, "{" + name + "}")
         reader = spark.readStream.schema(ddl(MESSAGE))
         if self.files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        messages = reader.parquet(location)
-        return messages if self.start is None else messages.where(F.col("broker_timestamp") >= self.start)
+        return self._from_start(reader.parquet(location))
 
     def from_now(self) -> "FolderTopic":
         return self
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(ddl(MESSAGE)).parquet(self.path)
+        self._existing(spark)
+        return self._from_start(spark.read.schema(ddl(MESSAGE)).parquet(self.path))
 
     def publisher(self, messages: DataFrame) -> DataStreamWriter:
         return _stamped(messages).writeStream.format("parquet").option("path", self.path)
@@ -147,6 +145,15 @@ class FolderTopic:
     def append(self, messages: DataFrame) -> None:
         _stamped(messages).write.mode("append").parquet(self.path)
 
+    def _existing(self, spark: SparkSession) -> Files:
+        files = Files(spark, self.path)
+        if not files.exists(self.path):
+            raise MissingInputError(f"no topic at {self.path}")
+        return files
+
+    def _from_start(self, messages: DataFrame) -> DataFrame:
+        return messages if self.start is None else messages.where(F.col("broker_timestamp") >= self.start)
+
 
 def _stamped(messages: DataFrame) -> DataFrame:
     """All message columns, with the time of writing where the arrival time is missing."""

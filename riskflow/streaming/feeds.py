@@ -22,7 +22,7 @@ def publish_alerts(run: StreamRun, decisions: Topic, alerts: Topic) -> None:
     """Forward the blocked and held payments to the analysts, as JSON in the monitor's columns."""
     parsed = parse_decisions(decisions.subscribe(run.spark), MONITOR_COLUMNS)
     urgent = parsed.where(F.col("recommended_action").isin(BLOCK, HOLD_FOR_REVIEW))
-    wait_for(run.start("alerts", alerts.publisher(as_messages(urgent, MONITOR_COLUMNS))))
+    wait_for(run.publish("alerts", as_messages(urgent, MONITOR_COLUMNS), alerts))
 
 
 def record_dead_letters(run: StreamRun, events: Topic, table_path: str) -> DataFrame:

@@ -27,7 +27,7 @@ _TIER_STATE = {"spark.sql.shuffle.partitions": "2"}
 def start_minute_metrics(run: StreamRun, decisions: DataFrame, time: str, metrics: Topic) -> StreamingQuery:
     """Append each tier's minute once, as JSON, when ``time`` has passed its end by the allowed lateness."""
     minutes = minute_metrics(with_tier(decisions).withWatermark(time, ALLOWED_LATENESS), time)
-    return run.start("metrics", metrics.publisher(as_messages(minutes, WINDOW_METRICS)), _TIER_STATE)
+    return run.publish("metrics", as_messages(minutes, WINDOW_METRICS), metrics, _TIER_STATE)
 
 
 def publish_arrival_metrics(run: StreamRun, decisions: Topic, metrics: Topic) -> None:

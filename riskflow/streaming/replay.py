@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.operators.grouping import for_sketching
-from riskflow.runtime import scratch_folder
+from riskflow.runtime import scratch_folder, task_slots
 from riskflow.sources.files import Files
 from riskflow.sources.topics import FolderTopic
 from riskflow.streaming.runner import StreamRun
 
+# These bound a micro-batch, and with it the work that a failure can undo.
+FILES_PER_SLOT_AND_BATCH = 16
 MESSAGES_PER_CORE_AND_INSTALMENT = 1_000_000
 
 
@@ -25,7 +27,7 @@ class Replay:
 
     def __init__(self, spark: SparkSession, archive_path: str):
         self._folder = scratch_folder(spark, "replay")
-        self.archive = FolderTopic(archive_path)
+        self.archive = FolderTopic(archive_path, files_per_batch=FILES_PER_SLOT_AND_BATCH * task_slots(spark))
         self.run = StreamRun(spark, self.path("progress"))
 
     def path(self, name: str) -> str:

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskflow.errors import MissingInputError
 from riskflow.sources.files import Files
+from riskflow.sources.topics import FolderTopic, Topic
 from riskflow.sources.versioned import VersionedTable, WriteMode
 
 log = logging.getLogger(__name__)
@@ -45,8 +46,17 @@ class StreamRun:
         with _session_settings(self.spark, settings or {}):
             return named.option("checkpointLocation", self._progress(name)).trigger(**trigger).start()
 
+    def publish(
+        self, name: str, messages: DataFrame, topic: Topic, settings: Mapping[str, str] | None = None
+    ) -> StreamingQuery:
+        """Start or resume appending a stream of messages to a topic."""
+        if isinstance(topic, FolderTopic):
+            self._require_progress_of(name, topic.path)
+        return self.start(name, topic.publisher(messages), settings)
+
     def append_to_folder(self, name: str, rows: DataFrame, path: str) -> DataFrame:
         """Run a stream into a Parquet folder, exactly once, and return what the folder then holds."""
+        self._require_progress_of(name, path)
         wait_for(self.start(name, rows.writeStream.format("parquet").option("path", path)))
         return self.spark.read.schema(rows.schema).parquet(path)
 
@@ -62,9 +72,8 @@ class StreamRun:
 
         ``commit`` writes that version as its last durable step; by default it appends the batch as it is.
         """
-        progress, last_committed = self._progress(name), table.last_version()
-        if last_committed >= 0 and not Files(self.spark, progress).exists(progress):
-            raise MissingInputError(f"{table.path} was written under a checkpoint other than {progress}")
+        self._require_progress_of(name, table.path)
+        last_committed = table.last_version()
         commit = commit or partial(table.write, mode=WriteMode.APPEND)
 
         def once(batch: DataFrame, batch_id: int) -> None:
@@ -80,6 +89,12 @@ class StreamRun:
     def _progress(self, name: str) -> str:
         return f"{self.checkpoint}/{name}"
 
+    def _require_progress_of(self, name: str, output: str) -> None:
+        """A new checkpoint numbers its batches from 0, and an output that has those would silently skip them."""
+        progress = self._progress(name)
+        if Files(self.spark, output).exists(f"{output}/*") and not Files(self.spark, progress).exists(progress):
+            raise MissingInputError(f"{output} was written under a checkpoint other than {progress}")
+
 
 def wait_for(*queries: StreamingQuery) -> int:
     """Block until all queries have ended; the first failure stops the others and is raised.

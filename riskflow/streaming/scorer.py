@@ -44,13 +44,13 @@ class Scorer:
 
 def _start_decisions(run: StreamRun, events: Topic, scorer: Scorer, decisions: Topic) -> StreamingQuery:
     decided = scorer.decisions(events.subscribe(run.spark))
-    return run.start("decisions", decisions.publisher(as_messages(decided, DECISION)))
+    return run.publish("decisions", as_messages(decided, DECISION), decisions)
 
 
 def _start_monitor(run: StreamRun, published: DataFrame, monitor: Topic | None) -> StreamingQuery:
     feed = parse_decisions(published, MONITOR_COLUMNS)
     if monitor is not None:
-        return run.start("monitor", monitor.publisher(as_messages(feed, MONITOR_COLUMNS)))
+        return run.publish("monitor", as_messages(feed, MONITOR_COLUMNS), monitor)
 
     # Spark's console sink would collect the whole batch to print its first rows.
     def preview(batch: DataFrame, _: int) -> None:

@@ -179,11 +179,15 @@ def test_running_totals_are_refreshed_and_survive_a_crash(stage):
     assert run() == [(2, 5.0)]
 
 
-def test_a_fresh_checkpoint_is_refused_for_a_table_that_has_batches(stage):
+@pytest.mark.parametrize(
+    ("job", "output"),
+    [(metrics.refresh_running_totals, "table"), (feeds.record_dead_letters, "table"), (feeds.publish_alerts, "output")],
+)
+def test_a_fresh_checkpoint_is_refused_for_an_output_that_has_batches(stage, job, output):
     stage.arrive(decision(0))
-    metrics.refresh_running_totals(stage.run, stage.source, stage.table)
+    job(stage.run, stage.source, getattr(stage, output))
     with pytest.raises(MissingInputError, match="checkpoint"):
-        metrics.refresh_running_totals(replace(stage.run, checkpoint=f"{stage.folder}/new"), stage.source, stage.table)
+        job(replace(stage.run, checkpoint=f"{stage.folder}/new"), stage.source, getattr(stage, output))
 
 
 def test_resends_are_remembered_across_restarts_and_crashes(stage):
