@@ -16,7 +16,7 @@ from riskflow.cli.options import (
     optional,
     required,
 )
-from riskflow.jobs import batch_scoring, ingest, publishing, train
+from riskflow.jobs import batch_scoring, history, ingest, publishing, train
 from riskflow.models.pipeline_model import FraudModel
 from riskflow.plans.catalog import all_queries
 from riskflow.sources.exports import read_export
@@ -25,8 +25,12 @@ from riskflow.sources.versioned import VersionedTable
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
-    """Tune, evaluate and publish a fraud model from labelled CSV files."""
-    train.train_model(spark, args.export, args.model, args.reports).show(vertical=True)
+    """Tune, evaluate and publish a fraud model from labelled CSV files or from a stored history."""
+    if args.history is None:
+        summary = train.train_on_export(spark, args.export, args.model, args.reports)
+    else:
+        summary = train.train_model(read_parquet(spark, args.history), args.model, args.reports)
+    summary.show(vertical=True)
 
 
 def _export_forest(spark: SparkSession, args: Namespace) -> None:
@@ -44,8 +48,8 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     """Upsert the payments of CSV files into the stored history."""
     lines = read_export(spark, args.export)
     if args.start_from is not None:
-        ingest.start_history(read_parquet(spark, args.start_from), args.output, args.quarantine)
-    ingest.merge_export(lines, args.output, args.quarantine)
+        history.start_history(read_parquet(spark, args.start_from), args.output, args.quarantine)
+    history.merge_export(lines, args.output, args.quarantine)
 
 
 def _score_history(spark: SparkSession, args: Namespace) -> None:
@@ -97,6 +101,7 @@ COMMANDS = {
     "train": Command(
         _train,
         optional("export", "a CSV file, folder or glob", EXPORT_PATH, nargs="?")
+        | optional("--history", "a Parquet table of labelled payments, to use instead of CSV files")
         | TRAINED_MODEL
         | optional("--reports", "a folder for the run's tables", "reports/training"),
     ),

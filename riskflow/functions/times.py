@@ -55,6 +55,11 @@ def utc_date(epoch_seconds: Column) -> Column:
     return F.date_from_unix_date(F.floor(epoch_seconds / DAY).try_cast("int"))
 
 
+def utc_month(epoch_seconds: Column) -> Column:
+    """The first day of the UTC month in which a time in epoch seconds falls."""
+    return F.trunc(utc_date(epoch_seconds), "month")
+
+
 def period_start(timestamp: Column | str, seconds: int) -> Column:
     """The start of the UTC minute, hour or day that holds the timestamp."""
     return F.timestamp_seconds(floor_to(F.unix_seconds(timestamp), seconds))

@@ -32,8 +32,7 @@ def score_history(
 ) -> ScoredHistory:
     """Store a decision for every scorable payment, by UTC day; a rerun replaces the days it covers."""
     decisions = decide(payments, model, policy).select(
-        "row_id",
-        "trans_num",
+        *(name for name in ("row_id", "trans_num") if name in payments.columns),
         utc_date(F.col("unix_time")).alias("trans_day"),
         "amt",
         "fraud_probability",

@@ -1,12 +1,10 @@
-"""Loading CSV exports: into a typed table, and into the stored training history."""
+"""Loading CSV exports into a typed table."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from riskflow.operators.records import latest_statements, typed_payments, upsert
-from riskflow.runtime import materialize
+from riskflow.operators.records import typed_payments
 from riskflow.sources.exports import bad_lines, good_records
-from riskflow.sources.versioned import VersionedTable, write_snapshot
+from riskflow.sources.versioned import write_snapshot
 
 
 def quarantine(lines: DataFrame, quarantine_path: str) -> DataFrame:
@@ -18,22 +16,3 @@ def ingest_export(lines: DataFrame, table_path: str, quarantine_path: str) -> Da
     """Store the export's good records as a typed table and set the bad lines aside; a rerun replaces both."""
     quarantine(lines, quarantine_path)
     return write_snapshot(typed_payments(good_records(lines)), table_path)
-
-
-def start_history(payments: DataFrame, history_path: str, quarantine_path: str) -> DataFrame:
-    """Store posted payments as a history with one row per ``trans_num``; the last posting wins."""
-    write_snapshot(payments.where(F.isnull("trans_num")), f"{quarantine_path}/unidentified_payments")
-    return write_snapshot(latest_statements(payments, "row_id"), history_path)
-
-
-def merge_export(lines: DataFrame, history_path: str, quarantine_path: str) -> DataFrame:
-    """Upsert the export's payments into the stored history and return it, with each row's ``outcome``.
-
-    The last line about a payment replaces its whole row. Merging an export again changes no payment,
-    and the earlier history stays current until the merged one is complete.
-    """
-    history = VersionedTable(lines.sparkSession, history_path).read()
-    records = materialize(good_records(lines))
-    quarantine(lines, quarantine_path)
-    write_snapshot(records.where(F.isnull("trans_num")), f"{quarantine_path}/unidentified_records")
-    return write_snapshot(upsert(history, latest_statements(records, "line_id"), "trans_num"), history_path)

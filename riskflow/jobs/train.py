@@ -1,4 +1,4 @@
-"""The training job: from labelled CSV files to a tuned, evaluated and published model."""
+"""The training job: from labelled payments to a tuned, evaluated and published model."""
 
 import logging
 
@@ -35,24 +35,30 @@ _SUMMARY: Schema = {
 }
 
 
-def _anonymous_records(spark: SparkSession, export_path: str) -> DataFrame:
-    """The good records, parsed once and numbered. Of an identifying field only its presence is kept."""
-    presence = {name: F.when(F.isnotnull(name), True) for name in RECORD if name not in TRAINING_COLUMNS}
-    records = good_records(read_export(spark, export_path)).withColumns(presence)
-    return materialize(records.select(F.monotonically_increasing_id().alias("row_id"), *RECORD))
+def _anonymised(payments: DataFrame) -> DataFrame:
+    """The payments, read once and numbered. Of an identifying column only its presence is kept."""
+    identifying = set(payments.columns) - {"row_id", *TRAINING_COLUMNS}
+    if "row_id" not in payments.columns:
+        payments = payments.withColumn("row_id", F.monotonically_increasing_id())
+    return materialize(payments.withColumns({name: F.when(F.isnotnull(name), True) for name in identifying}))
 
 
-def train_model(spark: SparkSession, export_path: str, model_path: str, report_path: str) -> DataFrame:
-    """Train on the export's good records and return the one-row summary of the run.
+def train_on_export(spark: SparkSession, export_path: str, model_path: str, report_path: str) -> DataFrame:
+    """``train_model`` on the good records of CSV files."""
+    return train_model(good_records(read_export(spark, export_path)).select(*RECORD), model_path, report_path)
+
+
+def train_model(payments: DataFrame, model_path: str, report_path: str) -> DataFrame:
+    """Train on labelled payments and return the one-row summary of the run.
 
     The forest's size is chosen within the training side of a random 80/20 split, and the test side is
     only used to judge the final model. ``report_path`` receives the tables ``class_counts``,
     ``null_counts``, ``confusion_matrix`` and ``summary``. The model replaces the one at ``model_path``
     only after its stored copy has reproduced every test score.
     """
-    records = _anonymous_records(spark, export_path)
+    spark, records = payments.sparkSession, _anonymised(payments)
     write_snapshot(class_distribution(records), f"{report_path}/class_counts")
-    write_snapshot(null_counts(records.drop("row_id")), f"{report_path}/null_counts")
+    write_snapshot(null_counts(records.select(*payments.columns)), f"{report_path}/null_counts")
     record_count, counts = records.count(), ClassCounts.of(records)
     fraud_weight = counts.fraud_weight()
     log.info("%d records, %d legitimate and %d fraud; fraud weighs %.2f", record_count, *counts, fraud_weight)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.functions.decisions import RiskPolicy
-from riskflow.functions.times import DAY, utc_date
+from riskflow.functions.times import DAY, utc_month
 from riskflow.models.evaluation import QUALITY, evaluate, evaluate_all
 from riskflow.models.pipeline_model import FraudModel
 from riskflow.models.scoring import decide, with_scores
@@ -115,7 +115,7 @@ def compare_engineered_features(payments: DataFrame) -> DataFrame:
 def monthly_backtest(payments: DataFrame) -> DataFrame:
     """For each UTC month, the quality of a forest that learned from the months before it only."""
     month = F.col("month")
-    dated = payments.withColumn("month", F.trunc(utc_date(F.col("unix_time")), "month"))
+    dated = payments.withColumn("month", utc_month(F.col("unix_time")))
     rows = training_rows(dated.where(month.isNotNull()), "month")
     months = ClassCounts.by(rows, "month", MAX_BACKTEST_MONTHS)
     past = {start: ClassCounts.total(c for other, c in months.items() if other < start) for start in months}

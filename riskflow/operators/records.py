@@ -1,4 +1,4 @@
-"""Work on the records of CSV exports: typing them, inferring their types and merging them into history."""
+"""Work on the records of CSV exports: typing them, inferring their types and dropping restated ones."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 from riskflow.functions.text import strict_number
 from riskflow.functions.times import birth_date, iso_date, iso_timestamp, payment_time
 from riskflow.operators.grouping import last_per_key
-from riskflow.operators.joins import broadcast_if_small
-from riskflow.runtime import materialize
 from riskflow.schemas import PAYMENT, TRAINING_COLUMNS
 from riskflow.sources.exports import RECORD, ROW_NUMBER, split_fields
 
@@ -70,16 +68,3 @@ def latest_statements(payments: DataFrame, arrival: str) -> DataFrame:
     """The payment columns of the last row to arrive for each non-null ``trans_num``."""
     identified = payments.where(F.isnotnull("trans_num")).select(arrival, *PAYMENT)
     return last_per_key(identified, "trans_num", [arrival]).drop(arrival)
-
-
-def upsert(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """Replace or add whole rows by a key that is unique on both sides, and note each row's ``outcome``.
-
-    While the changed keys fit a broadcast, the table is only scanned and never shuffled.
-    """
-    changes = materialize(changes)
-    changed_keys = broadcast_if_small(changes.select(key))
-    kept = table.select(*changes.columns).join(changed_keys, key, "anti").withColumn("outcome", F.lit("kept"))
-    replaced_keys = table.join(changed_keys, key, "semi").select(key, F.lit("updated").alias("outcome"))
-    changed = changes.join(replaced_keys, key, "left").fillna({"outcome": "inserted"})
-    return kept.unionByName(changed).select(*changes.columns, "outcome")

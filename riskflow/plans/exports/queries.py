@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskflow.jobs import ingest
+from riskflow.jobs.history import merge_export, start_history
 from riskflow.operators.records import inferred_types
 from riskflow.runtime import scratch_folder
 from riskflow.sources.exports import read_export, restore_export
@@ -31,6 +32,6 @@ def merge_export_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the export's new and corrected payments into the history: kept, inserted or updated."""
     folder = scratch_folder(spark, "merge")
     history, quarantine = f"{folder}/history", f"{folder}/quarantine"
-    ingest.start_history(read_table(spark, data_dir, "card_transactions"), history, quarantine)
-    merged = ingest.merge_export(read_table(spark, data_dir, "export_lines"), history, quarantine)
+    start_history(read_table(spark, data_dir, "card_transactions"), history, quarantine)
+    merged = merge_export(read_table(spark, data_dir, "export_lines"), history, quarantine)
     return merged.select("trans_num", "cc_num", "merchant", "amt", "unix_time", "is_fraud", "outcome")

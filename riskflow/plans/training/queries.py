@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskflow.jobs.batch_scoring import evaluate_models, score_history
-from riskflow.jobs.train import export_forest, train_model
+from riskflow.jobs.train import export_forest, train_on_export
 from riskflow.models import experiments, impact, tuning
 from riskflow.models.pipeline_model import FraudModel
 from riskflow.models.saved_forest import SERVING_VERSION, SavedForest
@@ -25,7 +25,7 @@ def train_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole training job on the export's CSV files and return its summary row."""
     folder = scratch_folder(spark, "training")
     restore_export(read_table(spark, data_dir, "export_lines"), f"{folder}/export")
-    return train_model(spark, f"{folder}/export", f"{folder}/model", f"{folder}/reports")
+    return train_on_export(spark, f"{folder}/export", f"{folder}/model", f"{folder}/reports")
 
 
 def forest_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,7 +71,7 @@ class VersionedFolder:
 
 
 class WriteMode(StrEnum):
-    """What a new version does to the table."""
+    """What a new version does to the table. A table that is appended to is never written otherwise."""
 
     REPLACE = "replace"
     APPEND = "append"
@@ -114,11 +114,19 @@ class VersionedTable(VersionedFolder):
         if note["mode"] == WriteMode.APPEND:
             folders = committed
         elif note["mode"] == WriteMode.REPLACE_PARTITIONS:
-            partitions = (partition for folder in committed for partition in self._files.glob(f"{folder}/*=*"))
-            folders = list({posixpath.basename(partition): partition for partition in partitions}.values())
+            folders = self._newest_partitions(committed) or committed[-1:]
         else:
             folders = [*self._folders(note["keeping"]), committed[-1]]
-        return StructType.fromJson(note["schema"]), folders or committed
+        return StructType.fromJson(note["schema"]), folders
+
+    def _newest_partitions(self, committed: list[str]) -> list[str]:
+        newest: dict[str, str] = {}
+        for folder in reversed(committed):
+            for partition in self._files.glob(f"{folder}/*=*"):
+                newest.setdefault(posixpath.basename(partition), partition)
+            if self._note(folder)["mode"] == WriteMode.REPLACE:
+                break
+        return sorted(newest.values())
 
     def _folders(self, wanted: Iterable[int]) -> list[str]:
         versions, wanted = self.versions(), sorted(wanted)

@@ -56,7 +56,7 @@ def test_batch_commands(spark, run, export, data_dir, tmp_path, capsys):
     aside = tmp_path / "aside"
     assert run("ingest", export, output=tmp_path / "typed", quarantine=aside) == 0
     assert run("merge", export, output=tmp_path / "history", quarantine=aside, start_from=history) == 0
-    assert run("score-history", history, forest=forest, output=tmp_path / "scored") == 0
+    assert run("score-history", tmp_path / "history", forest=forest, output=tmp_path / "scored") == 0
     assert run("evaluate", tmp_path / "history", forest=forest, model_version="rf_v2", output=tmp_path / "quality") == 0
     assert run("backfill", table_path(data_dir, "scored_messages"), output=tmp_path / "minutes") == 0
     assert run("query", "class_distribution", data_dir, output=tmp_path / "classes") == 0
@@ -64,8 +64,11 @@ def test_batch_commands(spark, run, export, data_dir, tmp_path, capsys):
     for output in ("typed", "history", "scored", "quality", "minutes", "classes", "topic"):
         assert not read_parquet(spark, f"{tmp_path}/{output}").isEmpty()
 
+    assert run("train", history=tmp_path / "history", model=tmp_path / "model", reports=tmp_path / "reports") == 0
+    capsys.readouterr()
     assert run("locate", tmp_path / "history") == 0
-    assert "outcome" in spark.read.parquet(capsys.readouterr().out.splitlines()[-1]).columns
+    stored = sum(spark.read.parquet(folder).count() for folder in capsys.readouterr().out.splitlines())
+    assert stored == read_parquet(spark, f"{tmp_path}/reports/summary").first().record_count
 
 
 @pytest.mark.parametrize(

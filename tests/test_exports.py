@@ -3,10 +3,10 @@
 import gzip
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrameWriter
 
 from riskflow.errors import MissingInputError
-from riskflow.jobs import ingest
+from riskflow.jobs import history, ingest
 from riskflow.sources.exports import HEADER, RECORD, bad_lines, good_records, read_export
 from riskflow.sources.tables import read_parquet
 from tests.support import payments, tuples
@@ -82,33 +82,50 @@ def test_ingesting_again_leaves_the_same_table(spark, tmp_path):
 
 
 class TestMerge:
+    JANUARY, FEBRUARY, MARCH = 1_704_067_200, 1_706_745_600, 1_709_251_200
+
     @pytest.fixture
     def paths(self, spark, tmp_path):
-        posted = [("a", 1.0), ("a", 2.0), ("b", 3.0), (None, 4.0)]
-        history = payments(spark, [{"trans_num": key, "amt": amount, "job": "old"} for key, amount in posted])
+        posted = [("a", 1.0, None), ("a", 2.0, self.JANUARY), ("b", 3.0, self.FEBRUARY), (None, 4.0, None)]
+        rows = [{"trans_num": key, "amt": amount, "unix_time": time, "job": "old"} for key, amount, time in posted]
         paths = f"{tmp_path}/history", f"{tmp_path}/aside"
-        ingest.start_history(history, *paths)
+        history.start_history(payments(spark, rows), *paths)
         return paths
 
     @pytest.fixture
     def lines(self, spark, tmp_path):
-        stated = [("b", 5), ("b", 6), ("b", "n/a"), ("c", 7), ("", 8)]
-        return export(spark, tmp_path / "export.csv", *(line(trans_num=key, amt=amount) for key, amount in stated))
+        stated = [("b", 5, ""), ("b", 6, self.MARCH), ("b", "n/a", ""), ("c", 7, 2**62), ("", 8, "")]
+        lines = [line(trans_num=key, amt=amount, unix_time=time) for key, amount, time in stated]
+        return export(spark, tmp_path / "export.csv", *lines)
 
     def test_the_last_good_line_replaces_the_whole_row_and_a_repeat_changes_nothing(self, spark, paths, lines):
         columns = "trans_num", "amt", "job"
-        merged = tuples(ingest.merge_export(lines, *paths), *columns, "outcome")
+        merged = tuples(history.merge_export(lines, *paths), *columns, "outcome")
         assert merged == [("a", 2.0, "old", "kept"), ("b", 6.0, None, "updated"), ("c", 7.0, None, "inserted")]
-        assert tuples(ingest.merge_export(lines, *paths), *columns) == [row[:3] for row in merged]
+        again = history.merge_export(lines, *paths)
+        assert tuples(again, *columns) == [row[:3] for row in merged]
+        assert tuples(again, "trans_num", "outcome") == [("a", "kept"), ("b", "updated"), ("c", "updated")]
         assert tuples(read_parquet(spark, f"{paths[1]}/unidentified_payments"), "amt") == [(4.0,)]
         assert tuples(read_parquet(spark, f"{paths[1]}/unidentified_records"), "amt") == [(8.0,)]
         assert read_parquet(spark, f"{paths[1]}/bad_lines").count() == 1
 
+    def test_only_the_touched_months_are_rewritten_and_a_new_start_hides_them_all(self, spark, paths, lines):
+        january, february = sorted(read_parquet(spark, paths[0]).inputFiles())
+        files = history.merge_export(lines, *paths).inputFiles()
+        assert january in files and february not in files
+
+        history.start_history(payments(spark, []), *paths)
+        assert tuples(history.merge_export(lines, *paths), "trans_num") == [("b",), ("c",)]
+
     def test_a_merge_that_fails_while_writing_leaves_the_history_readable(self, spark, paths, lines, monkeypatch):
-        def failing(table, *_):
-            return table.withColumn("amt", F.raise_error("disk full").cast("double"))
+        write = DataFrameWriter.parquet
+
+        def failing(writer, path, **options):
+            write(writer, path, **options)
+            if paths[0] in path:
+                raise OSError("disk full")
 
-        monkeypatch.setattr(ingest, "upsert", failing)
-        with pytest.raises(Exception, match="disk full"):
-            ingest.merge_export(lines, *paths)
+        monkeypatch.setattr(DataFrameWriter, "parquet", failing)
+        with pytest.raises(OSError, match="disk full"):
+            history.merge_export(lines, *paths)
         assert tuples(read_parquet(spark, paths[0]), "trans_num", "amt") == [("a", 2.0), ("b", 3.0)]
