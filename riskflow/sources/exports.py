@@ -20,7 +20,9 @@ RECORD: Schema = {ROW_NUMBER: "bigint", **PAYMENT}
 HEADER = ",".join(["", *PAYMENT])
 
 _MISFIT = "_misfit"
-_SPLIT_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": _MISFIT}
+_MAX_COLUMNS = 1000
+_SPLIT_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": _MISFIT, "maxColumns": str(_MAX_COLUMNS)}
+_TOO_MANY_FIELDS = rf'\A(?:(?:"[^"]*+"?+)*+[^,]*+,){{{len(RECORD)}}}'
 
 # Spellings that are valid beyond doubt. Longer numbers and unusual quoting take the full check.
 _PLAIN_FIELD = {
@@ -64,7 +66,9 @@ def split_fields(lines: DataFrame) -> DataFrame:
     """Add ``fields``, a struct of texts, and ``has_all_fields`` to every line but empty ones and headers."""
     text_schema = ddl(dict.fromkeys([*RECORD, _MISFIT], "string"))
     data_lines = lines.where(~F.col("line").isin("", HEADER))
-    fields = F.from_csv("line", text_schema, _SPLIT_OPTIONS)
+    # Beyond its column limit the parser fails the job, so it gets a short misfit in place of such a line.
+    is_runaway = (F.octet_length("line") >= _MAX_COLUMNS) & F.col("line").rlike(_TOO_MANY_FIELDS)
+    fields = F.from_csv(F.when(is_runaway, ",").otherwise(F.col("line")), text_schema, _SPLIT_OPTIONS)
     split = select_parsed(data_lines, lines.columns, {"fields": fields})
     return split.withColumn("has_all_fields", F.isnull(f"fields.{_MISFIT}"))
 

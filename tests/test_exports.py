@@ -45,6 +45,9 @@ def test_each_bad_line_has_its_reason(spark, tmp_path):
         line()[1:]: ("field_count", None),
         line(merchant='"never closed', amt="n/a"): ("field_count", None),
         " ": ("field_count", None),
+        "," * 999: ("field_count", None),
+        "," * 1000: ("field_count", None),
+        '"a",' * 50_000: ("field_count", None),
         line(_c0="x", amt="n/a"): ("bad_number", "_c0"),
         line(cc_num="9.90E+15"): ("bad_number", "cc_num"),
         line(amt='"12,50"'): ("bad_number", "amt"),
@@ -52,7 +55,8 @@ def test_each_bad_line_has_its_reason(spark, tmp_path):
         line(unix_time=2**63): ("bad_number", "unix_time"),
         line(is_fraud="1 "): ("bad_number", "is_fraud"),
     }
-    lines = export(spark, tmp_path / "export.csv", *faults, line(zip=2**31 - 1, unix_time=-(2**63)))
+    commas = '"' + ',""' * 50_000 + '"'
+    lines = export(spark, tmp_path / "export.csv", *faults, line(zip=2**31 - 1, unix_time=-(2**63), street=commas))
     assert {row.line: (row.reason, row.bad_column) for row in bad_lines(lines).collect()} == faults
     assert good_records(lines).count() == 1
 
