@@ -16,7 +16,7 @@ from riskflow.sources.messages import (
     object_entries,
     parse_decisions,
     parse_events,
-    variant_number,
+    parse_messages,
 )
 
 ALLOWED_LATENESS_SECONDS = 5 * MINUTE
@@ -42,21 +42,21 @@ def rejected_events(messages: DataFrame) -> DataFrame:
 
 def field_audit(messages: DataFrame, schema: Schema = EVENT) -> DataFrame:
     """Per declared or observed top-level name: the objects in which it is absent, null, mistyped or valid."""
-    name, value = F.col("field_name"), F.col("entry.value")
-    mistyped = F.lit(False)
-    for data_type in NUMBER_TYPES:
-        fields = [field for field, declared in schema.items() if declared == data_type]
-        mistyped |= name.isin(fields) & variant_number(value, data_type).isNull()
+    numbers = {field: data_type for field, data_type in schema.items() if data_type in NUMBER_TYPES}
+    unread = F.array(*(F.when(F.isnull(field), field) for field in numbers))
+    readable = parse_messages(messages, numbers).where(IS_OBJECT).withColumn("unread", unread)
 
     # One extra entry without a name per object counts the objects in the same pass.
-    entries = object_entries(messages).select(F.explode(F.array_append("entries", F.lit(None))).alias("entry"))
+    entry = F.inline(F.array_append("entries", F.lit(None))).alias("field_name", "text")
+    name = F.col("field_name")
     seen = materialize(
-        entries.withColumn("field_name", F.col("entry.key"))
+        object_entries(readable, ["unread"])
+        .select("unread", entry)
         .groupBy("field_name")
         .agg(
             F.count("*").alias("present"),
-            F.count_if(F.is_variant_null(value)).alias("nulls"),
-            F.count_if(mistyped & ~F.is_variant_null(value)).alias("mistyped"),
+            F.count_if(F.isnull("text")).alias("nulls"),
+            F.count_if(F.isnotnull("text") & F.array_contains("unread", name)).alias("mistyped"),
         )
     )
     objects = seen.where(name.isNull()).agg(or_zero(F.sum("present"))).scalar()

@@ -5,7 +5,7 @@ ones are ignored, and of a repeated name the last counts. A field of the wrong t
 neighbours stay. No value makes a reader fail.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,7 +46,7 @@ def _whole_object(parsed: str) -> Column:
     return F.when(F.get(items, 1)[_ENVELOPE].isNotNull(), F.get(items, 0))
 
 
-def variant_number(value: Column, data_type: str) -> Column:
+def _variant_number(value: Column, data_type: str) -> Column:
     """A JSON value as an int, bigint or double; null if it is not written as one."""
     kind = F.schema_of_variant(value)
     fits = kind == "BIGINT"
@@ -74,7 +74,7 @@ def parse_messages(messages: DataFrame, schema: Schema) -> DataFrame:
     def field(name: str) -> Column:
         value = F.col(f"_fields.`{name}`")
         if name in numbers:
-            checked_value = variant_number(F.col(f"_numbers.`{name}`"), schema[name])
+            checked_value = _variant_number(F.col(f"_numbers.`{name}`"), schema[name])
             return F.when(F.isnull("_numbers"), value).otherwise(checked_value)
         return iso_instant(value) if schema[name] == "timestamp" else value
 
@@ -92,14 +92,15 @@ def parse_decisions(messages: DataFrame, fields: Iterable[str] = DECISION) -> Da
     return parse_messages(messages, {name: DECISION[name] for name in fields})
 
 
-def object_entries(messages: DataFrame) -> DataFrame:
-    """One row per JSON object, with ``entries``: its top-level names and their values as variants."""
-    parsed = messages.select(_parse("map<string, variant>").alias("_parsed"))
-    objects = select_parsed(parsed, [], {"fields": _whole_object("_parsed")}).where(F.isnotnull("fields"))
-    names, entries = F.reverse(F.map_keys("fields")), F.reverse(F.map_entries("fields"))
+def object_entries(objects: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """For messages known to be objects, ``kept`` and ``entries``: each top-level name and its value as text."""
+    as_texts = F.from_json(F.col("value").cast("string"), "map<string, string>")
+    names, entries = F.reverse(F.map_keys("_texts")), F.reverse(F.map_entries("_texts"))
     last_of_each = F.filter(entries, lambda entry, index: F.array_position(names, entry["key"]) == index + 1)
-    has_repeats = F.size(F.array_distinct(names)) < F.size("fields")
-    return objects.select(F.when(has_repeats, last_of_each).otherwise(entries).alias("entries"))
+    has_repeats = F.size(F.array_distinct(names)) < F.size("_texts")
+    return objects.withColumn("_texts", as_texts).select(
+        *kept, F.when(has_repeats, last_of_each).otherwise(entries).alias("entries")
+    )
 
 
 def json_value(columns: Iterable[str]) -> Column:

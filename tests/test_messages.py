@@ -63,6 +63,12 @@ def test_of_a_repeated_name_the_last_counts_even_if_it_is_mistyped(spark):
     assert tuples(audit.where("field_name = 'amt'")) == [("amt", True, 0, 1, 1, 2)]
 
 
+def test_the_audit_looks_at_top_level_names_only(spark):
+    value = '{"amt": {"a": 1, "a": 2}, "terminal": {"zip": 1, "zip": null}}'
+    audit = field_audit(messages(spark, [message(0, 0, value)]))
+    assert tuples(audit.where("absent_count = 0")) == [("amt", True, 0, 0, 1, 0), ("terminal", False, 0, 0, 0, 1)]
+
+
 def test_nan_stays_nan_with_or_without_a_mistyped_neighbour(spark):
     values = ['{"amt": NaN}', '{"amt": "NaN"}', '{"amt": NaN, "zip": "x"}', '{"amt": "NaN", "zip": "x"}']
     assert all(math.isnan(amount) for _, amount, _ in parsed(spark, values, "amt", "zip"))
