@@ -48,7 +48,7 @@ def fraud_episodes(payments: DataFrame, model: Model, policy: RiskPolicy = DEFAU
     """
     frauds = payments.where(is_fraud()).dropna(subset=["cc_num", "unix_time"])
     decided = decide(frauds, model, policy).unionByName(frauds.where(~is_scorable()), allowMissingColumns=True)
-    time = F.timestamp_seconds("unix_time")
+    time = F.col("unix_time").cast("timestamp")
     timeline = materialize(
         decided.select(
             "cc_num",

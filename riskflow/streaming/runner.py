@@ -1,6 +1,7 @@
 """Starting, watching and stopping streaming queries."""
 
 import logging
+import threading
 import zlib
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -22,6 +23,9 @@ RETAINED_BATCHES = 20
 
 _POLL_SECONDS = 1.0
 
+# Queries start one at a time, so that none picks up the settings meant for another.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -43,7 +47,7 @@ class StreamRun:
         trigger = {"processingTime": self.batch_interval} if self.live else {"availableNow": True}
         # Names must differ among a session's active queries, also between two jobs of the same kind.
         named = writer.queryName(f"{name}-{zlib.crc32(self.checkpoint.encode()):08x}")
-        with _session_settings(self.spark, settings or {}):
+        with _STARTING, _session_settings(self.spark, settings or {}):
             return named.option("checkpointLocation", self._progress(name)).trigger(**trigger).start()
 
     def publish(
