@@ -18,9 +18,9 @@ def build_parser() -> ArgumentParser:
     """The parser of all commands; each sets ``action``, a function of the session and the arguments."""
     parser = ArgumentParser(prog="riskflow", description=__doc__)
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
-    for name, (action, options) in (batch.COMMANDS | streams.COMMANDS).items():
-        summary = action.__doc__.splitlines()[0]
-        command = commands.add_parser(name, help=summary, description=summary)
+    for name, (action, options, summary) in (batch.COMMANDS | streams.COMMANDS).items():
+        about = summary or action.__doc__
+        command = commands.add_parser(name, help=about, description=about)
         command.set_defaults(action=action)
         for option, settings in options.items():
             command.add_argument(option, **settings)

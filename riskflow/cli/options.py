@@ -32,10 +32,11 @@ Options = dict[str, dict[str, Any]]
 
 
 class Command(NamedTuple):
-    """What a command does, described by the action's docstring, and the options it takes."""
+    """What a command does and the options it takes. Its summary defaults to the action's docstring."""
 
     action: Callable[[SparkSession, Namespace], None]
     options: Options
+    summary: str | None = None
 
 
 def required(name: str, about: str) -> Options:

@@ -68,20 +68,18 @@ def _relay(spark: SparkSession, args: Namespace) -> None:
     feeds.relay_to_viewers(*run_and_source(spark, args), lambda: read_parquet(spark, args.sessions), args.output)
 
 
-def _into_table(topic: str, job: Callable[[StreamRun, Topic, str], DataFrame]) -> Command:
+def _into_table(topic: str, job: Callable[[StreamRun, Topic, str], DataFrame], summary: str) -> Command:
     def action(spark: SparkSession, args: Namespace) -> None:
         job(*run_and_source(spark, args), args.output)
 
-    action.__doc__ = job.__doc__
-    return Command(action, following(topic) | _TABLE)
+    return Command(action, following(topic) | _TABLE, summary)
 
 
-def _into_topic(topic: str, job: Callable[[StreamRun, Topic, Topic], object]) -> Command:
+def _into_topic(topic: str, job: Callable[[StreamRun, Topic, Topic], object], summary: str) -> Command:
     def action(spark: SparkSession, args: Namespace) -> None:
         job(*run_and_source(spark, args), open_topic(args.output))
 
-    action.__doc__ = job.__doc__
-    return Command(action, following(topic) | _TOPIC)
+    return Command(action, following(topic) | _TOPIC, summary)
 
 
 COMMANDS = {
@@ -94,20 +92,30 @@ COMMANDS = {
     ),
     "score-metrics": Command(_score_metrics, _SCORING | _METRICS_TOPIC),
     "live-metrics": Command(_live_metrics, _SCORING | _TABLE),
-    "typed-events": _into_table("events", events.record_typed_events),
+    "typed-events": _into_table("events", events.record_typed_events, "Keep a table of the events' declared fields."),
     "encoded-events": Command(
         _encode, following("events") | _TABLE | required("--history", "a Parquet table of payments")
     ),
-    "dead-letters": _into_table("events", feeds.record_dead_letters),
-    "drop-resends": _into_table("events", resends.drop_resends),
-    "merchant-velocity": _into_table("events", velocity.record_merchant_velocity),
+    "dead-letters": _into_table("events", feeds.record_dead_letters, "Keep the events that cannot be scored."),
+    "drop-resends": _into_table("events", resends.drop_resends, "Keep the first scorable event of each transaction."),
+    "merchant-velocity": _into_table(
+        "events", velocity.record_merchant_velocity, "Keep each event's merchant activity of the previous hour."
+    ),
     "relay": Command(
         _relay, following("decisions") | _TABLE | required("--sessions", "a Parquet table of viewer sessions")
     ),
-    "alerts": _into_topic("decisions", feeds.publish_alerts),
-    "arrival-metrics": _into_topic("decisions", metrics.publish_arrival_metrics),
-    "event-time-metrics": _into_topic("decisions", metrics.publish_event_time_metrics),
-    "running-totals": _into_table("decisions", metrics.refresh_running_totals),
-    "block-bursts": _into_table("decisions", metrics.record_block_bursts),
-    "current-decisions": _into_table("decisions", current_decisions.upsert_decisions),
+    "alerts": _into_topic("decisions", feeds.publish_alerts, "Forward the blocked and held payments."),
+    "arrival-metrics": _into_topic(
+        "decisions", metrics.publish_arrival_metrics, "Publish one-minute metrics by the broker's clock."
+    ),
+    "event-time-metrics": _into_topic(
+        "decisions", metrics.publish_event_time_metrics, "Publish one-minute metrics by the payments' own time."
+    ),
+    "running-totals": _into_table("decisions", metrics.refresh_running_totals, "Keep totals per risk tier."),
+    "block-bursts": _into_table(
+        "decisions", metrics.record_block_bursts, "Keep the windows in which a merchant had several payments blocked."
+    ),
+    "current-decisions": _into_table(
+        "decisions", current_decisions.upsert_decisions, "Keep each transaction's latest decision."
+    ),
 }

@@ -10,6 +10,11 @@ LOW_RISK, MEDIUM_RISK, HIGH_RISK = "LOW_RISK", "MEDIUM_RISK", "HIGH_RISK"
 APPROVE, FLAG, HOLD_FOR_REVIEW, BLOCK = "APPROVE", "FLAG", "HOLD_FOR_REVIEW", "BLOCK"
 
 
+def percentage(score: str = "score") -> Column:
+    """A score on the scale from 0 to 100 that decisions use."""
+    return F.col(score) * 100
+
+
 @dataclass(frozen=True)
 class RiskPolicy:
     """Limits in percent. All are strict; null is above no limit and NaN is above every limit.
@@ -23,24 +28,22 @@ class RiskPolicy:
     hold_above: float = 60
     flag_above: float = 30
 
-    def columns(self, percentage: Column, verdict: Column | None = None) -> dict[str, Column]:
+    def columns(self, percent: Column, verdict: Column | None = None) -> dict[str, Column]:
         """The decision columns. ``verdict`` (1 is fraud) defaults to the percentage against the limit."""
         if verdict is None:
-            verdict = (percentage > self.fraud_above).cast("int")
+            verdict = (percent > self.fraud_above).cast("int")
         is_fraud = verdict == 1
         return {
             "ml_prediction": verdict,
-            "fraud_probability": percentage,
-            "fraud_score": percentage,
+            "fraud_probability": percent,
+            "fraud_score": percent,
             "fraud_status": (
-                F.when(is_fraud, HIGH_RISK)
-                .when(percentage > self.medium_risk_above, MEDIUM_RISK)
-                .otherwise(LOW_RISK)
+                F.when(is_fraud, HIGH_RISK).when(percent > self.medium_risk_above, MEDIUM_RISK).otherwise(LOW_RISK)
             ),
             "recommended_action": (
                 F.when(is_fraud, BLOCK)
-                .when(percentage > self.hold_above, HOLD_FOR_REVIEW)
-                .when(percentage > self.flag_above, FLAG)
+                .when(percent > self.hold_above, HOLD_FOR_REVIEW)
+                .when(percent > self.flag_above, FLAG)
                 .otherwise(APPROVE)
             ),
         }

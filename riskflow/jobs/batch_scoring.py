@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.functions.decisions import DEFAULT_POLICY, RiskPolicy
+from riskflow.functions.payments import is_scorable
 from riskflow.functions.times import utc_date
 from riskflow.models.evaluation import QUALITY, evaluate_all
 from riskflow.models.scoring import Model, decide
 from riskflow.operators.confusion import CELLS, fraud_metrics, overall_metrics
-from riskflow.operators.preparation import is_scorable, usable
+from riskflow.operators.preparation import usable
 from riskflow.runtime import small_table
 from riskflow.schemas import MODEL
 from riskflow.sources.versioned import replace_partitions, write_snapshot

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskflow.functions.payments import is_scorable
 from riskflow.models.evaluation import QUALITY, evaluate
 from riskflow.models.export import forest_nodes
 from riskflow.models.pipeline_model import FraudModel
@@ -12,7 +13,7 @@ from riskflow.models.saved_forest import SavedForest
 from riskflow.models.training import part, training_rows
 from riskflow.models.tuning import grid_search
 from riskflow.operators.confusion import fraud_metrics, matrix_rows, overall_metrics
-from riskflow.operators.preparation import ClassCounts, drop_identifying_columns, is_scorable, with_random_split
+from riskflow.operators.preparation import ClassCounts, drop_identifying_columns, with_random_split
 from riskflow.operators.profiling import class_distribution, null_counts
 from riskflow.runtime import materialize, small_table
 from riskflow.schemas import TRAINING_COLUMNS, Schema

@@ -6,7 +6,7 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskflow.functions.decisions import RiskPolicy
+from riskflow.functions.decisions import RiskPolicy, percentage
 from riskflow.functions.times import DAY, utc_month
 from riskflow.models.evaluation import QUALITY, evaluate, evaluate_all
 from riskflow.models.pipeline_model import FraudModel
@@ -14,7 +14,6 @@ from riskflow.models.scoring import decide, with_scores
 from riskflow.models.training import TrainingSet, fit_each, part, pin, training_rows
 from riskflow.models.tuning import best_percent_threshold
 from riskflow.operators.behaviour import with_card_velocity, with_home_distance, with_time_and_age
-from riskflow.operators.predictions import percentage
 from riskflow.operators.preparation import ClassCounts, oversample, undersample, usable, with_random_split
 from riskflow.runtime import small_table
 from riskflow.schemas import FEATURES, LABEL, NUMBER_FEATURES, Schema

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskflow.functions.decisions import BLOCK, DEFAULT_POLICY, RiskPolicy
+from riskflow.functions.decisions import BLOCK, DEFAULT_POLICY, RiskPolicy, percentage
 from riskflow.functions.numbers import finite_sum
+from riskflow.functions.payments import is_fraud, is_scorable
 from riskflow.functions.times import DAY
 from riskflow.models.saved_forest import SavedForest
 from riskflow.models.scoring import Model, decide, with_scores
 from riskflow.operators.joins import attach
-from riskflow.operators.predictions import percentage
-from riskflow.operators.preparation import is_fraud, is_scorable
 from riskflow.runtime import materialize
 from riskflow.schemas import FEATURES
 

@@ -6,9 +6,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskflow.functions.decisions import DEFAULT_POLICY, RiskPolicy
-from riskflow.operators.predictions import percentage
-from riskflow.operators.preparation import is_scorable
+from riskflow.functions.decisions import DEFAULT_POLICY, RiskPolicy, percentage
+from riskflow.functions.payments import is_scorable
 from riskflow.schemas import MODEL
 
 

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from riskflow.functions.numbers import is_finite, or_zero
-from riskflow.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, iso_instant, period_start
+from riskflow.functions.payments import is_scorable
+from riskflow.functions.times import HOUR, MICROS_PER_SECOND, iso_instant, period_start
 from riskflow.operators.grouping import for_sketching
 from riskflow.operators.ordered import running_totals, with_lookback
-from riskflow.operators.preparation import is_scorable
+from riskflow.operators.tier_metrics import ALLOWED_LATENESS_SECONDS
 from riskflow.runtime import materialize
 from riskflow.schemas import EVENT, MESSAGE_ID, NUMBER_FEATURES, Schema
 from riskflow.sources.messages import (
@@ -19,8 +20,6 @@ from riskflow.sources.messages import (
     parse_messages,
 )
 
-ALLOWED_LATENESS_SECONDS = 5 * MINUTE
-
 
 def rejected_events(messages: DataFrame) -> DataFrame:
     """The messages that the scorer skips, with their original bytes and the first ``reason`` that applies."""

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from riskflow.functions.geo import great_circle_km, is_valid_point
 from riskflow.functions.numbers import finite_sum, is_finite, or_zero
+from riskflow.functions.payments import is_fraud, is_labelled
 from riskflow.functions.times import DAY, HOUR, WEEK, birth_date, completed_years, payment_time, utc_date
 from riskflow.operators.joins import attach, broadcast_if_small
 from riskflow.operators.ordered import with_lookback
-from riskflow.operators.preparation import is_fraud, is_labelled
 from riskflow.operators.trailing import trailing_sums
 from riskflow.runtime import materialize
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from riskflow.errors import TrainingDataError
+from riskflow.functions.payments import is_fraud
 from riskflow.operators.curves import score_counts
-from riskflow.operators.preparation import is_fraud
 from riskflow.runtime import collect_bounded, materialize, small_table, task_slots
 from riskflow.schemas import LABEL, MODEL
 

@@ -9,14 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskflow.functions.decisions import percentage
 from riskflow.functions.numbers import finite_sum, or_zero, ratio
+from riskflow.functions.payments import is_fraud, is_legit
 from riskflow.functions.times import utc_date
 from riskflow.operators.confusion import CELLS, fraud_metrics
 from riskflow.operators.grouping import for_sketching, last_per_key
 from riskflow.operators.joins import attach, broadcast_if_small
 from riskflow.operators.ordered import running_totals
-from riskflow.operators.predictions import percentage
-from riskflow.operators.preparation import is_fraud, is_legit
 from riskflow.runtime import materialize
 from riskflow.schemas import LABEL, TEXT_FEATURES
 

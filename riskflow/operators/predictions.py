@@ -6,12 +6,12 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskflow.functions.decisions import DEFAULT_POLICY, RiskPolicy
+from riskflow.functions.decisions import DEFAULT_POLICY, RiskPolicy, percentage
 from riskflow.functions.numbers import finite_sum
+from riskflow.functions.payments import is_fraud
 from riskflow.functions.times import utc_date
 from riskflow.operators.grouping import for_sketching
 from riskflow.operators.joins import broadcast_if_small
-from riskflow.operators.preparation import is_fraud
 from riskflow.runtime import materialize
 from riskflow.schemas import LABEL, MODEL
 
@@ -36,11 +36,6 @@ def has_verdict() -> Column:
     return F.isnotnull("verdict")
 
 
-def percentage(score: str = "score") -> Column:
-    """A score on the scale from 0 to 100 that decisions use."""
-    return F.col(score) * 100
-
-
 def outcomes_by_boundary(
     scored: DataFrame, boundaries: Sequence[int] = (50, 70), policy: RiskPolicy = DEFAULT_POLICY
 ) -> DataFrame:

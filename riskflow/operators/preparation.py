@@ -1,18 +1,16 @@
 """From labelled payments to training rows: filters, class weights, splits and resampling."""
 
 from collections.abc import Hashable, Iterable, Mapping
-from functools import reduce
-from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.errors import TrainingDataError
-from riskflow.functions.numbers import is_finite
+from riskflow.functions.payments import is_fraud, is_labelled, is_legit, is_scorable
 from riskflow.functions.sampling import SEED, choose, digest_percentile, uniform
 from riskflow.runtime import collect_bounded, task_slots
-from riskflow.schemas import LABEL, NUMBER_FEATURES, TRAINING_COLUMNS
+from riskflow.schemas import LABEL, TRAINING_COLUMNS
 
 TRAIN_PERCENT = 80
 TRAIN_TEST = {"train": TRAIN_PERCENT, "test": 100 - TRAIN_PERCENT}
@@ -21,26 +19,6 @@ LEGIT_PER_FRAUD = 10
 _COPIES_PER_CHUNK = 1000
 
 
-def is_scorable() -> Column:
-    """Whether the model can take the row: all its number features are finite. Text may be anything."""
-    return reduce(and_, map(is_finite, NUMBER_FEATURES))
-
-
-def is_labelled() -> Column:
-    """Whether the label is 0 or 1."""
-    return F.col(LABEL).isin(0, 1)
-
-
-def is_fraud() -> Column:
-    """Whether the row is labelled as fraud."""
-    return F.col(LABEL) == 1
-
-
-def is_legit() -> Column:
-    """Whether the row is labelled as legitimate."""
-    return F.col(LABEL) == 0
-
-
 def usable(payments: DataFrame) -> DataFrame:
     """The payments that a model can learn from or be judged on."""
     return payments.where(is_labelled() & is_scorable())

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.functions.numbers import finite, finite_sum, or_zero
+from riskflow.functions.payments import is_fraud, is_labelled, is_legit, is_scorable
 from riskflow.operators.grouping import for_sketching
-from riskflow.operators.preparation import is_fraud, is_labelled, is_legit, is_scorable, with_stable_split
+from riskflow.operators.preparation import with_stable_split
 from riskflow.runtime import materialize
 from riskflow.schemas import LABEL, NUMBER_FEATURES, TEXT_FEATURES
 

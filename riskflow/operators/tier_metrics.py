@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from riskflow.functions.decisions import BLOCK
 from riskflow.functions.numbers import finite, finite_sum
-from riskflow.functions.times import DAY, HOUR, period_start
+from riskflow.functions.times import DAY, HOUR, MINUTE, period_start
 from riskflow.operators.grouping import first_per_key, transaction_key
 from riskflow.schemas import MESSAGE_ID, WINDOW_METRICS
 
 # The decision fields that the totals are made of.
 METRIC_FIELDS = ("fraud_status", "amt", "fraud_probability", "ml_prediction")
 
+# How long a stream keeps a window open for events that arrive out of order.
+ALLOWED_LATENESS_SECONDS = 5 * MINUTE
+
 
 def _totals() -> list[Column]:
     amount = finite("amt")

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.functions.decisions import DEFAULT_POLICY
+from riskflow.functions.payments import is_labelled
 from riskflow.jobs.publishing import publish_rows
 from riskflow.operators import calibration, confusion, curves, predictions
 from riskflow.operators.predictions import has_score, has_verdict
-from riskflow.operators.preparation import is_labelled
 from riskflow.runtime import scratch_folder
 from riskflow.schemas import MODEL
 from riskflow.sources.tables import read_table

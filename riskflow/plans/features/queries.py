@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskflow.functions.payments import is_scorable
 from riskflow.operators import behaviour
 from riskflow.operators.encoding import TextEncoding, rank_values
-from riskflow.operators.preparation import is_scorable
 from riskflow.operators.profiling import bin_edges
 from riskflow.schemas import LABEL, PAYMENT, TRAINING_COLUMNS
 from riskflow.sources.tables import read_table

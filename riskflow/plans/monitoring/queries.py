@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskflow.functions.payments import is_scorable
 from riskflow.jobs.publishing import backfill_minute_metrics
 from riskflow.models import impact
 from riskflow.models.saved_forest import NEXT_VERSION, SERVING_VERSION, SavedForest
 from riskflow.operators import audits, drift, tier_metrics
-from riskflow.operators.preparation import is_scorable
 from riskflow.runtime import scratch_folder
 from riskflow.schemas import FEATURES, MESSAGE_ID
 from riskflow.sources.messages import parse_decisions, parse_events

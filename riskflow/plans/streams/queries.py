@@ -4,7 +4,7 @@ Each query returns what its job wrote, read back from the output.
 """
 
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,7 +24,7 @@ from riskflow.streaming.resends import drop_resends
 from riskflow.streaming.scorer import Scorer, publish_decisions, publish_metrics, run_scorer
 from riskflow.streaming.velocity import record_merchant_velocity
 
-MODEL_SWAP_TIME = datetime(2024, 8, 2, tzinfo=timezone.utc)
+MODEL_SWAP_TIME = datetime(2024, 8, 2, tzinfo=UTC)
 
 # The fields of a decision that are the same in every run.
 _REPEATABLE_FIELDS = [name for name, data_type in DECISION.items() if data_type != "timestamp"]

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskflow.functions.decisions import percentage
+from riskflow.functions.payments import is_labelled, is_scorable
 from riskflow.jobs.batch_scoring import evaluate_models, score_history
 from riskflow.jobs.train import export_forest, train_on_export
 from riskflow.models import experiments, impact, tuning
@@ -9,8 +11,6 @@ from riskflow.models.pipeline_model import FraudModel
 from riskflow.models.saved_forest import SERVING_VERSION, SavedForest
 from riskflow.models.scoring import with_scores
 from riskflow.models.training import TrainingSet, boosted_trees, pin, random_forest, training_rows
-from riskflow.operators.predictions import percentage
-from riskflow.operators.preparation import is_labelled, is_scorable
 from riskflow.runtime import scratch_folder
 from riskflow.schemas import FEATURES, LABEL
 from riskflow.sources.exports import restore_export

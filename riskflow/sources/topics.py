@@ -3,7 +3,7 @@
 import posixpath
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 from typing import Literal, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,8 @@ from riskflow.schemas import MESSAGE, MESSAGE_ID, ddl
 from riskflow.sources.files import Files
 from riskflow.sources.messages import json_value
 
+KAFKA_CONNECTOR = "kafka"
+
 
 class Topic(Protocol):
     """A log of messages with the columns of ``schemas.MESSAGE``.
@@ -53,10 +55,16 @@ class KafkaTopic:
     name: str
     start: Literal["latest", "earliest"] | datetime = "latest"
     messages_per_batch: int = 1000
+    messages_per_task: int = 250_000
 
     def read_options(self) -> dict[str, str]:
-        """Offsets that the broker has lost are skipped; the offset gap audit finds them afterwards."""
-        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "failOnDataLoss": "false"}
+        """A busy partition is read by several tasks. Lost offsets are skipped; the gap audit finds them."""
+        return {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.name,
+            "maxRecordsPerPartition": str(self.messages_per_task),
+            "failOnDataLoss": "false",
+        }
 
     def stream_options(self) -> dict[str, str]:
         """The start position only applies to a job that has no saved progress yet."""
@@ -71,19 +79,19 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name}
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_records(spark.readStream.format("kafka").options(**self.stream_options()).load())
+        return from_kafka_records(spark.readStream.format(KAFKA_CONNECTOR).options(**self.stream_options()).load())
 
     def from_now(self) -> "KafkaTopic":
-        return replace(self, start=datetime.now(timezone.utc)) if self.start == "latest" else self
+        return replace(self, start=datetime.now(UTC)) if self.start == "latest" else self
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_records(spark.read.format("kafka").options(**self.read_options()).load())
+        return from_kafka_records(spark.read.format(KAFKA_CONNECTOR).options(**self.read_options()).load())
 
     def publisher(self, messages: DataFrame) -> DataStreamWriter:
-        return to_kafka_records(messages).writeStream.format("kafka").options(**self.write_options())
+        return to_kafka_records(messages).writeStream.format(KAFKA_CONNECTOR).options(**self.write_options())
 
     def append(self, messages: DataFrame) -> None:
-        to_kafka_records(messages).write.format("kafka").options(**self.write_options()).save()
+        to_kafka_records(messages).write.format(KAFKA_CONNECTOR).save(mode="append", **self.write_options())
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskflow.functions.payments import is_scorable
 from riskflow.operators.encoding import TextEncoding
-from riskflow.operators.preparation import is_scorable
 from riskflow.schemas import EVENT, FEATURES, MESSAGE_ID
 from riskflow.sources.messages import parse_events
 from riskflow.sources.topics import Topic

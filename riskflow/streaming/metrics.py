@@ -9,9 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskflow.functions.times import iso_instant
-from riskflow.operators.audits import ALLOWED_LATENESS_SECONDS
 from riskflow.operators.grouping import last_per_key
-from riskflow.operators.tier_metrics import METRIC_FIELDS, block_bursts, minute_metrics, tier_totals, with_tier
+from riskflow.operators.tier_metrics import (
+    ALLOWED_LATENESS_SECONDS,
+    METRIC_FIELDS,
+    block_bursts,
+    minute_metrics,
+    tier_totals,
+    with_tier,
+)
 from riskflow.schemas import WINDOW_METRICS
 from riskflow.sources.messages import parse_decisions
 from riskflow.sources.topics import Topic, as_messages

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskflow.functions.payments import is_scorable
 from riskflow.operators.grouping import transaction_key
-from riskflow.operators.preparation import is_scorable
 from riskflow.schemas import EVENT, MESSAGE_ID, NUMBER_FEATURES
 from riskflow.sources.messages import parse_events
 from riskflow.sources.topics import Topic

@@ -1,4 +1,9 @@
-"""Topics. No broker runs in the tests, so Kafka is checked through its options and row layouts."""
+"""Topics. No broker runs in the tests, so Kafka is checked through its options, its row layouts and a stand-in."""
+
+import json
+from pathlib import Path
+
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
 
 from riskflow.cli.options import TOPICS, open_topic
 from riskflow.sources.topics import FolderTopic, KafkaTopic, as_messages, from_kafka_records, to_kafka_records
@@ -10,6 +15,7 @@ def test_a_live_topic_starts_at_the_end_in_small_batches_and_survives_lost_offse
     assert open_topic(TOPICS["events"]).stream_options() == {
         "kafka.bootstrap.servers": "localhost:9092",
         "subscribe": "raw-transactions",
+        "maxRecordsPerPartition": "250000",
         "failOnDataLoss": "false",
         "startingOffsets": "latest",
         "maxOffsetsPerTrigger": "1000",
@@ -41,6 +47,36 @@ def test_outgoing_records_have_no_key_and_name_their_source(spark):
     assert to_kafka_records(as_messages(rows.select("amt"), ["amt"])).columns == ["value"]
 
 
+def test_messages_pass_through_the_connector_with_their_options_and_headers(spark, tmp_path, monkeypatch):
+    arrived = at(5)
+
+    class StandIn(DataSource, DataSourceReader, DataSourceWriter):
+        """Delivers one made-up record that names its topic, and writes records to a file per topic."""
+
+        def schema(self):
+            return "value binary, partition int, offset bigint, timestamp timestamp"
+
+        def reader(self, schema):
+            return self
+
+        def writer(self, schema, overwrite):
+            return self
+
+        def read(self, partition):
+            yield self.options["subscribe"].encode(), 3, 9, arrived
+
+        def write(self, records):
+            for record in records:
+                content = [record.value.decode(), [header.value.decode() for header in record.headers]]
+                Path(self.options["kafka.bootstrap.servers"], self.options["topic"]).write_text(json.dumps(content))
+            return WriterCommitMessage()
+
+    spark.dataSource.register(StandIn)
+    monkeypatch.setattr("riskflow.sources.topics.KAFKA_CONNECTOR", StandIn.name())
+    KafkaTopic(str(tmp_path), "out").append(KafkaTopic(str(tmp_path), "in").read(spark))
+    assert json.loads((tmp_path / "out").read_text()) == ["in", ["3", "9"]]
+
+
 def test_a_folder_honours_its_start_time_and_batch_limit(spark, tmp_path):
     topic = FolderTopic(f"{tmp_path}/topic", start=at(10), files_per_batch=1)
     for offset, seconds in enumerate([9, 10, 11]):
