@@ -15,7 +15,7 @@ from riskflow.streaming.runner import StreamRun
 
 # These bound a micro-batch, and with it the work that a failure can undo.
 FILES_PER_SLOT_AND_BATCH = 16
-MESSAGES_PER_CORE_AND_INSTALMENT = 1_000_000
+MESSAGES_PER_SLOT_AND_INSTALMENT = 1_000_000
 
 
 class Replay:
@@ -60,7 +60,7 @@ class Replay:
         return [job(self.run, source, self.path("table"), **options) for source in self.instalments()][-1]
 
     def _even_cuts(self, messages: DataFrame) -> list[Column]:
-        capacity = MESSAGES_PER_CORE_AND_INSTALMENT * self.run.spark.sparkContext.defaultParallelism
+        capacity = MESSAGES_PER_SLOT_AND_INSTALMENT * task_slots(self.run.spark)
         parts = max(2, math.ceil(messages.count() / capacity))
         quantiles = F.percentile_approx(F.unix_micros("broker_timestamp"), [n / parts for n in range(1, parts)])
         micros = for_sketching(messages).agg(quantiles).first()[0] or []

@@ -103,8 +103,8 @@ class StreamRun:
 def wait_for(*queries: StreamingQuery) -> int:
     """Block until all queries have ended; the first failure stops the others and is raised.
 
-    Returns how many updates arrived too late for their window and were dropped. An update is a task's
-    partial total of one window and key, so it stands for one message or more.
+    Returns how many updates arrived too late for their window and were dropped. An update is a batch's
+    total of one window and key, so it stands for one message or more.
     """
     late_updates, logged_up_to = 0, dict.fromkeys((query.id for query in queries), -1)
     running = list(queries)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from riskflow.errors import MissingInputError
 from riskflow.plans.catalog import sql_statements
 from riskflow.plans.streams import queries
+from riskflow.runtime import task_slots
 from riskflow.schemas import DECISION, MONITOR_COLUMNS, WINDOW_METRICS
 from riskflow.sources.messages import parse_decisions, parse_messages
 from riskflow.sources.topics import FolderTopic
@@ -268,14 +269,16 @@ def test_starting_a_job_leaves_the_session_settings_alone(stage):
     assert stage.spark.conf.getAll == before
 
 
-@pytest.mark.parametrize(
-    "name", ["stream_metrics_job", "merchant_block_bursts", "stream_merchant_velocity", "drop_resent_messages"]
-)
-def test_results_do_not_depend_on_how_the_stream_is_cut(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr(replay, "MESSAGES_PER_CORE_AND_INSTALMENT", 80 / spark.sparkContext.defaultParallelism)
-    with duckdb_over(awkward_dir) as database:
-        expected = database.sql(sql_statements()[name]).to_arrow_table()
-    assert_same_rows(getattr(queries, name)(spark, awkward_dir).toArrow(), expected)
+def test_results_do_not_depend_on_how_the_stream_is_cut(spark, awkward_dir, monkeypatch):
+    def check(name):
+        with duckdb_over(awkward_dir) as database:
+            expected = database.sql(sql_statements()[name]).to_arrow_table()
+        assert_same_rows(getattr(queries, name)(spark.newSession(), awkward_dir).toArrow(), expected)
+
+    monkeypatch.setattr(replay, "MESSAGES_PER_SLOT_AND_INSTALMENT", 80 / task_slots(spark))
+    names = ["stream_metrics_job", "merchant_block_bursts", "stream_merchant_velocity", "drop_resent_messages"]
+    with ThreadPoolExecutor() as threads:
+        list(threads.map(check, [*names, "latest_decision_upsert"]))
 
 
 @pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
