@@ -23,14 +23,17 @@ from riskflow.sources.exports import read_export
 from riskflow.sources.tables import read_parquet
 from riskflow.sources.versioned import VersionedTable
 
+_REPORT_ROWS = 100
+
 
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Tune, evaluate and publish a fraud model from labelled CSV files or from a stored history."""
     if args.history is None:
-        summary = train.train_on_export(spark, args.export, args.model, args.reports)
+        train.train_on_export(spark, args.export, args.model, args.reports)
     else:
-        summary = train.train_model(read_parquet(spark, args.history), args.model, args.reports)
-    summary.show(vertical=True)
+        train.train_model(read_parquet(spark, args.history), args.model, args.reports)
+    for name in train.REPORTS:
+        read_parquet(spark, f"{args.reports}/{name}").show(_REPORT_ROWS, truncate=False, vertical=name == "summary")
 
 
 def _export_forest(spark: SparkSession, args: Namespace) -> None:
@@ -59,7 +62,7 @@ def _score_history(spark: SparkSession, args: Namespace) -> None:
 
 
 def _evaluate(spark: SparkSession, args: Namespace) -> None:
-    """Judge a model on labelled payments."""
+    """Assess a model on labelled payments."""
     payments = read_parquet(spark, args.payments)
     batch_scoring.evaluate_models(payments, [chosen_model(spark, args)], args.output).show(vertical=True)
 

@@ -1,4 +1,4 @@
-"""Saved models applied to stored payments: to record decisions, or to judge the models."""
+"""Saved models applied to stored payments: to record decisions, or to assess the models."""
 
 import logging
 from collections.abc import Sequence
@@ -49,8 +49,8 @@ def score_history(
 
 def evaluate_models(payments: DataFrame, models: Sequence[Model], report_path: str) -> DataFrame:
     """Store and return each model's confusion cells, fraud metrics and curve areas on labelled payments."""
-    judged = [(model.version, *quality) for model, quality in zip(models, evaluate_all(models, usable(payments)))]
-    qualities = small_table(payments.sparkSession, judged, {MODEL: "string", **QUALITY})
+    assessed = [(model.version, *quality) for model, quality in zip(models, evaluate_all(models, usable(payments)))]
+    qualities = small_table(payments.sparkSession, assessed, {MODEL: "string", **QUALITY})
     metrics = {"accuracy": overall_metrics()["accuracy"]} | fraud_metrics()
     report = qualities.withColumns(metrics).select(MODEL, *CELLS, *metrics, "auc_roc", "auc_pr")
     return write_snapshot(report, report_path)

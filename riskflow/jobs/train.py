@@ -22,6 +22,8 @@ from riskflow.sources.versioned import write_snapshot
 
 log = logging.getLogger(__name__)
 
+REPORTS = ("class_counts", "null_counts", "size_search", "confusion_matrix", "summary")
+
 _SUMMARY: Schema = {
     "record_count": "bigint",
     "legit_count": "bigint",
@@ -53,9 +55,8 @@ def train_model(payments: DataFrame, model_path: str, report_path: str) -> DataF
     """Train on labelled payments and return the one-row summary of the run.
 
     The forest's size is chosen within the training side of a random 80/20 split, and the test side is
-    only used to judge the final model. ``report_path`` receives the tables ``class_counts``,
-    ``null_counts``, ``confusion_matrix`` and ``summary``. The model replaces the one at ``model_path``
-    only after its stored copy has reproduced every test score.
+    only used to assess the final model. ``report_path`` receives the tables named in ``REPORTS``. The
+    model replaces the one at ``model_path`` only after its stored copy has reproduced every test score.
     """
     spark, records = payments.sparkSession, _anonymised(payments)
     write_snapshot(class_distribution(records), f"{report_path}/class_counts")
@@ -66,12 +67,12 @@ def train_model(payments: DataFrame, model_path: str, report_path: str) -> DataF
 
     rows = with_random_split(training_rows(drop_identifying_columns(records)))
     search = grid_search(part(rows, "train"), fraud_weight)
+    write_snapshot(search.report(spark), f"{report_path}/size_search")
     test = evaluate(search.model, part(rows, "test"))
     log.info("test quality: %s", test)
     search.model.save(spark, model_path, verify_on=part(rows, "test"))
 
-    train_count = search.fit_count + search.validation[search.best].row_count
-    split_sizes = train_count + test.row_count, train_count, test.row_count
+    split_sizes = search.row_count + test.row_count, search.row_count, test.row_count
     summary = small_table(spark, [(record_count, *counts, fraud_weight, *split_sizes, *search.best, *test)], _SUMMARY)
     write_snapshot(matrix_rows(summary, []), f"{report_path}/confusion_matrix")
     return write_snapshot(summary.withColumns(overall_metrics() | fraud_metrics()), f"{report_path}/summary")

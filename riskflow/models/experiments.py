@@ -119,11 +119,11 @@ def monthly_backtest(payments: DataFrame) -> DataFrame:
     months = ClassCounts.by(rows, "month", MAX_BACKTEST_MONTHS)
     past = {start: ClassCounts.total(c for other, c in months.items() if other < start) for start in months}
 
-    def judge(start: date) -> tuple:
+    def assess(start: date) -> tuple:
         quality = evaluate(TrainingSet(rows.where(month < start)).fit(), rows.where(month == start))
         sizes = sum(past[start]), past[start].fraud, quality.row_count, quality.fraud_count
         return start, *sizes, quality.tp, quality.fp, quality.auc_roc, quality.auc_pr
 
     largest_first = sorted((start for start in months if past[start].has_both), reverse=True)
-    report = fit_each(payments.sparkSession, sum(ClassCounts.total(months.values())), judge, largest_first)
+    report = fit_each(payments.sparkSession, sum(ClassCounts.total(months.values())), assess, largest_first)
     return small_table(payments.sparkSession, sorted(report.values()), _BACKTEST_REPORT)

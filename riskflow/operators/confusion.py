@@ -15,13 +15,13 @@ from riskflow.schemas import LABEL
 CELLS = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
 
 
-def confusion_cells(judged: DataFrame, keys: Sequence[str]) -> DataFrame:
+def confusion_cells(verdicts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``tn``, ``fp``, ``fn`` and ``tp`` per key, from the label and ``verdict``."""
     counts = [
         F.count_if((F.col(LABEL) == label) & (F.col("verdict") == verdict)).alias(cell)
         for cell, (label, verdict) in CELLS.items()
     ]
-    return judged.groupBy(*keys).agg(*counts)
+    return verdicts.groupBy(*keys).agg(*counts)
 
 
 def _class_metrics(hits: str, false_alarms: str, misses: str) -> dict[str, Column]:

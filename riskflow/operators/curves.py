@@ -149,9 +149,9 @@ def cheapest_thresholds(scored: DataFrame, keys: Sequence[str], alert_costs: Seq
     return last_per_key(options, F.struct(*keys, "alert_cost"), ["saving", "threshold_pct"]).drop("saving")
 
 
-def quality_by_segment(judged: DataFrame, keys: Sequence[str]) -> DataFrame:
+def quality_by_segment(verdicts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Quality of the stored ``verdict`` and ROC area within every category, gender, state and UTC day."""
-    segments = judged.withColumn("day", utc_date(F.unix_seconds("trans_time")).cast("string")).unpivot(
+    segments = verdicts.withColumn("day", utc_date(F.unix_seconds("trans_time")).cast("string")).unpivot(
         [*keys, LABEL, "verdict", "score"], [*TEXT_FEATURES, "day"], "dimension", "segment"
     )
     segment_keys = [*keys, "dimension", "segment"]

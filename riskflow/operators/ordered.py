@@ -75,7 +75,7 @@ def running_totals(
 
 
 def _hot_values(rows: DataFrame, key: str) -> list:
-    """The keys worth splitting, judged from a sample; the choice affects speed only, never results.
+    """The keys worth splitting, found from a sample; the choice affects speed only, never results.
 
     Beyond the ``task_slots`` heaviest keys, none can hold more rows than an average task gets anyway.
     """

@@ -99,7 +99,7 @@ def budget_thresholds(scored: DataFrame, budgets: Sequence[int] = REVIEW_BUDGETS
     )
 
 
-def compare_verdicts(judged: DataFrame) -> DataFrame:
+def compare_verdicts(verdicts: DataFrame) -> DataFrame:
     """For every two models, the payments and money behind each combination of label and verdicts.
 
     Payments are first counted by their pattern of verdicts. Only those few patterns are expanded into
@@ -109,7 +109,7 @@ def compare_verdicts(judged: DataFrame) -> DataFrame:
     later_models = later_models.rowsBetween(Window.unboundedPreceding, -1)
     rival = F.struct(F.col(MODEL).alias("model_b"), F.col("verdict").alias("prediction_b"))
     patterns = (
-        judged.select("sample_id", MODEL, LABEL, "verdict", "amt")
+        verdicts.select("sample_id", MODEL, LABEL, "verdict", "amt")
         .distinct()
         .withColumn("rivals", F.collect_list(rival).over(later_models))
         .groupBy(F.col(MODEL).alias("model_a"), LABEL, F.col("verdict").alias("prediction_a"), "rivals")

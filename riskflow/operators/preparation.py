@@ -20,7 +20,7 @@ _COPIES_PER_CHUNK = 1000
 
 
 def usable(payments: DataFrame) -> DataFrame:
-    """The payments that a model can learn from or be judged on."""
+    """The payments that a model can learn from or be assessed on."""
     return payments.where(is_labelled() & is_scorable())
 
 

@@ -1 +1 @@
-"""Queries that judge stored model output."""
+"""Queries that assess stored model output."""

@@ -1,6 +1,6 @@
 WITH
 -- include labelled_scores
-, judged AS (
+, marked AS (
     SELECT *, score * 100 > threshold_pct AS alerts
     FROM (SELECT *, unnest(range(101))::INTEGER AS threshold_pct FROM labelled_scores)
 )
@@ -14,5 +14,5 @@ SELECT
     tp / greatest(tp + fn, 1) AS fraud_recall,
     2 * tp / greatest(2 * tp + fp + fn, 1) AS fraud_f1,
     coalesce(sum(amt) FILTER (NOT alerts AND is_fraud = 1 AND isfinite(amt)), 0) AS missed_amount
-FROM judged
+FROM marked
 GROUP BY model_version, threshold_pct

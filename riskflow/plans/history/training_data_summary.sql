@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH marked AS (
     SELECT *, CASE
         WHEN is_fraud IS NULL OR is_fraud NOT IN (0, 1) THEN 'unlabelled'
         WHEN (isfinite(amt) AND isfinite(lat) AND isfinite(long) AND city_pop IS NOT NULL) IS NOT TRUE
@@ -18,4 +18,4 @@ SELECT
     count(*) FILTER (fate = 'skipped') AS skipped_count,
     count(*) FILTER (fate = 'train') AS train_count,
     count(*) FILTER (fate = 'test') AS test_count
-FROM judged
+FROM marked

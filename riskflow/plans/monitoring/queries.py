@@ -35,7 +35,7 @@ def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far out of order events arrive in each partition, to judge the lateness allowance."""
+    """How far out of order events arrive in each partition, to assess the lateness allowance."""
     return audits.event_disorder(read_table(spark, data_dir, "raw_messages"))
 
 

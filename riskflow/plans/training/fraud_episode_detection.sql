@@ -14,7 +14,7 @@ numbered AS (
     SELECT *, count(*) FILTER (days_since > 1) OVER (PARTITION BY cc_num ORDER BY paid_at, row_id) AS episode
     FROM frauds
 ),
-judged AS (
+marked AS (
     SELECT *, NOT bool_or(is_blocked) OVER (PARTITION BY cc_num, episode ORDER BY paid_at) AS is_missed
     FROM numbered
 )
@@ -24,5 +24,5 @@ SELECT
     coalesce(sum(amt) FILTER (isfinite(amt)), 0) AS fraud_amount,
     count(*) FILTER (is_missed) AS missed_count,
     coalesce(sum(amt) FILTER (is_missed AND isfinite(amt)), 0) AS missed_amount
-FROM judged
+FROM marked
 GROUP BY cc_num, episode

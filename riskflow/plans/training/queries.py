@@ -40,7 +40,7 @@ def boosted_trees_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the forest's size by ROC area on one validation split."""
-    return tuning.grid_search_report(training_rows(_payments(spark, data_dir)))
+    return tuning.grid_search(training_rows(_payments(spark, data_dir))).report(spark)
 
 
 def forest_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def imbalance_strategy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class weights, undersampling, oversampling and no balancing, judged on the same test payments."""
+    """Class weights, undersampling, oversampling and no balancing, assessed on the same test payments."""
     return experiments.compare_imbalance_strategies(_payments(spark, data_dir))
 
 
@@ -69,7 +69,7 @@ def engineered_feature_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model as it would be deployed: retrained on the past and judged on the month that follows."""
+    """The model as it would be deployed: retrained on the past and assessed on the month that follows."""
     return experiments.monthly_backtest(_payments(spark, data_dir))
 
 

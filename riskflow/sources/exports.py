@@ -19,6 +19,8 @@ ROW_NUMBER = "_c0"
 RECORD: Schema = {ROW_NUMBER: "bigint", **PAYMENT}
 HEADER = ",".join(["", *PAYMENT])
 
+_LINES_PER_PART = 50_000
+
 _MISFIT = "_misfit"
 _MAX_COLUMNS = 1000
 _SPLIT_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": _MISFIT, "maxColumns": str(_MAX_COLUMNS)}
@@ -44,7 +46,7 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     if not files.exists(path):
         raise MissingInputError(f"no CSV export at {path}")
     if files.exists(f"{path}/file_name=*"):
-        text = spark.read.schema("value string, file_name string").text(path)
+        text = spark.read.schema("value string, file_name string").text(path, lineSep="\n")
         file_name = F.coalesce("file_name", F.lit(""))
     else:
         text = spark.read.text(path)
@@ -57,8 +59,8 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 
 def restore_export(lines: DataFrame, path: str) -> None:
     """Write archived lines back out as CSV files in a new folder; large files are stored in parts."""
-    by_file = lines.select("file_name", "line_id", "line").hint("rebalance", "file_name")
-    in_order = by_file.sortWithinPartitions("file_name", "line_id").drop("line_id")
+    parts = lines.repartition("file_name", F.floor(F.col("line_id") / _LINES_PER_PART))
+    in_order = parts.sortWithinPartitions("file_name", "line_id").select("file_name", "line")
     in_order.write.partitionBy("file_name").text(path)
 
 
@@ -73,7 +75,7 @@ def split_fields(lines: DataFrame) -> DataFrame:
     return split.withColumn("has_all_fields", F.isnull(f"fields.{_MISFIT}"))
 
 
-def _judge(lines: DataFrame) -> DataFrame:
+def _validated(lines: DataFrame) -> DataFrame:
     """Add the typed fields of each data line and, if it is bad, ``reason`` and ``bad_column``."""
     text = {name: F.col(f"fields.{name}") for name in RECORD}
     numbers = {name: strict_number(text[name], kind) for name, kind in RECORD.items() if kind != "string"}
@@ -88,10 +90,10 @@ def _judge(lines: DataFrame) -> DataFrame:
 
 def good_records(lines: DataFrame) -> DataFrame:
     """The typed fields of the lines that have all fields and only numbers that fit their types."""
-    return _judge(lines).where(F.isnull("reason")).drop("line", "reason", "bad_column")
+    return _validated(lines).where(F.isnull("reason")).drop("line", "reason", "bad_column")
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
     """The data lines that are no good records, with ``reason`` and the leftmost ``bad_column``."""
     suspects = lines.where(~matches(F.col("line"), _PLAIN_RECORD))
-    return _judge(suspects).where(F.isnotnull("reason")).select(*lines.columns, "reason", "bad_column")
+    return _validated(suspects).where(F.isnotnull("reason")).select(*lines.columns, "reason", "bad_column")

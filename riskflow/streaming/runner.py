@@ -10,6 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from riskflow.errors import MissingInputError
 from riskflow.sources.files import Files
@@ -116,21 +117,21 @@ def wait_for(*queries: StreamingQuery) -> int:
             for progress in query.recentProgress:
                 if progress.batchId > logged_up_to[query.id] and "addBatch" in progress.durationMs:
                     logged_up_to[query.id] = progress.batchId
-                    late = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
-                    late_updates += late
-                    log.info(
-                        "%s batch %d: %d rows in, %d late updates dropped",
-                        query.name,
-                        progress.batchId,
-                        progress.numInputRows,
-                        late,
-                    )
+                    late_updates += _log_batch(progress)
     finally:
         for query in queries:
             query.stop()
     return late_updates
 
 
+def _log_batch(progress: StreamingQueryProgress) -> int:
+    """Log a finished batch and return its number of late updates."""
+    log.info("%s batch %d: %d rows in", progress.name, progress.batchId, progress.numInputRows)
+    if late := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+        log.warning("%s batch %d: dropped %d late window updates", progress.name, progress.batchId, late)
+    return late
+
+
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
     """Keep a micro-batch that several actions use, so that it is read and parsed once."""

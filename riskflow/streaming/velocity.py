@@ -2,11 +2,11 @@
 
 Keyed state would send all of a large merchant's events, and its whole hour, through one task. The
 recent activity is therefore a table beside the checkpoint, and every micro-batch runs the same
-distributed operator as the batch features. A batch costs as much as an hour of activity, so a busy
-topic is best served with a batch interval of a minute or so.
+distributed operator as the batch features. A batch copies the hour's three columns forward, but shuffles
+only about twice its own rows and one row per merchant.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.functions.numbers import is_finite
@@ -19,19 +19,20 @@ from riskflow.sources.topics import Topic
 from riskflow.sources.versioned import VersionedTable, WriteMode
 from riskflow.streaming.runner import StreamRun, cached
 
+_SPAN = HOUR * MICROS_PER_SECOND
 _TICK = ("merchant", "instant")
-_MEASURES = ("count", "amount")
 
 
-def _activity_around(batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    """Count and amount per merchant and instant, of the batch and of the hour before its first event."""
-    ticks = batch.select(*_TICK, F.lit(1).alias("count"), F.col("amt").alias("amount"))
-    if earlier is not None:
-        first = batch.agg(F.min("instant")).first()[0]
-        if first is not None:
-            earlier = earlier.where(F.col("instant") >= first - HOUR * MICROS_PER_SECOND)
-        ticks = ticks.unionByName(earlier)
-    return ticks.groupBy(*_TICK).agg(*(F.sum(name).alias(name) for name in _MEASURES))
+def _previous_hour(batch: DataFrame, activity: DataFrame, first: Column, last: Column) -> DataFrame:
+    """The features of events that arrived from the instant ``first`` to ``last``."""
+    instant = F.col("instant")
+    # What lies in the previous hour of every one of the events may as well have happened all at once.
+    merged = F.when(instant.between(last - _SPAN, first - 1), first - 1).otherwise(instant)
+    ticks = activity.groupBy("merchant", merged.alias("instant")).agg(
+        F.count("*").alias("count"), F.sum("amt").alias("amount")
+    )
+    sums = trailing_sums_of_micros(ticks, *_TICK, "1h", HOUR, ["count", "amount"])
+    return attach(batch, sums, _TICK).select(*MESSAGE_ID, "merchant", "count_1h", "amount_1h")
 
 
 def record_merchant_velocity(run: StreamRun, events: Topic, table_path: str) -> DataFrame:
@@ -43,13 +44,19 @@ def record_merchant_velocity(run: StreamRun, events: Topic, table_path: str) ->
     activity = VersionedTable(run.spark, f"{run.checkpoint}/merchant-activity")
     features = VersionedTable(run.spark, table_path)
 
+    def remember(batch: DataFrame, batch_id: int, first: Column) -> None:
+        recent = batch.select(*_TICK, "amt")
+        if batch_id > 0:
+            recent = recent.union(activity.read().where(first.isNull() | (F.col("instant") >= first - _SPAN)))
+        activity.write(recent, batch_id)
+
     def enrich(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
+            bounds = batch.agg(F.min("instant"), F.max("instant")).first()
+            first, last = (F.lit(bound).cast("bigint") for bound in bounds)
             if activity.last_version() < batch_id:
-                activity.write(_activity_around(batch, activity.read() if batch_id else None), batch_id)
-            recent = trailing_sums_of_micros(activity.read(), *_TICK, "1h", HOUR, _MEASURES)
-            enriched = attach(batch, recent, _TICK).select(*MESSAGE_ID, "merchant", "count_1h", "amount_1h")
-            features.write(enriched, batch_id, WriteMode.APPEND)
+                remember(batch, batch_id, first)
+            features.write(_previous_hour(batch, activity.read(), first, last), batch_id, WriteMode.APPEND)
         activity.keep_only([batch_id])
 
     return run.commit_batches("merchant-velocity", arriving.writeStream, features, enrich)

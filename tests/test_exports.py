@@ -7,9 +7,9 @@ from pyspark.sql import DataFrameWriter
 
 from riskflow.errors import MissingInputError
 from riskflow.jobs import history, ingest
-from riskflow.sources.exports import HEADER, RECORD, bad_lines, good_records, read_export
+from riskflow.sources.exports import HEADER, RECORD, bad_lines, good_records, read_export, restore_export
 from riskflow.sources.tables import read_parquet
-from tests.support import payments, tuples
+from tests.support import frame, payments, tuples
 
 
 def line(**fields) -> str:
@@ -72,6 +72,13 @@ def test_line_ids_follow_the_file_even_when_it_is_read_in_splits(spark, tmp_path
     assert [row["_c0"] for row in good_records(lines).orderBy("line_id").collect()] == list(range(300))
 
 
+def test_archived_lines_come_back_from_their_files_unchanged(spark, tmp_path):
+    rows = [(0, "", "a"), (1, "x=%/y.csv", "carriage\rreturn"), (10**9, "x=%/y.csv", ""), (-1, "007", " b ")]
+    archived = frame(spark, "line_id bigint, file_name string, line string", rows)
+    restore_export(archived, f"{tmp_path}/export")
+    assert tuples(read_export(spark, f"{tmp_path}/export"), "file_name", "line") == sorted(row[1:] for row in rows)
+
+
 def test_a_missing_export_fails_clearly(spark, tmp_path):
     with pytest.raises(MissingInputError, match="no CSV export"):
         read_export(spark, f"{tmp_path}/absent.csv")

@@ -86,6 +86,12 @@ def test_the_scorer_neither_loses_nor_repeats_a_decision(stage):
     assert run("new") == run("newer") == [(0, "old"), (7, "old"), (90, "new")]
 
 
+def test_a_model_may_use_every_training_column_but_never_sees_a_name(spark):
+    decided = Scorer(AmountModel()).decisions(messages(spark, [event(0, dob="1990-01-01", last="Made-Up")]))
+    assert tuples(decided, "dob", "trans_date_trans_time") == [("1990-01-01", None)]
+    assert "last" not in decided.columns
+
+
 def test_the_whole_scorer_publishes_all_fields_and_keeps_progress_per_output(stage):
     texts = dict.fromkeys(["transaction_id", "merchant", "category", "gender", "state", "timestamp"], "x")
     stage.arrive(event(0, amt=45.0, **texts))
@@ -227,7 +233,8 @@ def test_merchant_activity_is_kept_for_an_hour_and_no_longer(stage):
     run()
     features = run((2, 1), (3, 3600), (4, 3600.000001))
     assert features == [(0, 0, 0), (1, 1, 1), (2, 1, 1), (3, 3, 1 + 2 + 4), (4, 3, 2 + 4 + 8)]
-    assert run((5, 9000))[-1] == (5, 0, 0)
+    assert run((5, 3601), (6, 3601.000001))[-2:] == [(5, 4, 2 + 4 + 8 + 16), (6, 3, 8 + 16 + 32)]
+    assert run((7, 9000))[-1] == (7, 0, 0)
     assert VersionedTable(stage.spark, f"{stage.run.checkpoint}/merchant-activity").read().count() == 1
 
 
