@@ -1,9 +1,4 @@
-"""A stored table of each transaction's current decision, fed by a topic that repeats and rescores.
-
-Rewriting the table for every micro-batch would cost more with each day. Instead it is kept in a few
-parts that hold 1, 2, 4, ... batches, like the digits of a binary counter. A batch merges only with the
-parts it carries over, so a row is rewritten a logarithmic number of times and a read combines as few.
-"""
+"""A stored table of each transaction's current decision, fed by a topic that repeats and rescores."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +7,8 @@ from riskflow.schemas import MESSAGE_ID
 from riskflow.sources.messages import parse_decisions
 from riskflow.sources.topics import Topic
 from riskflow.sources.versioned import VersionedTable
-from riskflow.streaming.runner import RETAINED_BATCHES, StreamRun
+from riskflow.streaming.runner import StreamRun
+from riskflow.streaming.upserts import upsert_batches
 
 _DECISION_FIELDS = (
     "amt",
@@ -25,17 +21,8 @@ _DECISION_FIELDS = (
 _ARRIVAL = ("broker_timestamp", *MESSAGE_ID)
 
 
-def _parts_after(batch_id: int) -> set[int]:
-    """The versions that together hold the batches from 0 to ``batch_id``, each once."""
-    parts, batches = set(), batch_id + 1
-    while batches > 0:
-        parts.add(batches - 1)
-        batches &= batches - 1
-    return parts
-
-
 def _newest(decisions: DataFrame) -> DataFrame:
-    """One row per transaction. Applying this to its own results changes nothing, so parts can be merged."""
+    """One row per transaction: its latest decision and the sum of its message counts."""
     winner = F.max_by(F.struct(*_DECISION_FIELDS, *_ARRIVAL), F.struct("processing_timestamp", *_ARRIVAL))
     return (
         decisions.groupBy("transaction_id")
@@ -50,18 +37,7 @@ def upsert_decisions(run: StreamRun, decisions: Topic, table_path: str) -> DataF
     arriving = parsed.dropna(subset=["transaction_id", "recommended_action"]).select(
         "transaction_id", *_DECISION_FIELDS, *_ARRIVAL, F.lit(1).alias("message_count")
     )
-    table = VersionedTable(run.spark, table_path)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        before, after = _parts_after(batch_id - 1), _parts_after(batch_id)
-        if carried := before - after:
-            batch = batch.unionByName(table.read_versions(carried))
-        table.write(_newest(batch), batch_id, keeping=before & after)
-        recent = range(batch_id - RETAINED_BATCHES, batch_id + 1)
-        table.keep_only(part for earlier in recent for part in _parts_after(earlier))
-
-    run.commit_batches("current-decisions", arriving.writeStream, table, merge)
-    return read_current_decisions(run.spark, table_path)
+    return upsert_batches(run, "current-decisions", arriving.writeStream, table_path, _newest)
 
 
 def read_current_decisions(spark: SparkSession, table_path: str) -> DataFrame:

@@ -23,6 +23,7 @@ from riskflow.sources.messages import parse_decisions
 from riskflow.sources.topics import Topic, as_messages
 from riskflow.sources.versioned import VersionedTable
 from riskflow.streaming.runner import RETAINED_BATCHES, StreamRun, wait_for
+from riskflow.streaming.upserts import upsert_batches
 
 ALLOWED_LATENESS = f"{ALLOWED_LATENESS_SECONDS} seconds"
 
@@ -52,19 +53,22 @@ def publish_event_time_metrics(run: StreamRun, decisions: Topic, metrics: Topic)
     return wait_for(start_minute_metrics(run, timed, "event_time", metrics))
 
 
+def _latest_revisions(minutes: DataFrame) -> DataFrame:
+    """Of a minute's revisions the latest is the one that counts the most decisions."""
+    return last_per_key(minutes, F.struct("window_start", "fraud_status"), ["transaction_count"])
+
+
 def refresh_live_metrics(run: StreamRun, decisions: DataFrame, table_path: str) -> DataFrame:
     """Minute metrics by the scorer's clock, revised with every batch so that open minutes show at once."""
     clock = "processing_timestamp"
     minutes = minute_metrics(decisions.withWatermark(clock, ALLOWED_LATENESS), clock)
-    revisions = VersionedTable(run.spark, table_path)
-    run.commit_batches("live-metrics", minutes.writeStream.outputMode("update"), revisions, settings=_TIER_STATE)
-    return read_live_metrics(run.spark, table_path)
+    revisions = minutes.writeStream.outputMode("update")
+    return upsert_batches(run, "live-metrics", revisions, table_path, _latest_revisions, _TIER_STATE)
 
 
 def read_live_metrics(spark: SparkSession, table_path: str) -> DataFrame:
-    """The latest revision of each minute and tier, which is the one that counts the most decisions."""
-    revisions = VersionedTable(spark, table_path).read()
-    return last_per_key(revisions, F.struct("window_start", "fraud_status"), ["transaction_count"])
+    """The current totals of each minute and tier."""
+    return _latest_revisions(VersionedTable(spark, table_path).read())
 
 
 def refresh_running_totals(run: StreamRun, decisions: Topic, table_path: str) -> DataFrame:

@@ -18,7 +18,7 @@ from riskflow.schemas import DECISION, MONITOR_COLUMNS, WINDOW_METRICS
 from riskflow.sources.messages import parse_decisions, parse_messages
 from riskflow.sources.topics import FolderTopic
 from riskflow.sources.versioned import VersionedTable
-from riskflow.streaming import current_decisions, feeds, metrics, replay, resends, scorer, velocity
+from riskflow.streaming import current_decisions, feeds, metrics, replay, resends, scorer, upserts, velocity
 from riskflow.streaming.runner import StreamRun
 from riskflow.streaming.scorer import Scorer
 from tests.support import (
@@ -174,6 +174,19 @@ def test_late_events_are_dropped_and_reported_and_early_ones_close_nothing(stage
     assert stage.minutes() == [(at(0), 2), (at(60), 1), (at(360), 1)]
 
 
+def test_live_metrics_show_open_minutes_and_revise_them(stage):
+    def run(*seconds):
+        stage.arrive(*(event(0, arrived) for arrived in seconds))
+        decided = Scorer(AmountModel(), by_arrival=True).decisions(stage.source.subscribe(stage.spark))
+        metrics.refresh_live_metrics(stage.run, decided, stage.table)
+        return tuples(metrics.read_live_metrics(stage.spark, stage.table), "window_start", "transaction_count")
+
+    assert run(0) == [(at(0), 1)]
+    stage.crash_before_last_commit()
+    assert run(59, 60) == [(at(0), 2), (at(60), 1)]
+    assert run(61, 900) == [(at(0), 2), (at(60), 2), (at(900), 1)]
+
+
 def test_running_totals_are_refreshed_and_survive_a_crash(stage):
     def run():
         totals = metrics.refresh_running_totals(stage.run, stage.source, stage.table)
@@ -210,7 +223,7 @@ def test_resends_are_remembered_across_restarts_and_crashes(stage):
 
 
 def test_current_decisions_stay_right_and_compact_over_many_batches(stage, monkeypatch):
-    monkeypatch.setattr(current_decisions, "RETAINED_BATCHES", 0)
+    monkeypatch.setattr(upserts, "RETAINED_BATCHES", 0)
     clocks = [3, 1, 6, 2, 6, 0, 5]
     for offset, clock in enumerate(clocks):
         rescored = decision(offset, transaction_id="a", amt=offset, processing_timestamp=at(clock).isoformat())
@@ -220,6 +233,7 @@ def test_current_decisions_stay_right_and_compact_over_many_batches(stage, monke
         assert tuples(table, "transaction_id", "amt", "message_count") == [("a", 4.0, 7)]
         stage.crash_before_last_commit()
     assert list(VersionedTable(stage.spark, stage.table).versions()) == [3, 5, 6]
+    assert tuples(current_decisions.read_current_decisions(stage.spark, stage.table)) == tuples(table)
 
 
 def test_merchant_activity_is_kept_for_an_hour_and_no_longer(stage):
