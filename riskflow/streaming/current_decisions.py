@@ -37,7 +37,8 @@ def upsert_decisions(run: StreamRun, decisions: Topic, table_path: str) -> DataF
     arriving = parsed.dropna(subset=["transaction_id", "recommended_action"]).select(
         "transaction_id", *_DECISION_FIELDS, *_ARRIVAL, F.lit(1).alias("message_count")
     )
-    return upsert_batches(run, "current-decisions", arriving.writeStream, table_path, _newest)
+    upsert_batches(run, "current-decisions", arriving.writeStream, table_path, _newest)
+    return read_current_decisions(run.spark, table_path)
 
 
 def read_current_decisions(spark: SparkSession, table_path: str) -> DataFrame:

@@ -63,7 +63,8 @@ def refresh_live_metrics(run: StreamRun, decisions: DataFrame, table_path: str)
     clock = "processing_timestamp"
     minutes = minute_metrics(decisions.withWatermark(clock, ALLOWED_LATENESS), clock)
     revisions = minutes.writeStream.outputMode("update")
-    return upsert_batches(run, "live-metrics", revisions, table_path, _latest_revisions, _TIER_STATE)
+    upsert_batches(run, "live-metrics", revisions, table_path, _latest_revisions, _TIER_STATE)
+    return read_live_metrics(run.spark, table_path)
 
 
 def read_live_metrics(spark: SparkSession, table_path: str) -> DataFrame:

@@ -30,8 +30,8 @@ def upsert_batches(
     table_path: str,
     one_per_key: Callable[[DataFrame], DataFrame],
     settings: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Run a stream into the table, exactly once, and return the table's current rows.
+) -> None:
+    """Run a stream into the table, exactly once.
 
     ``one_per_key`` merges the rows that share a key and must accept its own results. Readers apply it
     too, since a key can occur once in each part.
@@ -46,4 +46,4 @@ def upsert_batches(
         recent = range(batch_id - RETAINED_BATCHES, batch_id + 1)
         table.keep_only(part for earlier in recent for part in _parts_after(earlier))
 
-    return one_per_key(run.commit_batches(name, writer, table, merge, settings))
+    run.commit_batches(name, writer, table, merge, settings)
