@@ -6,19 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+BROADCAST_BYTES_SETTING = "spark.riskflow.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _FIXED_WIDTH_TYPES = (BooleanType, NumericType, DateType, TimestampType)
 _BYTES_PER_FIELD = 16
 _TIME_BUCKETS = 256
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Measure the rows and hint a broadcast if they fit; otherwise the join shuffles as usual."""
+    max_bytes = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     of_any_length = [
-        F.col(field.name).cast("string")
-        for field in rows.schema
-        if not isinstance(field.dataType, _FIXED_WIDTH_TYPES)
+        F.col(field.name).cast("string") for field in rows.schema if not isinstance(field.dataType, _FIXED_WIDTH_TYPES)
     ]
     row_bytes = F.octet_length(F.concat_ws("", *of_any_length)) + _BYTES_PER_FIELD * len(rows.columns)
     size = rows.agg(F.sum(row_bytes)).first()[0] or 0

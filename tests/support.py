@@ -1,9 +1,10 @@
 """Helpers that several test modules share."""
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from datetime import datetime, timedelta, timezone
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from riskflow.operators.joins import BROADCAST_BYTES_SETTING
 from riskflow.operators.ordered import BLOCK_ROWS_SETTING
 from riskflow.schemas import MESSAGE, PAYMENT, ddl
 
@@ -28,14 +30,16 @@ TABLES = (
 )
 NAN = float("nan")
 INFINITY = float("inf")
-START = datetime(2024, 8, 1, 21, tzinfo=timezone.utc)
+START = datetime(2024, 8, 1, 21, tzinfo=UTC)
 
 # The number features of a made-up payment that any model can score.
 SCORABLE = {"amt": 10.0, "lat": 40.0, "long": -100.0, "city_pop": 500}
 
-# Settings that make a few hundred rows behave like a large table: many partitions, many blocks, hot keys.
+# Settings that make a few hundred rows behave like a large table: many blocks, hot keys and no broadcasts.
 SMALL_BLOCKS = {
     BLOCK_ROWS_SETTING: "7",
+    BROADCAST_BYTES_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "11",
 }
@@ -124,6 +128,23 @@ def executed_plan(rows: DataFrame) -> str:
     return final_plan(rows)
 
 
+def run_ahead(function: Callable, cases: Iterable[tuple]) -> Iterator[Callable]:
+    """For a fixture: start the function on all cases and yield a stand-in that waits for one's result.
+
+    Small queries mostly wait for planning and scheduling, so a few at a time finish much sooner.
+    """
+    threads = ThreadPoolExecutor(4)
+    pending = {case: threads.submit(function, *case) for case in cases}
+    yield lambda *case: pending[case].result()
+    threads.shutdown(cancel_futures=True)
+
+
+def selected_cases(request, *parameters: str) -> list[tuple]:
+    """The parameter values of the selected tests that use the requesting fixture."""
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    return [tuple(item.callspec.params[name] for name in parameters) for item in users]
+
+
 def roc_area(labels: Iterable[int], scores: Iterable[float]) -> float:
     """By definition: the share of fraud-legitimate pairs in the right order, ties counting half."""
     labels, scores = np.asarray(labels), np.asarray(scores)

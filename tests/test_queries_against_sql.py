@@ -1,11 +1,9 @@
 """Every query that has SQL beside it returns what DuckDB returns for that SQL, by a plan that scales."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from riskflow.plans.catalog import all_queries, exact_statements
-from tests.support import SMALL_BLOCKS, assert_same_rows, duckdb_over, final_plan
+from tests.support import SMALL_BLOCKS, assert_same_rows, duckdb_over, final_plan, run_ahead, selected_cases
 
 QUERIES, STATEMENTS = all_queries(), exact_statements()
 SETTINGS = {"data_dir": {}, "awkward_dir": SMALL_BLOCKS}
@@ -13,10 +11,8 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEva
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark):
-    """The selected cases, run a few at a time in sessions of their own: small queries mostly wait for planning."""
+def rows_and_plan(request, spark):
     folders = {tables: request.getfixturevalue(tables) for tables in SETTINGS}
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
 
     def run(tables, name):
         session = spark.newSession()
@@ -25,17 +21,15 @@ def outcomes(request, spark):
         result = QUERIES[name](session, folders[tables])
         return result.toArrow(), final_plan(result)
 
-    threads = ThreadPoolExecutor(4)
-    yield {(case["tables"], case["name"]): threads.submit(run, **case) for case in cases}
-    threads.shutdown(cancel_futures=True)
+    yield from run_ahead(run, selected_cases(request, "tables", "name"))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
 @pytest.mark.parametrize("tables", SETTINGS)
-def test_query(request, outcomes, tables, name):
+def test_query(request, rows_and_plan, tables, name):
     with duckdb_over(request.getfixturevalue(tables)) as database:
         expected = database.sql(STATEMENTS[name]).to_arrow_table()
-    actual, plan = outcomes[tables, name].result()
+    actual, plan = rows_and_plan(tables, name)
     assert expected.num_rows > 0
     assert_same_rows(actual, expected)
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]

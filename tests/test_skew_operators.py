@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from riskflow.operators.joins import attach, broadcast_if_small, join_during
+from riskflow.operators.joins import BROADCAST_BYTES_SETTING, attach, broadcast_if_small, join_during
 from riskflow.operators.ordered import BLOCK_ROWS_SETTING, running_totals, with_lookback
 from riskflow.operators.trailing import trailing_sums, trailing_sums_of_micros
 from tests.support import at, executed_plan, frame, tuples
@@ -141,9 +141,10 @@ def test_attach_lets_adaptive_execution_split_a_hot_key(spark, configure):
 
 def test_only_what_is_measured_to_be_small_is_broadcast(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(BROADCAST_BYTES_SETTING, 1000)
     for length, is_broadcast in ((1, True), (1000, False)):
         lookup = spark.range(10).withColumn("text", F.repeat(F.lit("x"), length))
-        joined = spark.range(100).join(broadcast_if_small(lookup, max_bytes=1000), "id")
+        joined = spark.range(100).join(broadcast_if_small(lookup), "id")
         assert ("BroadcastHashJoin" in executed_plan(joined)) == is_broadcast
 
 
