@@ -1,6 +1,7 @@
 """Message topics. Jobs are written against ``Topic`` and run unchanged on Kafka or on a folder."""
 
 import posixpath
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
@@ -17,6 +18,9 @@ from riskflow.sources.messages import json_value
 
 KAFKA_CONNECTOR = "kafka"
 
+# The low bits of ``monotonically_increasing_id`` count a task's rows from 0.
+_ROW_NUMBER_BITS = 33
+
 
 class Topic(Protocol):
     """A log of messages with the columns of ``schemas.MESSAGE``.
@@ -151,7 +155,7 @@ class FolderTopic:
         return _stamped(messages).writeStream.format("parquet").option("path", self.path)
 
     def append(self, messages: DataFrame) -> None:
-        _stamped(messages).write.mode("append").parquet(self.path)
+        _stamped(_identified(messages)).write.mode("append").parquet(self.path)
 
     def _existing(self, spark: SparkSession) -> Files:
         files = Files(spark, self.path)
@@ -163,6 +167,15 @@ class FolderTopic:
         return messages if self.start is None else messages.where(F.col("broker_timestamp") >= self.start)
 
 
+def _identified(messages: DataFrame) -> DataFrame:
+    """Messages without an origin get an identity: each writing task is a new partition, without gaps."""
+    if set(MESSAGE_ID) <= set(messages.columns):
+        return messages
+    partition = F.shiftrightunsigned(F.xxhash64(F.lit(uuid.uuid4().hex), F.spark_partition_id()), 1)
+    offset = F.monotonically_increasing_id() % 2**_ROW_NUMBER_BITS
+    return messages.withColumns(dict(zip(MESSAGE_ID, (partition, offset))))
+
+
 def _stamped(messages: DataFrame) -> DataFrame:
     """All message columns, with the time of writing where the arrival time is missing."""
     given = {"broker_timestamp": F.current_timestamp()} | {name: F.col(name) for name in messages.columns}

@@ -6,6 +6,8 @@ from pathlib import Path
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
 
 from riskflow.cli.options import TOPICS, open_topic
+from riskflow.jobs.publishing import publish_rows
+from riskflow.operators.audits import offset_gaps
 from riskflow.sources.topics import FolderTopic, KafkaTopic, as_messages, from_kafka_records, to_kafka_records
 from riskflow.streaming.runner import StreamRun
 from tests.support import at, frame, message, messages, tuples
@@ -77,6 +79,14 @@ def test_messages_pass_through_the_connector_with_their_options_and_headers(spar
     assert json.loads((tmp_path / "out").read_text()) == ["in", ["3", "9"]]
 
 
+def test_published_rows_get_identities_of_their_own(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path))
+    for _ in range(2):
+        publish_rows(frame(spark, "amt double", [(1.0,)] * 20), topic)
+    assert len(set(tuples(topic.read(spark), "topic_partition", "topic_offset"))) == 40
+    assert offset_gaps(topic.read(spark)).isEmpty()
+
+
 def test_a_folder_honours_its_start_time_and_batch_limit(spark, tmp_path):
     topic = FolderTopic(f"{tmp_path}/topic", start=at(10), files_per_batch=1)
     for offset, seconds in enumerate([9, 10, 11]):
