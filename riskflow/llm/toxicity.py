@@ -4,7 +4,7 @@ Abuse often names its target, so a plain classifier learns that the name itself
 sentence with an identity term is paired with copies that name another group, and the loss of a sparse logistic
 regression also holds the squared change of the logit within these pairs (Garg et al., 2019).
 
-Features are the words of the whole text and their stems, each counted once.
+Features say whether a word or a word's stem occurs in the whole text, and whether it recurs often for its length.
 """
 
 import re
@@ -37,11 +37,13 @@ IDENTITY_TERMS = (
 ROWS_PER_LABEL = 10_000
 MAX_FEATURES = 2048
 
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = (4, 5, 6, 7)
+# A word or stem recurs if it stands twice or more, and at least once in so many words.
+_RECURRENCE_WORDS = 200
 # A feature must tell the labels apart at a significance of 1 in 1,000, by the G-test.
 _LEAST_EVIDENCE = 10.83
 _L1, _L2, _N_STEPS = 0.1, 0.01, 600
-_OTHER_PUNCTUATION = re.compile("[ -¿ -⁯　-〿]")
+_OTHER_PUNCTUATION = re.compile(r"[\xa0-\xbf\N{EN QUAD}-\N{NOMINAL DIGIT SHAPES}\N{IDEOGRAPHIC SPACE}-\N{WAVY DASH}]")
 _SENTENCE_END = re.compile(rb"[.!?\n]+")
 
 
@@ -54,9 +56,7 @@ class Vocabulary:
 
     def find(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a text's number and the number of a feature in it, in order."""
-        owners, hashes = _features(_words(texts))
-        likely = self._filter.passes(hashes)
-        owners, hashes, _ = count_pairs(owners[likely], hashes[likely])
+        owners, hashes = _features(_words(texts), self._filter)
         known = np.isin(hashes, self.hashes)
         return owners[known], np.searchsorted(self.hashes, hashes[known])
 
@@ -133,14 +133,18 @@ def _words(texts: Sequence[bytes]) -> Words:
     return Words(plain, ALPHANUMERIC_LOWERED)
 
 
-def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The text number and the hash of every word and of each stem that it is long enough to have."""
+def _features(words: Words, wanted: HashFilter | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text's number and a feature's hash, by text. Recurrence flips a hash's last bit."""
     owners, hashes = [words.owners()], [words.hashes()]
     for n_bytes in _STEM_BYTES:
         has_stem = words.ends - words.starts >= n_bytes
         owners.append(owners[0][has_stem])
         hashes.append(words.stem_hashes(n_bytes)[has_stem])
-    return np.concatenate(owners), np.concatenate(hashes)
+    owners, hashes = np.concatenate(owners), np.concatenate(hashes)
+    likely = wanted.passes(hashes) if wanted else slice(None)
+    owners, hashes, counts = count_pairs(owners[likely], hashes[likely])
+    term, recurs = spread(1 + ((counts > 1) & (counts * _RECURRENCE_WORDS >= words.counts[owners])))
+    return owners[term], hashes[term] ^ recurs.view(np.uint64)
 
 
 def _telling_features(sample: DataFrame) -> Vocabulary:
@@ -149,7 +153,7 @@ def _telling_features(sample: DataFrame) -> Vocabulary:
     def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_batches(batch["text"]):
-                owners, hashes, _ = count_pairs(*_features(_words(batch["text"][rows].to_pylist())))
+                owners, hashes = _features(_words(batch["text"][rows].to_pylist()))
                 distinct, codes, n_texts = np.unique(hashes, return_inverse=True, return_counts=True)
                 n_toxic = np.bincount(codes, batch["label"][rows].to_numpy()[owners]).astype(np.int64)
                 yield pa.record_batch({"feature": distinct.view(np.int64), "toxic": n_toxic, "clean": n_texts - n_toxic})
