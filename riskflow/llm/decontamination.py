@@ -28,7 +28,7 @@ def find_contamination(
     max_coverage_percent: int = MAX_COVERAGE_PERCENT,
     automaton_bytes: int = AUTOMATON_BYTES,
 ) -> DataFrame:
-    """Mark the words that repeat ``window`` words of an item of ``benchmark`` (``item_id``, ``text``), or a shorter item.
+    """Mark the words that repeat ``window`` words of an item (``item_id``, ``text``), or the whole of a shorter one.
 
     Words are split at everything in ASCII but letters and digits, with A to Z lowered. Every row comes back with
     these columns, which replace any of the same names:
@@ -72,7 +72,8 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, **limits: int) -> DataF
     cut = F.col("row").withField("text", F.col("clean_text"))
     if "n_chars" in docs.columns:
         cut = cut.withField("n_chars", F.length("clean_text").cast(docs.schema["n_chars"].dataType))
-    return found.where(~F.col("contaminated")).select(F.inline(F.array(F.when(F.col("n_hit") > 0, cut).otherwise(F.col("row")))))
+    cleaned = F.when(F.col("n_hit") > 0, cut).otherwise(F.col("row"))
+    return found.where(~F.col("contaminated")).select(cleaned.alias("row")).select("row.*")
 
 
 class _Matcher:
@@ -104,7 +105,7 @@ class _Matcher:
         return words.counts, spans, items, longest, clean
 
     def _stretches(self, words: Words) -> list[list[int]]:
-        """``(text, first, end)`` of the long enough runs of words that each may form a pair, or a window, of an item."""
+        """``(text, first, end)`` of the long enough runs of words that may each be in a pair or window of an item."""
         pairs, owner, position = words.sequences(2)
         first_of_pair = (words.offsets[owner] + position)[self._pairs.passes(pairs)]
         live = np.isin(words.hashes(), self._singles) if len(self._singles) else np.zeros(len(words.starts), bool)

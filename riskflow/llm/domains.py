@@ -31,7 +31,9 @@ class DomainClassifier:
         return _softmax(_features(texts) @ self.weights + self.intercepts)
 
 
-def fit_domain_classifier(docs: DataFrame, labelled: DataFrame, rows_per_domain: int = ROWS_PER_DOMAIN) -> DomainClassifier:
+def fit_domain_classifier(
+    docs: DataFrame, labelled: DataFrame, rows_per_domain: int = ROWS_PER_DOMAIN
+) -> DomainClassifier:
     """Learn from about ``rows_per_domain`` texts of each domain in ``labelled`` (``doc_id``, ``domain``).
 
     Null domains are ignored. Without any labelled text, the classifier knows no domain.
@@ -41,8 +43,9 @@ def fit_domain_classifier(docs: DataFrame, labelled: DataFrame, rows_per_domain:
         return [matrix_to_lists(_features(texts))]
 
     named = labelled.withColumn("domain", F.col("domain").cast("string"))
-    sample = with_text_results(labelled_sample(docs, named, "domain", rows_per_domain), describe_texts, "features array<float>")
-    rows = sample.withColumn("text", F.xxhash64("text")).toArrow().sort_by([("text", "ascending"), ("label", "ascending")])
+    sample = labelled_sample(docs, named, "domain", rows_per_domain)
+    described = with_text_results(sample, describe_texts, "features array<float>")
+    rows = described.withColumn("text", F.xxhash64("text", "label")).toArrow().sort_by("text")
     if not rows.num_rows:
         return DomainClassifier((), np.zeros((_N_FEATURES, 0)), np.zeros(0))
 

@@ -46,7 +46,9 @@ def similarity(first: Column | str, second: Column | str) -> Column:
     return F.size(equal) / F.size(places)
 
 
-def weighted_samples(owners: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_bags: int, n_samples: int) -> np.ndarray:
+def weighted_samples(
+    owners: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_bags: int, n_samples: int
+) -> np.ndarray:
     """A row of 16-bit samples per bag, from positive weights of hashed terms that are ordered by their bags."""
     samples = np.zeros((n_bags, n_samples), "<u2")
     bag_starts, _ = runs(owners)

@@ -106,7 +106,8 @@ class _SetJoin:
             raise ValueError(f"the similarity must be from 51 to 100 percent, not {percent}")
         self._percent, self._work = percent, work
         self._documents = work.store(shingle_sets(_one_row_per_id(docs.select("doc_id", "text")), width, percent))
-        twins = self._documents.where("n_prefix > 0").groupBy("twin_key", "n_shingles", "n_prefix", "scan_length", "anchor")
+        alike = "twin_key", "n_shingles", "n_prefix", "scan_length", "anchor"
+        twins = self._documents.where("n_prefix > 0").groupBy(*alike)
         self.sets = work.store(twins.agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies")))
 
     def compare(self, sets: DataFrame, propose: Callable[[DataFrame], DataFrame]) -> DataFrame:

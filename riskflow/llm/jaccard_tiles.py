@@ -36,7 +36,8 @@ def list_entries(batches: Iterator[pa.RecordBatch], boundary: int) -> Iterator[p
 
     def entries() -> Iterator[tuple]:
         for batch in batches:
-            for group, number, block in zip(batch["group"].to_pylist(), batch["block"].to_pylist(), _blocks(batch["sets"])):
+            groups, numbers = batch["group"].to_pylist(), batch["block"].to_pylist()
+            for group, number, block in zip(groups, numbers, _blocks(batch["sets"])):
                 owner, place = spread(block.lengths)
                 is_heavy = block.lengths[owner] > boundary
                 lists, codes, holders = np.unique(block.shingles, return_inverse=True, return_counts=True)

@@ -77,12 +77,18 @@ class _ScoredTree:
     def __init__(self, page: Page):
         self._tags, self._parents = page.tags, page.parents
         self._elements = range(1, len(page.tags))
-        names = [_name_words(attributes) if attributes else frozenset() for attributes in page.attributes]
+        # The names of a heading, or of anything in program code, tell its subject rather than its purpose.
+        in_code = self._inherited([tag in ("code", "pre") for tag in page.tags])
+        names = [
+            _name_words(attributes) if attributes and not is_code and tag not in HEADINGS else frozenset()
+            for tag, attributes, is_code in zip(page.tags, page.attributes, in_code)
+        ]
         self._is_marked = [tag in _CONTENT_TAGS or bool(own & _CONTENT_WORDS) for tag, own in zip(page.tags, names)]
         is_furniture = self._inherited(self._furniture(page, names))
         self.pieces = [piece for piece in page.pieces if not is_furniture[piece[0]]]
 
-        in_link = self._inherited([tag == "a" and "href" in own.lower() for tag, own in zip(page.tags, page.attributes)])
+        is_link = [tag == "a" and "href" in own.lower() for tag, own in zip(page.tags, page.attributes)]
+        in_link = self._inherited(is_link)
         self._n_chars = self._text_lengths(self.pieces)
         n_linked = self._text_lengths([piece for piece in self.pieces if in_link[piece[0]]])
         self._link_density = [linked / (n_chars or 1) for linked, n_chars in zip(n_linked, self._n_chars)]
@@ -149,7 +155,8 @@ class _ScoredTree:
         for element in self._elements:
             articles[element] = element if self._tags[element] == "article" else articles[self._parents[element]]
         titled = [element for element, article in enumerate(articles) if article and n_titles[article]]
-        best = max([element for element in titled if self._scores[element]] or range(len(articles)), key=self._scores.__getitem__)
+        candidates = [element for element in titled if self._scores[element]] or range(len(articles))
+        best = max(candidates, key=self._scores.__getitem__)
         return articles[best] or best
 
     def _with_siblings(self, best: int) -> set[int]:

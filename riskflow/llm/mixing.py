@@ -10,8 +10,10 @@ aggregation. The rates are never stored or collected: any task replays them from
 """
 
 import logging
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from types import EllipsisType
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +22,17 @@ from pyspark.sql import functions as F
 
 from riskflow.functions.sampling import uniform
 from riskflow.llm.arrays import lists_to_matrix, matrix_to_lists
-from riskflow.llm.batches import with_text_results
+from riskflow.llm.batches import utf8, with_text_results
 from riskflow.llm.domains import DomainClassifier
 from riskflow.llm.words import BETWEEN_SPACES, Words
-from riskflow.runtime import collect_bounded
 from riskflow.sources.workspace import Workspace
 
 MAX_RATE = 4.0
 MAX_SOURCES = 512
+# As a key of source weights, all sources that have no weight of their own.
+OTHER_SOURCES = ...
+
+Source = str | None | EllipsisType
 
 _MAX_STEPS, _TOLERANCE = 60, 1e-3
 # Posteriors overlap, so a little less than the scarcest domain would allow is asked for.
@@ -39,7 +44,7 @@ class Mixture:
     """Fitted rates. ``targets`` and ``expected`` are token totals of the classifier's domains, then of ``sources``."""
 
     classifier: DomainClassifier
-    sources: tuple[str | None, ...]
+    sources: tuple[Source, ...]
     max_rate: float
     start_rate: float = 0.0
     directions: tuple[np.ndarray, ...] = ()
@@ -49,7 +54,8 @@ class Mixture:
     def memberships(self, posteriors: np.ndarray, sources: Sequence[str | None]) -> np.ndarray:
         """A row per document: its posteriors, then 1 for its source and 0 for the others."""
         numbers = {source: number for number, source in enumerate(self.sources)}
-        own = np.array([numbers.get(source, -1) for source in sources], np.int64)
+        others = numbers.get(OTHER_SOURCES, -1)
+        own = np.array([numbers.get(source, others) for source in sources], np.int64)
         return np.hstack((posteriors, own[:, None] == np.arange(len(numbers))))
 
     def replay(self, memberships: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -66,7 +72,7 @@ def fit_mixture(
     docs: DataFrame,
     classifier: DomainClassifier,
     domain_weights: Mapping[str, float],
-    source_weights: Mapping[str | None, float] | None = None,
+    source_weights: Mapping[Source, float] | None = None,
     n_tokens: float | None = None,
     max_rate: float = MAX_RATE,
 ) -> Mixture:
@@ -82,29 +88,28 @@ def fit_mixture(
     if len(source_weights) > MAX_SOURCES or min([max_rate, *domain_weights.values(), *source_weights.values()]) < 0:
         raise ValueError(f"weights and the rate must not be negative, and at most {MAX_SOURCES} sources may have one")
     mixture = Mixture(classifier, tuple(source_weights), max_rate)
-    weights = np.array([*(domain_weights.get(domain, 0) for domain in classifier.domains), *source_weights.values()], float)
-    n_parts, is_source = len(weights), np.arange(len(weights)) >= len(classifier.domains)
+    families = [domain_weights.get(domain, 0) for domain in classifier.domains], list(source_weights.values())
+    side = sum(map(len, families)) + 1
 
     with Workspace(docs.sparkSession, "mixing") as work:
         measured = _with_rates(docs, mixture).select("n_tokens", "posteriors", _source(mixture).alias("source"))
         table = work.store(measured.where("n_tokens > 0"))
-        moments = _summed(table, mixture, _moments, (n_parts + 1) ** 2).reshape(n_parts + 1, n_parts + 1)
+        moments = _summed(table, mixture, _moments, side**2).reshape(side, side)
         total, available, overlaps = moments[-1, -1], moments[-1, :-1], moments[:-1, :-1]
 
-        shares, is_bound, reach = np.zeros(n_parts), np.zeros(n_parts, bool), max_rate
-        for family in (~is_source, is_source):
-            if (wanted := family & (weights * available > 0)).any():
-                shares[wanted], is_bound[family] = weights[wanted] / weights[wanted].sum(), True
-                reach *= (available[wanted] / shares[wanted]).min() / total
+        by_family = np.split(available, [len(classifier.domains)])
+        shares, headrooms = zip(*(_target_shares(weights, own, total) for weights, own in zip(families, by_family)))
+        shares = np.concatenate(shares)
+        has_target = ~np.isnan(shares)
         if n_tokens is None:
-            n_tokens = total * min(1, reach * (_BUDGET_MARGIN if is_bound.any() else 1))
+            n_tokens = total * min(1, max_rate * math.prod(headrooms) * (_BUDGET_MARGIN if has_target.any() else 1))
         start_rate = min(max_rate, n_tokens / total if total else 1)
-        mixture = replace(mixture, start_rate=start_rate, targets=np.where(is_bound, n_tokens * shares, np.nan))
-        return _descend(table, mixture, overlaps * np.outer(is_bound, is_bound), _TOLERANCE * n_tokens)
+        mixture = replace(mixture, start_rate=start_rate, targets=n_tokens * shares)
+        return _descend(table, mixture, overlaps * np.outer(has_target, has_target), _TOLERANCE * n_tokens)
 
 
 def with_mixing_rates(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """Every row with ``n_tokens``, ``posteriors``, its likeliest ``domain``, ``rate`` and ``copies``, without a shuffle.
+    """Every row with ``n_tokens``, ``posteriors``, likeliest ``domain``, ``rate`` and ``copies``, without a shuffle.
 
     ``copies`` is the rate rounded up or down by a hash of id and text, so that it is right on average, the same
     after a retry, and equal for repeated rows. A null or empty text has no tokens but still a rate, and a text of
@@ -123,10 +128,35 @@ def draw_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
     return with_mixing_rates(rows, mixture).select(F.inline(F.array_repeat("row", F.col("copies"))))
 
 
-def tempered_source_weights(docs: DataFrame, exponent: float = 0.5) -> dict[str | None, float]:
-    """Weights in proportion to a power of each source's bytes, which keeps a huge source from drowning the others."""
-    sizes = docs.groupBy(F.col("source").cast("string")).agg(F.sum(F.octet_length("text"))).orderBy("source")
-    return {source: (size or 0) ** exponent for source, size in collect_bounded(sizes, MAX_SOURCES, "sources")}
+def tempered_source_weights(docs: DataFrame, exponent: float = 0.5, max_boost: float = 1.5) -> dict[Source, float]:
+    """Weights by a power of each source's bytes, which keeps a huge source from drowning the others.
+
+    No weight is over ``max_boost`` times the source's own share, or a tiny source would set the size of the whole
+    mixture. All but the largest ``MAX_SOURCES - 1`` sources are pooled as ``OTHER_SOURCES``.
+    """
+    with Workspace(docs.sparkSession, "source-sizes") as work:
+        by_source = docs.groupBy(F.col("source").cast("string").alias("source"))
+        sizes = work.store(by_source.agg(F.sum(F.length(utf8("text")) + 1).alias("size")))
+        tempered = F.pow("size", exponent)
+        shares = [part / sizes.agg(F.sum(part)).scalar() for part in (tempered, F.col("size"))]
+        weighted = sizes.withColumn("weight", F.least(shares[0], max_boost * shares[1]))
+        largest = weighted.orderBy(F.desc("size"), "source").limit(MAX_SOURCES).select("source", "weight").collect()
+        weights = dict(largest[: MAX_SOURCES - 1])
+        if len(largest) == MAX_SOURCES:
+            weights[OTHER_SOURCES] = weighted.agg(F.sum("weight")).first()[0] - sum(weights.values())
+        return weights
+
+
+def _target_shares(weights: Sequence[float], available: np.ndarray, total: float) -> tuple[np.ndarray, float]:
+    """The shares of all domains or all sources, and how much of the corpus the scarcest lets be drawn at rate 1.
+
+    The shares are NaN, which sets no target, if nothing that has a weight has any tokens.
+    """
+    usable = np.where(available > 0, weights, 0.0)
+    if not usable.any():
+        return np.full(len(usable), np.nan), 1.0
+    shares = usable / usable.sum()
+    return shares, (available[shares > 0] / shares[shares > 0]).min() / total
 
 
 def _source(mixture: Mixture) -> Column:
@@ -180,6 +210,7 @@ def _summed(
         yield pa.record_batch({"place": np.flatnonzero(sums), "value": sums[sums != 0]})
 
     totals = np.zeros(size)
-    for place, value in table.mapInArrow(sum_measures, "place long, value double").groupBy("place").sum("value").collect():
+    per_task = table.mapInArrow(sum_measures, "place long, value double")
+    for place, value in per_task.groupBy("place").sum("value").collect():
         totals[place] = value
     return totals

@@ -22,7 +22,9 @@ PREFIX_OVERLAP = 2
 # Records are (shingle, doc_id, slab, count). Two kinds carry a mark for a count and only wait for their slab's
 # answers: further holders of a shingle, and the size of a document, which stands in the place of the shingle.
 _FURTHER_HOLDER, _SET_SIZE = 0, -1
-_SCHEMA = "doc_id long, n_shingles long, shared array<long>, n_prefix long, scan_length long, anchor long, twin_key binary"
+_SCHEMA = (
+    "doc_id long, n_shingles long, shared array<long>, n_prefix long, scan_length long, anchor long, twin_key binary"
+)
 
 
 def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:

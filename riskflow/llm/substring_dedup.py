@@ -20,6 +20,7 @@ from riskflow.llm.arrays import mix, runs
 from riskflow.llm.batches import SPANS, unused_name, with_text_results
 from riskflow.llm.packets import Buckets, Records, Slab, as_records, by_first_field
 from riskflow.llm.words import BETWEEN_SPACES, Words, cut_out, merge_spans
+from riskflow.runtime import materialize
 from riskflow.sources.workspace import Workspace
 
 WINDOW_WORDS = 13
@@ -39,7 +40,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     A null text is empty. A text of any length is processed whole, and repeats within it stay. Rows that share an
     id take nothing from each other; a row without an id neither loses words nor takes any. No rows give no rows.
     """
-    links = Workspace(docs.sparkSession, "passage-links").store(_reference_links(docs, window))
+    with Workspace(docs.sparkSession, "passage-links") as work:
+        # Storing the links frees the index's shuffle files before the texts are shuffled.
+        links = materialize(work.store(_reference_links(docs, window)))
     key, blocks = unused_name(docs, "later_id"), unused_name(docs, "dictionary")
     dictionaries = (
         links.join(_reference_blocks(docs, links, window), ["reference_id", "block"])

@@ -65,7 +65,7 @@ class SuffixAutomaton:
         return new
 
     def _exact_successor(self, state: int, word: bytes) -> int:
-        """The state whose longest sequence is that of ``state`` and the word, split off from a longer one if need be."""
+        """The state whose longest sequence is that of ``state`` and the word, split off a longer one if need be."""
         reached = self._moves[state][word]
         if self._lengths[reached] == self._lengths[state] + 1:
             return reached

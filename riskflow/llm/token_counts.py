@@ -20,7 +20,6 @@ from riskflow.llm.batches import with_text_results
 from riskflow.llm.pre_tokens import PreTokenizer
 
 _NO_MERGE = np.iinfo(np.int32).max
-_BATCH_BYTES = 2 << 20
 
 
 class BytePairCounter:

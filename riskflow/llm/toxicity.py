@@ -156,7 +156,8 @@ def _telling_features(sample: DataFrame) -> Vocabulary:
                 owners, hashes = _features(_words(batch["text"][rows].to_pylist()))
                 distinct, codes, n_texts = np.unique(hashes, return_inverse=True, return_counts=True)
                 n_toxic = np.bincount(codes, batch["label"][rows].to_numpy()[owners]).astype(np.int64)
-                yield pa.record_batch({"feature": distinct.view(np.int64), "toxic": n_toxic, "clean": n_texts - n_toxic})
+                columns = {"feature": distinct.view(np.int64), "toxic": n_toxic, "clean": n_texts - n_toxic}
+                yield pa.record_batch(columns)
 
     def surprise(observed: Column, n_labelled: int, n_alike: Column) -> Column:
         """One cell's share of the G statistic."""
@@ -164,7 +165,8 @@ def _telling_features(sample: DataFrame) -> Vocabulary:
 
     limit_arrow_batches(sample.sparkSession)
     n_all, n_toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    counts = sample.select(utf8("text").alias("text"), "label").mapInArrow(count_features, "feature long, toxic long, clean long")
+    texts = sample.select(utf8("text").alias("text"), "label")
+    counts = texts.mapInArrow(count_features, "feature long, toxic long, clean long")
     counts = counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     n_with = F.col("toxic") + F.col("clean")
     evidence = sum(
@@ -220,7 +222,8 @@ class _Indicators:
 
 def _fit_weights(cases: pa.Table, swaps: pa.Table, n_features: int, penalty: float) -> np.ndarray:
     """The weights, followed by the intercept. One imagined clean text without words keeps the intercept finite."""
-    present, lost, gained = (_Indicators(lists, n_features) for lists in (cases["features"], swaps["lost"], swaps["gained"]))
+    present = _Indicators(cases["features"], n_features)
+    lost, gained = _Indicators(swaps["lost"], n_features), _Indicators(swaps["gained"], n_features)
     label, weight = cases["label"].to_numpy(), cases["weight"].to_numpy()
     stiffness = 2 * penalty * swaps["weight"].to_numpy()
 
@@ -229,7 +232,8 @@ def _fit_weights(cases: pa.Table, swaps: pa.Table, n_features: int, penalty: flo
         error = weight * (_sigmoid(present.times(weights) + intercept) - label)
         change = stiffness * (lost.times(weights) - gained.times(weights))
         unfairness = lost.transposed_times(change) - gained.transposed_times(change)
-        return np.append(present.transposed_times(error) + unfairness + _L2 * weights, error.sum() + _sigmoid(intercept))
+        by_weight = present.transposed_times(error) + unfairness + _L2 * weights
+        return np.append(by_weight, error.sum() + _sigmoid(intercept))
 
     per_case, per_swap = weight * (present.row_sums + 1) / 4, stiffness * (lost.row_sums + gained.row_sums)
     curvature = present.transposed_times(per_case) + lost.transposed_times(per_swap) + gained.transposed_times(per_swap)

@@ -16,7 +16,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -81,7 +81,8 @@ def write_archives(
     )
     with Workspace(spark, "warc") as work:
         revisits = broadcast_if_small(work.store(_revisits(payloads, work)))
-        records = payloads.withColumn("key", _page_key()).join(revisits, ["key", "payload_digest"], "left")
+        # With the page in the key, the bodies of a much-copied page spread over all tasks.
+        records = payloads.join(revisits, ["page_id", "payload_digest"], "left")
         records.mapInArrow(write_records, from_arrow_schema(_INDEX)).write.parquet(_index_path(folder))
     return read_index(spark, folder)
 
@@ -105,7 +106,7 @@ def read_records(selected: DataFrame) -> DataFrame:
                 for request in coalesce_ranges(entries):
                     start = request[0]["offset"]
                     data = memoryview(archive.read_at(_end(request[-1]) - start, start))
-                    records = [_checked(entry, data[entry["offset"] - start : _end(entry) - start]) for entry in request]
+                    records = [_checked(own, data[own["offset"] - start : _end(own) - start]) for own in request]
                     yield pa.RecordBatch.from_pylist(records, _RECORDS)
 
     spark = selected.sparkSession
@@ -118,12 +119,13 @@ def read_records(selected: DataFrame) -> DataFrame:
 
 
 def read_pages(selected: DataFrame, index: DataFrame) -> DataFrame:
-    """``page_id``, ``url`` and ``html`` of the selected rows of an index. A response is read once for all its revisits."""
+    """``page_id``, ``url`` and ``html`` of some rows of an index. A response is read once for all its revisits."""
     keys = ["holder", "payload_digest"]
     wanted = selected.select("page_id", "url", "payload_digest", F.coalesce("refers_to", "page_id").alias("holder"))
     responses = index.where("record_type = 'response'").withColumnRenamed("page_id", "holder").dropDuplicates(keys)
     records = read_records(attach(wanted.select(*keys).distinct(), responses, keys))
-    bodies = records.select(F.col("page_id").alias("holder"), "payload_digest", F.col("payload").cast("string").alias("html"))
+    html = F.col("payload").cast("string").alias("html")
+    bodies = records.select(F.col("page_id").alias("holder"), "payload_digest", html)
     return attach(wanted, bodies, keys).select("page_id", "url", "html")
 
 
@@ -133,7 +135,9 @@ def coalesce_ranges(
     """Group the entries of one file, sorted by offset, into those that one request should fetch together."""
     request: list[dict] = []
     for entry in entries:
-        if request and (entry["offset"] - _end(request[-1]) > max_gap or _end(entry) - request[0]["offset"] > max_bytes):
+        is_far = request and entry["offset"] - _end(request[-1]) > max_gap
+        is_full = request and _end(entry) - request[0]["offset"] > max_bytes
+        if is_far or is_full:
             yield request
             request = []
         request.append(entry)
@@ -141,19 +145,15 @@ def coalesce_ranges(
         yield request
 
 
-def _page_key() -> Column:
-    """Joins by page rather than by payload, so that the bodies of a much-copied page spread over all tasks."""
-    return F.coalesce(F.col("page_id").cast("string"), F.concat(F.lit("at "), "url"))
-
-
 def _revisits(payloads: DataFrame, work: Workspace) -> DataFrame:
     """The pages whose payload an earlier page has. Only ids, URLs and digests are shuffled."""
     eligible = payloads.where(F.isnotnull("page_id") & (F.length("payload") >= MIN_REVISIT_BYTES))
     digests = work.store(eligible.drop("payload"))
-    first = digests.groupBy("payload_digest").agg(F.min(F.struct("page_id", "url")).alias("first"), F.max("page_id").alias("last"))
+    ends = F.min(F.struct("page_id", "url")).alias("first"), F.max("page_id").alias("last")
+    first = digests.groupBy("payload_digest").agg(*ends)
     later = attach(digests, first.where("first.page_id < last"), ["payload_digest"]).where("first.page_id < page_id")
     referred = F.col("first.page_id").alias("refers_to"), F.col("first.url").alias("referred_url")
-    return later.select(_page_key().alias("key"), "payload_digest", *referred).distinct()
+    return later.select("page_id", "payload_digest", *referred).distinct()
 
 
 def _write_files(pages: Iterator[dict], folder: str, date: str, archive_bytes: int) -> Iterator[dict]:
@@ -165,7 +165,8 @@ def _write_files(pages: Iterator[dict], folder: str, date: str, archive_bytes: i
             offset = archive.write(opening_member(name, date))
             for page in chain([first], pages):
                 payload = page["payload"] if page["refers_to"] is None else None
-                record = PageRecord(page["page_id"], len(page["payload"]), page["payload_digest"], page["refers_to"], payload)
+                full_payload = len(page["payload"]), page["payload_digest"]
+                record = PageRecord(page["page_id"], *full_payload, page["refers_to"], payload)
                 length = archive.write(record.to_member(page["url"], page["referred_url"], date))
                 place = {"file": f"{folder}/{name}", "offset": offset, "length": length}
                 yield page | place | {"record_type": record.record_type, "payload": None}

@@ -79,7 +79,8 @@ def opening_member(file_name: str, date: str) -> bytes:
 
 
 def _member(record_type: str, record_id: str, date: str, fields: dict, block: bytes) -> bytes:
-    named = {"WARC-Type": record_type, "WARC-Record-ID": record_id, "WARC-Date": date, **fields, "Content-Length": len(block)}
+    named = {"WARC-Type": record_type, "WARC-Record-ID": record_id, "WARC-Date": date, **fields}
+    named["Content-Length"] = len(block)
     header = "\r\n".join(["WARC/1.1", *(f"{name}: {value}" for name, value in named.items())])
     return zlib.compress(header.encode() + _END_OF_HEADER + block + _END_OF_HEADER, _COMPRESSION_LEVEL, _GZIP)
 

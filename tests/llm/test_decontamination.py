@@ -31,7 +31,8 @@ def occurrences(words, items, window):
 def test_the_automaton_finds_all_windows_and_the_longest_matches(item_words, words, window):
     items = list(enumerate(item_words))
     found = list(SuffixAutomaton(items, window).occurrences(words))
-    assert {(first, end, item) for first, end, own, _ in found for item in own} == set(occurrences(words, items, window))
+    expected = set(occurrences(words, items, window))
+    assert {(first, end, item) for first, end, own, _ in found for item in own} == expected
     for _, end, _, longest in found:
         matches = [end - at for at in range(end) for own in item_words if b"".join(words[at:end]) in b"".join(own)]
         assert longest == max(matches)
@@ -43,7 +44,8 @@ def test_hits_are_exact_with_one_automaton_or_several(spark, automaton_bytes):
         return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
 
     passage, other = prose("item", 30), prose("other", 13)
-    items = [(9, passage), (9, passage), (10, passage[40:]), (2, "Short, item"), (3, "É"), (None, other), (4, "?"), (5, None)]
+    items = [(9, passage), (9, passage), (10, passage[40:]), (2, "Short, item"), (3, "É")]
+    items += [(None, other), (4, "?"), (5, None)]
     texts = [
         *ODD_TEXTS,
         *(" ".join(passage.split()[:length]) for length in (12, 13, 30)),
@@ -73,7 +75,8 @@ def test_covered_documents_go_and_spans_are_cut_from_the_others(spark):
     docs = docs.withColumn("n_chars", F.lit(-1).cast("long"))
     kept = decontaminate(docs, benchmark(spark, [(1, "the answer")]))
     assert kept.dtypes == docs.dtypes
-    assert tuples(kept, "doc_id", "text", "n_chars") == [(2, f"{filler} .", len(filler) + 2), (3, filler, -1), (4, None, -1)]
+    expected = [(2, f"{filler} .", len(filler) + 2), (3, filler, -1), (4, None, -1)]
+    assert tuples(kept, "doc_id", "text", "n_chars") == expected
 
 
 def test_empty_tables(spark):

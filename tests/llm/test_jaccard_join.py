@@ -76,7 +76,8 @@ def test_the_boundary_follows_the_costs(spark):
 def test_a_similarity_of_exactly_the_limit_links_also_for_very_long_texts(spark):
     words = [f"w{n}" for n in range(100_004)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:80_004])), (3, " ".join(words[20_001:]))]
-    assert tuples(join.jaccard_join(documents(spark, rows))) == [(1, 100_000, 1, 1), (2, 80_000, 1, 1), (3, 79_999, 3, 0)]
+    expected = [(1, 100_000, 1, 1), (2, 80_000, 1, 1), (3, 79_999, 3, 0)]
+    assert tuples(join.jaccard_join(documents(spark, rows))) == expected
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):

@@ -16,6 +16,7 @@ from tests.support import frame, tuples
 ONE = "First, a paragraph that is long enough to count as prose, with commas, clauses and an end."
 TWO = "Second, another paragraph of about the same length, which goes on, and then comes to a stop."
 BODY, TEXT = f"<p>{ONE}</p><p>{TWO}</p>", f"{ONE}\n{TWO}"
+SCRAPS = "<p> </p> <article> </article> <h1> <li> <td> <a <nav> > ' x , &# <br> </ <svg/>".split()
 LINKS = "".join(f'<li><a href="/{n}">A long link to story {n}, with commas, and more</a>' for n in range(9))
 
 
@@ -27,7 +28,7 @@ LINKS = "".join(f'<li><a href="/{n}">A long link to story {n}, with commas, and
         f"<header><h1>Site</h1></header><nav>Home</nav><main>{BODY}</main><aside>{BODY * 3}</aside><footer>c</footer>",
         f'<article>{BODY}<section id="comments">{BODY * 5}</section></article>',
         f'<div class="post">{BODY}</div><ol class="commentList"><li><article>{BODY * 4}</article></ol>',
-        f'<article><p>{ONE}<div class="ad-slot">Buy, now</div><form>Name<input></form><ul>{LINKS}</ul><p>{TWO}</article>',
+        f'<article><p>{ONE}<div class="ad-slot">Buy, now</div><form>Name<input></form><ul>{LINKS}</ul><p>{TWO}',
         f"<div><div><div><p>{ONE}</p></div></div><div><div><p>{TWO}</p></div></div><div>Top</div></div>",
         f"<table><tr><td><a href=/>Home</a><br><a href=/a>About</a><td>{ONE}<br> <br>{TWO}<tr><td>c 2024</table>",
         f'<body class="has-sidebar"><form><div class="with-sidebar"><main>{BODY}</main></div></form>',
@@ -42,7 +43,8 @@ def test_only_the_article_stays(markup):
 def test_all_blocks_of_an_article_stay_in_order():
     markup = (
         "<title>Tab</title><article><header><h1>A <i>title</i></h1><p>By someone</p></header>"
-        f"<section><h2>Part</h2>{BODY * 3}</section><p><b>Un<i>closed</i><br><p>Ok.<ul><li>a<li>b<br>c</ul>"
+        f"<section><h2 id=related-work>Part</h2>{BODY * 3}</section>"
+        "<p><b>Un<i>closed</i><br><p>Ok.<ul><li>a<li>b<br>c</ul>"
         "<blockquote>x &amp;amp;\n\t&lt;y&gt; &#233;&nbsp;1 < 2</blockquote><p><a href=/s>Source</a></article>"
     )
     blocks = ["A title", "Part", *[TEXT] * 3, "Unclosed", "Ok.", "a", "b c", "x &amp; <y> é 1 < 2", "Source"]
@@ -60,7 +62,7 @@ def test_pathological_markup_takes_linear_time(piece):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from("<p> </p> <article> </article> <h1> <li> <td> <a <nav> > ' x , &# <br> </ <svg/>".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_tag_soup_gives_tidy_lines(pieces):
     text = main_text(" ".join(pieces))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskflow.llm.domains import fit_domain_classifier
-from riskflow.llm.mixing import draw_mixture, fit_mixture, tempered_source_weights, with_mixing_rates
+from riskflow.llm.mixing import OTHER_SOURCES, draw_mixture, fit_mixture, tempered_source_weights, with_mixing_rates
 from riskflow.llm.queries import DOMAIN_WEIGHTS, mixing_rates
 from tests.llm.support import ODD_TEXTS, documents
 from tests.support import frame, tuples
@@ -72,6 +72,16 @@ def test_rates_stay_in_range_when_the_limits_bind(docs, classifier):
     assert prose == pytest.approx(tables, rel=0.01) and code < 0.01 * prose
 
 
+def test_small_sources_are_pooled_and_never_boosted_much(spark, classifier, monkeypatch):
+    monkeypatch.setattr("riskflow.llm.mixing.MAX_SOURCES", 2)
+    source = F.when(F.col("doc_id") < 81, "big").otherwise(F.col("doc_id").cast("string"))
+    docs = documents(spark, [(n, "aeio") for n in range(100)]).withColumn("source", source)
+    weights = tempered_source_weights(docs)
+    assert weights == pytest.approx({"big": 9 / 28, OTHER_SOURCES: 1.5 * 0.19})
+    rows, _ = rated(docs, fit_mixture(docs, classifier, {}, weights))
+    assert rows.rate[rows.source == "big"].sum() == pytest.approx(100 * weights["big"] / sum(weights.values()))
+
+
 def test_an_unreachable_target_is_reported(docs, classifier, caplog, monkeypatch):
     monkeypatch.setattr("riskflow.llm.mixing._MAX_STEPS", 3)
     rows, _ = rated(docs, fit_mixture(docs.drop("source"), classifier, {"tables": 1}, n_tokens=10**6, max_rate=3))

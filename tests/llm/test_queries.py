@@ -46,7 +46,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, tmp_path):
         assert len(toxic - set(kept["toxicity"])) > 0.7 * len(toxic)
         assert kept["near_duplicates"] == survivors("toxicity", "near_duplicate_components", "doc_id = component_id")
         assert kept["decontamination"] == survivors("near_duplicates", "benchmark_contamination", "NOT contaminated")
-    assert set() < set(kept["mixing"]) < set(kept["decontamination"]) and len(set(kept["mixing"])) == len(kept["mixing"])
+    assert set() < set(kept["mixing"]) < set(kept["decontamination"])
+    assert len(set(kept["mixing"])) == len(kept["mixing"])
     assert kept["sharding"] == kept["mixing"] and docs.where("shard IS NULL").isEmpty()
 
 

@@ -32,7 +32,7 @@ def test_every_row_gets_the_shard_of_its_slot(spark):
     placed = assign_shards(documents(spark, rows, "Shard", "slot"), 5, size=101)
     table = fill_table(5, 101)
     assert placed.columns == ["doc_id", "text", "slot", "extra.note", "shard"]
-    assert [table[slot] for slot, _ in tuples(placed, "slot", "shard")] == [s for _, s in tuples(placed, "slot", "shard")]
+    assert all(table[slot] == shard for slot, shard in tuples(placed, "slot", "shard"))
     assert placed.count() == len(rows) and len(set(tuples(placed, "doc_id", "shard"))) == len(dict(rows))
     assert assign_shards(documents(spark, [])).collect() == []
 

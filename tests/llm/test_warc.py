@@ -48,7 +48,8 @@ def test_later_copies_of_a_large_enough_payload_are_revisits(spark, request, tmp
         request.getfixturevalue("small_blocks")
     records = read_records(write_archives(pages_of(spark, PAGES), str(tmp_path)))
     digest = hashlib.sha256(("é" * 50).encode()).hexdigest()
-    revisits = tuples(records.where("record_type = 'revisit'"), "page_id", "refers_to", "payload_bytes", "payload_digest")
+    columns = "page_id", "refers_to", "payload_bytes", "payload_digest"
+    revisits = tuples(records.where("record_type = 'revisit'"), *columns)
     assert revisits == [(page_id, 20, 100, digest) for page_id in (21, 21, 22)]
     assert records.where("record_type = 'response' AND refers_to IS NULL").count() == len(PAGES) - 3
 
