@@ -5,11 +5,14 @@ ones are ignored, and of a repeated name the last counts. A field of the wrong t
 neighbours stay. No value makes a reader fail.
 """
 
+import math
+import secrets
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskflow.functions.text import matches
 from riskflow.functions.times import iso_instant
 from riskflow.schemas import DECISION, EVENT, Schema, ddl
 from riskflow.sources.parsing import select_parsed
@@ -17,13 +20,14 @@ from riskflow.sources.parsing import select_parsed
 IS_OBJECT = "is_object"
 NUMBER_TYPES = ("int", "bigint", "double")
 
-_ENVELOPE = "__envelope__"
+# A sender who knew this name could close the envelope early or open another, so it is drawn anew in every process.
+_ENVELOPE = f"_{secrets.token_hex(12)}"
 _COMPLAINT = "complaint"
 _READ_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _COMPLAINT}
 _WRITE_OPTIONS = {"timeZone": "UTC", "ignoreNullFields": "true"}
 
-# JSON has no literals for these doubles, so writers put them in quotes.
-_QUOTED_DOUBLES = ("NaN", "Infinity", "+Infinity", "-Infinity", "+INF", "-INF")
+# How the parser spells a number with a point or an exponent that it is asked to read as text.
+_RESPELLED_NUMBER = r"-?\d++\.\d++(?:E-?\d++)?"
 
 
 def _parse(element_type: str) -> Column:
@@ -43,7 +47,7 @@ def _parse_fields(schema: Schema) -> Column:
 
 def _whole_object(parsed: str) -> Column:
     items = F.col(parsed)[_ENVELOPE]
-    return F.when(F.get(items, 1)[_ENVELOPE].isNotNull(), F.get(items, 0))
+    return F.when((F.size(items) == 2) & (F.get(items, 1)[_ENVELOPE] == ""), F.get(items, 0))
 
 
 def _variant_number(value: Column, data_type: str) -> Column:
@@ -51,19 +55,29 @@ def _variant_number(value: Column, data_type: str) -> Column:
     kind = F.schema_of_variant(value)
     fits = kind == "BIGINT"
     if data_type == "double":
-        fits = kind.rlike("^(BIGINT|DECIMAL|DOUBLE)") | value.try_cast("string").isin(*_QUOTED_DOUBLES)
+        fits = kind.rlike("^(BIGINT|DECIMAL|DOUBLE)") | (value.try_cast("string") == "NaN")
     return F.when(fits, value.try_cast(data_type))
 
 
+def _as_written(text: Column, name: str) -> Column:
+    """A text field for which a decimal number was given, with the digits that the message has."""
+    written = F.regexp_extract_all(F.col("value").cast("string"), F.lit(rf'"{name}"\s*+:\s*+(-?\d++[.eE][\d.eE+-]++)'))
+    equal = F.filter(written, lambda number: number.try_cast("double") == text.try_cast("double"))
+    return F.coalesce(F.when(matches(text, _RESPELLED_NUMBER), F.try_element_at(equal, F.lit(-1))), text)
+
+
 def parse_messages(messages: DataFrame, schema: Schema) -> DataFrame:
     """Add one typed column per field of the schema, and ``is_object``; for batches and streams.
 
-    Every value is parsed straight into its types. Only the few about which that parser complains are
-    read again as variants, which is slower but tells a mistyped number from broken syntax.
+    Every value is parsed straight into its types. Only the few about which that parser complains, or in
+    which it may have taken quoted text for infinity, are read again as variants. That is slower but tells a
+    mistyped number from broken syntax.
     """
     numbers = [name for name, data_type in schema.items() if data_type in NUMBER_TYPES]
     typed_schema = {name: data_type if name in numbers else "string" for name, data_type in schema.items()}
     doubtful = F.col("_typed")[_COMPLAINT].isNotNull()
+    for name in (name for name in numbers if schema[name] == "double"):
+        doubtful |= F.abs(F.get(F.col("_typed")[_ENVELOPE], 0)[name]).eqNullSafe(math.inf)
     parsed = messages.withColumn("_typed", _parse_fields(typed_schema)).withColumn(
         "_checked", F.when(doubtful, _parse_fields(dict.fromkeys(numbers, "variant")))
     )
@@ -76,7 +90,7 @@ def parse_messages(messages: DataFrame, schema: Schema) -> DataFrame:
         if name in numbers:
             checked_value = _variant_number(F.col(f"_numbers.`{name}`"), schema[name])
             return F.when(F.isnull("_numbers"), value).otherwise(checked_value)
-        return iso_instant(value) if schema[name] == "timestamp" else value
+        return iso_instant(value) if schema[name] == "timestamp" else _as_written(value, name)
 
     fields = {name: field(name) for name in schema}
     return select_parsed(parsed, messages.columns, fields | {IS_OBJECT: F.isnotnull("_fields")})

@@ -1,8 +1,10 @@
 """Reading and writing JSON messages. The corrupted values are made up for the tests."""
 
+import inspect
 import json
 import math
 import random
+import runpy
 
 from riskflow.operators.audits import field_audit
 from riskflow.plans.evaluation.queries import publish_predictions_json
@@ -33,6 +35,8 @@ def test_anything_but_one_whole_object_has_only_null_fields(spark):
         '{"amt": 1},{}]}',
         '{"amt": 1}],"items":[{"amt": 2}',
         '{"amt": 1},{}],"more":[{}',
+        '{"amt": 1},{"__envelope__":""}]} junk',
+        '{"amt": 1}],"__envelope__":[{"amt": 2}',
         '{"amt": 1,}',
         "{'amt': 1}",
         '{"amt": 1, "merchant": "line\n, "zip": 2}',
@@ -42,6 +46,10 @@ def test_anything_but_one_whole_object_has_only_null_fields(spark):
     assert parsed(spark, values) == [(False,)] * len(values)
 
 
+def test_the_envelope_has_another_name_in_every_process():
+    assert len({runpy.run_path(inspect.getfile(parse_events))["_ENVELOPE"] for _ in range(2)}) == 2
+
+
 def test_a_mistyped_field_is_null_and_its_neighbours_stay(spark):
     cases = {
         '{"amt": "3.5", "zip": 1, "merchant": "m"}': (None, 1, "m"),
@@ -51,6 +59,9 @@ def test_a_mistyped_field_is_null_and_its_neighbours_stay(spark):
         '{"amt": [1], "zip": -2147483648, "merchant": "\\u00e9\\n"}': (None, -(2**31), "é\n"),
         '{"amt": true, "zip": 1e2, "merchant": null}': (None, None, None),
         ' { "Amt": 1, "terminal": {"amt": 2, "zip": 3} }\n': (None, None, None),
+        '{"amt": "+INF", "zip": 1, "merchant": 12345678901234567890.123}': (None, 1, "12345678901234567890.123"),
+        '{"amt": "-Infinity", "merchant": 2.5, "merchant" : -1.5e+2, "x": {"merchant": 3.0}}': (None, None, "-1.5e+2"),
+        '{"amt": 1e999, "merchant": "1.0"}': (math.inf, None, "1.0"),
         "{}": (None, None, None),
     }
     assert parsed(spark, cases, "amt", "zip", "merchant") == [(True, *fields) for fields in cases.values()]
