@@ -38,15 +38,20 @@ def rank_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 class TextEncoding:
     """The ranks of the text features' values, learned once and then applied to batches or streams."""
 
-    ranks: DataFrame
+    lookups: dict[str, DataFrame]
     sizes: dict[str, int]
 
     @classmethod
     def learn(cls, history: DataFrame, columns: Sequence[str] = TEXT_FEATURES) -> "TextEncoding":
-        """Rank the values of the history."""
+        """Rank the values of the history. Each column's lookup is broadcast or not by its own size."""
         ranks = materialize(rank_values(history, columns).drop("row_count"))
         sizes = ranks.agg(*(F.count_if(F.col("column_name") == name).alias(name) for name in columns))
-        return cls(broadcast_if_small(ranks), sizes.first().asDict())
+
+        def lookup(name: str) -> DataFrame:
+            own = ranks.where(F.col("column_name") == name)
+            return own.select(F.col("text_value").alias(name), F.col("value_index").cast("int").alias(f"{name}_index"))
+
+        return cls({name: broadcast_if_small(lookup(name)) for name in columns}, sizes.first().asDict())
 
     @property
     def vector_size(self) -> int:
@@ -56,11 +61,7 @@ class TextEncoding:
     def with_indexes(self, rows: DataFrame) -> DataFrame:
         """Add ``<column>_index``: the value's rank, or one past the last rank if it is null or unseen."""
         for name, size in self.sizes.items():
-            index = f"{name}_index"
-            lookup = self.ranks.where(F.col("column_name") == name).select(
-                F.col("text_value").alias(name), F.col("value_index").cast("int").alias(index)
-            )
-            rows = rows.join(lookup, name, "left").fillna({index: size})
+            rows = rows.join(self.lookups[name], name, "left").fillna({f"{name}_index": size})
         return rows
 
     def dense_vector(self) -> Column:

@@ -39,19 +39,21 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame
 def join_during(rows: DataFrame, time: str, intervals: DataFrame, start: str, end: str) -> DataFrame:
     """Pair each row with the intervals that hold its time: ``start <= time < end``, a null end being open.
 
-    The time from the first start to the last is cut into a fixed number of buckets, the last of them
-    open-ended. That turns the range condition into an equi-join and bounds the copies of an interval
-    however long it lasts.
+    The time from the first start to the last is cut into a fixed number of buckets, and later times are
+    hashed into as many more. That turns the range condition into an equi-join and bounds the copies of an
+    interval however long it lasts.
     """
     first, last = intervals.agg(F.min(F.unix_micros(start)), F.max(F.unix_micros(start))).fillna(0).first()
     width = (last - first) // _TIME_BUCKETS + 1
 
-    def bucket(instant: str) -> Column:
-        return F.floor((F.least(F.unix_micros(instant), F.lit(last)) - first) / width)
+    def bucket(instant: str, if_later: Column | int = _TIME_BUCKETS - 1) -> Column:
+        micros = F.unix_micros(instant)
+        return F.when(micros <= last, F.floor((micros - first) / width)).otherwise(_TIME_BUCKETS + if_later)
 
     def is_during(instant: str) -> Column:
         return (F.col(start) <= F.col(instant)) & (F.isnull(end) | (F.col(instant) < F.col(end)))
 
     covered = F.explode(F.sequence(bucket(start), bucket(end)))
     by_bucket = broadcast_if_small(intervals.where(is_during(start)).withColumn("_bucket", covered))
-    return rows.withColumn("_bucket", bucket(time)).join(by_bucket, "_bucket").where(is_during(time)).drop("_bucket")
+    bucketed = rows.withColumn("_bucket", bucket(time, F.pmod(F.xxhash64(time), F.lit(_TIME_BUCKETS))))
+    return bucketed.join(by_bucket, "_bucket").where(is_during(time)).drop("_bucket")
