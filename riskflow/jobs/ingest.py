@@ -1,18 +1,31 @@
 """Loading CSV exports into a typed table."""
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from riskflow.operators.records import typed_payments
-from riskflow.sources.exports import bad_lines, good_records
+from riskflow.sources.exports import RECORD, ROW_NUMBER, bad_lines, good_records
 from riskflow.sources.versioned import write_snapshot
 
+log = logging.getLogger(__name__)
+
 
 def quarantine(lines: DataFrame, quarantine_path: str) -> DataFrame:
-    """Store the lines that cannot be loaded, each with its reason, as ``bad_lines``."""
-    return write_snapshot(bad_lines(lines), f"{quarantine_path}/bad_lines")
+    """Store the lines that cannot be loaded, each with its reason, as ``bad_lines``, and log their number."""
+    stored = write_snapshot(bad_lines(lines), f"{quarantine_path}/bad_lines")
+    count = stored.count()
+    log.log(logging.WARNING if count else logging.INFO, "%d bad lines were set aside in %s", count, quarantine_path)
+    return stored
 
 
 def ingest_export(lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Store the export's good records as a typed table and set the bad lines aside; a rerun replaces both."""
     quarantine(lines, quarantine_path)
     return write_snapshot(typed_payments(good_records(lines)), table_path)
+
+
+def load_payments(lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
+    """``ingest_export`` into the columns of the training history: the row number is ``row_id``, and dates stay text."""
+    quarantine(lines, quarantine_path)
+    return write_snapshot(good_records(lines).select(*RECORD).withColumnRenamed(ROW_NUMBER, "row_id"), table_path)

@@ -5,12 +5,17 @@ of a bad line and the reason it is bad, and it copes with headers repeated in th
 Fields are not trimmed, inner quotes are doubled, and an empty field is null.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.errors import MissingInputError
 from riskflow.functions.text import DECIMAL_NUMBER, matches, strict_number
-from riskflow.schemas import PAYMENT, Schema, ddl
+from riskflow.operators.joins import broadcast_if_small
+from riskflow.runtime import collect_bounded, materialize, small_table
+from riskflow.schemas import FEATURES, LABEL, PAYMENT, Schema, ddl
 from riskflow.sources.files import Files
 from riskflow.sources.parsing import select_parsed
 
@@ -19,12 +24,17 @@ ROW_NUMBER = "_c0"
 RECORD: Schema = {ROW_NUMBER: "bigint", **PAYMENT}
 HEADER = ",".join(["", *PAYMENT])
 
+MAX_HEADERS = 10_000
+
 _LINES_PER_PART = 50_000
 
 _MISFIT = "_misfit"
+# The fields of a line whose file has a layout of its own; only such exports have this column.
+_MAPPED = "_mapped"
+_LAYOUT: Schema = {"_header": "string", "_width": "int", "_places": "array<int>"}
 _MAX_COLUMNS = 1000
-_SPLIT_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": _MISFIT, "maxColumns": str(_MAX_COLUMNS)}
-_TOO_MANY_FIELDS = rf'\A(?:(?:"[^"]*+"?+)*+[^,]*+,){{{len(RECORD)}}}'
+_SPLIT_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": _MISFIT}
+_FIELD_AND_COMMA = r'(?:(?:"[^"]*+"?+)*+[^,]*+,)'
 
 # Spellings that are valid beyond doubt. Longer numbers and unusual quoting take the full check.
 _PLAIN_FIELD = {
@@ -39,13 +49,17 @@ _PLAIN_RECORD = ",".join(_PLAIN_FIELD[data_type] for data_type in RECORD.values(
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the CSV files at a path or glob, as ``line_id``, ``file_name`` and ``line``.
 
-    ``line_id`` sorts by file and then by position in it. A file that is stored in parts, as a folder
-    ``file_name=<name>``, keeps that name.
+    ``line_id`` sorts by file and then by position in it. Each file's first line is its header, by whose
+    exact names the functions below find its columns: unknown ones are ignored and absent ones are null. A file
+    without the label or one of the model's features is refused.
+
+    A folder written by ``restore_export`` keeps its file names, and has the declared layout like the archive.
     """
     files = Files(spark, path)
     if not files.exists(path):
         raise MissingInputError(f"no CSV export at {path}")
-    if files.exists(f"{path}/file_name=*"):
+    is_restored = files.exists(f"{path}/file_name=*")
+    if is_restored:
         text = spark.read.schema("value string, file_name string").text(path, lineSep="\n")
         file_name = F.coalesce("file_name", F.lit(""))
     else:
@@ -54,7 +68,50 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     line_id = F.struct(
         "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("position")
     )
-    return text.select(line_id.alias("line_id"), file_name.alias("file_name"), F.col("value").alias("line"))
+    lines = text.select(line_id.alias("line_id"), file_name.alias("file_name"), F.col("value").alias("line"))
+    return lines if is_restored else _mapped_by_header(lines)
+
+
+def _mapped_by_header(lines: DataFrame) -> DataFrame:
+    """Split the lines of files whose header is not the declared one, and put their fields in the declared order."""
+    openings = lines.where((F.col("line_id.file_block_start") == 0) & (F.col("line") != ""))
+    by_file = openings.groupBy(F.col("line_id.file_path").alias("_file"))
+    headers = by_file.agg(F.min_by("line", "line_id.position").alias("_header"))
+    unusual = materialize(headers.where(F.col("_header") != HEADER))
+    examples = collect_bounded(unusual.groupBy("_header").agg(F.min("_file")), MAX_HEADERS, "different CSV headers")
+    if not examples:
+        return lines
+
+    layouts = [(header, *_layout(header, file)) for header, file in examples]
+    by_header = small_table(lines.sparkSession, layouts, _LAYOUT)
+    described = lines.join(
+        broadcast_if_small(unusual.join(by_header, "_header")), F.col("line_id.file_path") == F.col("_file"), "left"
+    )
+    widths = {f"_split_{width}": [str(place) for place in range(width)] for _, width, _ in layouts}
+    splits = {name: F.when(F.col("_width") == len(places), _split(places)) for name, places in widths.items()}
+    without_headers = described.where(~F.col("line").eqNullSafe(F.col("_header")))
+    split = select_parsed(without_headers, [*lines.columns, "_places"], splits)
+    texts = [F.when(F.isnotnull(name), F.array(f"{name}.*")) for name in widths]
+    fields = [F.get("_texts", F.col("_places")[number]).alias(name) for number, name in enumerate([*RECORD, _MISFIT])]
+    mapped = F.when(F.isnotnull("_places"), F.struct(*fields))
+    return split.withColumn("_texts", F.coalesce(*texts)).select(*lines.columns, mapped.alias(_MAPPED))
+
+
+def _layout(header: str, file: str) -> tuple[int, list[int]]:
+    """The number of fields, and the place of each declared one and of the misfit mark; -1 if it is absent."""
+    names = [name or ROW_NUMBER for name in next(csv.reader([header[: csv.field_size_limit()]]))]
+    if lacking := [name for name in (*FEATURES, LABEL) if name not in names]:
+        raise MissingInputError(f"the header of {file} lacks {', '.join(lacking)}")
+    return len(names), [*(names.index(name) if name in names else -1 for name in RECORD), len(names)]
+
+
+def _split(names: Sequence[str]) -> Column:
+    """The line as a struct of texts with the given names, and a mark that is null if it has just as many fields."""
+    # Beyond its column limit the parser fails the job, so it gets a short misfit in place of such a line.
+    has_more = F.col("line").rlike(rf"\A{_FIELD_AND_COMMA}{{{len(names)}}}")
+    line = F.when((F.octet_length("line") >= _MAX_COLUMNS) & has_more, ",").otherwise(F.col("line"))
+    options = _SPLIT_OPTIONS | {"maxColumns": str(_MAX_COLUMNS + len(names))}
+    return F.from_csv(line, ddl(dict.fromkeys([*names, _MISFIT], "string")), options)
 
 
 def restore_export(lines: DataFrame, path: str) -> None:
@@ -66,11 +123,9 @@ def restore_export(lines: DataFrame, path: str) -> None:
 
 def split_fields(lines: DataFrame) -> DataFrame:
     """Add ``fields``, a struct of texts, and ``has_all_fields`` to every line but empty ones and headers."""
-    text_schema = ddl(dict.fromkeys([*RECORD, _MISFIT], "string"))
-    data_lines = lines.where(~F.col("line").isin("", HEADER))
-    # Beyond its column limit the parser fails the job, so it gets a short misfit in place of such a line.
-    is_runaway = (F.octet_length("line") >= _MAX_COLUMNS) & F.col("line").rlike(_TOO_MANY_FIELDS)
-    fields = F.from_csv(F.when(is_runaway, ",").otherwise(F.col("line")), text_schema, _SPLIT_OPTIONS)
+    data_lines, fields = lines.where(~F.col("line").isin("", HEADER)), _split(list(RECORD))
+    if _MAPPED in lines.columns:
+        fields = F.coalesce(_MAPPED, fields)
     split = select_parsed(data_lines, lines.columns, {"fields": fields})
     return split.withColumn("has_all_fields", F.isnull(f"fields.{_MISFIT}"))
 
@@ -90,10 +145,11 @@ def _validated(lines: DataFrame) -> DataFrame:
 
 def good_records(lines: DataFrame) -> DataFrame:
     """The typed fields of the lines that have all fields and only numbers that fit their types."""
-    return _validated(lines).where(F.isnull("reason")).drop("line", "reason", "bad_column")
+    return _validated(lines).where(F.isnull("reason")).drop("line", "reason", "bad_column", _MAPPED)
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
     """The data lines that are no good records, with ``reason`` and the leftmost ``bad_column``."""
-    suspects = lines.where(~matches(F.col("line"), _PLAIN_RECORD))
-    return _validated(suspects).where(F.isnotnull("reason")).select(*lines.columns, "reason", "bad_column")
+    suspects = lines if _MAPPED in lines.columns else lines.where(~matches(F.col("line"), _PLAIN_RECORD))
+    rejected = _validated(suspects).where(F.isnotnull("reason"))
+    return rejected.select(*lines.columns, "reason", "bad_column").drop(_MAPPED)

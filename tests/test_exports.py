@@ -72,6 +72,35 @@ def test_line_ids_follow_the_file_even_when_it_is_read_in_splits(spark, tmp_path
     assert [row["_c0"] for row in good_records(lines).orderBy("line_id").collect()] == list(range(300))
 
 
+def test_each_file_is_read_by_its_own_header_also_in_splits(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 500)
+    short = 'is_fraud,"long",lat,note,amt,city_pop,category,gender,state,Job'
+    swapped = HEADER.replace(",lat,long,", ",long,lat,")
+    files = {
+        "declared.csv": [HEADER, line(lat=1, long=-1, job="cook")],
+        "swapped.csv": [swapped, *[line(lat=-2, long=2, job="cook")] * 60, swapped, line(lat="n/a")],
+        "short.csv": ["", short, '0,-3,3,"a, b",,,,,,cook', line(), "," * 5000],
+        "empty.csv": [],
+    }
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(lines), encoding="utf-8")
+    lines = read_export(spark, str(tmp_path))
+    expected = [(1, -1, "cook"), *[(2, -2, "cook")] * 60, (3, -3, None)]
+    assert tuples(good_records(lines), "lat", "long", "job") == expected
+    assert tuples(bad_lines(lines), "file_name", "reason", "bad_column") == [
+        ("short.csv", "field_count", None),
+        ("short.csv", "field_count", None),
+        ("swapped.csv", "bad_number", "long"),
+    ]
+
+
+def test_a_file_without_the_label_or_a_feature_is_refused_by_name(spark, tmp_path):
+    (tmp_path / "whole.csv").write_text(HEADER)
+    (tmp_path / "lacking.csv").write_text(HEADER.replace("amt", "Amt").replace(",is_fraud", ""))
+    with pytest.raises(MissingInputError, match="lacking.csv lacks amt, is_fraud"):
+        read_export(spark, str(tmp_path))
+
+
 def test_archived_lines_come_back_from_their_files_unchanged(spark, tmp_path):
     rows = [(0, "", "a"), (1, "x=%/y.csv", "carriage\rreturn"), (10**9, "x=%/y.csv", ""), (-1, "007", " b ")]
     archived = frame(spark, "line_id bigint, file_name string, line string", rows)
