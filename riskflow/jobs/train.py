@@ -5,8 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskflow.functions.payments import is_scorable
-from riskflow.models.evaluation import QUALITY, evaluate
+from riskflow.functions.numbers import or_zero
+from riskflow.functions.payments import is_fraud, is_legit, is_scorable
+from riskflow.jobs.ingest import quarantine
+from riskflow.models.evaluation import QUALITY, evaluate, sample_predictions
 from riskflow.models.export import forest_nodes
 from riskflow.models.pipeline_model import FraudModel
 from riskflow.models.saved_forest import SavedForest
@@ -14,15 +16,15 @@ from riskflow.models.training import part, training_rows
 from riskflow.models.tuning import grid_search
 from riskflow.operators.confusion import fraud_metrics, matrix_rows, overall_metrics
 from riskflow.operators.preparation import ClassCounts, drop_identifying_columns, with_random_split
-from riskflow.operators.profiling import class_distribution, null_counts
-from riskflow.runtime import materialize, small_table
+from riskflow.operators.profiling import training_profile
+from riskflow.runtime import materialize, small_table, temporary_checkpoints
 from riskflow.schemas import TRAINING_COLUMNS, Schema
 from riskflow.sources.exports import RECORD, good_records, read_export
 from riskflow.sources.versioned import write_snapshot
 
 log = logging.getLogger(__name__)
 
-REPORTS = ("class_counts", "null_counts", "size_search", "confusion_matrix", "summary")
+REPORTS = ("class_counts", "null_counts", "size_search", "sample_predictions", "confusion_matrix", "summary")
 
 _SUMMARY: Schema = {
     "record_count": "bigint",
@@ -39,35 +41,47 @@ _SUMMARY: Schema = {
 
 
 def _anonymised(payments: DataFrame) -> DataFrame:
-    """The payments, read once and numbered. Of an identifying column only its presence is kept."""
+    """The payments, read once and with an id. Of an identifying column only its presence is kept.
+
+    An id that is made here is a hash of the record, so the split does not depend on how files are read.
+    """
     identifying = set(payments.columns) - {"row_id", *TRAINING_COLUMNS}
     if "row_id" not in payments.columns:
-        payments = payments.withColumn("row_id", F.monotonically_increasing_id())
+        payments = payments.withColumn("row_id", F.xxhash64(*payments.columns))
     return materialize(payments.withColumns({name: F.when(F.isnotnull(name), True) for name in identifying}))
 
 
 def train_on_export(spark: SparkSession, export_path: str, model_path: str, report_path: str) -> DataFrame:
-    """``train_model`` on the good records of CSV files."""
-    return train_model(good_records(read_export(spark, export_path)).select(*RECORD), model_path, report_path)
+    """``train_model`` on the good records of CSV files. Other lines are counted and reported as ``bad_lines``."""
+    with temporary_checkpoints():
+        lines = read_export(spark, export_path)
+        quarantine(lines, report_path)
+        return train_model(good_records(lines).select(*RECORD), model_path, report_path)
 
 
+@temporary_checkpoints()
 def train_model(payments: DataFrame, model_path: str, report_path: str) -> DataFrame:
     """Train on labelled payments and return the one-row summary of the run.
 
     The forest's size is chosen within the training side of a random 80/20 split, and the test side is
     only used to assess the final model. ``report_path`` receives the tables named in ``REPORTS``. The
     model replaces the one at ``model_path`` only after its stored copy has reproduced every test score.
+    The job's intermediate data is removed when it ends.
     """
     spark, records = payments.sparkSession, _anonymised(payments)
-    write_snapshot(class_distribution(records), f"{report_path}/class_counts")
-    write_snapshot(null_counts(records.select(*payments.columns)), f"{report_path}/null_counts")
-    record_count, counts = records.count(), ClassCounts.of(records)
+    classes, nulls = training_profile(records.select(*payments.columns))
+    write_snapshot(nulls, f"{report_path}/null_counts")
+    totals = [or_zero(F.sum(F.when(chosen, F.col("row_count")))) for chosen in (F.lit(True), is_legit(), is_fraud())]
+    record_count, *labelled = write_snapshot(classes, f"{report_path}/class_counts").agg(*totals).first()
+    counts = ClassCounts(*labelled)
     fraud_weight = counts.fraud_weight()
     log.info("%d records, %d legitimate and %d fraud; fraud weighs %.2f", record_count, *counts, fraud_weight)
 
     rows = with_random_split(training_rows(drop_identifying_columns(records)))
     search = grid_search(part(rows, "train"), fraud_weight)
+    search.counts.require_fraud()
     write_snapshot(search.report(spark), f"{report_path}/size_search")
+    write_snapshot(sample_predictions(search.model, part(rows, "test")), f"{report_path}/sample_predictions")
     test = evaluate(search.model, part(rows, "test"))
     log.info("test quality: %s", test)
     search.model.save(spark, model_path, verify_on=part(rows, "test"))

@@ -11,7 +11,7 @@ from riskflow.functions.times import DAY, utc_month
 from riskflow.models.evaluation import QUALITY, evaluate, evaluate_all
 from riskflow.models.pipeline_model import FraudModel
 from riskflow.models.scoring import decide, with_scores
-from riskflow.models.training import TrainingSet, fit_each, part, pin, training_rows
+from riskflow.models.training import TrainingSet, fit_each, fit_production_forest, part, pin, training_rows
 from riskflow.models.tuning import best_percent_threshold
 from riskflow.operators.behaviour import with_card_velocity, with_home_distance, with_time_and_age
 from riskflow.operators.preparation import ClassCounts, oversample, undersample, usable, with_random_split
@@ -43,8 +43,10 @@ _BACKTEST_REPORT: Schema = {
 def holdout_scores(payments: DataFrame, classifier: Estimator) -> DataFrame:
     """Fit a class-weighted classifier on a random 80% of the usable payments and score all of them."""
     rows = with_random_split(training_rows(payments))
-    ClassCounts.of(rows).require_fraud()
-    model = TrainingSet(part(rows, "train")).fit(classifier)
+    train = TrainingSet(part(rows, "train"))
+    if not train.counts.fraud:
+        ClassCounts.of(rows).require_fraud()
+    model = train.fit(classifier)
     return decide(rows, model).select("row_id", LABEL, "split", "fraud_probability", "ml_prediction")
 
 
@@ -60,7 +62,7 @@ def tuned_threshold_scores(payments: DataFrame) -> DataFrame:
 
 def feature_importance(payments: DataFrame) -> DataFrame:
     """The input columns ranked by how much a forest fitted on all usable payments relies on them."""
-    shares = TrainingSet(training_rows(payments)).fit().importances()
+    shares = fit_production_forest(training_rows(payments)).importances()
     ranked = sorted(FEATURES, key=lambda name: (-shares[name], name))
     report = [(name, float(shares[name]), rank) for rank, name in enumerate(ranked, start=1)]
     return small_table(payments.sparkSession, report, _IMPORTANCE_REPORT)

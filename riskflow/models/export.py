@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from riskflow.functions.numbers import or_zero
 from riskflow.models.encoder import vector_layout
 from riskflow.models.pipeline_model import FraudModel
-from riskflow.runtime import scratch_folder, small_table
+from riskflow.runtime import materialize, shared_folder, small_table
 from riskflow.schemas import FOREST_NODE
+from riskflow.sources.files import Files
 
 # The fields of a node in MLlib's storage format that the node table is made of.
 _STORED_NODE = """treeID int, nodeData struct<
@@ -20,9 +21,14 @@ def forest_nodes(spark: SparkSession, model: FraudModel) -> DataFrame:
 
     MLlib shows a node's class weights only in its saved form, so the forest takes a trip through storage.
     """
-    folder = scratch_folder(spark, "forest")
-    model.pipeline.stages[-1].save(folder)
-    stored = spark.read.schema(_STORED_NODE).parquet(f"{folder}/data").select("treeID", "nodeData.*")
+    files = Files(spark, shared_folder(spark))
+    folder = files.new_folder(f"{shared_folder(spark)}/forest")
+    try:
+        model.pipeline.stages[-1].save(f"{folder}/saved")
+        saved = spark.read.schema(_STORED_NODE).parquet(f"{folder}/saved/data")
+        stored = materialize(saved.select("treeID", "nodeData.*"))
+    finally:
+        files.discard(folder)
     layout = small_table(
         spark,
         [(position, *meaning) for position, meaning in enumerate(vector_layout(model.pipeline))],

@@ -30,7 +30,10 @@ def _per_column(
 
 def class_distribution(payments: DataFrame) -> DataFrame:
     """Count and share of every label value, null and invalid ones included."""
-    counts = materialize(payments.groupBy(LABEL).agg(F.count("*").alias("row_count")))
+    return _with_shares(materialize(payments.groupBy(LABEL).agg(F.count("*").alias("row_count"))))
+
+
+def _with_shares(counts: DataFrame) -> DataFrame:
     total = counts.agg(F.sum("row_count")).scalar()
     return counts.withColumn("share", F.col("row_count") / total).orderBy(LABEL)
 
@@ -45,6 +48,18 @@ def null_counts(rows: DataFrame) -> DataFrame:
     return _per_column(rows, rows.columns, measures)
 
 
+def training_profile(payments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``class_distribution`` and ``null_counts``, both from a single pass over the payments."""
+    nulls = F.array(*(F.count("*") - F.count(name) for name in payments.columns))
+    by_label = materialize(payments.groupBy(LABEL).agg(F.count("*").alias("row_count"), nulls.alias("nulls")))
+
+    def measures(column: str) -> dict[str, Column]:
+        in_column = or_zero(F.sum(F.col("nulls")[payments.columns.index(column)]))
+        return {"null_count": in_column, "null_share": F.try_divide(in_column, F.sum("row_count"))}
+
+    return _with_shares(by_label.drop("nulls")), _per_column(by_label, payments.columns, measures)
+
+
 def feature_profile(payments: DataFrame) -> DataFrame:
     """Each column's role if features were chosen by type, and the width it would add to the vector."""
     data_types = dict(payments.dtypes)

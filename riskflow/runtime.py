@@ -4,7 +4,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -14,6 +16,8 @@ from riskflow.schemas import Schema, ddl
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_temporary: ContextVar[list[DataFrame]] = ContextVar("temporary checkpoints")
+
 
 def build_session(app_name: str) -> SparkSession:
     """A session for a command-line job; master, memory and shuffle width come from spark-submit."""
@@ -56,7 +60,24 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    kept = rows.checkpoint()
+    _temporary.get([]).append(kept)
+    return kept
+
+
+@contextmanager
+def temporary_checkpoints() -> Iterator[None]:
+    """When the block ends, remove the checkpoints that ``materialize`` made within it, and only those."""
+    made: list[DataFrame] = []
+    outer = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for rows in made:
+            stored = rows._jdf.logicalPlan().rdd()
+            checkpoints = getattr(rows.sparkSession._jvm, "org.apache.spark.rdd.ReliableRDDCheckpointData")
+            checkpoints.cleanCheckpoint(stored.context(), stored.id())
 
 
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:

@@ -13,10 +13,12 @@ from riskflow.runtime import (
     scratch_folder,
     shared_folder,
     small_table,
+    temporary_checkpoints,
 )
 from riskflow.sources.files import Files
 from riskflow.sources.tables import read_parquet
 from riskflow.sources.versioned import VersionedTable, WriteMode, replace_partitions, write_snapshot
+from riskflow.sources.workspace import Workspace
 from tests.support import frame, tuples
 
 
@@ -96,6 +98,17 @@ def test_only_versions_of_the_same_run_are_ever_removed(spark, tmp_path):
     assert list(table.versions()) == [0, 2]
 
 
+def test_a_workspace_and_temporary_checkpoints_remove_their_own_data_even_on_failure(spark):
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
+    lasting = materialize(spark.range(3))
+    before = set(shared.glob("*")) | set(shared.glob("*/rdd-*"))
+    with pytest.raises(Exception, match="made to fail"), temporary_checkpoints(), Workspace(spark, "test") as work:
+        assert work.store(materialize(lasting)).count() == 3
+        work.release(lasting)
+        work.store(lasting.selectExpr("string(raise_error('made to fail')) AS text"))
+    assert set(shared.glob("*")) | set(shared.glob("*/rdd-*")) == before and lasting.count() == 3
+
+
 def test_a_given_path_is_never_discarded(spark, tmp_path):
     Files(spark, str(tmp_path)).discard(str(tmp_path))
     assert tmp_path.exists()
