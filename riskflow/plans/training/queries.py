@@ -1,20 +1,26 @@
 """Models fitted on ``card_transactions`` or ``export_lines``, and those saved in ``forest_nodes``."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskflow.functions.decisions import percentage
 from riskflow.functions.payments import is_labelled, is_scorable
 from riskflow.jobs.batch_scoring import evaluate_models, score_history
+from riskflow.jobs.promotion import ServingModel, retrain_and_promote
 from riskflow.jobs.train import export_forest, train_on_export
 from riskflow.models import experiments, impact, tuning
 from riskflow.models.pipeline_model import FraudModel
 from riskflow.models.saved_forest import SERVING_VERSION, SavedForest
 from riskflow.models.scoring import with_scores
-from riskflow.models.training import TrainingSet, boosted_trees, pin, random_forest, training_rows
+from riskflow.models.training import boosted_trees, fit_production_forest, pin, random_forest, training_rows
 from riskflow.runtime import scratch_folder
 from riskflow.schemas import FEATURES, LABEL
 from riskflow.sources.exports import restore_export
-from riskflow.sources.tables import read_table
+from riskflow.sources.tables import read_table, table_path
+
+# Live payments that arrived before this time are learned from; later ones judge the models.
+FEEDBACK_CUTOFF = datetime(2024, 8, 1, tzinfo=UTC)
 
 
 def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +83,7 @@ def model_save_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a model and score every payment with both the original and the copy loaded from storage."""
     scorable = _payments(spark, data_dir).where(is_scorable()).select("row_id", LABEL, *FEATURES)
     rows, path = pin(scorable, scorable.count()), scratch_folder(spark, "model")
-    fitted = TrainingSet(rows.where(is_labelled())).fit()
+    fitted = fit_production_forest(rows.where(is_labelled()))
     fitted.save(spark, path)
     models = {"fitted": fitted, "loaded": FraudModel.load(spark, path)}
     scored = with_scores(rows.drop(LABEL), models)
@@ -87,7 +93,17 @@ def model_save_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_trained_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the forest and store it as a node table that is proven to give the same scores."""
     rows = training_rows(_payments(spark, data_dir))
-    return export_forest(TrainingSet(rows).fit(), rows, scratch_folder(spark, "forest-nodes"))
+    return export_forest(fit_production_forest(rows), rows, scratch_folder(spark, "forest-nodes"))
+
+
+def retrain_and_promote_job(spark: SparkSession, data_dir: str, cutoff: datetime = FEEDBACK_CUTOFF) -> DataFrame:
+    """Retrain with confirmed live payments, and promote the new forest if it beats the serving one on later ones."""
+    folder = scratch_folder(spark, "promotion")
+    serving = ServingModel(table_path(data_dir, "forest_nodes"), SERVING_VERSION, is_node_table=True)
+    serving.record(spark, f"{folder}/serving")
+    tables = "card_transactions", "scored_messages", "confirmed_labels"
+    inputs = [read_table(spark, data_dir, name) for name in tables]
+    return retrain_and_promote(*inputs, cutoff, f"{folder}/serving", f"{folder}/models", f"{folder}/reports")
 
 
 def batch_score_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,6 +102,14 @@ MESSAGE: Schema = {
 }
 MESSAGE_ID = ("topic_partition", "topic_offset")
 
+# A report that says, after the decision, whether a transaction was fraud.
+LABEL_REPORT: Schema = {
+    "label_id": "bigint",
+    "transaction_id": "string",
+    "is_fraud": "int",
+    "confirmed_at": "timestamp",
+}
+
 # A node of a saved random forest; ``feature`` is empty at a leaf.
 FOREST_NODE: Schema = {
     "model_version": "string",

@@ -10,7 +10,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from riskflow.schemas import FOREST_NODE, MESSAGE, PAYMENT
+from riskflow.schemas import FOREST_NODE, LABEL_REPORT, MESSAGE, PAYMENT
 from riskflow.sources.exports import HEADER
 from tests.support import INFINITY, NAN, at
 
@@ -121,6 +121,11 @@ def _topic(rng: random.Random, content) -> list[tuple]:
     return rows
 
 
+def _label_report(rng: random.Random) -> tuple:
+    transaction = rng.choice(["same", f"x{rng.randrange(150)}", f"X{rng.randrange(150)}", str(rng.randrange(40)), None])
+    return transaction, rng.choice([0, 0, 1, 1, -1, None]), at(rng.choice([-1, 0, 0, 10**7]))
+
+
 def _predictions(rng: random.Random) -> list[tuple]:
     rows = []
     for sample in range(150):
@@ -173,7 +178,7 @@ def forest_rows(rng: random.Random, version: str, trees: int = 5) -> list[tuple]
 
 
 def write_awkward_tables(folder: Path, seed: int = 1) -> None:
-    """Write all seven tables, with their rows in no order."""
+    """Write all eight tables, with their rows in no order."""
     rng = random.Random(seed)
     sessions = [(-50, 600), (600, 600), (600, 1259.999999), (660, None), (660, 10**10), (900, 60), (10**6, None)]
     tables = {
@@ -190,6 +195,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
             _SESSION,
             [(n, rng.choice(["desk", None]), at(start), end and at(end)) for n, (start, end) in enumerate(sessions)],
         ),
+        "confirmed_labels": (LABEL_REPORT, [(n, *_label_report(random.Random(n))) for n in range(300)]),
     }
     for name, (schema, rows) in tables.items():
         rng.shuffle(rows)

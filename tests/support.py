@@ -27,6 +27,7 @@ TABLES = (
     "holdout_predictions",
     "forest_nodes",
     "viewer_sessions",
+    "confirmed_labels",
 )
 NAN = float("nan")
 INFINITY = float("inf")
