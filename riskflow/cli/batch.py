@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from riskflow.cli.options import (
     ANY_MODEL,
+    CARD_MODEL,
     EXPORT_PATH,
     POLICY,
     TRAINED_MODEL,
@@ -15,13 +16,16 @@ from riskflow.cli.options import (
     open_topic,
     optional,
     required,
+    utc_time,
 )
-from riskflow.jobs import batch_scoring, history, ingest, publishing, train
+from riskflow.jobs import batch_scoring, history, ingest, promotion, publishing, train
 from riskflow.models.pipeline_model import FraudModel
 from riskflow.plans.catalog import all_queries
 from riskflow.sources.exports import read_export
 from riskflow.sources.tables import read_parquet
 from riskflow.sources.versioned import VersionedTable
+from riskflow.streaming.card_scorer import train_card_model
+from riskflow.streaming.metrics import report_late_messages
 
 _REPORT_ROWS = 100
 
@@ -36,6 +40,28 @@ def _train(spark: SparkSession, args: Namespace) -> None:
         read_parquet(spark, f"{args.reports}/{name}").show(_REPORT_ROWS, truncate=False, vertical=name == "summary")
 
 
+def _train_with_cards(spark: SparkSession, args: Namespace) -> None:
+    """Publish a model that also knows each card's previous 24 hours, and the table that links holders to cards."""
+    train_card_model(read_parquet(spark, args.payments), args.model, args.cards)
+
+
+def _serve(spark: SparkSession, args: Namespace) -> None:
+    """Record which model scorers are to load, at first or to undo a promotion."""
+    promotion.ServingModel(args.path, args.model_version, args.node_table).record(spark, args.serving)
+
+
+def _retrain(spark: SparkSession, args: Namespace) -> None:
+    """Retrain with confirmed live payments, and promote the new forest if it does better on later ones."""
+    inputs = read_parquet(spark, args.payments), open_topic(args.archive).read(spark), read_parquet(spark, args.labels)
+    promotion.retrain_and_promote(*inputs, args.cutoff, args.serving, args.models, args.reports)
+    read_parquet(spark, f"{args.reports}/verdict").show(truncate=False)
+
+
+def _late_messages(spark: SparkSession, args: Namespace) -> None:
+    """Count the messages that the event-time metrics have dropped as late, per minute and tier."""
+    report_late_messages(spark, args.checkpoint, open_topic(args.metrics)).show(_REPORT_ROWS)
+
+
 def _export_forest(spark: SparkSession, args: Namespace) -> None:
     """Store the trained forest as a table of nodes."""
     model = FraudModel.load(spark, args.model, args.model_version)
@@ -93,6 +119,7 @@ def _locate(spark: SparkSession, args: Namespace) -> None:
 
 _OUTPUT = required("--output", "the table to keep")
 _PAYMENTS = required("payments", "a Parquet table of payments")
+_SERVING = required("--serving", "the record of the serving model")
 _TABLE = required("table", "a Parquet table")
 _LOADING = (
     required("export", "a CSV file, folder or glob")
@@ -108,6 +135,27 @@ COMMANDS = {
         | TRAINED_MODEL
         | optional("--reports", "a folder for the run's tables", "reports/training"),
     ),
+    "train-with-cards": Command(_train_with_cards, _PAYMENTS | CARD_MODEL),
+    "serve": Command(
+        _serve,
+        required("path", "a trained model, or a table of forest nodes")
+        | required("--model-version", "the forest to load, or the name to give the trained model")
+        | optional("--node-table", "the path is a table of forest nodes", False, action="store_true")
+        | _SERVING,
+    ),
+    "retrain": Command(
+        _retrain,
+        _PAYMENTS
+        | required("--archive", "a topic of decisions")
+        | required("--labels", "a Parquet table of label reports")
+        | optional("--cutoff", "live payments from this time on judge the models", type=utc_time, required=True)
+        | _SERVING
+        | required("--models", "a folder for the retrained models")
+        | optional("--reports", "a folder for the run's tables", "reports/retraining"),
+    ),
+    "late-messages": Command(
+        _late_messages, required("checkpoint", "that of event-time-metrics") | required("metrics", "its output topic")
+    ),
     "export-forest": Command(
         _export_forest,
         required("payments", "a Parquet table of payments on which the export must score as the model does")

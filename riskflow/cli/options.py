@@ -2,6 +2,7 @@
 
 from argparse import Namespace
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import UTC, datetime
 from typing import Any, NamedTuple
 
@@ -9,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from riskflow.errors import MissingInputError
 from riskflow.functions.decisions import DEFAULT_POLICY, RiskPolicy
+from riskflow.jobs.promotion import ServingModel
 from riskflow.models.pipeline_model import DEFAULT_VERSION, FraudModel
 from riskflow.models.saved_forest import SERVING_VERSION, SavedForest
 from riskflow.models.scoring import Model
@@ -54,7 +56,9 @@ ANY_MODEL = (
     TRAINED_MODEL
     | optional("--forest", "a Parquet table of forest nodes, to use instead of the trained model")
     | optional("--model-version", "the forest to load, or the name to give the trained model")
+    | optional("--serving", "the record of the serving model, to use whichever model it names")
 )
+CARD_MODEL = required("--model", "the model with card features") | required("--cards", "its table of cardholders")
 POLICY = (
     optional("--fraud-above", "block above this percentage", DEFAULT_POLICY.fraud_above, type=float)
     | optional("--hold-above", "else hold for review above this one", DEFAULT_POLICY.hold_above, type=float)
@@ -65,6 +69,8 @@ POLICY = (
 
 def chosen_model(spark: SparkSession, args: Namespace) -> Model:
     """The model that the ``ANY_MODEL`` options name."""
+    if args.serving is not None:
+        return ServingModel.recorded(spark, args.serving).load(spark)
     if args.forest is not None:
         return SavedForest.load(read_parquet(spark, args.forest), args.model_version or SERVING_VERSION)
     return FraudModel.load(spark, args.model, args.model_version or DEFAULT_VERSION)
@@ -103,8 +109,22 @@ def open_topic(address: str, start: str | datetime | None = None, batch_limit: i
     return FolderTopic(address, None if start == "earliest" else start, batch_limit)
 
 
+def open_follower(address: str, source: Topic) -> Topic:
+    """A topic that a job both writes and reads, with no lower batch limit than its source, so that it keeps up.
+
+    Files and messages do not convert into each other, so a topic of another kind than the source has no limit.
+    """
+    topic = open_topic(address)
+    if isinstance(topic, KafkaTopic):
+        return replace(topic, messages_per_batch=source.messages_per_batch if isinstance(source, KafkaTopic) else None)
+    return replace(topic, files_per_batch=source.files_per_batch if isinstance(source, FolderTopic) else None)
+
+
 def _start_position(text: str) -> str | datetime:
-    if text in ("latest", "earliest"):
-        return text
+    return text if text in ("latest", "earliest") else utc_time(text)
+
+
+def utc_time(text: str) -> datetime:
+    """An ISO 8601 time, UTC unless it has an offset."""
     time = datetime.fromisoformat(text)
     return time if time.tzinfo else time.replace(tzinfo=UTC)

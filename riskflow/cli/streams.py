@@ -7,26 +7,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskflow.cli.options import (
     ANY_MODEL,
+    CARD_MODEL,
     POLICY,
     TOPICS,
     Command,
     chosen_model,
     chosen_policy,
     following,
+    open_follower,
     open_topic,
     optional,
     required,
     run_and_source,
 )
 from riskflow.operators.encoding import TextEncoding
-from riskflow.sources.tables import read_parquet
+from riskflow.schemas import LABEL_REPORT
+from riskflow.sources.tables import read_parquet, stream_parquet
 from riskflow.sources.topics import Topic
-from riskflow.streaming import current_decisions, events, feeds, metrics, resends, velocity
+from riskflow.streaming import card_scorer, current_decisions, events, feeds, metrics, quality, resends, velocity
 from riskflow.streaming.runner import StreamRun
 from riskflow.streaming.scorer import Scorer, publish_metrics, run_scorer
 
 _TABLE = required("--output", "the table to keep")
 _TOPIC = required("--output", "the topic to write")
+_DECISIONS_TOPIC = optional("--decisions", "the topic for the decisions", TOPICS["decisions"])
 _METRICS_TOPIC = optional("--metrics", "the topic for the closed minutes", TOPICS["metrics"])
 _SCORING = (
     following("events")
@@ -42,8 +46,21 @@ def _scorer(spark: SparkSession, args: Namespace) -> Scorer:
 
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Score payment events and publish decisions, one-minute metrics and a monitor feed."""
-    outputs = [address and open_topic(address) for address in (args.decisions, args.metrics, args.monitor)]
-    run_scorer(*run_and_source(spark, args), _scorer(spark, args), *outputs)
+    run, source = run_and_source(spark, args)
+    others = [address and open_topic(address) for address in (args.metrics, args.monitor)]
+    run_scorer(run, source, _scorer(spark, args), open_follower(args.decisions, source), *others)
+
+
+def _score_with_cards(spark: SparkSession, args: Namespace) -> None:
+    """Score payment events with their cards' previous 24 hours, and keep a table of these features."""
+    settings = args.output, args.model, args.cards, open_topic(args.decisions), chosen_policy(args)
+    card_scorer.score_with_cards(*run_and_source(spark, args), *settings)
+
+
+def _decision_quality(spark: SparkSession, args: Namespace) -> None:
+    """Keep precision and recall of the decisions per day and model, as confirmed labels arrive."""
+    reports = stream_parquet(spark, args.labels, LABEL_REPORT)
+    quality.refresh_decision_quality(*run_and_source(spark, args), reports, args.output)
 
 
 def _score_metrics(spark: SparkSession, args: Namespace) -> None:
@@ -86,10 +103,16 @@ COMMANDS = {
     "score": Command(
         _score,
         _SCORING
-        | optional("--decisions", "the topic for the decisions", TOPICS["decisions"])
+        | _DECISIONS_TOPIC
         | _METRICS_TOPIC
         | optional("--monitor", "a topic for the monitor feed, instead of the console"),
     ),
+    "score-with-cards": Command(
+        _score_with_cards, following("events") | CARD_MODEL | POLICY | _DECISIONS_TOPIC | _TABLE
+    ),
+    "decision-quality": Command(
+        _decision_quality, following("decisions") | _TABLE | required("--labels", "a Parquet folder of label reports")
+    ),
     "score-metrics": Command(_score_metrics, _SCORING | _METRICS_TOPIC),
     "live-metrics": Command(_live_metrics, _SCORING | _TABLE),
     "typed-events": _into_table("events", events.record_typed_events, "Keep a table of the events' declared fields."),

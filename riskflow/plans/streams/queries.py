@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskflow.models.pipeline_model import FraudModel
 from riskflow.models.saved_forest import NEXT_VERSION, SERVING_VERSION, SavedForest
-from riskflow.models.training import TrainingSet, training_rows
+from riskflow.models.training import fit_production_forest, training_rows
 from riskflow.operators.encoding import TextEncoding
-from riskflow.schemas import DECISION, MESSAGE_ID, MONITOR_COLUMNS, WINDOW_METRICS
+from riskflow.schemas import DECISION, LABEL_REPORT, MESSAGE_ID, MONITOR_COLUMNS, WINDOW_METRICS
 from riskflow.sources.messages import parse_decisions, parse_messages
-from riskflow.sources.tables import read_table, table_path
+from riskflow.sources.tables import read_table, stream_parquet, table_path
 from riskflow.sources.topics import Topic
-from riskflow.streaming import feeds, metrics
+from riskflow.streaming import card_scorer, feeds, metrics
 from riskflow.streaming.current_decisions import upsert_decisions
 from riskflow.streaming.events import record_encoded_events, record_typed_events
+from riskflow.streaming.quality import refresh_decision_quality
 from riskflow.streaming.replay import Replay
 from riskflow.streaming.resends import drop_resends
 from riskflow.streaming.scorer import Scorer, publish_decisions, publish_metrics, run_scorer
@@ -54,7 +55,7 @@ def score_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and publish a model, then run the whole scorer with it: decisions, metrics and monitor feed."""
     replay = _replay_events(spark, data_dir)
     history = training_rows(read_table(spark, data_dir, "card_transactions"))
-    TrainingSet(history).fit().save(spark, replay.path("model"))
+    fit_production_forest(history).save(spark, replay.path("model"))
 
     scorer = Scorer(FraudModel.load(spark, replay.path("model")), by_arrival=True)
     decisions, minutes, monitor = map(replay.topic, ("decisions", "metrics", "monitor"))
@@ -128,7 +129,8 @@ def event_time_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_status_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals per risk tier, refreshed with every batch and kept across restarts."""
-    return _replay_decisions(spark, data_dir).in_order(metrics.refresh_running_totals)
+    replay = _replay_decisions(spark, data_dir)
+    return metrics.refresh_running_totals(replay.run, replay.archive, replay.path("totals"))
 
 
 def merchant_block_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +140,17 @@ def merchant_block_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_merchant_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each event as it arrives, its merchant's count and amount over the previous hour."""
-    return _replay_events(spark, data_dir).in_order(record_merchant_velocity)
+    return _replay_events(spark, data_dir).in_order(record_merchant_velocity).drop("out_of_order")
+
+
+def card_feature_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link each event to its card, and score it with a forest that also knows the card's previous 24 hours."""
+    replay = _replay_events(spark, data_dir)
+    model, cards = replay.path("model"), replay.path("cards")
+    card_scorer.train_card_model(read_table(spark, data_dir, "card_transactions"), model, cards)
+    decisions = replay.topic("decisions")
+    scored = replay.in_order(card_scorer.score_with_cards, model_path=model, cards_path=cards, decisions=decisions)
+    return scored.drop("out_of_order")
 
 
 def drop_resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +160,16 @@ def drop_resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_decision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's current decision, kept up to date from a topic that repeats and rescores."""
-    return _replay_decisions(spark, data_dir).in_order(upsert_decisions)
+    replay = _replay_decisions(spark, data_dir)
+    return upsert_decisions(replay.run, replay.archive, replay.path("current-decisions"))
+
+
+def live_decision_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of the published decisions per day and model, revised as confirmed labels arrive."""
+    replay = _replay_decisions(spark, data_dir)
+    reports_path = table_path(data_dir, "confirmed_labels")
+    reports = stream_parquet(spark, reports_path, LABEL_REPORT, replay.archive.files_per_batch)
+    return refresh_decision_quality(replay.run, replay.archive, reports, replay.path("quality"))
 
 
 def parse_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:

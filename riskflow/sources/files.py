@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import posixpath
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,6 +28,10 @@ class Files:
         """Whether the path is a single file rather than a folder."""
         return self._system.isFile(self._path(path))
 
+    def size(self, folder: str) -> int:
+        """The bytes of all files in a folder."""
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._path(path))
@@ -55,7 +60,7 @@ class Files:
         return folder.toString()
 
     def discard(self, folder: str) -> None:
-        """Remove a folder that this object made with ``new_folder``; any other path is left alone."""
-        if folder in self._own_folders:
-            self._own_folders.remove(folder)
+        """Remove a folder that this object made with ``new_folder``, or a child of one; other paths are left alone."""
+        if self._own_folders & {folder, posixpath.dirname(folder)}:
+            self._own_folders.discard(folder)
             self._system.delete(self._path(folder), True)

@@ -1,8 +1,11 @@
 """Input tables in Parquet. In a data folder each is a file or a folder named ``<table>.parquet``."""
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskflow.errors import MissingInputError
+from riskflow.schemas import Schema, ddl
 from riskflow.sources.files import Files
 from riskflow.sources.versioned import VersionedTable
 
@@ -23,3 +26,15 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
         raise MissingInputError(f"no table at {path}")
     table = VersionedTable(spark, path)
     return table.read() if table.versions() else spark.read.parquet(path)
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: Schema, files_per_batch: int | None = None) -> DataFrame:
+    """The rows of a Parquet file, or of the files that appear in a folder, as a stream."""
+    if Files(spark, path).is_file(path):
+        # The file source takes folders and globs only.
+        folder, name = posixpath.split(path)
+        path = posixpath.join(folder, "{" + name + "}")
+    reader = spark.readStream.schema(ddl(schema))
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)

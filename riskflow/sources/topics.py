@@ -1,13 +1,12 @@
 """Message topics. Jobs are written against ``Topic`` and run unchanged on Kafka or on a folder."""
 
-import posixpath
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
-from typing import Literal, Protocol
+from typing import ClassVar, Literal, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -15,6 +14,7 @@ from riskflow.errors import MissingInputError
 from riskflow.schemas import MESSAGE, MESSAGE_ID, ddl
 from riskflow.sources.files import Files
 from riskflow.sources.messages import json_value
+from riskflow.sources.tables import stream_parquet
 
 KAFKA_CONNECTOR = "kafka"
 
@@ -29,9 +29,15 @@ class Topic(Protocol):
     message they were derived from, these travel with them so that consumers can trace and deduplicate.
     """
 
+    # Whether a stream that resumes after a crash may publish a message a second time.
+    may_repeat: ClassVar[bool]
+
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream."""
 
+    def subscribe_by_origin(self, spark: SparkSession) -> DataFrame:
+        """The same stream, in which a derived message has the partition and offset of the one it came from."""
+
     def from_now(self) -> "Topic":
         """The topic such that a subscriber who starts later misses nothing published from now on."""
 
@@ -55,10 +61,12 @@ def as_messages(rows: DataFrame, fields: Iterable[str]) -> DataFrame:
 class KafkaTopic:
     """A Kafka topic; needs Spark's Kafka connector. Delivery to it is at least once."""
 
+    may_repeat: ClassVar[bool] = True
+
     servers: str
     name: str
     start: Literal["latest", "earliest"] | datetime = "latest"
-    messages_per_batch: int = 1000
+    messages_per_batch: int | None = 1000
     messages_per_task: int = 250_000
 
     def read_options(self) -> dict[str, str]:
@@ -77,7 +85,8 @@ class KafkaTopic:
             position = {"startingTimestamp": millis, "startingOffsetsByTimestampStrategy": "latest"}
         else:
             position = {"startingOffsets": self.start}
-        return self.read_options() | position | {"maxOffsetsPerTrigger": str(self.messages_per_batch)}
+        limit = {"maxOffsetsPerTrigger": str(self.messages_per_batch)} if self.messages_per_batch else {}
+        return self.read_options() | position | limit
 
     def write_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name}
@@ -85,6 +94,11 @@ class KafkaTopic:
     def subscribe(self, spark: SparkSession) -> DataFrame:
         return from_kafka_records(spark.readStream.format(KAFKA_CONNECTOR).options(**self.stream_options()).load())
 
+    def subscribe_by_origin(self, spark: SparkSession) -> DataFrame:
+        reader = spark.readStream.format(KAFKA_CONNECTOR).options(**self.stream_options(), includeHeaders="true")
+        origin = {own: F.coalesce(_origin(name), own) for own, name in zip(("partition", "offset"), MESSAGE_ID)}
+        return from_kafka_records(reader.load().withColumns(origin))
+
     def from_now(self) -> "KafkaTopic":
         return replace(self, start=datetime.now(UTC)) if self.start == "latest" else self
 
@@ -108,6 +122,12 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
+def _origin(name: str) -> Column:
+    """What ``to_kafka_records`` noted in a record's headers under that name, if anything."""
+    headers = F.filter("headers", lambda header: header["key"] == f"source_{name}")
+    return F.get(headers, 0)["value"].cast("string").try_cast("bigint")
+
+
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Messages as the connector's rows: without a key, so that no partition runs hot."""
     headers = [
@@ -129,26 +149,24 @@ class FolderTopic:
     is written either by one stream or by batch appends, never by both.
     """
 
+    may_repeat: ClassVar[bool] = False
+
     path: str
     start: datetime | None = None
     files_per_batch: int | None = None
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        location = self.path
-        if self._existing(spark).is_file(location):
-            # The file source takes folders and globs only.
-            folder, name = posixpath.split(location)
-            location = posixpath.join(folder, "{" + name + "}")
-        reader = spark.readStream.schema(ddl(MESSAGE))
-        if self.files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return self._from_start(reader.parquet(location))
+        self._require_existence(spark)
+        return self._from_start(stream_parquet(spark, self.path, MESSAGE, self.files_per_batch))
+
+    def subscribe_by_origin(self, spark: SparkSession) -> DataFrame:
+        return self.subscribe(spark)
 
     def from_now(self) -> "FolderTopic":
         return self
 
     def read(self, spark: SparkSession) -> DataFrame:
-        self._existing(spark)
+        self._require_existence(spark)
         return self._from_start(spark.read.schema(ddl(MESSAGE)).parquet(self.path))
 
     def publisher(self, messages: DataFrame) -> DataStreamWriter:
@@ -157,11 +175,9 @@ class FolderTopic:
     def append(self, messages: DataFrame) -> None:
         _stamped(_identified(messages)).write.mode("append").parquet(self.path)
 
-    def _existing(self, spark: SparkSession) -> Files:
-        files = Files(spark, self.path)
-        if not files.exists(self.path):
+    def _require_existence(self, spark: SparkSession) -> None:
+        if not Files(spark, self.path).exists(self.path):
             raise MissingInputError(f"no topic at {self.path}")
-        return files
 
     def _from_start(self, messages: DataFrame) -> DataFrame:
         return messages if self.start is None else messages.where(F.col("broker_timestamp") >= self.start)

@@ -63,6 +63,15 @@ class VersionedFolder:
         for version in self._own_versions.keys() - set(needed):
             self._files.discard(self._own_versions.pop(version))
 
+    def drop_child(self, version: int, name: str) -> None:
+        """Remove a folder inside a version, provided that this object wrote the version."""
+        if version in self._own_versions:
+            self._files.discard(f"{self._own_versions[version]}/{name}")
+
+    def note(self, folder: str) -> dict:
+        """The JSON note with which a version's folder was committed."""
+        return json.loads(self._files.read_text(f"{folder}/{_MARKER}"))
+
     def _committed(self) -> list[str]:
         folders = list(self.versions().values())
         if not folders:
@@ -102,7 +111,7 @@ class VersionedTable(VersionedFolder):
     def read_versions(self, wanted: Iterable[int]) -> DataFrame:
         """The rows that the given versions wrote."""
         folders = self._folders(wanted)
-        return self._read(StructType.fromJson(self._note(folders[-1])["schema"]), folders)
+        return self._read(StructType.fromJson(self.note(folders[-1])["schema"]), folders)
 
     def current_folders(self) -> list[str]:
         """The Parquet folders that make up the table now; nothing else under its path is ever read again."""
@@ -110,7 +119,7 @@ class VersionedTable(VersionedFolder):
 
     def _current(self) -> tuple[StructType, list[str]]:
         committed = self._committed()
-        note = self._note(committed[-1])
+        note = self.note(committed[-1])
         if note["mode"] == WriteMode.APPEND:
             folders = committed
         elif note["mode"] == WriteMode.REPLACE_PARTITIONS:
@@ -124,7 +133,7 @@ class VersionedTable(VersionedFolder):
         for folder in reversed(committed):
             for partition in self._files.glob(f"{folder}/*=*"):
                 newest.setdefault(posixpath.basename(partition), partition)
-            if self._note(folder)["mode"] == WriteMode.REPLACE:
+            if self.note(folder)["mode"] == WriteMode.REPLACE:
                 break
         return sorted(newest.values())
 
@@ -134,9 +143,6 @@ class VersionedTable(VersionedFolder):
             raise MissingInputError(f"{self.path} lacks the versions {sorted(missing)}")
         return [versions[version] for version in wanted]
 
-    def _note(self, folder: str) -> dict:
-        return json.loads(self._files.read_text(f"{folder}/{_MARKER}"))
-
     def _read(self, schema: StructType, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*schema.names)

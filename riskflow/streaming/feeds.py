@@ -11,8 +11,8 @@ from riskflow.operators.joins import join_during
 from riskflow.schemas import MESSAGE, MONITOR_COLUMNS
 from riskflow.sources.messages import IS_OBJECT, parse_decisions
 from riskflow.sources.topics import Topic, as_messages
-from riskflow.sources.versioned import VersionedTable, WriteMode
 from riskflow.streaming.runner import StreamRun, wait_for
+from riskflow.streaming.upserts import CompactingWriter
 
 # The decision fields by which a dashboard lists a message without opening it.
 HEADLINE_FIELDS = ("transaction_id", "fraud_probability", "recommended_action")
@@ -41,11 +41,11 @@ def relay_to_viewers(
     so the multiplied stream is never shuffled.
     """
     readable = parse_decisions(decisions.subscribe(run.spark), HEADLINE_FIELDS).where(IS_OBJECT)
-    feeds = VersionedTable(run.spark, feeds_path)
+    feeds = run.table(feeds_path)
+    append = CompactingWriter(feeds, partition_by="session_id")
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         pairs = join_during(batch, "broker_timestamp", read_sessions(), "connected_at", "disconnected_at")
-        delivered = pairs.select("session_id", "viewer", *MESSAGE, *HEADLINE_FIELDS)
-        feeds.write(delivered, batch_id, WriteMode.APPEND, partition_by="session_id")
+        append(pairs.select("session_id", "viewer", *MESSAGE, *HEADLINE_FIELDS), batch_id)
 
     return run.commit_batches("relay", readable.writeStream, feeds, deliver)

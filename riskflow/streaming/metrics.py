@@ -4,11 +4,16 @@ Tasks pre-aggregate before the shuffle, so a tier or merchant with most of the t
 per task and window. Watermarks close windows and drop their state.
 """
 
+import logging
+from contextlib import ExitStack
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskflow.functions.times import iso_instant
+from riskflow.functions.numbers import or_zero
+from riskflow.functions.times import MINUTE, iso_instant, period_start
 from riskflow.operators.grouping import last_per_key
 from riskflow.operators.tier_metrics import (
     ALLOWED_LATENESS_SECONDS,
@@ -18,23 +23,38 @@ from riskflow.operators.tier_metrics import (
     tier_totals,
     with_tier,
 )
-from riskflow.schemas import WINDOW_METRICS
-from riskflow.sources.messages import parse_decisions
+from riskflow.schemas import MESSAGE_ID, WINDOW_METRICS
+from riskflow.sources.messages import parse_decisions, parse_messages
 from riskflow.sources.topics import Topic, as_messages
-from riskflow.sources.versioned import VersionedTable
+from riskflow.sources.versioned import VersionedTable, write_snapshot
 from riskflow.streaming.runner import RETAINED_BATCHES, StreamRun, wait_for
-from riskflow.streaming.upserts import upsert_batches
+from riskflow.streaming.upserts import CompactingWriter, upsert_batches
+
+log = logging.getLogger(__name__)
 
 ALLOWED_LATENESS = f"{ALLOWED_LATENESS_SECONDS} seconds"
+LATE_REPORT = "late-messages"
+
+_TALLIES = "arrival-tallies"
+_MINUTE_KEY = ["window_start", "fraud_status"]
 
 # State per tier is a few rows at any traffic, while each state partition costs files in every batch.
 _TIER_STATE = {"spark.sql.shuffle.partitions": "2"}
 
 
-def start_minute_metrics(run: StreamRun, decisions: DataFrame, time: str, metrics: Topic) -> StreamingQuery:
-    """Append each tier's minute once, as JSON, when ``time`` has passed its end by the allowed lateness."""
-    minutes = minute_metrics(with_tier(decisions).withWatermark(time, ALLOWED_LATENESS), time)
-    return run.publish("metrics", as_messages(minutes, WINDOW_METRICS), metrics, _TIER_STATE)
+def start_minute_metrics(
+    run: StreamRun, decisions: DataFrame, time: str, metrics: Topic, drop_repeats: bool = False
+) -> StreamingQuery:
+    """Append each tier's minute once, as JSON, when ``time`` has passed its end by the allowed lateness.
+
+    With ``drop_repeats``, messages of the same partition, offset and time count once. Their ids are remembered
+    only until the watermark passes them.
+    """
+    counted = with_tier(decisions).withWatermark(time, ALLOWED_LATENESS)
+    if drop_repeats:
+        counted = counted.select(*MESSAGE_ID, time, *METRIC_FIELDS).dropDuplicates([*MESSAGE_ID, time])
+    minutes = as_messages(minute_metrics(counted, time), WINDOW_METRICS)
+    return run.publish("metrics", minutes, metrics, None if drop_repeats else _TIER_STATE)
 
 
 def publish_arrival_metrics(run: StreamRun, decisions: Topic, metrics: Topic) -> None:
@@ -44,18 +64,45 @@ def publish_arrival_metrics(run: StreamRun, decisions: Topic, metrics: Topic) ->
 
 
 def publish_event_time_metrics(run: StreamRun, decisions: Topic, metrics: Topic) -> int:
-    """Minute metrics by the payment's own time; returns how many late updates were dropped.
+    """Minute metrics by the payment's own time; returns how many messages have been dropped as late so far.
 
     Times are capped at the broker's, so that a sender whose clock runs ahead cannot close windows early.
+    All arrivals are tallied beside the checkpoint, and a run that ends stores ``report_late_messages`` there.
     """
     parsed = parse_decisions(decisions.subscribe(run.spark), ["timestamp", *METRIC_FIELDS])
     timed = parsed.withColumn("event_time", F.least(iso_instant(F.col("timestamp")), "broker_timestamp"))
-    return wait_for(start_minute_metrics(run, timed, "event_time", metrics))
+    minute = period_start("event_time", MINUTE).alias("window_start")
+    arrivals = with_tier(timed).select(minute, "fraud_status", "event_time", F.lit(1).alias("arrived_count"))
+    tallies = run.table(f"{run.checkpoint}/{_TALLIES}")
+    with ExitStack() as stack:
+        tallying = run.start_committing("arrivals", arrivals.writeStream, tallies, CompactingWriter(tallies, _tallied))
+        stack.callback(tallying.stop)
+        wait_for(start_minute_metrics(run, timed, "event_time", metrics), tallying)
+    report = report_late_messages(run.spark, run.checkpoint, metrics)
+    dropped = report.agg(or_zero(F.sum("dropped_count"))).first()[0]
+    log.info("%d messages have been dropped as late", dropped)
+    return dropped
+
+
+def report_late_messages(spark: SparkSession, checkpoint: str, metrics: Topic) -> DataFrame:
+    """Store and return ``dropped_count`` per closed minute and tier: its arrivals less what was published for it."""
+    tallies = _tallied(VersionedTable(spark, f"{checkpoint}/{_TALLIES}").read())
+    last_closed = tallies.agg(F.max("event_time")).scalar() - timedelta(seconds=ALLOWED_LATENESS_SECONDS + MINUTE)
+    published = parse_messages(metrics.read(spark), WINDOW_METRICS).select(*_MINUTE_KEY, "transaction_count").distinct()
+    dropped = (F.col("arrived_count") - or_zero("transaction_count")).alias("dropped_count")
+    closed = tallies.where(F.col("window_start") <= last_closed).join(published, _MINUTE_KEY, "left")
+    report = closed.select(*_MINUTE_KEY, dropped).where("dropped_count > 0")
+    return write_snapshot(report, f"{checkpoint}/{LATE_REPORT}")
+
+
+def _tallied(arrivals: DataFrame) -> DataFrame:
+    totals = F.max("event_time").alias("event_time"), F.sum("arrived_count").alias("arrived_count")
+    return arrivals.groupBy(*_MINUTE_KEY).agg(*totals)
 
 
 def _latest_revisions(minutes: DataFrame) -> DataFrame:
     """Of a minute's revisions the latest is the one that counts the most decisions."""
-    return last_per_key(minutes, F.struct("window_start", "fraud_status"), ["transaction_count"])
+    return last_per_key(minutes, F.struct(*_MINUTE_KEY), ["transaction_count"])
 
 
 def refresh_live_metrics(run: StreamRun, decisions: DataFrame, table_path: str) -> DataFrame:
@@ -75,7 +122,7 @@ def read_live_metrics(spark: SparkSession, table_path: str) -> DataFrame:
 def refresh_running_totals(run: StreamRun, decisions: Topic, table_path: str) -> DataFrame:
     """Replace the stored totals per tier after every batch, and return the last ones."""
     totals = tier_totals(with_tier(parse_decisions(decisions.subscribe(run.spark), METRIC_FIELDS)))
-    table = VersionedTable(run.spark, table_path)
+    table = run.table(table_path)
 
     def replace(batch: DataFrame, batch_id: int) -> None:
         table.write(batch, batch_id)

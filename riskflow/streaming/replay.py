@@ -1,21 +1,22 @@
 """Running a streaming job over an archived topic: for backtests, recovery drills and release checks."""
 
-import math
 from collections.abc import Callable, Iterator, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskflow.operators.grouping import for_sketching
-from riskflow.runtime import scratch_folder, task_slots
+from riskflow.functions.numbers import floor_to
+from riskflow.runtime import collect_bounded, scratch_folder, task_slots
 from riskflow.sources.files import Files
 from riskflow.sources.topics import FolderTopic
 from riskflow.streaming.runner import StreamRun
 
 # These bound a micro-batch, and with it the work that a failure can undo.
 FILES_PER_SLOT_AND_BATCH = 16
-MESSAGES_PER_SLOT_AND_INSTALMENT = 1_000_000
+INSTALMENT_SPAN = timedelta(hours=4)
+
+MAX_INSTALMENTS = 100_000
 
 
 class Replay:
@@ -41,8 +42,9 @@ class Replay:
     def instalments(self, stops: Sequence[datetime] | None = None) -> Iterator[FolderTopic]:
         """Let the messages arrive in order of ``broker_timestamp``, yielding their topic after each part.
 
-        Each stop ends a part just before that time. By default the parts are about equally large, at
-        least two, and small enough to bound the state that a job builds up within one batch.
+        Each stop ends a part just before that time. By default a part spans ``INSTALMENT_SPAN``, or half
+        of the archive's time if that is less. The cuts decide which messages come late, so they follow from
+        broker time alone.
         """
         messages = self.archive.read(self.run.spark)
         cuts = self._even_cuts(messages) if stops is None else [F.lit(stop) for stop in sorted(stops)]
@@ -60,8 +62,9 @@ class Replay:
         return [job(self.run, source, self.path("table"), **options) for source in self.instalments()][-1]
 
     def _even_cuts(self, messages: DataFrame) -> list[Column]:
-        capacity = MESSAGES_PER_SLOT_AND_INSTALMENT * task_slots(self.run.spark)
-        parts = max(2, math.ceil(messages.count() / capacity))
-        quantiles = F.percentile_approx(F.unix_micros("broker_timestamp"), [n / parts for n in range(1, parts)])
-        micros = for_sketching(messages).agg(quantiles).first()[0] or []
-        return [F.timestamp_micros(F.lit(cut)) for cut in micros]
+        arrival = F.unix_micros("broker_timestamp")
+        first, last = messages.agg(F.min(arrival), F.max(arrival)).fillna(0).first()
+        span = min(INSTALMENT_SPAN // timedelta(microseconds=1), (last - first) // 2 + 1)
+        starts = messages.select(first + floor_to(arrival - first, span)).dropna().distinct()
+        filled = sorted(collect_bounded(starts, MAX_INSTALMENTS, "instalments"))
+        return [F.timestamp_micros(F.lit(start)) for (start,) in filled[1:]]

@@ -10,8 +10,8 @@ from riskflow.operators.grouping import transaction_key
 from riskflow.schemas import EVENT, MESSAGE_ID, NUMBER_FEATURES
 from riskflow.sources.messages import parse_events
 from riskflow.sources.topics import Topic
-from riskflow.sources.versioned import VersionedTable
-from riskflow.streaming.runner import StreamRun
+from riskflow.streaming.runner import StreamRun, cached
+from riskflow.streaming.upserts import CompactingWriter
 
 # A resend may come after any delay, so no transaction is forgotten and the state must not live on the heap.
 _STATE_ON_DISK = {
@@ -29,21 +29,25 @@ def drop_resends(
 
     ``dropDuplicates`` would keep an arbitrary copy within a batch and shuffle all copies to one task. An
     aggregate picks the first by arrival and collapses copies before the shuffle. It reports every
-    transaction that a batch touches, and the new ones are those seen under one batch clock only.
+    transaction that a batch touches, and the new ones are those seen under one batch clock only. Its state
+    holds no more than the place of each first message, by which that is then picked from the batch.
     """
     parsed = parse_events(events.subscribe(run.spark), ["transaction_id", *NUMBER_FEATURES, *fields])
-    message = F.struct(*MESSAGE_ID, "broker_timestamp", *fields)
-    arrival = F.struct("broker_timestamp", *MESSAGE_ID)
+    scorable, arrival = parsed.where(is_scorable()), ["broker_timestamp", *MESSAGE_ID]
     firsts = (
-        parsed.where(is_scorable())
-        .withColumn("batch_clock", F.current_timestamp())
+        scorable.withColumn("batch_clock", F.current_timestamp())
         .groupBy(transaction_key())
-        .agg(
-            F.min_by(message, arrival).alias("message"),
-            (F.min("batch_clock") == F.max("batch_clock")).alias("is_new"),
-        )
+        .agg(F.min(F.struct(*arrival)).alias("place"), (F.min("batch_clock") == F.max("batch_clock")).alias("is_new"))
         .where("is_new")
-        .select("message.*")
+        .select("place.*", "is_new")
     )
-    table = VersionedTable(run.spark, table_path)
-    return run.commit_batches("resends", firsts.writeStream.outputMode("update"), table, settings=_STATE_ON_DISK)
+    both = scorable.select(*MESSAGE_ID, "broker_timestamp", *fields).unionByName(firsts, allowMissingColumns=True)
+    table = run.table(table_path)
+    append = CompactingWriter(table)
+
+    def keep_firsts(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            kept = batch.where(F.isnull("is_new")).join(batch.where("is_new").select(*arrival), arrival, "left_semi")
+            append(kept.select(*MESSAGE_ID, "broker_timestamp", *fields), batch_id)
+
+    return run.commit_batches("resends", both.writeStream.outputMode("update"), table, keep_firsts, _STATE_ON_DISK)

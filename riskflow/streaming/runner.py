@@ -5,8 +5,7 @@ import threading
 import zlib
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -15,7 +14,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 from riskflow.errors import MissingInputError
 from riskflow.sources.files import Files
 from riskflow.sources.topics import FolderTopic, Topic
-from riskflow.sources.versioned import VersionedTable, WriteMode
+from riskflow.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +39,11 @@ class StreamRun:
     checkpoint: str
     live: bool = False
     batch_interval: str = "0 seconds"
+    _tables: dict[str, VersionedTable] = field(default_factory=dict, init=False, repr=False, compare=False)
+
+    def table(self, path: str) -> VersionedTable:
+        """The run's one handle on a table, which knows the versions that the run wrote and may remove again."""
+        return self._tables.setdefault(path, VersionedTable(self.spark, path))
 
     def start(
         self, name: str, writer: DataStreamWriter, settings: Mapping[str, str] | None = None
@@ -56,12 +60,12 @@ class StreamRun:
     ) -> StreamingQuery:
         """Start or resume appending a stream of messages to a topic."""
         if isinstance(topic, FolderTopic):
-            self._require_progress_of(name, topic.path)
+            self.require_progress_of(name, topic.path)
         return self.start(name, topic.publisher(messages), settings)
 
     def append_to_folder(self, name: str, rows: DataFrame, path: str) -> DataFrame:
         """Run a stream into a Parquet folder, exactly once, and return what the folder then holds."""
-        self._require_progress_of(name, path)
+        self.require_progress_of(name, path)
         wait_for(self.start(name, rows.writeStream.format("parquet").option("path", path)))
         return self.spark.read.schema(rows.schema).parquet(path)
 
@@ -70,16 +74,27 @@ class StreamRun:
         name: str,
         writer: DataStreamWriter,
         table: VersionedTable,
-        commit: Callable[[DataFrame, int], None] | None = None,
+        commit: Callable[[DataFrame, int], None],
         settings: Mapping[str, str] | None = None,
     ) -> DataFrame:
-        """Run a stream whose micro-batch n becomes version n of the table, exactly once; returns the table.
+        """Run ``start_committing`` to its end and return the table."""
+        wait_for(self.start_committing(name, writer, table, commit, settings))
+        return table.read()
+
+    def start_committing(
+        self,
+        name: str,
+        writer: DataStreamWriter,
+        table: VersionedTable,
+        commit: Callable[[DataFrame, int], None],
+        settings: Mapping[str, str] | None = None,
+    ) -> StreamingQuery:
+        """Start or resume a stream whose micro-batch n becomes version n of the table, exactly once.
 
-        ``commit`` writes that version as its last durable step; by default it appends the batch as it is.
+        ``commit`` writes that version as its last durable step.
         """
-        self._require_progress_of(name, table.path)
+        self.require_progress_of(name, table.path)
         last_committed = table.last_version()
-        commit = commit or partial(table.write, mode=WriteMode.APPEND)
 
         def once(batch: DataFrame, batch_id: int) -> None:
             if batch_id > last_committed:
@@ -88,26 +103,21 @@ class StreamRun:
                 # The batch is repeated after a crash. It must still run, or its state is not saved.
                 batch.write.format("noop").mode("append").save()
 
-        wait_for(self.start(name, writer.foreachBatch(once), settings))
-        return table.read()
+        return self.start(name, writer.foreachBatch(once), settings)
 
     def _progress(self, name: str) -> str:
         return f"{self.checkpoint}/{name}"
 
-    def _require_progress_of(self, name: str, output: str) -> None:
+    def require_progress_of(self, name: str, output: str) -> None:
         """A new checkpoint numbers its batches from 0, and an output that has those would silently skip them."""
         progress = self._progress(name)
         if Files(self.spark, output).exists(f"{output}/*") and not Files(self.spark, progress).exists(progress):
             raise MissingInputError(f"{output} was written under a checkpoint other than {progress}")
 
 
-def wait_for(*queries: StreamingQuery) -> int:
-    """Block until all queries have ended; the first failure stops the others and is raised.
-
-    Returns how many updates arrived too late for their window and were dropped. An update is a batch's
-    total of one window and key, so it stands for one message or more.
-    """
-    late_updates, logged_up_to = 0, dict.fromkeys((query.id for query in queries), -1)
+def wait_for(*queries: StreamingQuery) -> None:
+    """Block until all queries have ended, logging their batches; the first failure stops the others and is raised."""
+    logged_up_to = dict.fromkeys((query.id for query in queries), -1)
     running = list(queries)
     try:
         while running:
@@ -117,19 +127,17 @@ def wait_for(*queries: StreamingQuery) -> int:
             for progress in query.recentProgress:
                 if progress.batchId > logged_up_to[query.id] and "addBatch" in progress.durationMs:
                     logged_up_to[query.id] = progress.batchId
-                    late_updates += _log_batch(progress)
+                    _log_batch(progress)
     finally:
         for query in queries:
             query.stop()
-    return late_updates
 
 
-def _log_batch(progress: StreamingQueryProgress) -> int:
-    """Log a finished batch and return its number of late updates."""
+def _log_batch(progress: StreamingQueryProgress) -> None:
+    """An update is a batch's total of one window and key, so it stands for one message or more."""
     log.info("%s batch %d: %d rows in", progress.name, progress.batchId, progress.numInputRows)
     if late := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
         log.warning("%s batch %d: dropped %d late window updates", progress.name, progress.batchId, late)
-    return late
 
 
 @contextmanager

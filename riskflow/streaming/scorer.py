@@ -48,15 +48,15 @@ def _start_decisions(run: StreamRun, events: Topic, scorer: Scorer, decisions: T
 
 
 def _start_monitor(run: StreamRun, published: DataFrame, monitor: Topic | None) -> StreamingQuery:
-    feed = parse_decisions(published, MONITOR_COLUMNS)
     if monitor is not None:
+        feed = parse_decisions(published, MONITOR_COLUMNS)
         return run.publish("monitor", as_messages(feed, MONITOR_COLUMNS), monitor)
 
-    # Spark's console sink would collect the whole batch to print its first rows.
+    # Spark's console sink would parse and collect the whole batch to print its first rows.
     def preview(batch: DataFrame, _: int) -> None:
-        batch.show(CONSOLE_ROWS, truncate=False)
+        parse_decisions(batch, MONITOR_COLUMNS).select(*MONITOR_COLUMNS).show(CONSOLE_ROWS, truncate=False)
 
-    return run.start("monitor", feed.select(*MONITOR_COLUMNS).writeStream.foreachBatch(preview))
+    return run.start("monitor", published.writeStream.foreachBatch(preview))
 
 
 def publish_decisions(run: StreamRun, events: Topic, scorer: Scorer, decisions: Topic) -> None:
@@ -76,8 +76,8 @@ def run_scorer(
     """Publish decisions, one-minute metrics and the monitor feed, which goes to the console by default.
 
     Metrics and monitor follow the decisions topic instead of scoring the events again. Every event is
-    thus scored once, and all outputs agree on its score and its clock. If any output fails, the job
-    stops the others and raises that error.
+    thus scored once, and all outputs agree on its score and its clock. A decision that a crash made
+    the topic receive twice counts once. If any output fails, the job stops the others and raises that error.
     """
     decisions = decisions.from_now()
     with ExitStack() as stack:
@@ -89,10 +89,10 @@ def run_scorer(
         scoring = running(_start_decisions(run, events, scorer, decisions))
         if not run.live:
             scoring.awaitTermination()
-        published = decisions.subscribe(run.spark)
+        published = decisions.subscribe_by_origin(run.spark)
         timed = parse_decisions(published, ["processing_timestamp", *METRIC_FIELDS])
         wait_for(
             scoring,
-            running(start_minute_metrics(run, timed, "processing_timestamp", metrics)),
+            running(start_minute_metrics(run, timed, "processing_timestamp", metrics, decisions.may_repeat)),
             running(_start_monitor(run, published, monitor)),
         )

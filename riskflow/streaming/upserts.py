@@ -1,18 +1,22 @@
-"""Upserting micro-batches into a stored table without rewriting it each time.
+"""Adding micro-batches to a stored table without rewriting it, and without a folder for every batch.
 
-Rewriting the table for every batch would cost more with each day. Instead it is kept in a few parts that
-hold 1, 2, 4, ... batches, like the digits of a binary counter. A batch merges only with the parts it
-carries over, so a row is rewritten a logarithmic number of times and a read combines as few parts.
+The table is kept in parts that hold 1, 2, 4, ... batches, like the digits of a binary counter. A batch merges
+only with the parts it carries over, so a row is rewritten a logarithmic number of times. A part that has
+reached ``FULL_PART_BYTES`` is never rewritten again, which bounds the work of any one batch.
 """
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from riskflow.sources.versioned import VersionedTable
+from riskflow.sources.files import Files
+from riskflow.sources.versioned import VersionedTable, WriteMode
 from riskflow.streaming.runner import RETAINED_BATCHES, StreamRun
 
+FULL_PART_BYTES = 1 << 30
+
 
 def _parts_after(batch_id: int) -> set[int]:
     """The versions that together hold the batches from 0 to ``batch_id``, each once."""
@@ -23,6 +27,38 @@ def _parts_after(batch_id: int) -> set[int]:
     return parts
 
 
+@dataclass
+class CompactingWriter:
+    """Commits micro-batch n as version n of a table.
+
+    ``one_per_key`` merges the rows that share a key and must accept its own results. Readers apply it too,
+    since a key can occur once in each part. Without it, all rows are kept.
+    """
+
+    table: VersionedTable
+    one_per_key: Callable[[DataFrame], DataFrame] | None = None
+    partition_by: str | None = None
+    _recent_parts: list[set[int]] = field(default_factory=list, init=False)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        folders, files = self.table.versions(), Files(self.table.spark, self.table.path)
+        parts = self._current_parts(folders)
+        due = parts & (_parts_after(batch_id - 1) - _parts_after(batch_id))
+        carried = {part for part in due if files.size(folders[part]) < FULL_PART_BYTES}
+        if carried:
+            batch = batch.unionByName(self.table.read_versions(carried))
+        rows = self.one_per_key(batch) if self.one_per_key else batch
+        self.table.write(rows, batch_id, partition_by=self.partition_by, keeping=parts - carried)
+        self._recent_parts = [*(self._recent_parts or [parts]), parts - carried | {batch_id}][-RETAINED_BATCHES - 1 :]
+        self.table.keep_only(set().union(*self._recent_parts))
+
+    def _current_parts(self, folders: dict[int, str]) -> set[int]:
+        if not folders:
+            return set()
+        note = self.table.note(folders[max(folders)])
+        return set(folders) if note["mode"] == WriteMode.APPEND else {max(folders), *note["keeping"]}
+
+
 def upsert_batches(
     run: StreamRun,
     name: str,
@@ -31,19 +67,6 @@ def upsert_batches(
     one_per_key: Callable[[DataFrame], DataFrame],
     settings: Mapping[str, str] | None = None,
 ) -> None:
-    """Run a stream into the table, exactly once.
-
-    ``one_per_key`` merges the rows that share a key and must accept its own results. Readers apply it
-    too, since a key can occur once in each part.
-    """
-    table = VersionedTable(run.spark, table_path)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        before, after = _parts_after(batch_id - 1), _parts_after(batch_id)
-        if carried := before - after:
-            batch = batch.unionByName(table.read_versions(carried))
-        table.write(one_per_key(batch), batch_id, keeping=before & after)
-        recent = range(batch_id - RETAINED_BATCHES, batch_id + 1)
-        table.keep_only(part for earlier in recent for part in _parts_after(earlier))
-
-    run.commit_batches(name, writer, table, merge, settings)
+    """Run a stream into the table, exactly once, through a ``CompactingWriter``."""
+    table = run.table(table_path)
+    run.commit_batches(name, writer, table, CompactingWriter(table, one_per_key), settings)

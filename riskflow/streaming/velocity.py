@@ -1,62 +1,29 @@
-"""Live merchant activity: each event's count and amount of its merchant's previous hour.
+"""Live merchant activity: each event's count and amount of its merchant's previous hour."""
 
-Keyed state would send all of a large merchant's events, and its whole hour, through one task. The
-recent activity is therefore a table beside the checkpoint, and every micro-batch runs the same
-distributed operator as the batch features. A batch copies the hour's three columns forward, but shuffles
-only about twice its own rows and one row per merchant.
-"""
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.functions.numbers import is_finite
-from riskflow.functions.times import HOUR, MICROS_PER_SECOND
-from riskflow.operators.joins import attach
-from riskflow.operators.trailing import trailing_sums_of_micros
+from riskflow.functions.times import HOUR
 from riskflow.schemas import MESSAGE_ID
 from riskflow.sources.messages import parse_events
 from riskflow.sources.topics import Topic
-from riskflow.sources.versioned import VersionedTable, WriteMode
+from riskflow.streaming.activity import RecentActivity
 from riskflow.streaming.runner import StreamRun, cached
-
-_SPAN = HOUR * MICROS_PER_SECOND
-_TICK = ("merchant", "instant")
-
-
-def _previous_hour(batch: DataFrame, activity: DataFrame, first: Column, last: Column) -> DataFrame:
-    """The features of events that arrived from the instant ``first`` to ``last``."""
-    instant = F.col("instant")
-    # What lies in the previous hour of every one of the events may as well have happened all at once.
-    merged = F.when(instant.between(last - _SPAN, first - 1), first - 1).otherwise(instant)
-    ticks = activity.groupBy("merchant", merged.alias("instant")).agg(
-        F.count("*").alias("count"), F.sum("amt").alias("amount")
-    )
-    sums = trailing_sums_of_micros(ticks, *_TICK, "1h", HOUR, ["count", "amount"])
-    return attach(batch, sums, _TICK).select(*MESSAGE_ID, "merchant", "count_1h", "amount_1h")
+from riskflow.streaming.upserts import CompactingWriter
 
 
 def record_merchant_velocity(run: StreamRun, events: Topic, table_path: str) -> DataFrame:
-    """Append ``count_1h`` and ``amount_1h`` for each event as it arrives, and return the table."""
+    """Append ``count_1h``, ``amount_1h`` and ``out_of_order`` for each event as it arrives, and return the table."""
     parsed = parse_events(events.subscribe(run.spark), ["merchant", "amt"])
-    arriving = parsed.where(F.isnotnull("merchant") & is_finite("amt")).select(
-        *MESSAGE_ID, "merchant", F.unix_micros("broker_timestamp").alias("instant"), "amt"
-    )
-    activity = VersionedTable(run.spark, f"{run.checkpoint}/merchant-activity")
-    features = VersionedTable(run.spark, table_path)
-
-    def remember(batch: DataFrame, batch_id: int, first: Column) -> None:
-        recent = batch.select(*_TICK, "amt")
-        if batch_id > 0:
-            recent = recent.union(activity.read().where(first.isNull() | (F.col("instant") >= first - _SPAN)))
-        activity.write(recent, batch_id)
+    arriving = parsed.where(F.isnotnull("merchant") & is_finite("amt"))
+    activity = RecentActivity(run.table(f"{run.checkpoint}/merchant-activity"), "merchant", "1h", HOUR)
+    features = run.table(table_path)
+    append = CompactingWriter(features)
 
-    def enrich(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            bounds = batch.agg(F.min("instant"), F.max("instant")).first()
-            first, last = (F.lit(bound).cast("bigint") for bound in bounds)
-            if activity.last_version() < batch_id:
-                remember(batch, batch_id, first)
-            features.write(_previous_hour(batch, activity.read(), first, last), batch_id, WriteMode.APPEND)
-        activity.keep_only([batch_id])
+    def record(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch), activity.enrich(batch, batch_id) as enriched:
+            append(enriched.select(*MESSAGE_ID, "merchant", "count_1h", "amount_1h", "out_of_order"), batch_id)
 
-    return run.commit_batches("merchant-velocity", arriving.writeStream, features, enrich)
+    slim = arriving.select(*MESSAGE_ID, "broker_timestamp", "merchant", "amt")
+    return run.commit_batches("merchant-velocity", slim.writeStream, features, record)

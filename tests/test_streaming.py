@@ -4,8 +4,10 @@ import json
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -13,12 +15,23 @@ from pyspark.sql import functions as F
 from riskflow.errors import MissingInputError
 from riskflow.plans.catalog import sql_statements
 from riskflow.plans.streams import queries
-from riskflow.runtime import task_slots
-from riskflow.schemas import DECISION, MONITOR_COLUMNS, WINDOW_METRICS
+from riskflow.schemas import DECISION, LABEL_REPORT, MESSAGE_ID, MONITOR_COLUMNS, WINDOW_METRICS, ddl
 from riskflow.sources.messages import parse_decisions, parse_messages
+from riskflow.sources.tables import stream_parquet
 from riskflow.sources.topics import FolderTopic
 from riskflow.sources.versioned import VersionedTable
-from riskflow.streaming import current_decisions, feeds, metrics, replay, resends, scorer, upserts, velocity
+from riskflow.streaming import (
+    card_scorer,
+    current_decisions,
+    feeds,
+    metrics,
+    quality,
+    replay,
+    resends,
+    scorer,
+    upserts,
+    velocity,
+)
 from riskflow.streaming.runner import StreamRun
 from riskflow.streaming.scorer import Scorer
 from tests.support import (
@@ -30,9 +43,12 @@ from tests.support import (
     frame,
     message,
     messages,
+    payments,
     tuples,
 )
 
+SESSION = "session_id bigint, viewer string, connected_at timestamp, disconnected_at timestamp"
+
 
 class Stage:
     """An input topic, an output and a checkpoint in a temporary folder."""
@@ -163,15 +179,21 @@ def test_open_minutes_survive_a_crash_and_are_published_once(stage):
     assert run() == [(at(0), 3)]
 
 
-def test_late_events_are_dropped_and_reported_and_early_ones_close_nothing(stage):
+def test_late_messages_are_dropped_and_counted_and_early_ones_close_nothing(stage):
     def run(*rows):
-        stage.arrive(*(decision(0, arrived, timestamp=at(sent).isoformat()) for arrived, sent in rows))
+        fields = {"amt": 2.0, "ml_prediction": 1}
+        stage.arrive(*(decision(0, arrived, timestamp=at(sent).isoformat(), **fields) for arrived, sent in rows))
         return metrics.publish_event_time_metrics(stage.run, stage.source, stage.output)
 
     assert run((10, 5), (20, 9999)) == 0 and stage.minutes() == []
     assert run((400, 400)) == 0 and stage.minutes() == [(at(0), 2)]
-    assert run((410, 30), (410, 100), (900, 900)) == 1
-    assert stage.minutes() == [(at(0), 2), (at(60), 1), (at(360), 1)]
+    stage.crash_before_last_commit()
+    assert run(*[(410, 30)] * 100, (410, -1), (410, 100), (900, 900)) == 101
+    windows = parse_messages(stage.output.read(stage.spark), WINDOW_METRICS)
+    totals = tuples(windows, "window_start", "transaction_count", "predicted_fraud_count", "total_amount")
+    assert totals == [(at(0), 2, 2, 4.0), (at(60), 1, 1, 2.0), (at(360), 1, 1, 2.0)]
+    stored = VersionedTable(stage.spark, f"{stage.run.checkpoint}/{metrics.LATE_REPORT}").read()
+    assert tuples(stored) == [(at(-60), "HIGH_RISK", 1), (at(0), "HIGH_RISK", 100)]
 
 
 def test_live_metrics_show_open_minutes_and_revise_them(stage):
@@ -249,16 +271,114 @@ def test_merchant_activity_is_kept_for_an_hour_and_no_longer(stage):
     assert features == [(0, 0, 0), (1, 1, 1), (2, 1, 1), (3, 3, 1 + 2 + 4), (4, 3, 2 + 4 + 8)]
     assert run((5, 3601), (6, 3601.000001))[-2:] == [(5, 4, 2 + 4 + 8 + 16), (6, 3, 8 + 16 + 32)]
     assert run((7, 9000))[-1] == (7, 0, 0)
-    assert VersionedTable(stage.spark, f"{stage.run.checkpoint}/merchant-activity").read().count() == 1
+    assert stored_seconds(stage) == [9000]
+
+
+def stored_seconds(stage, version="*"):
+    """The times of all activity that lies on disk, in any version or in one."""
+    files = stage.folder.glob(f"progress/merchant-activity/version={version}/*/kind=ticks/*.parquet")
+    instants = [instant for file in files for instant in pq.ParquetFile(file).read()["instant"].to_pylist()]
+    return sorted(instant / 1e6 - at(0).timestamp() for instant in instants)
+
+
+def test_merchant_activity_is_written_once_expires_and_reports_disorder(stage, caplog):
+    def run(*seconds):
+        stage.arrive(*(event(second, second, merchant="m") for second in seconds))
+        features = velocity.record_merchant_velocity(stage.run, stage.source, stage.table)
+        return tuples(features, "topic_offset", "count_1h", "out_of_order")
+
+    run(*range(0, 10_000, 100))
+    assert stored_seconds(stage) == list(range(6300, 10_000, 100))
+    run(*range(10_000, 20_000, 100))
+    assert stored_seconds(stage) == list(range(16_300, 20_000, 100))
+    assert run(20_100)[-1] == (20_100, 35, False)
+    assert stored_seconds(stage, "*02-*") == [20_100] and stored_seconds(stage)[0] == 16_500
+
+    stage.run = replace(stage.run)
+    assert run(20_050, 20_200)[-3:] == [(20_050, 35, True), (20_100, 35, False), (20_200, 36, False)]
+    assert "1 events arrived out of order" in caplog.text
+
+
+@pytest.mark.parametrize("job", ["relay", "resends"])
+def test_appended_tables_stay_in_few_folders(stage, monkeypatch, job):
+    monkeypatch.setattr(upserts, "RETAINED_BATCHES", 0)
+    for offset in range(8):
+        stage.source.append(messages(stage.spark, [event(offset)]).coalesce(1))
+    source = replace(stage.source, files_per_batch=1)
+    sessions = frame(stage.spark, SESSION, [(1, "desk", at(0), None)])
+    if job == "relay":
+        table = feeds.relay_to_viewers(stage.run, source, lambda: sessions, stage.table)
+    else:
+        table = resends.drop_resends(stage.run, source, stage.table)
+    assert tuples(table, "topic_offset") == [(offset,) for offset in range(8)]
+    assert len(list(Path(stage.table).iterdir())) == 1
+
+
+def test_a_full_part_is_never_rewritten(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "FULL_PART_BYTES", 50_000)
+    table = VersionedTable(spark, str(tmp_path))
+    for batch_id, size in enumerate([100_000, 1, 1, 1]):
+        upserts.CompactingWriter(table)(spark.range(size), batch_id)
+    assert table.current_folders() == [table.versions()[0], table.versions()[3]] and table.read().count() == 100_003
+
+
+def test_late_and_corrected_labels_revise_the_quality_of_their_day(stage):
+    def run(*reports):
+        frame(stage.spark, ddl(LABEL_REPORT), reports).write.parquet(f"{stage.folder}/labels", mode="append")
+        labels = stream_parquet(stage.spark, f"{stage.folder}/labels", LABEL_REPORT)
+        figures = quality.refresh_decision_quality(stage.run, stage.source, labels, stage.table)
+        stage.crash_before_last_commit()
+        return [(day.day, *counts) for day, *counts in tuples(figures, "decision_day", "unlabelled_count", "fp", "tp")]
+
+    def blocked(offset, transaction, seconds):
+        clock = at(seconds).isoformat()
+        return decision(offset, transaction_id=transaction, ml_prediction=1, processing_timestamp=clock)
+
+    stage.arrive(blocked(0, "a", 0), blocked(1, "b", 90_000))
+    assert run((1, "c", 1, at(0))) == [(1, 1, 0, 0), (2, 1, 0, 0)]
+    assert run((2, "a", 1, at(10**6)), (3, "a", None, at(10**7))) == [(1, 0, 0, 1), (2, 1, 0, 0)]
+    stage.arrive(blocked(2, "b", 5), blocked(3, "c", 6), blocked(4, "a", 90_000))
+    assert run((4, "a", 0, at(10**6)), (5, "c", 0, at(-1))) == [(1, 1, 1, 1)]
+
+
+def test_card_features_are_exact_and_the_card_model_tells_large_amounts(spark, data_dir):
+    scored = queries.card_feature_stream_job(spark, data_dir).toArrow()
+    with duckdb_over(data_dir) as database:
+        expected = database.sql(sql_statements()["live_card_features"]).to_arrow_table()
+        amounts = database.sql(sql_statements()["saved_forest_stream_job"]).df()[[*MESSAGE_ID, "amt"]]
+    assert_same_rows(scored.drop_columns("fraud_probability"), expected)
+    decided = scored.to_pandas().merge(amounts)
+    mean_percentage = decided.groupby(decided.amt > 300).fraud_probability.mean()
+    assert decided.fraud_probability.between(0, 100).all() and mean_percentage[True] - mean_percentage[False] > 15
+
+
+def test_only_a_holder_with_one_card_is_linked_and_a_card_remembers_one_day(stage):
+    def holder(name):
+        return {"first": name, "last": "Made-Up", "street": "1 Test Way"}
+
+    def run(*rows):
+        stage.arrive(*(event(offset, seconds, **holder(name)) for offset, seconds, name in rows))
+        scored = card_scorer.score_with_cards(stage.run, stage.source, stage.table, *paths, stage.output)
+        return tuples(scored, "topic_offset", "cc_num", "count_24h")
+
+    paths = f"{stage.folder}/model", f"{stage.folder}/cards"
+    with pytest.raises(MissingInputError):
+        run((0, 0, "One"), (1, 1, "Two"), (2, 2, None))
+    cards = [("One", 1), ("One", None), ("Two", 2), ("Two", 3), (None, 4)]
+    history = [SCORABLE | holder(name) | {"cc_num": card, "is_fraud": int(card == 1)} for name, card in cards]
+    card_scorer.train_card_model(payments(stage.spark, history), *paths)
+    assert run() == [(0, 1, 0), (1, None, None), (2, None, None)]
+    stage.crash_before_last_commit()
+    assert run((3, 86_400, "One"), (4, 86_401, "One"))[3:] == [(3, 1, 1), (4, 1, 1)]
+    assert [set(published) <= set(DECISION) for published in stage.published()] == [True] * 5
 
 
 def test_the_relay_serves_viewers_who_connect_while_it_runs(stage):
     sessions = [(1, "desk", at(0), at(20))]
 
     def run():
-        schema = "session_id bigint, viewer string, connected_at timestamp, disconnected_at timestamp"
         relayed = feeds.relay_to_viewers(
-            stage.run, stage.source, lambda: frame(stage.spark, schema, sessions), stage.table
+            stage.run, stage.source, lambda: frame(stage.spark, SESSION, sessions), stage.table
         )
         return tuples(relayed, "session_id", "topic_offset", "value")
 
@@ -296,7 +416,7 @@ def test_results_do_not_depend_on_how_the_stream_is_cut(spark, awkward_dir, monk
             expected = database.sql(sql_statements()[name]).to_arrow_table()
         assert_same_rows(getattr(queries, name)(spark.newSession(), awkward_dir).toArrow(), expected)
 
-    monkeypatch.setattr(replay, "MESSAGES_PER_SLOT_AND_INSTALMENT", 80 / task_slots(spark))
+    monkeypatch.setattr(replay, "INSTALMENT_SPAN", timedelta(minutes=75))
     names = ["stream_metrics_job", "merchant_block_bursts", "stream_merchant_velocity", "drop_resent_messages"]
     with ThreadPoolExecutor() as threads:
         list(threads.map(check, [*names, "latest_decision_upsert"]))
@@ -307,14 +427,24 @@ def test_event_time_metrics_count_every_message_that_is_not_late(spark, request,
     folder = request.getfixturevalue(folder)
     bounds = sql_statements()["event_time_count_bounds"]
     windows = queries.event_time_window_metrics(spark, folder)
-    counted = {row[:2]: row[2] for row in tuples(windows, "window_start", "fraud_status", "transaction_count")}
+    counted = {row[:2]: row[2:] for row in tuples(windows.drop("window_end"))}
     assert len(counted) == windows.count()
     with duckdb_over(folder) as database:
-        for start, status, on_time, in_all in database.sql(bounds).fetchall():
-            assert on_time <= counted.pop((start, status), 0) <= in_all
+        for start, status, on_time, in_all, *totals in database.sql(bounds).fetchall():
+            count, *published = counted.pop((start, status), [0])
+            assert on_time <= count <= in_all and (count < in_all or published == pytest.approx(totals))
     assert not counted
 
 
+def test_the_shuffle_width_does_not_decide_which_messages_are_late(spark, data_dir, configure):
+    results = []
+    for width in (2, 40):
+        configure("spark.sql.shuffle.partitions", width)
+        windows = queries.event_time_window_metrics(spark, data_dir)
+        results.append(tuples(windows, "window_start", "fraud_status", "transaction_count"))
+    assert results[0] == results[1]
+
+
 def test_live_metrics_account_for_every_decision(spark, data_dir):
     per_tier = f"SELECT fraud_status, count(*) FROM ({sql_statements()['saved_forest_stream_job']}) GROUP BY 1"
     windows = queries.wall_clock_window_metrics(spark, data_dir)

@@ -3,14 +3,17 @@
 import json
 from pathlib import Path
 
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from riskflow.cli.options import TOPICS, open_topic
+from riskflow.cli import main
+from riskflow.cli.options import TOPICS, open_follower, open_topic
 from riskflow.jobs.publishing import publish_rows
 from riskflow.operators.audits import offset_gaps
 from riskflow.sources.topics import FolderTopic, KafkaTopic, as_messages, from_kafka_records, to_kafka_records
 from riskflow.streaming.runner import StreamRun
-from tests.support import at, frame, message, messages, tuples
+from tests.support import SCORABLE, AmountModel, at, frame, message, messages, tuples
 
 
 def test_a_live_topic_starts_at_the_end_in_small_batches_and_survives_lost_offsets():
@@ -79,6 +82,50 @@ def test_messages_pass_through_the_connector_with_their_options_and_headers(spar
     assert json.loads((tmp_path / "out").read_text()) == ["in", ["3", "9"]]
 
 
+def test_a_follower_never_has_a_lower_limit_than_its_source():
+    assert open_follower("/decisions", FolderTopic("/events", files_per_batch=3)).files_per_batch == 3
+    assert open_follower("/decisions", KafkaTopic("a:1", "events")).files_per_batch is None
+    assert "maxOffsetsPerTrigger" not in open_follower("kafka://a:1/decisions", FolderTopic("/events")).stream_options()
+
+
+def test_on_kafka_all_readers_get_the_batch_limit_and_a_repeated_decision_counts_once(spark, tmp_path, monkeypatch):
+    """Parquet folders of made-up records stand in for the topics behind the connector's reader and writer."""
+    headers = "headers array<struct<key: string, value: binary>>"
+    record = f"value string, {headers}, partition int, offset long, timestamp timestamp"
+    subscriptions = []
+
+    def subscribe(reader, **options):
+        if not options:
+            return reader
+        subscriptions.append((options["subscribe"], options["maxOffsetsPerTrigger"], options.get("includeHeaders")))
+        return reader.schema(record).option("path", f"{tmp_path}/{options['subscribe']}/*.parquet")
+
+    def publish(writer, **options):
+        return writer.option("path", f"{tmp_path}/{options['topic']}") if options else writer
+
+    monkeypatch.setattr("riskflow.sources.topics.KAFKA_CONNECTOR", "parquet")
+    monkeypatch.setattr(DataStreamReader, "options", subscribe)
+    monkeypatch.setattr(DataStreamWriter, "options", publish)
+    monkeypatch.setattr("riskflow.cli.build_session", lambda _: spark)
+    monkeypatch.setattr("riskflow.cli.streams.chosen_model", lambda *_: AmountModel())
+
+    def score(*arrivals):
+        events = [(json.dumps(SCORABLE), None, 0, offset, at(seconds)) for offset, seconds in arrivals]
+        frame(spark, record, events).write.parquet(f"{tmp_path}/events", mode="append")
+        topics = [f"--{name}=kafka://a:1/{name}" for name in ("events", "decisions", "metrics", "monitor")]
+        options = "--catch-up", "--by-arrival", "--batch-limit=7000", f"--checkpoint={tmp_path}/progress"
+        assert main(["score", *options, *topics]) == 0
+
+    score((0, 5), (1, 5))
+    repeated = spark.read.parquet(f"{tmp_path}/decisions").withColumns({"partition": F.lit(3), "offset": F.lit(2**40)})
+    repeated.write.parquet(f"{tmp_path}/decisions", mode="append")
+    score((2, 900))
+    assert set(subscriptions) == {("events", "7000", None), ("decisions", "7000", "true")}
+    assert spark.read.parquet(f"{tmp_path}/monitor").count() == 5
+    [(minute,)] = tuples(spark.read.parquet(f"{tmp_path}/metrics"))
+    assert json.loads(minute)["transaction_count"] == 2
+
+
 def test_published_rows_get_identities_of_their_own(spark, tmp_path):
     topic = FolderTopic(str(tmp_path))
     for _ in range(2):
