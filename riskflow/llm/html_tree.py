@@ -47,29 +47,20 @@ class Page:
 
 
 def read_page(markup: str) -> Page:
-    """Comments, scripts and styles are skipped, stray end tags ignored and missing ones implied.
-
-    A single line break is white space, and two in a row end a block.
-    """
+    """Skips comments, scripts and styles, ignores stray end tags and implies missing ones. ``br`` ends a block."""
     page, opened = Page(), _OpenElements()
     position = block = 0
-    after_break = False
     while True:
         found = _MARKUP.search(markup, position)
         if text := markup[position : found.start() if found else None]:
             page.pieces.append((opened.innermost(), block, _decoded(text)))
-            after_break = after_break and text.isspace()
         if not found:
             return page
         position = found.end()
         is_end, tag, attributes = found.groups("")
         tag = tag.lower()
-        block += tag in BLOCKS
-        if tag == "br":
-            block += after_break
-            after_break = True
-            page.pieces.append((opened.innermost(), block, " "))
-        elif is_end:
+        block += tag in BLOCKS or tag == "br"
+        if is_end:
             opened.end(tag)
         elif tag in _END_OF_CONTENT:
             if not attributes.endswith("/"):

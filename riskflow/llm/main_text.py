@@ -6,7 +6,7 @@ kept, together with those siblings that also look like content.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Container, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 
@@ -20,14 +20,16 @@ _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form header menu nav object select svg template video".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr header masthead menu modal "
-    "nav navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing "
-    "sidebar social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads advert advertisement advertising adverts alert announcement banner breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies copyright crumbs dialog disclaimer discussion foot "
+    "footer gdpr header login masthead menu modal nav navbar navigation newsletter notice notification pager "
+    "pagination popup promo recommended related replies reply search share sharing side sidebar signup social "
+    "sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _CONTENT_TAGS = frozenset({"article", "main"})
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 
+_CONTAINERS = BLOCKS - PARAGRAPHS
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _QUOTED = re.compile(r"""\"[^"]*"|'[^']*'""")
@@ -35,8 +37,9 @@ _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _COMMAS = ",،、，"
 
 _SHARE_BY_LEVEL = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-_CONTENT_BONUS = 3
-_SIBLING_SHARE = 0.2
+# How many times points count within marked content, and again beside the title.
+_BONUS = 3
+_SIBLING_SHARE, _SIBLING_PARAGRAPH_CHARS = 0.2, 80
 _PROSE_LINK_DENSITY, _MENU_LINK_DENSITY = 0.25, 0.75
 
 
@@ -79,23 +82,22 @@ class _ScoredTree:
         self._elements = range(1, len(page.tags))
         # The names of a heading, or of anything in program code, tell its subject rather than its purpose.
         in_code = self._inherited([tag in ("code", "pre") for tag in page.tags])
-        names = [
+        self._names = [
             _name_words(attributes) if attributes and not is_code and tag not in HEADINGS else frozenset()
             for tag, attributes, is_code in zip(page.tags, page.attributes, in_code)
         ]
-        self._is_marked = [tag in _CONTENT_TAGS or bool(own & _CONTENT_WORDS) for tag, own in zip(page.tags, names)]
-        is_furniture = self._inherited(self._furniture(page, names))
+        self._is_content = [
+            tag in _CONTENT_TAGS or bool(names & _CONTENT_WORDS) for tag, names in zip(page.tags, self._names)
+        ]
+        is_furniture = self._inherited(self._furniture(page))
         self.pieces = [piece for piece in page.pieces if not is_furniture[piece[0]]]
 
-        is_link = [tag == "a" and "href" in own.lower() for tag, own in zip(page.tags, page.attributes)]
-        in_link = self._inherited(is_link)
         self._n_chars = self._text_lengths(self.pieces)
-        n_linked = self._text_lengths([piece for piece in self.pieces if in_link[piece[0]]])
+        self._title_chars = self._lengths_within([tag == "h1" for tag in page.tags])
+        is_link = [tag == "a" and "href" in own.lower() for tag, own in zip(page.tags, page.attributes)]
+        n_linked = self._lengths_within(is_link)
         self._link_density = [linked / (n_chars or 1) for linked, n_chars in zip(n_linked, self._n_chars)]
-        self._scores = [
-            points * (1 - density) * (_CONTENT_BONUS if in_content else 1)
-            for points, density, in_content in zip(self._points(), self._link_density, self._inherited(self._is_marked))
-        ]
+        self._own_points, self._scores = self._points_and_scores()
 
     def kept_elements(self) -> list[bool]:
         """The best container with its worthy siblings, less the lists of links inside them."""
@@ -104,105 +106,129 @@ class _ScoredTree:
         kept = [0 in chosen] + [False] * len(self._elements)
         for element in self._elements:
             tag, is_mostly_links = self._tags[element], self._link_density[element] > _MENU_LINK_DENSITY
-            is_menu = is_mostly_links and n_links[element] > 1 and tag in BLOCKS and tag not in PARAGRAPHS
+            is_menu = is_mostly_links and n_links[element] > 1 and tag in _CONTAINERS
             kept[element] = (element in chosen or kept[self._parents[element]]) and not is_menu
         return kept
 
-    def _furniture(self, page: Page, names: list[frozenset[str]]) -> list[bool]:
-        """Marks count for nothing on what wraps the article, nor on an article's own header around its title."""
+    def _furniture(self, page: Page) -> list[bool]:
+        """Marks count for nothing on what wraps the article. Of an article's own header, only the title stays."""
         n_chars = self._text_lengths(page.pieces)
         n_titles = self._summed([tag == "h1" for tag in page.tags])
         n_paragraphs = self._summed([tag == "p" for tag in page.tags])
-        n_stories = self._summed([tag == "main" or tag == "article" and n > 0 for tag, n in zip(page.tags, n_titles)])
-        in_article = self._inherited([tag == "article" for tag in page.tags])
+        is_story = [all(own) for own in zip(self._is_content, n_titles, n_paragraphs)]
+        holds_main = self._summed([tag == "main" for tag in page.tags])
+        n_stories, in_story = self._summed(is_story), self._inherited([tag in _CONTENT_TAGS for tag in page.tags])
         flags, frames_title = [False] * len(page.tags), set()
-        for element in self._elements:
-            tag, attributes = page.tags[element], page.attributes[element]
-            if tag in ("html", "body"):
-                continue
-            if attributes and _is_hidden(attributes):
+        for element in (element for element in self._elements if page.tags[element] not in ("html", "body")):
+            tag, parent = page.tags[element], page.parents[element]
+            if _is_hidden(page.attributes[element]):
                 flags[element] = True
-            elif tag in _FURNITURE_TAGS or names[element] & _FURNITURE_WORDS or page.parents[element] in frames_title:
+            elif tag in _FURNITURE_TAGS or self._names[element] & _FURNITURE_WORDS or parent in frames_title:
                 is_bulk = n_titles[element] and n_paragraphs[element] > 1 and 2 * n_chars[element] > n_chars[0]
-                if n_stories[element] or is_bulk:
+                holds_story = n_stories[element] > (is_story[element] and tag != "article")
+                if is_bulk or holds_story or holds_main[element] or tag == "h1":
                     continue
-                if not (in_article[element] and n_titles[element]):
-                    flags[element] = True
-                elif tag != "h1":
+                if in_story[element] and n_titles[element]:
                     frames_title.add(element)
+                else:
+                    flags[element] = True
         return flags
 
-    def _points(self) -> list[float]:
-        points = [0.0] * len(self._tags)
-        containers = [0] * len(self._tags)
-        for element in self._elements:
-            is_container = self._tags[element] in BLOCKS and self._tags[element] not in PARAGRAPHS
-            containers[element] = element if is_container else containers[self._parents[element]]
+    def _points_and_scores(self) -> tuple[list[float], list[float]]:
+        """The points of each container's own paragraphs, and its score from all below it; both are discounted."""
+        own, gathered, has_title = ([0.0] * len(self._tags) for _ in range(3))
+        containers = self._innermost(_CONTAINERS)
         for element, text in _blocks(self.pieces):
             earned = min(len(text) / 25, 1) + min(len(text) / 100, 3) + sum(map(text.count, _COMMAS))
             ancestor = containers[element]
+            own[ancestor] += earned
+            has_title[ancestor] = has_title[ancestor] or self._tags[element] == "h1"
             for share in _SHARE_BY_LEVEL:
-                points[ancestor] += earned * share
+                gathered[ancestor] += earned * share
                 if not ancestor:
                     break
                 ancestor = containers[self._parents[ancestor]]
-        return points
+        scores = []
+        for element, in_content in enumerate(self._inherited(self._is_content)):
+            points = gathered[element] + (_BONUS - 1) * own[element] * has_title[element]
+            scores.append(points * (1 - self._link_density[element]) * (_BONUS if in_content else 1))
+            own[element] *= 1 - self._link_density[element]
+        return own, scores
 
     def _best_container(self) -> int:
         """The best within the articles that have a title, if the page has any. A part stands for its whole article."""
-        n_titles = self._summed([tag == "h1" for tag in self._tags])
-        articles = [0] * len(self._tags)
-        for element in self._elements:
-            articles[element] = element if self._tags[element] == "article" else articles[self._parents[element]]
-        titled = [element for element, article in enumerate(articles) if article and n_titles[article]]
+        articles = self._innermost({"article"})
+        titled = [element for element, article in enumerate(articles) if article and self._title_chars[article]]
         candidates = [element for element in titled if self._scores[element]] or range(len(articles))
         best = max(candidates, key=self._scores.__getitem__)
         return articles[best] or best
 
     def _with_siblings(self, best: int) -> set[int]:
-        """Where the chosen elements are all of their parent's text, the parent's siblings are judged in turn."""
-        least = _SIBLING_SHARE * self._scores[best]
-        peak, children = list(self._scores), [[] for _ in self._tags]
-        for element in reversed(self._elements):
-            parent = self._parents[element]
-            peak[parent] = max(peak[parent], peak[element])
-            children[parent].append(element)
-
-        def belongs(sibling: int) -> bool:
-            tag, is_prose = self._tags[sibling], self._link_density[sibling] < _PROSE_LINK_DENSITY
-            if is_marked:
-                return tag == "h1" and sibling < best or self._is_marked[sibling] and peak[sibling] > least
-            is_paragraph = tag in HEADINGS or tag in PARAGRAPHS and self._n_chars[sibling] > 80
-            return peak[sibling] > least or is_paragraph and is_prose
-
-        chosen, is_marked = {best} if least else set(), False
+        """Where the chosen elements are all of their parent's text, the parent's siblings are judged in turn.
+
+        A sibling's strength is in the paragraphs that lie as deep as the best container's; those of reader
+        comments are nested further.
+        """
+        depths, children = [0] * len(self._tags), [[] for _ in self._tags]
+        for element in self._elements:
+            depths[element] = depths[self._parents[element]] + 1
+            children[self._parents[element]].append(element)
+        strengths = self._summed([points * (depth == depths[best]) for points, depth in zip(self._own_points, depths)])
+        least = _SIBLING_SHARE * self._summed(self._own_points)[best]
+
+        chosen = {best} if least else set()
         while best:
-            parent, is_marked = self._parents[best], is_marked or self._is_marked[best]
-            chosen = {sibling for sibling in children[parent] if sibling == best or belongs(sibling)}
+            parent = self._parents[best]
+            chosen = {other for other in children[parent] if self._goes_with(other, best, strengths[other] > least)}
+            chosen.add(best)
             if sum(self._n_chars[sibling] for sibling in chosen) < self._n_chars[parent]:
                 break
             best = parent
         return chosen
 
+    def _goes_with(self, sibling: int, best: int, is_strong: bool) -> bool:
+        tag, names = self._tags[sibling], self._names[sibling]
+        if self._link_density[sibling] > _PROSE_LINK_DENSITY and not is_strong:
+            return False
+        if (tag, names) == (self._tags[best], self._names[best]) and (is_strong or names & _CONTENT_WORDS):
+            return sibling > best or not self._title_chars[best]
+        is_paragraph = tag in HEADINGS or tag in PARAGRAPHS and self._n_chars[sibling] > _SIBLING_PARAGRAPH_CHARS
+        in_content = self._is_content[self._parents[best]]
+        if self._title_chars[best]:
+            return sibling > best and not self._is_content[best] and (is_paragraph or is_strong and in_content)
+        if self._title_chars[sibling]:
+            return sibling < best and (is_strong or in_content or self._title_chars[sibling] == self._n_chars[sibling])
+        if self._is_content[best] and not in_content:
+            return is_strong and self._is_content[sibling]
+        return is_strong or is_paragraph
+
+    def _lengths_within(self, flags: list[bool]) -> list[int]:
+        within = self._inherited(flags)
+        return self._text_lengths([piece for piece in self.pieces if within[piece[0]]])
+
     def _text_lengths(self, pieces: Sequence[tuple[int, int, str]]) -> list[int]:
         own = [0] * len(self._tags)
         for element, _, text in pieces:
             own[element] += len(text.strip())
         return self._summed(own)
 
-    def _summed(self, own: list[int]) -> list[int]:
+    def _summed(self, own: list) -> list:
         """Each element's value together with those of all inside it."""
         totals = list(own)
         for element in reversed(self._elements):
             totals[self._parents[element]] += totals[element]
         return totals
 
-    def _inherited(self, own: list[bool]) -> list[bool]:
-        """Whether the element, or any around it, is flagged."""
-        flags = list(own)
+    def _inherited(self, own: list) -> list:
+        """Each element's value or, if that is false, the nearest true one around it."""
+        values = list(own)
         for element in self._elements:
-            flags[element] = flags[element] or flags[self._parents[element]]
-        return flags
+            values[element] = values[element] or values[self._parents[element]]
+        return values
+
+    def _innermost(self, tags: Container[str]) -> list[int]:
+        """The nearest element with one of the tags, starting from each element itself; else the page."""
+        return self._inherited([element * (tag in tags) for element, tag in enumerate(self._tags)])
 
 
 def _name_words(attributes: str) -> frozenset[str]:

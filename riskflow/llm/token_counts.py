@@ -1,6 +1,6 @@
 """Counting byte-level BPE tokens by rank-synchronous merging.
 
-The distinct pre-tokens of a batch lie one after the other in a ragged array of symbols. In each round every
+The distinct pre-tokens of a batch lie one after the other in a ragged array of symbols. In each step every
 sequence merges all occurrences of its own lowest-ranked pair, all sequences at the same time. A sequence without a
 known pair leaves the array, and its surviving symbols are its tokens.
 """

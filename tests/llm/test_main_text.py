@@ -16,6 +16,7 @@ from tests.support import frame, tuples
 ONE = "First, a paragraph that is long enough to count as prose, with commas, clauses and an end."
 TWO = "Second, another paragraph of about the same length, which goes on, and then comes to a stop."
 BODY, TEXT = f"<p>{ONE}</p><p>{TWO}</p>", f"{ONE}\n{TWO}"
+REMARKS = f"<div><b>A reader</b><p>{ONE}</p></div>" * 6
 SCRAPS = "<p> </p> <article> </article> <h1> <li> <td> <a <nav> > ' x , &# <br> </ <svg/>".split()
 LINKS = "".join(f'<li><a href="/{n}">A long link to story {n}, with commas, and more</a>' for n in range(9))
 
@@ -40,6 +41,23 @@ def test_only_the_article_stays(markup):
     assert main_text(markup) == TEXT
 
 
+@pytest.mark.parametrize(
+    "markup",
+    [
+        f'<div class="x1">{ONE}</div><div class="k7"><h1>Title</h1>{BODY}</div><div class="q2">{REMARKS}</div>',
+        f"<div>{ONE}</div><div><h1>Title</h1>{BODY}</div><div><h3>Your say</h3>{REMARKS}</div>",
+        f'<div class="part-1"><h1>Title</h1><p>{ONE}</div><div class="z">{ONE}</div><div class="part-2"><p>{TWO}</div>',
+        f'<main><header><h1>Title</h1><p>By someone</p></header><div class="text">{BODY}</div></main><p>{ONE}',
+        f'<article><div class="entry-header"><h1>Title</h1><p>By someone</p></div>{BODY}</article>',
+        f'<div class="has-sidebar"><div id="story"><h1>Title</h1>{BODY}</div></div><footer>{BODY * 9}</footer>',
+        f'<div>Home, news, sport</div><h1>Title</h1><div id="content">{BODY}</div><div>{ONE}</div>',
+        f"<div>Menu</div><h1>Title</h1><div>{BODY}</div><div>All rights reserved</div>",
+    ],
+)
+def test_the_title_stays_and_shows_where_the_article_is(markup):
+    assert main_text(markup) == f"Title\n{TEXT}"
+
+
 def test_all_blocks_of_an_article_stay_in_order():
     markup = (
         "<title>Tab</title><article><header><h1>A <i>title</i></h1><p>By someone</p></header>"
@@ -47,7 +65,7 @@ def test_all_blocks_of_an_article_stay_in_order():
         "<p><b>Un<i>closed</i><br><p>Ok.<ul><li>a<li>b<br>c</ul>"
         "<blockquote>x &amp;amp;\n\t&lt;y&gt; &#233;&nbsp;1 < 2</blockquote><p><a href=/s>Source</a></article>"
     )
-    blocks = ["A title", "Part", *[TEXT] * 3, "Unclosed", "Ok.", "a", "b c", "x &amp; <y> é 1 < 2", "Source"]
+    blocks = ["A title", "Part", *[TEXT] * 3, "Unclosed", "Ok.", "a", "b", "c", "x &amp; <y> é 1 < 2", "Source"]
     assert main_text(markup) == "\n".join(blocks)
 
 
