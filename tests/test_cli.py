@@ -79,6 +79,7 @@ def test_batch_commands(spark, run, export, data_dir, tmp_path, capsys):
         ("encoded-events", {"events": "raw_messages", "history": "card_transactions"}),
         ("running-totals", {"decisions": "scored_messages"}),
         ("event-time-metrics", {"decisions": "scored_messages"}),
+        ("decision-quality", {"decisions": "scored_messages", "labels": "confirmed_labels"}),
         ("relay", {"decisions": "scored_messages", "sessions": "viewer_sessions"}),
     ],
 )
@@ -86,6 +87,30 @@ def test_stream_commands(spark, run, awkward_dir, tmp_path, command, inputs):
     paths = {option: table_path(awkward_dir, table) for option, table in inputs.items()}
     assert run(command, "--catch-up", output=tmp_path / "output", checkpoint=tmp_path / "progress", **paths) == 0
     assert not read_parquet(spark, f"{tmp_path}/output").isEmpty()
+    if command == "event-time-metrics":
+        assert run("late-messages", tmp_path / "progress", tmp_path / "output") == 0
+
+
+def test_serve_then_retrain_then_load_whichever_model_serves(spark, run, awkward_dir, tmp_path):
+    history, serving = table_path(awkward_dir, "card_transactions"), tmp_path / "serving"
+    forest = table_path(awkward_dir, "forest_nodes")
+    assert run("serve", forest, "--node-table", model_version="rf_v2", serving=serving) == 0
+    inputs = {"archive": "scored_messages", "labels": "confirmed_labels"}
+    paths = {option: table_path(awkward_dir, table) for option, table in inputs.items()}
+    paths |= {"serving": serving, "models": tmp_path / "models", "reports": tmp_path / "reports"}
+    assert run("retrain", history, cutoff="2024-08-01T22:00", **paths) == 0
+    assert run("evaluate", history, serving=serving, output=tmp_path / "quality") == 0
+    chosen = read_parquet(spark, f"{tmp_path}/reports/verdict").where("serves_next")
+    assert tuples(read_parquet(spark, f"{tmp_path}/quality"), "model_version") == tuples(chosen, "model_version")
+
+
+def test_train_and_score_with_cards(spark, run, awkward_dir, tmp_path):
+    model = {"model": tmp_path / "model", "cards": tmp_path / "cards"}
+    assert run("train-with-cards", table_path(awkward_dir, "card_transactions"), **model) == 0
+    paths = {name: tmp_path / name for name in ("decisions", "output", "checkpoint")}
+    assert run("score-with-cards", "--catch-up", events=table_path(awkward_dir, "raw_messages"), **model, **paths) == 0
+    published = FolderTopic(f"{tmp_path}/decisions").read(spark)
+    assert published.count() == read_parquet(spark, f"{tmp_path}/output").count() > 0
 
 
 def test_the_limits_and_the_clock_are_options(spark, run, awkward_dir, tmp_path):
