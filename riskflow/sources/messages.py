@@ -26,6 +26,8 @@ _COMPLAINT = "complaint"
 _READ_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _COMPLAINT}
 _WRITE_OPTIONS = {"timeZone": "UTC", "ignoreNullFields": "true"}
 
+# JSON has no literals for these doubles, so ``json_value`` puts them in quotes. Any other text is no number.
+_QUOTED_DOUBLES = ("NaN", "Infinity", "-Infinity")
 # How the parser spells a number with a point or an exponent that it is asked to read as text.
 _RESPELLED_NUMBER = r"-?\d++\.\d++(?:E-?\d++)?"
 
@@ -55,7 +57,7 @@ def _variant_number(value: Column, data_type: str) -> Column:
     kind = F.schema_of_variant(value)
     fits = kind == "BIGINT"
     if data_type == "double":
-        fits = kind.rlike("^(BIGINT|DECIMAL|DOUBLE)") | (value.try_cast("string") == "NaN")
+        fits = kind.rlike("^(BIGINT|DECIMAL|DOUBLE)") | value.try_cast("string").isin(*_QUOTED_DOUBLES)
     return F.when(fits, value.try_cast(data_type))
 
 

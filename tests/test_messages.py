@@ -60,7 +60,8 @@ def test_a_mistyped_field_is_null_and_its_neighbours_stay(spark):
         '{"amt": true, "zip": 1e2, "merchant": null}': (None, None, None),
         ' { "Amt": 1, "terminal": {"amt": 2, "zip": 3} }\n': (None, None, None),
         '{"amt": "+INF", "zip": 1, "merchant": 12345678901234567890.123}': (None, 1, "12345678901234567890.123"),
-        '{"amt": "-Infinity", "merchant": 2.5, "merchant" : -1.5e+2, "x": {"merchant": 3.0}}': (None, None, "-1.5e+2"),
+        '{"amt": "-INF", "merchant": 2.5, "merchant" : -1.5e+2, "x": {"merchant": 3.0}}': (None, None, "-1.5e+2"),
+        '{"amt": "-Infinity", "zip": "Infinity"}': (-math.inf, None, None),
         '{"amt": 1e999, "merchant": "1.0"}': (math.inf, None, "1.0"),
         "{}": (None, None, None),
     }
