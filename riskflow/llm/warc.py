@@ -30,7 +30,7 @@ MIN_REVISIT_BYTES = 100
 ARCHIVE_BYTES = 1 << 30
 
 _MAX_GAP_BYTES, _MAX_REQUEST_BYTES, _BYTES_PER_READER = 64 << 10, 1 << 20, 1 << 20
-_INDEX_ROWS_PER_BATCH = 10_000
+_BATCH_BYTES, _BYTES_PER_ROW = 8 << 20, 1 << 10
 _SHARED_FIELDS = {
     "page_id": pa.int64(),
     "url": pa.string(),
@@ -64,13 +64,7 @@ def write_archives(
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = []
-        for entry in _write_files(_rows(batches), archives, date, archive_bytes):
-            entries.append(entry)
-            if len(entries) == _INDEX_ROWS_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(entries, _INDEX)
-                entries = []
-        yield pa.RecordBatch.from_pylist(entries, _INDEX)
+        return _in_batches(_write_files(_rows(batches), archives, date, archive_bytes), _INDEX)
 
     limit_arrow_batches(spark)
     payloads = pages.select(
@@ -100,14 +94,7 @@ def read_records(selected: DataFrame) -> DataFrame:
     """
 
     def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file, entries in groupby(_rows(batches), itemgetter("file")):
-            system, path = _locate(file)
-            with system.open_input_file(path) as archive:
-                for request in coalesce_ranges(entries):
-                    start = request[0]["offset"]
-                    data = memoryview(archive.read_at(_end(request[-1]) - start, start))
-                    records = [_checked(own, data[own["offset"] - start : _end(own) - start]) for own in request]
-                    yield pa.RecordBatch.from_pylist(records, _RECORDS)
+        return _in_batches(_read_files(_rows(batches)), _RECORDS)
 
     spark = selected.sparkSession
     limit_arrow_batches(spark)
@@ -175,6 +162,17 @@ def _write_files(pages: Iterator[dict], folder: str, date: str, archive_bytes: i
                     break
 
 
+def _read_files(sorted_entries: Iterator[dict]) -> Iterator[dict]:
+    for file, entries in groupby(sorted_entries, itemgetter("file")):
+        system, path = _locate(file)
+        with system.open_input_file(path) as archive:
+            for request in coalesce_ranges(entries):
+                start = request[0]["offset"]
+                data = memoryview(archive.read_at(_end(request[-1]) - start, start))
+                for entry in request:
+                    yield _checked(entry, data[entry["offset"] - start : _end(entry) - start])
+
+
 def _checked(entry: dict, member: bytes) -> dict:
     record = PageRecord.from_member(member)
     if record.payload_digest != entry["payload_digest"]:
@@ -186,6 +184,17 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     return chain.from_iterable(batch.to_pylist() for batch in batches)
 
 
+def _in_batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    waiting, n_bytes = [], 0
+    for row in rows:
+        waiting.append(row)
+        n_bytes += len(row["payload"] or b"") + _BYTES_PER_ROW
+        if n_bytes >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(waiting, schema)
+            waiting, n_bytes = [], 0
+    yield pa.RecordBatch.from_pylist(waiting, schema)
+
+
 def _end(entry: dict) -> int:
     return entry["offset"] + entry["length"]
 
