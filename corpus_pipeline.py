@@ -1,7 +1,8 @@
 """From raw documents to training shards: drop abuse, near copies and benchmark text, then mix and shard the rest.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. ``sf_dir`` is the folder
-that holds the tables ``documents``, ``labels`` and ``benchmark``.
+that holds the tables ``documents``, ``labels`` and ``benchmark``. Every stage takes texts of any length whole,
+passes extra columns through whatever their names, and turns no rows into no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +18,43 @@ from riskflow.sources.workspace import Workspace
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the toxicity classifier accepts; texts without words are among them."""
+    """Keep the documents that the toxicity classifier accepts.
+
+    Each row is judged by its whole text alone, so repeated rows share their fate. Null and empty texts stay.
+    """
     return drop_toxic(docs, corpus_toxicity_model(docs, read_table(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact or near copies, and one row of each id."""
+    """Keep the first document of each group of exact or near copies.
+
+    Of rows that share an id one stays. Null and wordless texts, and rows without an id, are nobody's copies.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which benchmark passages make up a twentieth, and cut such passages out of the others."""
+    """Drop the documents of which benchmark passages make up a twentieth, and cut such passages out of the others.
+
+    Rows are judged one by one on their whole texts. Those without a passage, null texts too, pass unchanged.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the domains and sources that exceed their shares. Copies were just removed, so nothing is repeated."""
+    """Thin out the domains and sources that exceed their shares. Copies were just removed, so nothing is repeated.
+
+    A null source is a source of its own, and a null language teaches the classifier nothing. Null and empty texts
+    add no tokens but are drawn like others, and repeated rows share their fate.
+    """
     return draw_mixture(docs, corpus_mixture(docs, read_table(spark, sf_dir, "labels"), max_rate=1.0))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document its ``slot`` and ``shard``, and bring the shards together."""
+    """Give every document its ``slot`` and ``shard``, and bring the shards together.
+
+    Only the id counts: rows with equal or null ids share a shard. Input columns with the two names are replaced.
+    """
     return arrange_by_shard(assign_shards(docs))
 
 
@@ -51,10 +68,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages. Each result is stored as Parquet in the shared folder until the next stage has read it.
-
-    Extra columns pass through all stages, and no documents give no rows.
-    """
+    """Apply all stages. Each result is stored as Parquet in the shared folder until the next stage has read it."""
     work = Workspace(spark, "corpus-pipeline")
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
