@@ -12,7 +12,7 @@ from riskflow.functions.times import utc_month
 from riskflow.jobs.ingest import quarantine
 from riskflow.operators.joins import broadcast_if_small
 from riskflow.operators.records import latest_statements
-from riskflow.runtime import collect_bounded, materialize
+from riskflow.runtime import collect_bounded, materialize, temporary_checkpoints
 from riskflow.sources.exports import good_records
 from riskflow.sources.versioned import VersionedTable, WriteMode, write_snapshot
 
@@ -37,6 +37,7 @@ def start_history(payments: DataFrame, history_path: str, quarantine_path: str)
     history.write(latest_statements(payments, "row_id").withColumns(stamps), version, partition_by="cohort")
 
 
+@temporary_checkpoints()
 def merge_export(lines: DataFrame, history_path: str, quarantine_path: str) -> DataFrame:
     """Upsert the export's payments into the stored history and return it, with each row's ``outcome``.
 

@@ -11,28 +11,13 @@ from riskflow.errors import TrainingDataError
 from riskflow.jobs import promotion
 from riskflow.jobs.promotion import ServingModel
 from riskflow.jobs.train import train_on_export
-from riskflow.plans.catalog import with_includes
+from riskflow.plans.catalog import sql_statements
 from riskflow.plans.training.queries import FEEDBACK_CUTOFF, retrain_and_promote_job
 from riskflow.runtime import CHECKPOINT_SETTING
 from riskflow.sources.exports import bad_lines
 from riskflow.sources.tables import read_parquet, read_table, table_path
 from tests.support import SCORABLE, duckdb_over, payments, roc_area, tuples
 
-LIVE_PAYMENTS = """
-WITH
--- include published_decisions
-,
--- include current_labels
-, scorable AS (
-    SELECT * FROM published_decisions
-    WHERE isfinite(amt) AND json_type(body, 'city_pop') LIKE '%INT'
-        AND isfinite(try_cast((body -> 'lat')::VARCHAR AS DOUBLE) + try_cast((body -> 'long')::VARCHAR AS DOUBLE))
-)
-SELECT transaction_id, is_fraud, broker_timestamp
-FROM scorable JOIN current_labels USING (transaction_id)
-QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY broker_timestamp, topic_partition, topic_offset) = 1
-"""
-
 
 def scratch_content(spark):
     shared = Path(spark.conf.get(CHECKPOINT_SETTING))
@@ -60,7 +45,7 @@ def test_training_reports_its_input_leaves_nothing_behind_and_ignores_file_split
 def test_the_feedback_job_judges_both_models_on_the_later_confirmed_payments(spark, data_dir):
     result = retrain_and_promote_job(spark, data_dir).toPandas().sort_values("transaction_id")
     with duckdb_over(data_dir) as database:
-        live = database.sql(with_includes(LIVE_PAYMENTS)).fetchall()
+        live = database.sql(sql_statements()["confirmed_live_payments"]).fetchall()
         usable = """
             SELECT count(*) FROM card_transactions WHERE is_fraud IN (0, 1) AND isfinite(amt + lat + long + city_pop)
         """
