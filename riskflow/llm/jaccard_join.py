@@ -4,11 +4,12 @@ Prefix filtering turns the similarity limit into an overlap of two shingles betw
 join is size-aware (Deng, Tao and Li, 2018): light prefixes enumerate their subsets of two shingles, heavy ones scan
 inverted lists, and the boundary between them is the one with the least estimated cost.
 
-Copies are one set, and sets with the same anchor are dealt into blocks of bounded size. Lists name blocks, and a
-proposed pair of blocks is checked as a whole in one step, so no row is ever made for a pair of documents.
+Copies are one set. Sets with the same anchor, a family, are dealt into blocks of bounded size. Lists name blocks,
+and a proposed pair of blocks is checked as a whole, so no row is ever made for a pair of documents.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,44 +31,48 @@ BLOCK_SETS_SETTING = "spark.riskflow.blockSets"
 _BLOCK_SETS = 512
 # A set with more shingles takes the room of several in its block.
 _SHINGLES_PER_PLACE = 512
+_LARGE_FAMILY_BLOCKS, _TREE_FAN_OUT = 4, 16
 # Longer prefixes are heavy whatever the costs say, which bounds the subsets of a block.
 _MAX_BOUNDARY = 128
 
 
-def jaccard_join(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of ``percent`` (51 to 100) or more.
 
-    Returns per document ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links reach) and
-    ``n_links`` (the other documents that it links with directly). Counting takes a tile for every two blocks of a
-    family of near copies; ``near_duplicate_groups`` avoids that where only the groups matter.
+    Returns per document ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links reach. A large
+    family of near copies is first connected along a tree of its blocks. The join then skips the pairs within what
+    is connected already, so such a family takes about linear time and the components are still exact.
 
     Words stand between ASCII white space, with A to Z lowered. A text of fewer than ``width`` words is one shingle;
     a null or wordless text has none and links with nothing. Texts of any length are taken whole. Rows that share
     an id are one document with the greatest of their texts, rows without an id are left out, and other columns
     are ignored. No rows give no rows.
     """
-    with Workspace(docs.sparkSession, "jaccard-join") as work:
+    with Workspace(docs.sparkSession, "near-duplicates") as work:
         join = _SetJoin(docs, width, percent, work)
-        findings = join.compare(join.sets.withColumn("group", F.lit(0)), _all_block_pairs)
-        n_links = findings.groupBy(F.col("node").alias("set_id")).agg(F.sum("n_links").alias("n_links"))
-        sets = join.grouped(findings).join(n_links, "set_id", "left")
-        with_twins = F.coalesce("n_links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1
-        return materialize(join.documents(sets, with_twins.alias("n_links")))
+        dealt, findings = join.deal(join.sets), []
+        large = dealt.where(F.col("n_blocks") >= _LARGE_FAMILY_BLOCKS)
+        if not large.isEmpty():
+            tree = large.where("part > 0").select("block", "parent_block").distinct()
+            findings.append(join.check(large, join.propose(large.where("part = 0")).union(tree)))
+            dealt = join.deal(_in_large_groups_only(join.grouped(*findings)))
+        findings.append(join.check(dealt, join.propose(dealt)))
+        return materialize(join.documents(join.grouped(*findings)))
 
 
-def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
-    """The rows of ``jaccard_join`` without ``n_links``, in about linear time for a family of near copies.
+def jaccard_join(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
+    """The rows of ``near_duplicate_groups`` with ``n_links``, the other documents that each links with directly.
 
-    A first pass checks each block against the first of its lists only. The second then checks every proposed pair
-    whose sets are not yet known to be connected, so the components are still exact.
+    To count links no pair can be skipped: every two blocks of a family of different near copies are checked.
     """
-    with Workspace(docs.sparkSession, "near-duplicates") as work:
+    with Workspace(docs.sparkSession, "jaccard-join") as work:
         join = _SetJoin(docs, width, percent, work)
-        families = work.store(join.grouped(join.compare(join.sets.withColumn("group", F.lit(0)), _pairs_with_first)))
-        known = families.select(F.col("set_id").alias("node"), F.col("group").alias("root"))
-        bridges = join.compare(families, _pairs_across_groups).select("node", "root")
-        sets = families if bridges.isEmpty() else join.grouped(known.union(bridges))
-        return materialize(join.documents(sets))
+        dealt = join.deal(join.sets)
+        findings = join.check(dealt, join.propose(dealt))
+        n_links = findings.groupBy(F.col("node").alias("set_id")).agg(F.sum("n_links").alias("n_links"))
+        sets = join.grouped(findings).join(n_links, "set_id", "left")
+        with_twins = F.coalesce("n_links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1
+        return materialize(join.documents(sets, with_twins.alias("n_links")))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
@@ -86,10 +91,10 @@ def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: i
 def choose_boundary(dealt: DataFrame) -> int:
     """The prefix length up to which enumerating subsets costs less, over all sets, than scanning lists.
 
-    Costs are list entries, written or visited. The sets of a block share theirs, and the holders of a shingle are
-    taken to fill their blocks as the set's own family does.
+    Costs are the list entries that a set meets, and the sets of a block share theirs. A subset's list is taken to
+    hold the set's own family, and the holders of a shingle to fill their blocks as that family does.
     """
-    enumerating = F.col("n_prefix") * (F.col("n_prefix") - 1) / 2
+    enumerating = F.col("n_prefix") * (F.col("n_prefix") - 1) / 2 * F.col("n_blocks")
     scanning = F.col("scan_length") / F.col("block_documents")
     savings = np.zeros(_MAX_BOUNDARY + 1)
     by_length = dealt.where(F.col("n_prefix") <= _MAX_BOUNDARY).groupBy("n_prefix")
@@ -110,35 +115,64 @@ class _SetJoin:
         twins = self._documents.where("n_prefix > 0").groupBy(*alike)
         self.sets = work.store(twins.agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies")))
 
-    def compare(self, sets: DataFrame, propose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Deal the sets into blocks, let ``propose`` pair these by their list entries, and check the pairs."""
-        dealt, percent = self._work.store(_deal(sets)), self._percent
+    def deal(self, sets: DataFrame) -> DataFrame:
+        """Split each family, by a hash of the ids, into as many blocks as it fills.
+
+        Sets that come with the same ``group`` stay among themselves. Any other block is a group of its own.
+        """
+        if "group" not in sets.columns:
+            sets = sets.withColumn("group", F.lit(None).cast("long"))
+        n_blocks = F.least(F.ceil(_filled_blocks(sets)), F.count("*"))
+        families = sets.groupBy("group", "anchor").agg(
+            n_blocks.alias("n_blocks"),
+            (F.count("*") / n_blocks).alias("block_sets"),
+            (F.sum("copies") / n_blocks).alias("block_documents"),
+        )
+        part = F.pmod(F.xxhash64("set_id"), F.col("n_blocks"))
+        block, parent = (F.xxhash64("group", "anchor", number) for number in (part, F.floor(part / _TREE_FAN_OUT)))
+        places = {"part": part, "block": block, "parent_block": parent, "group": F.coalesce("group", block)}
+        return self._work.store(attach(sets.drop("twin_key"), families, ["group", "anchor"]).withColumns(places))
+
+    def propose(self, dealt: DataFrame) -> DataFrame:
+        """The pairs of blocks that share a subset, or that a scan meets in two inverted lists."""
         boundary = choose_boundary(dealt)
 
         def enter_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return list_entries(batches, boundary)
 
+        prefix = F.slice("shared", 1, F.col("n_prefix").cast("int"))
+        entries = self._work.store(self._blocks(dealt, prefix).mapInArrow(enter_lists, ENTRIES))
+        others = entries.select("list", *(F.col(name).alias(f"other_{name}") for name in ("group", "block", "scans")))
+        # Meeting a list's groups before its blocks keeps the blocks of one group from ever being paired.
+        facing = entries.join(others.select("list", "other_group").distinct(), "list").where("other_group < group")
+        across = facing.join(others, ["list", "other_group"]).where("scans OR other_scans")
+        within = entries.where("group = block AND scans AND repeated").withColumn("other_block", F.col("block"))
+        meetings = across.unionByName(within, allowMissingColumns=True).groupBy("block", "other_block")
+        evidence = meetings.agg(F.sum("evidence").alias("evidence"))
+        return evidence.where(F.col("evidence") >= PREFIX_OVERLAP).drop("evidence")
+
+    def check(self, dealt: DataFrame, pairs: DataFrame) -> DataFrame:
+        """What ``check_tiles`` finds in the pairs of blocks. A block that many pairs need is copied in two steps."""
+        percent = self._percent
+
         def check_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return check_tiles(batches, percent)
 
-        places = dealt.select(F.col("set_id").alias("doc_id"), "copies", "group", "block")
-        members = self._documents.where("n_prefix > 0").join(broadcast_if_small(places), "doc_id")
-        prefixes = members.groupBy("group", "block").agg(_sets(F.slice("shared", 1, F.col("n_prefix").cast("int"))))
-        entries = self._work.store(prefixes.mapInArrow(enter_lists, ENTRIES))
-
-        blocks = members.groupBy("block").agg(_sets(F.col("shared")))
-        tiles = propose(entries).join(blocks.toDF("other_block", "other_sets"), "other_block")
-        across = F.when(F.col("block") != F.col("other_block"), F.col("other_sets"))
-        tiles = tiles.select("block", across.alias("other_sets")).join(blocks, "block")
-        findings = self._work.store(tiles.hint("rebalance").mapInArrow(check_pairs, FINDINGS))
-        self._work.release(entries)
-        return findings
-
-    def grouped(self, findings: DataFrame) -> DataFrame:
+        both = F.array_distinct(F.array("block", "other_block"))
+        ends = self._work.store(pairs).select(F.struct("*").alias("tile"), F.explode(both).alias("block"))
+        demand = ends.groupBy("block").agg(F.ceil(F.sqrt(F.count("*") / _TREE_FAN_OUT)).alias("n_salts"))
+        wanted = attach(ends, demand, ["block"]).withColumn("salt", F.pmod(F.xxhash64("tile"), F.col("n_salts")))
+        salts = F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1))
+        offered = self._blocks(dealt, F.col("shared")).join(demand, "block").withColumn("salt", salts)
+        tiles = wanted.join(offered, ["block", "salt"]).groupBy("tile").agg(F.collect_list("sets").alias("sides"))
+        sides = tiles.select(F.get("sides", 0).alias("sets"), F.get("sides", 1).alias("other_sets"))
+        return self._work.store(sides.mapInArrow(check_pairs, FINDINGS))
+
+    def grouped(self, *findings: DataFrame) -> DataFrame:
         """The sets, each with the smallest set that the findings connect it with as ``group``."""
-        roots = connected_components(findings.where("root < node").select("node", "root"), self._work)
-        rooted = self.sets.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-        return rooted.withColumn("group", F.coalesce("root", "set_id")).drop("root")
+        edges = reduce(lambda some, more: some.union(more), findings).where("root < node").select("node", "root")
+        roots = connected_components(edges, self._work).withColumnRenamed("node", "set_id")
+        return self.sets.join(roots, "set_id", "left").withColumn("group", F.coalesce("root", "set_id")).drop("root")
 
     def documents(self, grouped_sets: DataFrame, *more: Column) -> DataFrame:
         """Every document with the group of its set, or alone."""
@@ -148,6 +182,13 @@ class _SetJoin:
         joined = attach(keyed, grouped_sets.drop("n_shingles"), ["twin_key"])
         return joined.select("doc_id", "n_shingles", F.coalesce("group", "doc_id").alias("component_id"), *more)
 
+    def _blocks(self, dealt: DataFrame, shingles: Column) -> DataFrame:
+        """A row per block that lists its sets, each with the given part of its shared shingles."""
+        places = dealt.select(F.col("set_id").alias("doc_id"), "copies", "group", "block")
+        members = self._documents.where("n_prefix > 0").join(broadcast_if_small(places), "doc_id")
+        sets = F.collect_list(F.struct("doc_id", "n_shingles", "copies", shingles.alias("shingles")))
+        return members.groupBy("block").agg(F.first("group").alias("group"), sets.alias("sets"))
+
 
 def _one_row_per_id(docs: DataFrame) -> DataFrame:
     """Texts are shuffled for this only if a look at the ids shows a repeat."""
@@ -158,50 +199,14 @@ def _one_row_per_id(docs: DataFrame) -> DataFrame:
     return identified.groupBy("doc_id").agg(greatest).select("row.*").union(docs.where(F.isnull("doc_id")))
 
 
-def _sets(shingles: Column) -> Column:
-    return F.collect_list(F.struct("doc_id", "n_shingles", "copies", shingles.alias("shingles"))).alias("sets")
-
-
-def _deal(sets: DataFrame) -> DataFrame:
-    """Split the sets of each group and anchor, by a hash of their ids, into as many blocks as they fill."""
+def _filled_blocks(sets: DataFrame) -> Column:
+    """As an aggregate, how many blocks some sets would fill."""
     block_sets = int(sets.sparkSession.conf.get(BLOCK_SETS_SETTING, str(_BLOCK_SETS)))
-    places = F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE))
-    n_blocks = F.least(F.ceil(places / block_sets), F.count("*"))
-    families = sets.groupBy("group", "anchor").agg(
-        n_blocks.alias("n_blocks"),
-        (F.count("*") / n_blocks).alias("block_sets"),
-        (F.sum("copies") / n_blocks).alias("block_documents"),
-    )
-    block = F.xxhash64("group", "anchor", F.pmod(F.xxhash64("set_id"), F.col("n_blocks")))
-    dealt = attach(sets.drop("twin_key"), families, ["group", "anchor"])
-    return dealt.withColumns({"block": block, "group": F.col("group").cast("long")})
-
-
-def _other(entries: DataFrame) -> DataFrame:
-    return entries.select("list", *(F.col(name).alias(f"other_{name}") for name in ("group", "block", "scans")))
-
-
-def _with_enough_evidence(meetings: DataFrame) -> DataFrame:
-    """The pairs of blocks that share a subset, or that a scan met in two inverted lists."""
-    counted = meetings.where("(scans OR other_scans) AND (block != other_block OR repeated)")
-    ends = F.greatest("block", "other_block").alias("block"), F.least("block", "other_block").alias("other_block")
-    evidence = counted.groupBy(*ends).agg(F.sum("evidence").alias("evidence"))
-    return evidence.where(F.col("evidence") >= PREFIX_OVERLAP).drop("evidence")
-
-
-def _all_block_pairs(entries: DataFrame) -> DataFrame:
-    return _with_enough_evidence(entries.join(_other(entries), "list").where("other_block <= block"))
-
-
-def _pairs_with_first(entries: DataFrame) -> DataFrame:
-    """Each block with itself and with the first block of each of its lists."""
-    first = entries.groupBy("list").agg(F.min("block").alias("first_block"), F.max("scans").alias("other_scans"))
-    partners = F.explode(F.array_distinct(F.array("block", "first_block")))
-    return _with_enough_evidence(attach(entries, first, ["list"]).withColumn("other_block", partners))
+    return F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE)) / block_sets
 
 
-def _pairs_across_groups(entries: DataFrame) -> DataFrame:
-    """Pairing with a list's groups before its blocks keeps the blocks of one group from ever meeting."""
-    groups = _other(entries).select("list", "other_group").distinct()
-    facing = entries.join(groups, "list").where("other_group < group")
-    return _with_enough_evidence(facing.join(_other(entries), ["list", "other_group"]))
+def _in_large_groups_only(grouped_sets: DataFrame) -> DataFrame:
+    """Forget the groups that fill no block; their sets are cheaper to check again than to keep apart."""
+    sizes = grouped_sets.groupBy("group").agg(_filled_blocks(grouped_sets).alias("filled"))
+    sized = attach(grouped_sets, sizes.where("filled >= 1"), ["group"])
+    return sized.withColumn("group", F.when(F.isnotnull("filled"), F.col("group"))).drop("filled")

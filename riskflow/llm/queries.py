@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskflow.llm.decontamination import find_contamination
 from riskflow.llm.domains import fit_domain_classifier
-from riskflow.llm.jaccard_join import jaccard_join
+from riskflow.llm.jaccard_join import jaccard_join, near_duplicate_groups
 from riskflow.llm.main_text import with_main_text
 from riskflow.llm.mixing import MAX_RATE, Mixture, fit_mixture, tempered_source_weights, with_mixing_rates
 from riskflow.llm.sharding import assign_shards
@@ -79,7 +79,12 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies, and the number of documents that it links with."""
+    """Each document's group of exact and near copies."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same groups, and the number of documents that each document links with directly."""
     return jaccard_join(read_table(spark, data_dir, "documents"))
 
 

@@ -1,8 +1,13 @@
 """DuckDB SQL that states, by brute force, what the corpus queries with an exact result return."""
 
+import re
 from importlib.resources import files
 
+# A line of this form stands for the statement of another query.
+_INCLUDE = re.compile(r"^-- include (\w+)$", re.MULTILINE)
+
 
 def statement(query_name: str) -> str:
     """The SQL for a query, over views that are named like the tables and have distinct ids."""
-    return (files(__name__) / f"{query_name}.sql").read_text(encoding="utf-8")
+    text = (files(__name__) / f"{query_name}.sql").read_text(encoding="utf-8")
+    return _INCLUDE.sub(lambda line: statement(line[1]), text)

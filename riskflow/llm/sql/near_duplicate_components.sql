@@ -1,39 +1,4 @@
-WITH RECURSIVE texts AS (
-    SELECT doc_id,
-        regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-            '[^\x20\x09-\x0D]+'
-        ) AS words
-    FROM documents
-),
-words AS (
-    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
-),
-shingles AS (
-    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER ahead AS shingle
-    FROM words
-    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
-    QUALIFY place = 1 OR count(*) OVER ahead = 5
-),
-sizes AS (
-    SELECT doc_id, count(shingle) AS n_shingles FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
-),
-sized AS (
-    SELECT * FROM shingles JOIN sizes USING (doc_id)
-),
-links AS (
-    SELECT own.doc_id, other.doc_id AS other_id
-    FROM sized own JOIN sized other ON own.shingle = other.shingle AND own.doc_id <> other.doc_id
-    GROUP BY own.doc_id, other.doc_id, own.n_shingles, other.n_shingles
-    HAVING 100 * count(*) >= 80 * (own.n_shingles + other.n_shingles - count(*))
-),
-reached AS (
-    SELECT doc_id, doc_id AS reached_id FROM texts
-    UNION
-    SELECT links.doc_id, reached_id FROM links JOIN reached ON links.other_id = reached.doc_id
+SELECT doc_id, n_shingles, component_id
+FROM (
+-- include near_duplicate_links
 )
-SELECT doc_id,
-    n_shingles,
-    (SELECT min(reached_id) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
-FROM sizes

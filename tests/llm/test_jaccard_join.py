@@ -64,13 +64,26 @@ def test_the_boundary_between_light_and_heavy_changes_no_result(spark, corpus, m
 
 
 def test_the_boundary_follows_the_costs(spark):
-    def boundary(*sets):
-        lengths = frame(spark, "n_prefix long, scan_length long", sets)
-        return join.choose_boundary(lengths.withColumns({"block_sets": F.lit(1), "block_documents": F.lit(1)}))
+    def boundary(*sets, n_blocks=1):
+        family = {"block_sets": F.lit(1), "block_documents": F.lit(1), "n_blocks": F.lit(n_blocks)}
+        return join.choose_boundary(frame(spark, "n_prefix long, scan_length long", sets).withColumns(family))
 
     assert boundary((3, 3000), (10, 20), (40, 80)) == 3
     assert boundary((3, 3000), (10, 20), (40, 8000), (500, 10**9)) == 40
-    assert boundary((10, 20)) == boundary() == 0
+    assert boundary((10, 20)) == boundary((40, 8000), n_blocks=200) == boundary() == 0
+
+
+def test_a_large_family_takes_a_few_checks_per_block(spark, configure, monkeypatch):
+    def counting_check(self, dealt, pairs):
+        n_pairs.append(pairs.count())
+        return check(self, dealt, pairs)
+
+    n_pairs, check = [], join._SetJoin.check
+    monkeypatch.setattr(join._SetJoin, "check", counting_check)
+    configure(join.BLOCK_SETS_SETTING, 20)
+    family = [(n, edited(prose("large", 400), n, 4)) for n in range(2000)]
+    assert set(tuples(join.near_duplicate_groups(documents(spark, family)), "component_id")) == {(0,)}
+    assert sum(n_pairs) < 6 * len(family) / 20
 
 
 def test_a_similarity_of_exactly_the_limit_links_also_for_very_long_texts(spark):

@@ -15,7 +15,14 @@ from tests.support import assert_same_rows, tuples
 
 
 @pytest.mark.parametrize(
-    "name", ["substring_dedup", "benchmark_contamination", "near_duplicate_components", "warc_round_trip"]
+    "name",
+    [
+        "substring_dedup",
+        "benchmark_contamination",
+        "near_duplicate_components",
+        "near_duplicate_links",
+        "warc_round_trip",
+    ],
 )
 def test_a_query_matches_its_sql(spark, data_dir, name):
     with corpus_database(data_dir) as database:
