@@ -1,8 +1,8 @@
 """Grouping one small record per word of a corpus without paying for one Spark row per word.
 
 A task turns its texts into records a slab at a time, and sends all records of a slab that are bound for the same
-bucket as one binary row, a packet. Spark groups the packets, and NumPy handles one bucket at a time. Slabs and
-buckets have a fixed size, so only their number grows with the corpus.
+bucket as one binary row, a packet. Spark groups the packets, and NumPy handles one bucket at a time. A slab or
+bucket stands for 4 MiB of text, and for 25 MB in a corpus of 100 TB.
 
 Records are a matrix of 64-bit integers with a row per field.
 """
@@ -15,7 +15,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.llm.arrays import mix, runs
@@ -27,8 +27,10 @@ FAN_OUT_BITS_SETTING = "spark.riskflow.fanOutBits"
 
 _SLAB_BYTES = 4 << 20
 _FAN_OUT_BITS = 12
+_MOST_TASKS_PER_SLAB = 32
 _BYTES_PER_TEXT = 16
-_PACKETS = "address long, packet binary"
+_BYTES_PER_WORD = 6
+_PACKETS = "address int, packet binary"
 
 Records = np.ndarray
 
@@ -54,15 +56,21 @@ class Buckets:
     bits: int
     fan_out_bits: int
     slab_bytes: int
+    n_tasks: int
 
     @classmethod
     def for_texts(cls, docs: DataFrame, route: Callable[[Records], np.ndarray]) -> "Buckets":
-        """About as many buckets as the texts make slabs, and enough to keep the cluster busy."""
+        """About as many buckets as the texts make slabs, and enough to keep the cluster busy.
+
+        In a huge corpus slabs grow until they are no more than each has words, so that a key which every slab
+        sends at most doubles its bucket.
+        """
         spark = docs.sparkSession
-        slab_bytes = _setting(spark, SLAB_BYTES_SETTING, _SLAB_BYTES)
-        total_bytes = docs.agg(F.sum(F.length(utf8("text")) + _BYTES_PER_TEXT)).first()[0] or 0
-        bits = math.ceil(math.log2(max(total_bytes / slab_bytes, task_slots(spark), 2)))
-        return cls(route, bits, _setting(spark, FAN_OUT_BITS_SETTING, _FAN_OUT_BITS), slab_bytes)
+        total_bytes = docs.agg(F.sum(F.length(utf8("text")) + _BYTES_PER_TEXT)).first()[0] or 1
+        slab_bytes = _setting(spark, SLAB_BYTES_SETTING, max(_SLAB_BYTES, math.isqrt(total_bytes * _BYTES_PER_WORD)))
+        n_tasks = min(task_slots(spark), math.ceil(_MOST_TASKS_PER_SLAB * total_bytes / slab_bytes))
+        bits = math.ceil(math.log2(max(total_bytes / slab_bytes, n_tasks, 2)))
+        return cls(route, bits, _setting(spark, FAN_OUT_BITS_SETTING, _FAN_OUT_BITS), slab_bytes, n_tasks)
 
     def scatter(self, docs: DataFrame, records_of: Callable[[Slab], Records]) -> DataFrame:
         """The packets of all documents that have an id. Sorting makes a retried task cut the same slabs."""
@@ -82,7 +90,7 @@ class Buckets:
         def relay_bucket(address: tuple[pa.Scalar, ...], bucket: pa.Table) -> pa.Table:
             return to._pack(answer(_unpack(bucket)), address[0].as_py())
 
-        return self._delivered(packets).groupBy("address").applyInArrow(relay_bucket, _PACKETS)
+        return self._delivered(packets).applyInArrow(relay_bucket, _PACKETS)
 
     def gather(self, packets: DataFrame, rows_of: Callable[[Records], pa.Table], schema: str) -> DataFrame:
         """Turn the records of each bucket into rows."""
@@ -90,16 +98,18 @@ class Buckets:
         def gather_bucket(bucket: pa.Table) -> pa.Table:
             return rows_of(_unpack(bucket))
 
-        return self._delivered(packets).groupBy("address").applyInArrow(gather_bucket, schema)
+        return self._delivered(packets).applyInArrow(gather_bucket, schema)
 
-    def _delivered(self, packets: DataFrame, hop: int = 1) -> DataFrame:
+    def _delivered(self, packets: DataFrame, hop: int = 1) -> GroupedData:
+        """The packets by bucket. Addresses are dealt out in turn, since hashing so few would load tasks unevenly."""
+        by_address = packets.repartitionById(self.n_tasks, "address").groupBy("address")
         if hop * self.fan_out_bits >= self.bits:
-            return packets
+            return by_address
 
         def forward(address: tuple[pa.Scalar, ...], met: pa.Table) -> pa.Table:
             return self._pack(_unpack(met), address[0].as_py(), hop)
 
-        return self._delivered(packets.groupBy("address").applyInArrow(forward, _PACKETS), hop + 1)
+        return self._delivered(by_address.applyInArrow(forward, _PACKETS), hop + 1)
 
     def _pack(self, records: Records, address: int, hop: int = 0) -> pa.Table:
         settled_now = ((1 << self.fan_out_bits) - 1) << (hop * self.fan_out_bits)
@@ -108,7 +118,8 @@ class Buckets:
         order = np.argsort(addresses, kind="stable")
         starts, lengths = runs(addresses[order])
         packets = [_encode(records.take(order[at : at + length], axis=1)) for at, length in zip(starts, lengths)]
-        return pa.table({"address": addresses[order[starts]], "packet": pa.array(packets, pa.binary())})
+        columns = pa.array(addresses[order[starts]], pa.int32()), pa.array(packets, pa.binary())
+        return pa.table(columns, names=["address", "packet"])
 
 
 def as_records(*fields: np.ndarray | int) -> Records:
