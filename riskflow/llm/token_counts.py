@@ -3,6 +3,9 @@
 The distinct pre-tokens of a batch lie one after the other in a ragged array of symbols. In each step every
 sequence merges all occurrences of its own lowest-ranked pair, all sequences at the same time. A sequence without a
 known pair leaves the array, and its surviving symbols are its tokens.
+
+A sequence takes a step for every different merge in it. It is therefore first cut between all bytes that no merge
+joins, which changes no count and turns most very long words into many short ones.
 """
 
 import json
@@ -37,6 +40,9 @@ class BytePairCounter:
         self._merged = np.array([ids[left + right] for left, right in merges], np.int32)
         self._byte_symbols = np.array([ids[character] for character in _byte_characters()], np.int32)
         self._byte_pair_ranks = self._ranks(np.repeat(self._byte_symbols, 256), np.tile(self._byte_symbols, 256))
+        byte_of = {character: byte for byte, character in enumerate(_byte_characters())}
+        self._joinable = np.zeros(1 << 16, bool)
+        self._joinable[[byte_of[left[-1]] << 8 | byte_of[right[0]] for left, right in merges]] = True
         special = sorted((token["content"] for token in description["added_tokens"]), key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, special)) or "(?!)")
         self._pre_tokenizer = PreTokenizer()
@@ -56,10 +62,17 @@ class BytePairCounter:
 
     def surviving_symbols(self, data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Merge consecutive byte sequences of the given lengths, none empty, to the end, and count what is left."""
+        ends_piece = ~self._joinable[_byte_pairs(data)]
+        ends_piece[np.cumsum(lengths) - 1] = True
+        piece_ends = np.flatnonzero(ends_piece) + 1
+        symbols_before = offsets_of(self._merge(data, np.diff(piece_ends, prepend=0)))
+        return np.diff(symbols_before[np.searchsorted(piece_ends, offsets_of(lengths), side="right")])
+
+    def _merge(self, data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         survivors, unfinished = lengths.copy(), np.arange(len(lengths))
         symbols = self._byte_symbols[data]
         # The rank of the pair that starts at each symbol.
-        ranks = self._byte_pair_ranks[data.astype(np.int64) << 8 | np.roll(data, -1)]
+        ranks = self._byte_pair_ranks[_byte_pairs(data)]
         ranks[np.cumsum(lengths) - 1] = _NO_MERGE
         while len(unfinished):
             starts = offsets_of(lengths)
@@ -102,6 +115,10 @@ def with_token_counts(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
     return with_text_results(docs, count_tokens, "n_bytes long, n_tokens long")
 
 
+def _byte_pairs(data: np.ndarray) -> np.ndarray:
+    return data.astype(np.int64) << 8 | np.roll(data, -1)
+
+
 def _without_overlaps(positions: np.ndarray) -> np.ndarray:
     """In a run of equal symbols each pair overlaps the next, and only every other one merges, from the left."""
     _, lengths = runs(positions - np.arange(len(positions)))

@@ -2,6 +2,7 @@
 
 import os
 import random
+import string
 
 import pytest
 from hypothesis import given, settings
@@ -29,6 +30,12 @@ def test_any_texts_count_as_in_the_library(texts):
     assert COUNTER.count(texts).tolist() == library_counts(texts)
 
 
+@pytest.mark.parametrize("letters", [string.ascii_letters, "ACGT", "абвгдеёжзик", "的一是不了人我在有他这", "0123456789"])
+def test_a_very_long_word_counts_as_in_the_library(letters):
+    texts = ["a", "".join(random.Random(letters).choices(letters, k=100_000)), "b"]
+    assert COUNTER.count(texts).tolist() == library_counts(texts)
+
+
 def test_odd_and_very_long_texts(spark):
     one_word = "".join(random.Random(1).choices("etaoinshr", k=20_000))
     texts = [*ODD_TEXTS, one_word, " " * 30_001, "=" * 30_001, prose("long", 250_000), "x"]
