@@ -1,17 +1,19 @@
-"""Finding and removing passages of benchmark items in training text, in one scan and without a shuffle."""
+"""Finding and removing passages of benchmark items in training text, without a shuffle."""
 
 import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.llm.arrays import HashFilter, runs
-from riskflow.llm.batches import SPANS, utf8, with_text_results
+from riskflow.llm.batches import SPANS, unused_name, utf8, with_text_results
 from riskflow.llm.suffix_automaton import SuffixAutomaton
+from riskflow.llm.window_filter import WindowFilter
 from riskflow.llm.words import ALPHANUMERIC_LOWERED, Words, cut_out, merge_spans
 from riskflow.runtime import materialize
+from riskflow.sources.workspace import Workspace
 
 WINDOW_WORDS = 13
 MAX_COVERAGE_PERCENT = 5
@@ -42,19 +44,19 @@ def find_contamination(
     other, so repeats and null ids make no difference. An item without an id hits words but is not listed, and a
     repeated item counts once. No documents give no rows, and no items give no hits.
 
-    An automaton takes about ``automaton_bytes`` of item text. A larger benchmark is dealt over several, each of
-    which costs a pass over the documents; the result is the same.
+    An automaton takes about ``automaton_bytes`` of item text, and a larger benchmark is dealt over several. However
+    many they are, the corpus is then scanned twice, and only the documents that a filter of all windows suspects
+    go through the automata. The result is the same.
     """
     items = benchmark.select(F.col("item_id").cast("string"), utf8("text").alias("text")).distinct()
     total_bytes = items.agg(F.sum(F.length("text") + _BYTES_PER_ITEM)).first()[0] or 1
     n_parts = math.ceil(total_bytes / automaton_bytes)
-    nothing = {"spans": F.array().cast(SPANS), "items": F.array().cast("array<string>"), "longest_match": F.lit(0)}
-    found = docs.withColumns(nothing)
-    for part in range(n_parts):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part).collect()
-        matcher = _Matcher([row["item_id"] for row in own], [bytes(row["text"]) for row in own], window)
-        found = materialize(found.drop("clean_text")) if part else found
-        found = with_text_results(found, matcher.add_findings, _FINDINGS, more=list(nothing))
+    found = docs.withColumns(_no_findings())
+    if n_parts == 1:
+        found = _add_findings(found, items, window)
+    else:
+        parts = [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part) for part in range(n_parts)]
+        found = _add_findings_by_parts(found, parts, window, total_bytes)
 
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["first"])
     contaminated = (n_hit > 0) & (100 * n_hit >= max_coverage_percent * F.col("n_words"))
@@ -76,6 +78,38 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, **limits: int) -> DataF
     return found.where(~F.col("contaminated")).select(cleaned.alias("row")).select("row.*")
 
 
+def _no_findings() -> dict[str, Column]:
+    return {"spans": F.array().cast(SPANS), "items": F.array().cast("array<string>"), "longest_match": F.lit(0)}
+
+
+def _add_findings(found: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """Add what the automaton of some items finds to the findings that the rows already have."""
+    matcher = _Matcher(*items.toArrow().to_pydict().values(), window)
+    return with_text_results(found, matcher.add_findings, _FINDINGS, more=list(_no_findings()))
+
+
+def _add_findings_by_parts(found: DataFrame, parts: Sequence[DataFrame], window: int, total_bytes: int) -> DataFrame:
+    """Take the suspect rows through one automaton after the other; the rest of the corpus is never stored."""
+    windows = WindowFilter(window, total_bytes)
+    for items in parts:
+        windows.add(items.toArrow()["text"].to_pylist())
+    shared_windows = found.sparkSession.sparkContext.broadcast(windows)
+
+    def screen_texts(texts: list[bytes]) -> Sequence:
+        words = Words(texts, ALPHANUMERIC_LOWERED)
+        return words.counts, shared_windows.value.suspects(words)
+
+    flag = unused_name(found, "is_suspect")
+    screened = with_text_results(found, screen_texts, f"n_words long, {flag} boolean")
+    with Workspace(found.sparkSession, "benchmark-suspects") as work:
+        suspects = work.store(screened.where(flag).drop(flag))
+        for items in parts[:-1]:
+            previous, suspects = suspects, work.store(_add_findings(suspects, items, window).drop("clean_text"))
+            work.release(previous)
+        suspects = materialize(_add_findings(suspects, parts[-1], window))
+    return screened.where(~F.col(flag)).drop(flag).withColumn("clean_text", utf8("text")).unionByName(suspects)
+
+
 class _Matcher:
     """The automaton of some items, and a filter that spares it the stretches of text in which no window can lie."""
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from riskflow.llm.decontamination import decontaminate, find_contamination
 from riskflow.llm.suffix_automaton import SuffixAutomaton
+from riskflow.llm.window_filter import WindowFilter
+from riskflow.llm.words import ALPHANUMERIC_LOWERED, Words
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import frame, tuples
 
@@ -38,6 +40,24 @@ def test_the_automaton_finds_all_windows_and_the_longest_matches(item_words, wor
         assert longest == max(matches)
 
 
+@settings(deadline=None, database=None, max_examples=200)
+@given(st.lists(WORDS, max_size=5), st.lists(WORDS, max_size=4), st.integers(1, 5), st.sampled_from([1, 1000]))
+def test_the_filter_misses_no_window_however_full_it_is(item_words, text_words, window, n_bytes):
+    windows = WindowFilter(window, n_bytes)
+    windows.add([b" ".join(words) for words in item_words])
+    suspects = windows.suspects(Words([b" ".join(words) for words in text_words], ALPHANUMERIC_LOWERED))
+    for words, is_suspect in zip(text_words, suspects, strict=True):
+        assert is_suspect or not list(occurrences(words, enumerate(item_words), window))
+
+
+def test_the_filter_clears_texts_that_share_less_than_a_window():
+    items = [prose(number, 5 + number % 40).encode() for number in range(500)]
+    windows = WindowFilter(13, sum(map(len, items)))
+    windows.add(items)
+    texts = [b" ".join(item.split()[:13][:-1]) + b" and " + prose(item, 200).encode() for item in items]
+    assert windows.suspects(Words(texts, ALPHANUMERIC_LOWERED)).mean() < 0.01
+
+
 @pytest.mark.parametrize("automaton_bytes", [1 << 20, 300])
 def test_hits_are_exact_with_one_automaton_or_several(spark, automaton_bytes):
     def split(text):
@@ -79,6 +99,16 @@ def test_covered_documents_go_and_spans_are_cut_from_the_others(spark):
     assert tuples(kept, "doc_id", "text", "n_chars") == expected
 
 
+def test_several_automata_give_the_very_rows_of_one(spark):
+    items = benchmark(spark, [(number, prose(number, 20)) for number in range(4)])
+    texts = [*ODD_TEXTS, f"{prose(0, 20)}, {prose(3, 15)}. {prose('own', 900)} {prose(1, 13)}"]
+    docs = documents(spark, enumerate(texts), "is_suspect", "n_words").withColumn("nothing", F.lit(None))
+    whole, dealt = (find_contamination(docs, items, automaton_bytes=size) for size in (1 << 20, 200))
+    assert dealt.dtypes == whole.dtypes
+    assert dealt.orderBy("doc_id").collect() == whole.orderBy("doc_id").collect()
+    assert find_contamination(documents(spark, []), items, automaton_bytes=300).collect() == []
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []
     untouched = find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, []))
