@@ -6,6 +6,7 @@ kept, together with those siblings that also look like content.
 """
 
 import re
+from collections import Counter
 from collections.abc import Container, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
@@ -19,21 +20,32 @@ from riskflow.llm.html_tree import BLOCKS, HEADINGS, PARAGRAPHS, Page, read_page
 _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form header menu nav object select svg template video".split()
 )
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert announcement banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright crumbs dialog disclaimer discussion foot "
-    "footer gdpr header login masthead menu modal nav navbar navigation newsletter notice notification pager "
-    "pagination popup promo recommended related replies reply search share sharing side sidebar signup social "
-    "sponsor sponsored subscribe toolbar topbar widget".split()
+_COMMENT_WORDS = frozenset("comment commentlist comments discussion replies reply".split())
+_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
+    "ad ads adsbygoogle advert advertisement advertising adverts alert announcement banner breadcrumb breadcrumbs "
+    "complementary consent contentinfo cookie cookies copyright crumbs dialog disclaimer foot footer gdpr header "
+    "login masthead menu modal nav navbar navigation newsletter notice notification pager pagination popup promo "
+    "recommended related search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
+    "widget".split()
 )
 _CONTENT_TAGS = frozenset({"article", "main"})
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
+# Headings that open reader comments or teasers, and the label of an advert.
+_FURNITURE_HEADING = re.compile(
+    r"(?:(?:\d+|no|reader|user) )?(?:comments?|comentarios|commentaires|kommentare)|\d+ (?:replies|responses)"
+    r"|leave a (?:comment|reply)|related (?:articles|posts|stories)"
+)
+_ADVERT_LABEL = "advertisement"
 
 _CONTAINERS = BLOCKS - PARAGRAPHS
+_RUNNING_TEXT = PARAGRAPHS | frozenset("blockquote dl figure ol table ul".split())
+_WHOLE_PAGE = ("html", "body")
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+# Names such as "has-sidebar" and "tag-social" tell an element's state or subject, not its purpose.
+_STATE_NAME = re.compile(r"(?<![\w-])(?:(?:category|has|no|tag|with|without)-[\w-]++|comments-open)")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _QUOTED = re.compile(r"""\"[^"]*"|'[^']*'""")
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_HIDING = re.compile(r"""display\s*:\s*none|visibility\s*:\s*hidden|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
 _COMMAS = ",،、，"
 
 _SHARE_BY_LEVEL = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -63,7 +75,8 @@ def main_text(markup: str) -> str:
     page = read_page(markup)
     tree = _ScoredTree(page)
     kept = tree.kept_elements()
-    return "\n".join(text for _, text in _blocks([piece for piece in tree.pieces if kept[piece[0]]]))
+    blocks = _blocks([piece for piece in tree.pieces if kept[piece[0]]])
+    return "\n".join(text for _, text in blocks if text.lower() != _ADVERT_LABEL)
 
 
 def _blocks(pieces: Sequence[tuple[int, int, str]]) -> Iterator[tuple[int, str]]:
@@ -74,6 +87,34 @@ def _blocks(pieces: Sequence[tuple[int, int, str]]) -> Iterator[tuple[int, str]]
             yield elements[0], text
 
 
+def _announced_furniture(page: Page) -> list[bool]:
+    """Headings such as "12 comments", and their siblings up to the next heading of the same or a higher rank."""
+    headings = [0] * len(page.tags)
+    for element, (tag, parent) in enumerate(zip(page.tags, page.parents)):
+        headings[element] = element if tag in HEADINGS and tag != "h1" else headings[parent]
+    titled = _blocks([(headings[element], block, text) for element, block, text in page.pieces if headings[element]])
+    announcing = {heading for heading, text in titled if _FURNITURE_HEADING.fullmatch(_without_count(text))}
+    flags, open_ranks = [False] * len(page.tags), {}
+    for element in range(min(announcing, default=len(flags)), len(flags)):
+        tag, parent = page.tags[element], page.parents[element]
+        if element in announcing:
+            open_ranks.setdefault(parent, tag)
+        elif tag in HEADINGS and tag <= open_ranks.get(parent, ""):
+            del open_ranks[parent]
+        flags[element] = parent in open_ranks
+    return flags
+
+
+def _opened_by_title(page: Page, in_title: list[bool]) -> set[int]:
+    """The elements within the page whose first text is a title."""
+    opened: dict[int, bool] = {}
+    for element, _, text in page.pieces:
+        ancestor = element
+        while ancestor not in opened and not text.isspace():
+            opened[ancestor], ancestor = in_title[element], page.parents[ancestor]
+    return {element for element, by_title in opened.items() if by_title and page.tags[element] not in _WHOLE_PAGE}
+
+
 class _ScoredTree:
     """A page without its marked furniture. All lists have one value per element."""
 
@@ -93,7 +134,8 @@ class _ScoredTree:
         self.pieces = [piece for piece in page.pieces if not is_furniture[piece[0]]]
 
         self._n_chars = self._text_lengths(self.pieces)
-        self._title_chars = self._lengths_within([tag == "h1" for tag in page.tags])
+        in_title = self._inherited([tag == "h1" for tag in page.tags])
+        self._title_chars, self._under_title = self._lengths_within(in_title), _opened_by_title(page, in_title)
         is_link = [tag == "a" and "href" in own.lower() for tag, own in zip(page.tags, page.attributes)]
         n_linked = self._lengths_within(is_link)
         self._link_density = [linked / (n_chars or 1) for linked, n_chars in zip(n_linked, self._n_chars)]
@@ -111,20 +153,30 @@ class _ScoredTree:
         return kept
 
     def _furniture(self, page: Page) -> list[bool]:
-        """Marks count for nothing on what wraps the article. Of an article's own header, only the title stays."""
+        """Marks count for nothing on what wraps the article. Of an article's own header, only the title stays.
+
+        An article within one that has a title and paragraphs of its own is a reader's comment.
+        """
         n_chars = self._text_lengths(page.pieces)
         n_titles = self._summed([tag == "h1" for tag in page.tags])
         n_paragraphs = self._summed([tag == "p" for tag in page.tags])
         is_story = [all(own) for own in zip(self._is_content, n_titles, n_paragraphs)]
         holds_main = self._summed([tag == "main" for tag in page.tags])
         n_stories, in_story = self._summed(is_story), self._inherited([tag in _CONTENT_TAGS for tag in page.tags])
+        n_headings, is_announced = self._summed([tag in HEADINGS for tag in page.tags]), _announced_furniture(page)
+        articles = self._innermost({"article"})
+        n_own = Counter(article for tag, article in zip(page.tags, articles) if tag == "p" and article)
         flags, frames_title = [False] * len(page.tags), set()
-        for element in (element for element in self._elements if page.tags[element] not in ("html", "body")):
-            tag, parent = page.tags[element], page.parents[element]
+        for element in (element for element in self._elements if page.tags[element] not in _WHOLE_PAGE):
+            tag, parent, names = page.tags[element], page.parents[element], self._names[element]
+            is_comment = tag == "article" and is_story[articles[parent]] and n_own[articles[parent]] > 1
+            is_marked = tag in _FURNITURE_TAGS or names & _FURNITURE_WORDS or is_announced[element]
             if _is_hidden(page.attributes[element]):
                 flags[element] = True
-            elif tag in _FURNITURE_TAGS or self._names[element] & _FURNITURE_WORDS or parent in frames_title:
-                is_bulk = n_titles[element] and n_paragraphs[element] > 1 and 2 * n_chars[element] > n_chars[0]
+            elif is_marked or is_comment or parent in frames_title:
+                may_wrap = (tag == "form" or names & _CONTENT_WORDS) and not names & _COMMENT_WORDS
+                has_title = n_titles[element] if n_titles[0] else may_wrap and n_headings[element]
+                is_bulk = has_title and n_paragraphs[element] > 1 and 2 * n_chars[element] > n_chars[0]
                 holds_story = n_stories[element] > (is_story[element] and tag != "article")
                 if is_bulk or holds_story or holds_main[element] or tag == "h1":
                     continue
@@ -190,7 +242,12 @@ class _ScoredTree:
         tag, names = self._tags[sibling], self._names[sibling]
         if self._link_density[sibling] > _PROSE_LINK_DENSITY and not is_strong:
             return False
-        if (tag, names) == (self._tags[best], self._names[best]) and (is_strong or names & _CONTENT_WORDS):
+        # Cells stand side by side as columns of a layout, so one never continues another.
+        is_alike = (tag, names) == (self._tags[best], self._names[best]) and tag != "td"
+        shares_title = self._parents[best] in self._under_title and not self._title_chars[best]
+        if shares_title and (tag in _RUNNING_TEXT or is_alike and tag == "section"):
+            return True
+        if is_alike and (is_strong or names & _CONTENT_WORDS):
             return sibling > best or not self._title_chars[best]
         is_paragraph = tag in HEADINGS or tag in PARAGRAPHS and self._n_chars[sibling] > _SIBLING_PARAGRAPH_CHARS
         in_content = self._is_content[self._parents[best]]
@@ -232,9 +289,14 @@ class _ScoredTree:
 
 
 def _name_words(attributes: str) -> frozenset[str]:
-    return frozenset(word.lower() for value in _NAMES.findall(attributes) for word in _NAME_WORD.findall(value))
+    names = _STATE_NAME.sub("", " ".join(_NAMES.findall(attributes)))
+    return frozenset(word.lower() for word in _NAME_WORD.findall(names))
+
+
+def _without_count(heading: str) -> str:
+    return heading.lower().rstrip("0123456789(): ")
 
 
 def _is_hidden(attributes: str) -> bool:
     names = _QUOTED.sub("", attributes).lower().split()
-    return "hidden" in names or "hidden=" in names or bool(_HIDDEN_STYLE.search(attributes))
+    return "hidden" in names or "hidden=" in names or bool(_HIDING.search(attributes))

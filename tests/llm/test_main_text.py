@@ -35,6 +35,11 @@ LINKS = "".join(f'<li><a href="/{n}">A long link to story {n}, with commas, and
         f'<body class="has-sidebar"><form><div class="with-sidebar"><main>{BODY}</main></div></form>',
         f'<DIV title="a > b">{BODY}<p hidden>x<p style="display: none">y</p><!-- <p>z --></DIV><script>"<p>s"',
         f'<div role="dialog">{BODY * 2}</div><div class="cookie_notice">{BODY}</div></span></div><div>{BODY}',
+        f'<div class="layout has-sidebar"><div class="c1">{BODY}</div><div class="sidebar"><p>{ONE}</div></div>',
+        f'<article class="post tag-social category-search comments-open">{BODY}</article>',
+        f'<article><p>{ONE}<div>Advertisement</div><ins class="adsbygoogle">Buy</ins><p>{TWO}<p aria-hidden="true">x',
+        f"<div>{BODY}</div><div><h3><b>12</b> comments</h3>{BODY * 4}</div>",
+        f"<div><p>{ONE}<h3>Related stories</h3><h4>Elsewhere</h4><p>{ONE}<h2></h2><p>{TWO}</div>",
     ],
 )
 def test_only_the_article_stays(markup):
@@ -52,6 +57,14 @@ def test_only_the_article_stays(markup):
         f'<div class="has-sidebar"><div id="story"><h1>Title</h1>{BODY}</div></div><footer>{BODY * 9}</footer>',
         f'<div>Home, news, sport</div><h1>Title</h1><div id="content">{BODY}</div><div>{ONE}</div>',
         f"<div>Menu</div><h1>Title</h1><div>{BODY}</div><div>All rights reserved</div>",
+        f'<h1>Title</h1><div class="entry-content no-ads">{BODY}</div><p>All rights reserved',
+        f"<article><h1>Title</h1>{BODY}<section>{f'<article>{BODY}</article>' * 3}</section></article>",
+        f"<article><h1>Title</h1><article>{BODY}</article></article>",
+        f"<div><h1>Title</h1>{BODY}<h3>Comments (6)</h3>{REMARKS}</div>",
+        f"<form><div><a href=/>Home</a></div><div><h2>Title</h2>{BODY}</div></form>",
+        f'<div id="content-sidebar-wrap"><div id="content"><h2>Title</h2>{BODY}</div><div id="sidebar">{BODY}</div>',
+        f'<div class="post"><h2>Title</h2>{BODY}</div><div class="post-comments"><h2>Your say</h2>{BODY * 4}</div>',
+        f"<table><tr><td><a href=/>Home</a><td><h1>Title</h1>{BODY}<td><p>{ONE}</table>",
     ],
 )
 def test_the_title_stays_and_shows_where_the_article_is(markup):
@@ -69,6 +82,16 @@ def test_all_blocks_of_an_article_stay_in_order():
     assert main_text(markup) == "\n".join(blocks)
 
 
+def test_short_parts_under_the_title_stay_beside_a_much_longer_one():
+    sections = f"<section><h2>a</h2><p>Short.</section><section>{BODY * 4}</section><section><p>Bye.</section>"
+    assert main_text(f"<div><h1>Title</h1>{sections}</div><div>Imprint</div>") == "\n".join(
+        ["Title", "a", "Short.", *[TEXT] * 4, "Bye."]
+    )
+    assert main_text(f"<div><h1>Title</h1><ul><li>a<li>b</ul><div>{BODY * 4}</div><p>End.</div><p>Top") == "\n".join(
+        ["Title", "a", "b", *[TEXT] * 4, "End."]
+    )
+
+
 def test_commas_and_link_density_decide_between_unmarked_containers():
     plain, linked = "word " * 30, f'<a href="/">{"word, " * 200}</a>'
     assert main_text(f"<div>{plain}</div><div>{'a, ' * 40}</div><div>{linked}</div>") == ("a, " * 40).strip()

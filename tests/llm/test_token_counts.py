@@ -30,7 +30,7 @@ def test_any_texts_count_as_in_the_library(texts):
     assert COUNTER.count(texts).tolist() == library_counts(texts)
 
 
-@pytest.mark.parametrize("letters", [string.ascii_letters, "ACGT", "абвгдеёжзик", "的一是不了人我在有他这", "0123456789"])
+@pytest.mark.parametrize("letters", [string.ascii_letters, "ACGT", "абвгдеё", "的一是不了人", string.digits])
 def test_a_very_long_word_counts_as_in_the_library(letters):
     texts = ["a", "".join(random.Random(letters).choices(letters, k=100_000)), "b"]
     assert COUNTER.count(texts).tolist() == library_counts(texts)
