@@ -17,10 +17,10 @@ from riskflow.models.tuning import grid_search
 from riskflow.operators.confusion import fraud_metrics, matrix_rows, overall_metrics
 from riskflow.operators.preparation import ClassCounts, drop_identifying_columns, with_random_split
 from riskflow.operators.profiling import training_profile
-from riskflow.runtime import materialize, small_table, temporary_checkpoints
+from riskflow.runtime import materialize, side_by_side, small_table, temporary_checkpoints
 from riskflow.schemas import TRAINING_COLUMNS, Schema
 from riskflow.sources.exports import RECORD, good_records, read_export
-from riskflow.sources.versioned import write_snapshot
+from riskflow.sources.versioned import VersionedFolder, write_snapshot
 
 log = logging.getLogger(__name__)
 
@@ -80,11 +80,16 @@ def train_model(payments: DataFrame, model_path: str, report_path: str) -> DataF
     rows = with_random_split(training_rows(drop_identifying_columns(records)))
     search = grid_search(part(rows, "train"), fraud_weight)
     search.counts.require_fraud()
-    write_snapshot(search.report(spark), f"{report_path}/size_search")
-    write_snapshot(sample_predictions(search.model, part(rows, "test")), f"{report_path}/sample_predictions")
-    test = evaluate(search.model, part(rows, "test"))
+    model, test_rows = search.model, part(rows, "test")
+    with VersionedFolder(spark, model_path).publish() as version:
+        steps = [
+            lambda: evaluate(model, test_rows),
+            lambda: model.store(version, verify_on=test_rows),
+            lambda: write_snapshot(search.report(spark), f"{report_path}/size_search"),
+            lambda: write_snapshot(sample_predictions(model, test_rows), f"{report_path}/sample_predictions"),
+        ]
+        test, *_ = side_by_side(spark, steps)
     log.info("test quality: %s", test)
-    search.model.save(spark, model_path, verify_on=part(rows, "test"))
 
     split_sizes = search.row_count + test.row_count, search.row_count, test.row_count
     summary = small_table(spark, [(record_count, *counts, fraud_weight, *split_sizes, *search.best, *test)], _SUMMARY)

@@ -4,11 +4,13 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from riskflow.errors import MissingInputError, TooLargeError
@@ -80,6 +82,16 @@ def temporary_checkpoints() -> Iterator[None]:
             checkpoints.cleanCheckpoint(stored.context(), stored.id())
 
 
+def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], object]], at_once: int | None = None) -> list:
+    """The results of independent steps whose Spark jobs share the cluster. A failure is raised once all have ended.
+
+    The steps keep the caller's job group, and their checkpoints belong to the caller's ``temporary_checkpoints``.
+    """
+    with ThreadPoolExecutor(at_once) as threads:
+        pending = [threads.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in pending]
+
+
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
     """All rows of a small result; fails instead of cutting it short or exhausting memory."""
     collected = rows.limit(max_rows + 1).collect()

@@ -12,6 +12,7 @@ from riskflow.runtime import (
     materialize,
     scratch_folder,
     shared_folder,
+    side_by_side,
     small_table,
     temporary_checkpoints,
 )
@@ -109,6 +110,20 @@ def test_a_workspace_and_temporary_checkpoints_remove_their_own_data_even_on_fai
     assert set(shared.glob("*")) | set(shared.glob("*/rdd-*")) == before and lasting.count() == 3
 
 
+def test_steps_side_by_side_keep_their_order_and_leave_no_checkpoints_even_if_one_fails(spark):
+    def count_kept_rows():
+        return materialize(spark.range(3)).count()
+
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
+    before = set(shared.glob("*/rdd-*"))
+    with temporary_checkpoints():
+        assert side_by_side(spark, [count_kept_rows, lambda: "quick"]) == [3, "quick"]
+        with pytest.raises(ZeroDivisionError):
+            side_by_side(spark, [lambda: 1 / 0, count_kept_rows])
+        assert len(set(shared.glob("*/rdd-*")) - before) == 2
+    assert set(shared.glob("*/rdd-*")) == before
+
+
 def test_a_given_path_is_never_discarded(spark, tmp_path):
     Files(spark, str(tmp_path)).discard(str(tmp_path))
     assert tmp_path.exists()
