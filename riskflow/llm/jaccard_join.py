@@ -4,6 +4,9 @@ Prefix filtering turns the similarity limit into an overlap of two shingles betw
 join is size-aware (Deng, Tao and Li, 2018): light prefixes enumerate their subsets of two shingles, heavy ones scan
 inverted lists, and the boundary between them is the one with the least estimated cost.
 
+For the smaller of two linked sets the overlap lies in the head of its prefix, about the rarer half (Xiao et al.,
+2008). Only heads look for partners, so texts that share a template but are not near copies are never paired.
+
 Copies are one set. Sets with the same anchor, a family, are dealt into blocks of bounded size. Lists name blocks,
 and a proposed pair of blocks is checked as a whole, so no row is ever made for a pair of documents.
 """
@@ -134,20 +137,24 @@ class _SetJoin:
         return self._work.store(attach(sets.drop("twin_key"), families, ["group", "anchor"]).withColumns(places))
 
     def propose(self, dealt: DataFrame) -> DataFrame:
-        """The pairs of blocks that share a subset, or that a scan meets in two inverted lists."""
-        boundary = choose_boundary(dealt)
+        """The pairs of blocks that share a subset, or that a scan meets in two inverted lists, within a head."""
+        boundary, percent = choose_boundary(dealt), self._percent
 
         def enter_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return list_entries(batches, boundary)
+            return list_entries(batches, boundary, percent)
 
         prefix = F.slice("shared", 1, F.col("n_prefix").cast("int"))
         entries = self._work.store(self._blocks(dealt, prefix).mapInArrow(enter_lists, ENTRIES))
-        others = entries.select("list", *(F.col(name).alias(f"other_{name}") for name in ("group", "block", "scans")))
+        renamed = (F.col(name).alias(f"other_{name}") for name in ("group", "block", "scans", "in_head"))
+        others, by_group = entries.select("list", *renamed), ["list", "other_group", "other_in_head"]
         # Meeting a list's groups before its blocks keeps the blocks of one group from ever being paired.
-        facing = entries.join(others.select("list", "other_group").distinct(), "list").where("other_group < group")
-        across = facing.join(others, ["list", "other_group"]).where("scans OR other_scans")
-        within = entries.where("group = block AND scans AND repeated").withColumn("other_block", F.col("block"))
-        meetings = across.unionByName(within, allowMissingColumns=True).groupBy("block", "other_block")
+        heads = entries.where("in_head")
+        facing = heads.join(others.select(*by_group).distinct(), "list")
+        once = facing.where("other_group < group OR (other_group > group AND NOT other_in_head)")
+        across = once.join(others, by_group).where("scans OR other_scans")
+        within = heads.where("group = block AND scans AND repeated").withColumn("other_block", F.col("block"))
+        pair = F.greatest("block", "other_block").alias("block"), F.least("block", "other_block").alias("other_block")
+        meetings = across.unionByName(within, allowMissingColumns=True).groupBy(*pair)
         evidence = meetings.agg(F.sum("evidence").alias("evidence"))
         return evidence.where(F.col("evidence") >= PREFIX_OVERLAP).drop("evidence")
 

@@ -7,9 +7,9 @@ import numpy as np
 import pyarrow as pa
 
 from riskflow.llm.arrays import mix, offsets_of, spread
-from riskflow.llm.shingle_sets import PREFIX_OVERLAP
+from riskflow.llm.shingle_sets import PREFIX_OVERLAP, head_lengths
 
-ENTRIES = "list long, group long, block long, evidence long, scans boolean, repeated boolean"
+ENTRIES = "list long, group long, block long, evidence long, scans boolean, in_head boolean, repeated boolean"
 FINDINGS = "node long, root long, n_links long"
 
 _MATRIX_CELLS = 1 << 22
@@ -27,11 +27,12 @@ class Block:
     shingles: np.ndarray
 
 
-def list_entries(batches: Iterator[pa.RecordBatch], boundary: int) -> Iterator[pa.RecordBatch]:
+def list_entries(batches: Iterator[pa.RecordBatch], boundary: int, percent: int) -> Iterator[pa.RecordBatch]:
     """From blocks of prefixes, the lists in which each block stands, once per block.
 
     All prefixes stand in the inverted lists of their shingles, but only the heavy ones, longer than ``boundary``,
-    scan these. Light ones meet each other in the lists of their subsets of two shingles.
+    scan these. Light ones meet each other in the lists of their subsets of two shingles. ``in_head`` says
+    whether the list's shingles lie in the head of one of the block's prefixes.
     """
 
     def entries() -> Iterator[tuple]:
@@ -40,13 +41,16 @@ def list_entries(batches: Iterator[pa.RecordBatch], boundary: int) -> Iterator[p
             for group, number, block in zip(groups, numbers, _blocks(batch["sets"])):
                 owner, place = spread(block.lengths)
                 is_heavy = block.lengths[owner] > boundary
+                in_head = place < head_lengths(block.lengths, block.sizes, percent)[owner]
                 lists, codes, holders = np.unique(block.shingles, return_inverse=True, return_counts=True)
-                yield lists, group, number, 1, np.bincount(codes, is_heavy) > 0, holders > 1
+                scans, heads = np.bincount(codes, is_heavy) > 0, np.bincount(codes, in_head) > 0
+                yield lists, group, number, 1, scans, heads, holders > 1
                 if not is_heavy.all():
                     second, back = spread(np.where(is_heavy, 0, place))
                     subsets = mix(block.shingles[second]).view(np.int64) ^ block.shingles[second - back - 1]
-                    lists, holders = np.unique(subsets, return_counts=True)
-                    yield lists, group, number, PREFIX_OVERLAP, True, holders > 1
+                    lists, codes, holders = np.unique(subsets, return_inverse=True, return_counts=True)
+                    heads = np.bincount(codes, in_head[second]) > 0
+                    yield lists, group, number, PREFIX_OVERLAP, True, heads, holders > 1
 
     return _in_batches(entries(), ENTRIES)
 

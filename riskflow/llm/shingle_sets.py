@@ -45,6 +45,15 @@ def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return by_slab.gather(answers, lambda records: _describe_sets(records, percent), _SCHEMA)
 
 
+def head_lengths(n_prefix: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """How much of each prefix it takes to meet the sets that are at least as large, with which more must overlap."""
+    return n_prefix - (_least_overlap(2 * sizes, percent, 100 + percent) - _least_overlap(sizes, percent))
+
+
+def _least_overlap(sizes: np.ndarray, parts: int, whole: int = 100) -> np.ndarray:
+    return -(-sizes * parts // whole)
+
+
 def _slab_route(records: Records) -> np.ndarray:
     return mix(records[2]).view(np.int64)
 
@@ -80,7 +89,7 @@ def _describe_sets(records: Records, percent: int) -> pa.Table:
     owner = np.searchsorted(doc_ids, holder_ids)
 
     n_shared = np.bincount(owner, minlength=len(doc_ids))
-    least_overlap = -(-sizes * percent // 100)
+    least_overlap = _least_overlap(sizes, percent)
     n_shared[n_shared < least_overlap] = 0
     n_prefix = np.clip(n_shared - least_overlap + PREFIX_OVERLAP, 0, n_shared)
     kept = np.flatnonzero(n_shared[owner])

@@ -73,14 +73,29 @@ def test_the_boundary_follows_the_costs(spark):
     assert boundary((10, 20)) == boundary((40, 8000), n_blocks=200) == boundary() == 0
 
 
-def test_a_large_family_takes_a_few_checks_per_block(spark, configure, monkeypatch):
+@pytest.fixture
+def n_pairs(configure, monkeypatch):
+    """How many pairs of blocks, of 20 sets each, every check was given."""
+
     def counting_check(self, dealt, pairs):
-        n_pairs.append(pairs.count())
+        counts.append(pairs.count())
         return check(self, dealt, pairs)
 
-    n_pairs, check = [], join._SetJoin.check
+    counts, check = [], join._SetJoin.check
     monkeypatch.setattr(join._SetJoin, "check", counting_check)
     configure(join.BLOCK_SETS_SETTING, 20)
+    return counts
+
+
+def test_texts_that_share_a_template_but_do_not_link_are_not_paired(spark, n_pairs):
+    template = prose("template", 104)
+    filled = [f"{template} {prose(n, 16 + n % 8)}" for n in range(1000)]
+    result = join.jaccard_join(documents(spark, enumerate([template, *filled, *filled])))
+    assert tuples(result, "doc_id", "component_id", "n_links") == [(0, 0, 2000), *((n, 0, 2) for n in range(1, 2001))]
+    assert sum(n_pairs) < 3 * len(filled) / 20
+
+
+def test_a_large_family_takes_a_few_checks_per_block(spark, n_pairs):
     family = [(n, edited(prose("large", 400), n, 4)) for n in range(2000)]
     assert set(tuples(join.near_duplicate_groups(documents(spark, family)), "component_id")) == {(0,)}
     assert sum(n_pairs) < 6 * len(family) / 20
