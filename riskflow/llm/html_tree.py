@@ -47,7 +47,10 @@ class Page:
 
 
 def read_page(markup: str) -> Page:
-    """Skips comments, scripts and styles, ignores stray end tags and implies missing ones. ``br`` ends a block."""
+    """Skips comments, scripts and styles, ignores stray end tags and implies missing ones. ``br`` ends a block.
+
+    The end tag of any heading ends the open one. A link that is left open around blocks is no link.
+    """
     page, opened = Page(), _OpenElements()
     position = block = 0
     while True:
@@ -55,13 +58,15 @@ def read_page(markup: str) -> Page:
         if text := markup[position : found.start() if found else None]:
             page.pieces.append((opened.innermost(), block, _decoded(text)))
         if not found:
+            for link in opened.links_left_open:
+                page.tags[link], page.attributes[link] = "span", ""
             return page
         position = found.end()
         is_end, tag, attributes = found.groups("")
         tag = tag.lower()
         block += tag in BLOCKS or tag == "br"
         if is_end:
-            opened.end(tag)
+            opened.end_as_written(tag)
         elif tag in _END_OF_CONTENT:
             if not attributes.endswith("/"):
                 position = _END_OF_CONTENT[tag].search(markup, position).end()
@@ -85,21 +90,31 @@ class _OpenElements:
     def __init__(self):
         self._stack = [("", 0, "")]
         self._n_open = Counter()
+        self.links_left_open: set[int] = set()
 
     def innermost(self) -> int:
         return self._stack[-1][1]
 
     def start(self, tag: str, element: int) -> None:
+        if tag in BLOCKS and self._stack[-1][0] == "a":
+            self.links_left_open.add(self.innermost())
         self._stack.append((tag, element, tag if tag in BLOCKS else self._stack[-1][2]))
         self._n_open[tag] += 1
 
-    def end(self, tag: str) -> None:
-        remaining = self._n_open[tag] - 1
-        while 0 <= remaining < self._n_open[tag]:
-            self._n_open[self._stack.pop()[0]] -= 1
+    def end_as_written(self, tag: str) -> None:
+        block = self._stack[-1][2]
+        self.links_left_open.discard(self._end(block if tag in HEADINGS and block in HEADINGS else tag))
 
     def end_implied_by(self, tag: str) -> None:
         if tag == "a" and self._stack[-1][0] == "a":
-            self.end(tag)
+            self._end(tag)
         while tag in BLOCKS and self._stack[-1][2] in _IMPLIED_ENDS.get(tag, ("p",)):
-            self.end(self._stack[-1][2])
+            self._end(self._stack[-1][2])
+
+    def _end(self, tag: str) -> int | None:
+        """End the innermost open element with this tag, and all inside it. Returns its number if there is one."""
+        remaining, element = self._n_open[tag] - 1, None
+        while 0 <= remaining < self._n_open[tag]:
+            ended, element, _ = self._stack.pop()
+            self._n_open[ended] -= 1
+        return element

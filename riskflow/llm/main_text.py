@@ -18,15 +18,18 @@ from riskflow.llm.html_tree import BLOCKS, HEADINGS, PARAGRAPHS, Page, read_page
 
 # Tags, and words of class, id and role, by which pages mark their furniture and their content.
 _FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form header menu nav object select svg template video".split()
+    "aside audio button canvas datalist dialog footer form header label menu nav object select svg template "
+    "video".split()
 )
-_COMMENT_WORDS = frozenset("comment commentlist comments discussion replies reply".split())
-_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert announcement banner breadcrumb breadcrumbs "
-    "complementary consent contentinfo cookie cookies copyright crumbs dialog disclaimer foot footer gdpr header "
-    "login masthead menu modal nav navbar navigation newsletter notice notification pager pagination popup promo "
-    "recommended related search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
-    "widget".split()
+_ADVERT_WORDS = frozenset(
+    "ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split()
+)
+_COMMENT_WORDS = frozenset("comment comments discussion disqus replies reply respond".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | _COMMENT_WORDS | frozenset(
+    "alert announcement banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies copyright "
+    "crumbs dialog disclaimer foot footer gdpr header login masthead menu modal nav navigation newsletter notice "
+    "notification pager pagination popup recommended related search share sharing side signup social subscribe "
+    "toolbar topbar widget".split()
 )
 _CONTENT_TAGS = frozenset({"article", "main"})
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
@@ -44,6 +47,8 @@ _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^'
 # Names such as "has-sidebar" and "tag-social" tell an element's state or subject, not its purpose.
 _STATE_NAME = re.compile(r"(?<![\w-])(?:(?:category|has|no|tag|with|without)-[\w-]++|comments-open)")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Endings that names such as "cookiebar" and "adslot" attach to a word without a separator.
+_LAYOUT_ENDING = re.compile(r"(?:area|banner|bar|block|box|container|list|slot|unit|wrap|wrapper)$")
 _QUOTED = re.compile(r"""\"[^"]*"|'[^']*'""")
 _HIDING = re.compile(r"""display\s*:\s*none|visibility\s*:\s*hidden|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
 _COMMAS = ",،、，"
@@ -115,6 +120,19 @@ def _opened_by_title(page: Page, in_title: list[bool]) -> set[int]:
     return {element for element, by_title in opened.items() if by_title and page.tags[element] not in _WHOLE_PAGE}
 
 
+def _within_sentences(page: Page) -> set[int]:
+    """The inline elements that have text of their paragraph on both sides."""
+    enclosed: set[int] = set()
+    since_own_text: dict[int, list[int]] = {}
+    for element, _, text in page.pieces:
+        if page.tags[element] == "p" and not text.isspace():
+            enclosed.update(since_own_text.get(element, ()))
+            since_own_text[element] = []
+        elif page.parents[element] in since_own_text:
+            since_own_text[page.parents[element]].append(element)
+    return enclosed
+
+
 class _ScoredTree:
     """A page without its marked furniture. All lists have one value per element."""
 
@@ -127,6 +145,9 @@ class _ScoredTree:
             _name_words(attributes) if attributes and not is_code and tag not in HEADINGS else frozenset()
             for tag, attributes, is_code in zip(page.tags, page.attributes, in_code)
         ]
+        # Nothing but an advert interrupts a sentence.
+        for element in _within_sentences(page):
+            self._names[element] &= _ADVERT_WORDS
         self._is_content = [
             tag in _CONTENT_TAGS or bool(names & _CONTENT_WORDS) for tag, names in zip(page.tags, self._names)
         ]
@@ -153,7 +174,7 @@ class _ScoredTree:
         return kept
 
     def _furniture(self, page: Page) -> list[bool]:
-        """Marks count for nothing on what wraps the article. Of an article's own header, only the title stays.
+        """Marks count for nothing on what wraps the article. Of an article's own headers, only the headings stay.
 
         An article within one that has a title and paragraphs of its own is a reader's comment.
         """
@@ -178,9 +199,11 @@ class _ScoredTree:
                 has_title = n_titles[element] if n_titles[0] else may_wrap and n_headings[element]
                 is_bulk = has_title and n_paragraphs[element] > 1 and 2 * n_chars[element] > n_chars[0]
                 holds_story = n_stories[element] > (is_story[element] and tag != "article")
-                if is_bulk or holds_story or holds_main[element] or tag == "h1":
+                if is_bulk or holds_story or holds_main[element] or tag == "h1" or tag in HEADINGS and not is_marked:
                     continue
-                if in_story[element] and n_titles[element]:
+                marks = {tag} & _FURNITURE_TAGS | names & _FURNITURE_WORDS
+                is_own_header = articles[element] and marks <= {"header"} and not (is_comment or is_announced[element])
+                if in_story[element] and n_titles[element] or is_own_header and n_headings[element]:
                     frames_title.add(element)
                 else:
                     flags[element] = True
@@ -290,7 +313,8 @@ class _ScoredTree:
 
 def _name_words(attributes: str) -> frozenset[str]:
     names = _STATE_NAME.sub("", " ".join(_NAMES.findall(attributes)))
-    return frozenset(word.lower() for word in _NAME_WORD.findall(names))
+    words = frozenset(word.lower() for word in _NAME_WORD.findall(names))
+    return words | {_LAYOUT_ENDING.sub("", word) for word in words} & _FURNITURE_WORDS
 
 
 def _without_count(heading: str) -> str:

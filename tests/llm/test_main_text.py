@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from riskflow.llm.html_tree import read_page
 from riskflow.llm.main_text import main_text, with_main_text
 from riskflow.llm.queries import page_main_texts
 from tests.llm.support import corpus_database
@@ -127,3 +128,45 @@ def test_the_sample_pages_give_the_text_of_their_article_elements(spark, large_d
 def _blocks_of(article):
     blocks = (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", article))
     return "\n".join(filter(None, blocks))
+
+
+def test_a_link_that_is_never_closed_does_not_swallow_the_article():
+    rest = f'<div><h1>Title</h1>{BODY}<a href=/a></a><a href=/b></a></div><div class="z">{ONE}</div>'
+    assert main_text(f"<a href=/>Home{rest}") == main_text(f"<a href=/>Home</a>{rest}") == f"Title\n{TEXT}"
+
+
+def test_closed_links_around_blocks_are_still_links():
+    teasers = f"<a href=/a><div>{ONE}</div></a>" * 2
+    assert main_text(f"<div><h1>Title</h1>{BODY}<div>{teasers}</div></div>") == f"Title\n{TEXT}"
+
+
+def test_a_heading_ends_at_the_end_tag_of_any_rank():
+    assert read_page(f"<h1>Title</h2>{BODY}") == read_page(f"<h1>Title</h1>{BODY}")
+
+
+@pytest.mark.parametrize(
+    "furniture",
+    [
+        *(f'<div id="{name}"><p>{ONE}</p></div>' for name in ("adbox", "cookiebar", "disqus_thread", "respond")),
+        "<label>Name</label><datalist><option>Ada</datalist>",
+        '<div class="widget-header"><h3>Popular</h3></div>',
+        "<header><nav><h2>Sections</h2></nav></header>",
+        "<header><h3>3 comments</h3></header>",
+        f"<article><header><h4>A reader</h4></header><p>{ONE}</p></article>",
+    ],
+)
+def test_furniture_inside_the_article_goes(furniture):
+    assert main_text(f"<article><h1>Title</h1>{BODY}{furniture}</article>") == f"Title\n{TEXT}"
+
+
+def test_the_headers_of_an_article_and_its_sections_keep_their_headings():
+    opening = "<header><hgroup><h2>Title</h2><h3>Subtitle</h3></hgroup><p>By someone</p></header>"
+    section = f'<section><div class="section-header"><h3>Part</h3></div><p>{TWO}</p></section>'
+    markup = f"<header><h2>Site</h2></header><article>{opening}<p>{ONE}</p>{section}</article>"
+    assert main_text(markup) == f"Title\nSubtitle\n{ONE}\nPart\n{TWO}"
+
+
+def test_a_sentence_loses_no_words_but_those_of_an_advert():
+    sentence = 'See <a class="related" href=/a>this</a> and <b class="search-term">that</b><i class="ad"> Buy</i>.'
+    markup = f'<article>{BODY}<p>{sentence} <a class="share" href=/s>Share</a></p></article>'
+    assert main_text(markup) == f"{TEXT}\nSee this and that."
