@@ -10,6 +10,7 @@ from itertools import cycle, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 N_SHARDS = 128
 TABLE_SIZE = 65_537
@@ -40,11 +41,14 @@ def assign_shards(rows: DataFrame, n_shards: int = N_SHARDS, key: str = "doc_id"
     """Every row with the ``slot`` of its key and that slot's ``shard``, by a broadcast join and without a shuffle.
 
     The two replace input columns of the same names. Only the key is read, so null, empty and long texts make no
-    difference. Rows with equal keys share a shard, as do those with a null key. No rows give no rows.
+    difference. Rows with equal keys share a shard, however wide an integer type holds them, as do those with a null
+    key. No rows give no rows.
     """
     owners = F.split(F.lit(",".join(map(str, fill_table(n_shards, size)))), ",").cast("array<int>")
     table = rows.sparkSession.range(1, numPartitions=1).select(F.posexplode(owners).alias("slot", "shard"))
-    slotted = rows.withColumn("slot", F.pmod(F.xxhash64(key), F.lit(size)).cast("int")).drop("shard")
+    is_integer = isinstance(rows.select(key).schema[0].dataType, IntegralType)
+    hashed = F.xxhash64(F.col(key).cast("long") if is_integer else key)
+    slotted = rows.withColumn("slot", F.pmod(hashed, F.lit(size)).cast("int")).drop("shard")
     return slotted.join(F.broadcast(table), slotted["slot"] == table["slot"]).drop(table["slot"])
 
 

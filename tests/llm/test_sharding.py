@@ -37,6 +37,12 @@ def test_every_row_gets_the_shard_of_its_slot(spark):
     assert assign_shards(documents(spark, [])).collect() == []
 
 
+def test_an_id_keeps_its_shard_in_a_narrower_integer_type(spark):
+    ids = spark.range(-20, 20, numPartitions=1)
+    narrow, wide = (assign_shards(ids.selectExpr(f"{kind}(id) AS doc_id"), 5, size=101) for kind in ("int", "bigint"))
+    assert tuples(narrow) == tuples(wide)
+
+
 def test_placement_needs_neither_a_shuffle_nor_python(spark, data_dir):
     plan = executed_plan(assign_shards(spark.read.parquet(f"{data_dir}/documents.parquet")))
     assert "BroadcastHashJoin" in plan
