@@ -82,7 +82,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: i
     """Keep, with all columns, the document with the smallest id of each group of ``near_duplicate_groups``.
 
     Null and wordless texts are in no group and stay, as do rows without an id. Of rows that share an id, one with
-    the greatest text stands for the document and the others go.
+    the greatest text stands for the document and the others go. A hash of the whole row breaks a tie, so the same
+    row stays on any partitioning and after a retry.
     """
     docs = _one_row_per_id(docs)
     key = unused_name(docs, "dropped_id")
@@ -202,7 +203,7 @@ def _one_row_per_id(docs: DataFrame) -> DataFrame:
     identified = docs.where(F.isnotnull("doc_id"))
     if identified.groupBy("doc_id").count().where("count > 1").count() == 0:
         return docs
-    greatest = F.max_by(F.struct("*"), F.struct("text")).alias("row")
+    greatest = F.max_by(F.struct("*"), F.struct("text", F.xxhash64(F.struct("*").cast("string")))).alias("row")
     return identified.groupBy("doc_id").agg(greatest).select("row.*").union(docs.where(F.isnull("doc_id")))
 
 

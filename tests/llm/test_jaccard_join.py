@@ -116,6 +116,13 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert tuples(kept, "doc_id", "text") == [(None, "a b"), (3, "A b"), (4, "x"), (8, None), (9, None)]
 
 
+def test_the_order_of_rows_does_not_choose_among_those_with_one_id_and_text(spark):
+    rows = [(1, "a b", source) for source in ("web", None, "books", "news")]
+    orders = (frame(spark, "doc_id long, text string, source string", own) for own in (rows, rows[::-1]))
+    forwards, backwards = (join._one_row_per_id(docs.selectExpr("*", "map(1, source) AS tags")) for docs in orders)
+    assert [forwards.first()] == backwards.collect()
+
+
 def test_no_rows_give_no_rows(spark):
     assert join.jaccard_join(documents(spark, [])).collect() == []
 
