@@ -68,7 +68,8 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, **limits: int) -> DataF
     """Drop the documents that ``find_contamination`` finds contaminated, and cut the marked spans out of the others.
 
     All columns stay. Where a text is cut, ``n_chars`` follows it if the rows have that column; rows without a hit,
-    null texts among them, are unchanged.
+    null texts among them, are unchanged. Hits are judged on the input, so words that only meet at a cut stay, even
+    if they then read like an item.
     """
     found = find_contamination(docs.select("text", F.struct("*").alias("row")), benchmark, **limits)
     cut = F.col("row").withField("text", F.col("clean_text"))
