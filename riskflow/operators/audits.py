@@ -1,5 +1,7 @@
 """Audits of archived topics: what was malformed, lost, late or slow."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from riskflow.schemas import EVENT, MESSAGE_ID, NUMBER_FEATURES, Schema
 from riskflow.sources.messages import (
     IS_OBJECT,
     NUMBER_TYPES,
+    QUOTED_IN_EVENTS,
     object_entries,
     parse_decisions,
     parse_events,
@@ -39,11 +42,13 @@ def rejected_events(messages: DataFrame) -> DataFrame:
     )
 
 
-def field_audit(messages: DataFrame, schema: Schema = EVENT) -> DataFrame:
+def field_audit(
+    messages: DataFrame, schema: Schema = EVENT, quoted_doubles: Sequence[str] = QUOTED_IN_EVENTS
+) -> DataFrame:
     """Per declared or observed top-level name: the objects in which it is absent, null, mistyped or valid."""
     numbers = {field: data_type for field, data_type in schema.items() if data_type in NUMBER_TYPES}
     unread = F.array(*(F.when(F.isnull(field), field) for field in numbers))
-    readable = parse_messages(messages, numbers).where(IS_OBJECT).withColumn("unread", unread)
+    readable = parse_messages(messages, numbers, quoted_doubles).where(IS_OBJECT).withColumn("unread", unread)
 
     # One extra entry without a name per object counts the objects in the same pass.
     entry = F.inline(F.array_append("entries", F.lit(None))).alias("field_name", "text")

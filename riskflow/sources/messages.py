@@ -28,6 +28,8 @@ _WRITE_OPTIONS = {"timeZone": "UTC", "ignoreNullFields": "true"}
 
 # JSON has no literals for these doubles, so ``json_value`` puts them in quotes. Any other text is no number.
 _QUOTED_DOUBLES = ("NaN", "Infinity", "-Infinity")
+# Events come from other senders, and a word for infinity is as mistyped in them as any other.
+QUOTED_IN_EVENTS = ("NaN",)
 # How the parser spells a number with a point or an exponent that it is asked to read as text.
 _RESPELLED_NUMBER = r"-?\d++\.\d++(?:E-?\d++)?"
 
@@ -52,12 +54,12 @@ def _whole_object(parsed: str) -> Column:
     return F.when((F.size(items) == 2) & (F.get(items, 1)[_ENVELOPE] == ""), F.get(items, 0))
 
 
-def _variant_number(value: Column, data_type: str) -> Column:
+def _variant_number(value: Column, data_type: str, quoted_doubles: Sequence[str]) -> Column:
     """A JSON value as an int, bigint or double; null if it is not written as one."""
     kind = F.schema_of_variant(value)
     fits = kind == "BIGINT"
     if data_type == "double":
-        fits = kind.rlike("^(BIGINT|DECIMAL|DOUBLE)") | value.try_cast("string").isin(*_QUOTED_DOUBLES)
+        fits = kind.rlike("^(BIGINT|DECIMAL|DOUBLE)") | value.try_cast("string").isin(*quoted_doubles)
     return F.when(fits, value.try_cast(data_type))
 
 
@@ -68,7 +70,7 @@ def _as_written(text: Column, name: str) -> Column:
     return F.coalesce(F.when(matches(text, _RESPELLED_NUMBER), F.try_element_at(equal, F.lit(-1))), text)
 
 
-def parse_messages(messages: DataFrame, schema: Schema) -> DataFrame:
+def parse_messages(messages: DataFrame, schema: Schema, quoted_doubles: Sequence[str] = _QUOTED_DOUBLES) -> DataFrame:
     """Add one typed column per field of the schema, and ``is_object``; for batches and streams.
 
     Every value is parsed straight into its types. Only the few about which that parser complains, or in
@@ -90,7 +92,7 @@ def parse_messages(messages: DataFrame, schema: Schema) -> DataFrame:
     def field(name: str) -> Column:
         value = F.col(f"_fields.`{name}`")
         if name in numbers:
-            checked_value = _variant_number(F.col(f"_numbers.`{name}`"), schema[name])
+            checked_value = _variant_number(F.col(f"_numbers.`{name}`"), schema[name], quoted_doubles)
             return F.when(F.isnull("_numbers"), value).otherwise(checked_value)
         return iso_instant(value) if schema[name] == "timestamp" else _as_written(value, name)
 
@@ -100,7 +102,7 @@ def parse_messages(messages: DataFrame, schema: Schema) -> DataFrame:
 
 def parse_events(messages: DataFrame, fields: Iterable[str] = EVENT) -> DataFrame:
     """Payment events with the named fields; leaving fields out makes parsing cheaper."""
-    return parse_messages(messages, {name: EVENT[name] for name in fields})
+    return parse_messages(messages, {name: EVENT[name] for name in fields}, QUOTED_IN_EVENTS)
 
 
 def parse_decisions(messages: DataFrame, fields: Iterable[str] = DECISION) -> DataFrame:

@@ -61,7 +61,8 @@ def test_a_mistyped_field_is_null_and_its_neighbours_stay(spark):
         ' { "Amt": 1, "terminal": {"amt": 2, "zip": 3} }\n': (None, None, None),
         '{"amt": "+INF", "zip": 1, "merchant": 12345678901234567890.123}': (None, 1, "12345678901234567890.123"),
         '{"amt": "-INF", "merchant": 2.5, "merchant" : -1.5e+2, "x": {"merchant": 3.0}}': (None, None, "-1.5e+2"),
-        '{"amt": "-Infinity", "zip": "Infinity"}': (-math.inf, None, None),
+        '{"amt": "-Infinity", "zip": "Infinity"}': (None, None, None),
+        '{"amt": "Infinity", "zip": 1}': (None, 1, None),
         '{"amt": 1e999, "merchant": "1.0"}': (math.inf, None, "1.0"),
         "{}": (None, None, None),
     }
@@ -86,6 +87,12 @@ def test_nan_stays_nan_with_or_without_a_mistyped_neighbour(spark):
     assert all(math.isnan(amount) for _, amount, _ in parsed(spark, values, "amt", "zip"))
 
 
+def test_quoted_infinity_is_mistyped_in_an_event_but_read_back_from_a_decision(spark):
+    topic = messages(spark, [message(0, 0, '{"amt": "-Infinity"}')])
+    assert tuples(field_audit(topic).where("field_name = 'amt'")) == [("amt", True, 0, 0, 1, 0)]
+    assert tuples(parse_decisions(topic, ["amt"]), "amt") == [(-math.inf,)]
+
+
 def test_damaged_messages_are_read_as_a_strict_parser_reads_them(spark):
     rng = random.Random(3)
     whole = '{"merchant": "a \\"b\\"", "amt": -12.5, "terminal": {"ids": [1, null]}, "zip": 120, "job": "c"}'
