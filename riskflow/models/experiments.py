@@ -15,7 +15,7 @@ from riskflow.models.training import TrainingSet, fit_each, fit_production_fores
 from riskflow.models.tuning import best_percent_threshold
 from riskflow.operators.behaviour import with_card_velocity, with_home_distance, with_time_and_age
 from riskflow.operators.preparation import ClassCounts, oversample, undersample, usable, with_random_split
-from riskflow.runtime import small_table
+from riskflow.runtime import cached, small_table
 from riskflow.schemas import FEATURES, LABEL, NUMBER_FEATURES, Schema
 
 ENGINEERED_FEATURES = ("hour_of_day", "day_of_week", "age_years", "home_km", "count_24h", "amount_24h")
@@ -72,14 +72,13 @@ def compare_imbalance_strategies(payments: DataFrame) -> DataFrame:
     """Test quality of forests that differ only in how they make up for the rarity of fraud."""
     rows = with_random_split(training_rows(payments))
     train, test = part(rows, "train"), part(rows, "test")
-    usable_count = rows.count()
 
     def unweighted(resampled: DataFrame) -> TrainingSet:
         return TrainingSet(pin(resampled, resampled.count()), fraud_weight=1)
 
     strategies = {
-        "none": lambda: TrainingSet(train, fraud_weight=1),
-        "class_weight": lambda: TrainingSet(train),
+        "none": lambda: weighted.unweighted(),
+        "class_weight": lambda: weighted,
         "undersample": lambda: unweighted(undersample(train)),
         "oversample": lambda: unweighted(oversample(train).withColumn("row_id", F.xxhash64("row_id", "copy_no"))),
     }
@@ -88,10 +87,14 @@ def compare_imbalance_strategies(payments: DataFrame) -> DataFrame:
         fit_set = strategies[strategy]()
         return sum(fit_set.counts), fit_set.fit()
 
-    fit_counts, models = zip(*fit_each(payments.sparkSession, usable_count, fit, strategies).values())
+    with cached(rows):
+        usable_count, weighted = rows.count(), TrainingSet(train)
+        with weighted.cached():
+            fit_counts, models = zip(*fit_each(payments.sparkSession, usable_count, fit, strategies).values())
+        qualities = evaluate_all(models, test)
     report = [
         (strategy, usable_count, fit_count, *quality)
-        for strategy, fit_count, quality in zip(strategies, fit_counts, evaluate_all(models, test))
+        for strategy, fit_count, quality in zip(strategies, fit_counts, qualities)
     ]
     return small_table(payments.sparkSession, report, _STRATEGY_REPORT)
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
-from riskflow.models import tuning
+from riskflow.models import experiments, tuning
 from riskflow.models.training import ForestSize, TrainingSet, random_forest, training_rows
 from riskflow.runtime import cached
 from tests.support import SCORABLE, payments, tuples
@@ -73,3 +73,16 @@ def test_rows_stay_cached_until_the_outermost_block_ends_even_on_failure(spark):
         assert rows.storageLevel.useMemory
         raise ValueError("made to fail")
     assert not rows.storageLevel.useMemory
+
+
+def test_dropping_the_weight_gives_the_forest_of_an_unweighted_set(history):
+    rows, forest = training_rows(history), random_forest(SIZES[-1])
+    weighted = TrainingSet(rows)
+    expected = scores(TrainingSet(rows, fraud_weight=1).fit(forest), history)
+    assert scores(weighted.unweighted().fit(forest), history) == expected != scores(weighted.fit(forest), history)
+
+
+def test_strategies_on_the_same_rows_share_their_encoding(history, encoded_rows):
+    fit_counts = dict(tuples(experiments.compare_imbalance_strategies(history), "strategy", "fit_count"))
+    learned_and_encoded = 2 * (fit_counts["none"] + fit_counts["undersample"] + fit_counts["oversample"])
+    assert encoded_rows.value == learned_and_encoded + 4 * (ROWS - fit_counts["none"])
