@@ -86,3 +86,12 @@ def test_strategies_on_the_same_rows_share_their_encoding(history, encoded_rows)
     fit_counts = dict(tuples(experiments.compare_imbalance_strategies(history), "strategy", "fit_count"))
     learned_and_encoded = 2 * (fit_counts["none"] + fit_counts["undersample"] + fit_counts["oversample"])
     assert encoded_rows.value == learned_and_encoded + 4 * (ROWS - fit_counts["none"])
+
+
+def test_the_held_out_rows_are_encoded_once_for_all_sizes(history, encoded_rows):
+    rows = training_rows(history)
+    fit_set = TrainingSet(rows.where("row_id < 200"))
+    encoded_rows.value = 0
+    qualities = tuning.evaluate_sizes(fit_set, rows.where("row_id >= 200"), SIZES)
+    assert [quality.row_count for quality in qualities.values()] == [ROWS - 200] * len(SIZES)
+    assert encoded_rows.value == ROWS
