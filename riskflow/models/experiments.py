@@ -130,5 +130,7 @@ def monthly_backtest(payments: DataFrame) -> DataFrame:
         return start, *sizes, quality.tp, quality.fp, quality.auc_roc, quality.auc_pr
 
     largest_first = sorted((start for start in months if past[start].has_both), reverse=True)
-    report = fit_each(payments.sparkSession, sum(ClassCounts.total(months.values())), assess, largest_first)
+    # Every month filters all rows several times, and cached columns are cheaper to read than the checkpoint.
+    with cached(rows):
+        report = fit_each(payments.sparkSession, sum(ClassCounts.total(months.values())), assess, largest_first)
     return small_table(payments.sparkSession, sorted(report.values()), _BACKTEST_REPORT)

@@ -95,3 +95,10 @@ def test_the_held_out_rows_are_encoded_once_for_all_sizes(history, encoded_rows)
     qualities = tuning.evaluate_sizes(fit_set, rows.where("row_id >= 200"), SIZES)
     assert [quality.row_count for quality in qualities.values()] == [ROWS - 200] * len(SIZES)
     assert encoded_rows.value == ROWS
+
+
+def test_the_backtest_does_not_read_the_stored_history_again_for_each_month(spark, history, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(experiments, "training_rows", lambda *args: counted(training_rows(*args), read))
+    assert experiments.monthly_backtest(history).count() == 2
+    assert read.value == 2 * ROWS
