@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskflow.functions.decisions import RiskPolicy, percentage
 from riskflow.functions.times import DAY, utc_month
 from riskflow.models.evaluation import QUALITY, evaluate, evaluate_all
-from riskflow.models.pipeline_model import FraudModel
+from riskflow.models.pipeline_model import FraudModel, shared_encoding
 from riskflow.models.scoring import decide, with_scores
 from riskflow.models.training import TrainingSet, fit_each, fit_production_forest, part, pin, training_rows
 from riskflow.models.tuning import best_percent_threshold
@@ -106,13 +106,12 @@ def compare_engineered_features(payments: DataFrame) -> DataFrame:
     columns = usable(engineered).select("row_id", LABEL, *FEATURES, *ENGINEERED_FEATURES)
     row_count = usable(payments).count()
     rows = with_random_split(pin(columns.fillna(_MISSING, ENGINEERED_FEATURES), row_count))
-    numbers = {"base": NUMBER_FEATURES, "engineered": NUMBER_FEATURES + ENGINEERED_FEATURES}
-
-    def fit(name: str) -> FraudModel:
-        return TrainingSet(part(rows, "train"), numbers=numbers[name]).fit()
-
-    scored = with_scores(rows, fit_each(payments.sparkSession, row_count, fit, numbers))
-    percentages = [percentage(name).alias(f"{name}_probability") for name in numbers]
+    base = TrainingSet(part(rows, "train"))
+    fit_sets = {"base": base, "engineered": base.with_numbers(NUMBER_FEATURES + ENGINEERED_FEATURES)}
+    models = fit_each(payments.sparkSession, row_count, lambda name: fit_sets[name].fit(), fit_sets)
+    encoding, forests = shared_encoding(models.values())
+    scored = with_scores(encoding.transform(rows), dict(zip(models, forests)))
+    percentages = [percentage(name).alias(f"{name}_probability") for name in models]
     return scored.select("row_id", LABEL, "split", *percentages)
 
 

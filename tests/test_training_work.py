@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from riskflow.models import experiments, tuning
 from riskflow.models.training import ForestSize, TrainingSet, random_forest, training_rows
 from riskflow.runtime import cached
+from riskflow.schemas import NUMBER_FEATURES
 from tests.support import SCORABLE, payments, tuples
 
 ROWS = 300
@@ -102,3 +103,17 @@ def test_the_backtest_does_not_read_the_stored_history_again_for_each_month(spar
     monkeypatch.setattr(experiments, "training_rows", lambda *args: counted(training_rows(*args), read))
     assert experiments.monthly_backtest(history).count() == 2
     assert read.value == 2 * ROWS
+
+
+@pytest.mark.parametrize("chosen", ["true", "state is null"])
+def test_other_numbers_give_the_forest_of_a_set_made_for_them(history, chosen):
+    rows, forest = training_rows(history.where(chosen), "unix_time"), random_forest(SIZES[-1])
+    plain, numbers = TrainingSet(rows), (*NUMBER_FEATURES, "unix_time")
+    expected = scores(TrainingSet(rows, numbers=numbers).fit(forest), history)
+    assert scores(plain.with_numbers(numbers).fit(forest), history) == expected != scores(plain.fit(forest), history)
+
+
+def test_the_plain_and_the_engineered_forest_share_their_text_encoding(history, encoded_rows):
+    scored = experiments.compare_engineered_features(history).collect()
+    learned_and_encoded_for_each = 3 * sum(row.split == "train" for row in scored)
+    assert len(scored) == ROWS and encoded_rows.value == learned_and_encoded_for_each + ROWS
